@@ -1,0 +1,273 @@
+"""What the warehouse holds, what it set aside, and what it lost on the way."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmill.functions.dates import CALENDAR_START, in_calendar, month_start
+from starmill.functions.money import total
+from starmill.model.entities import (
+    BRONZE_ROW,
+    CATEGORIES,
+    CUSTOMERS,
+    EMPLOYEES,
+    ENTITIES,
+    ORDER_DETAILS,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+    SUPPLIERS,
+    Entity,
+)
+from starmill.model.layers import WAREHOUSE_TABLES
+from starmill.model.star import ORDERS_FACT, PRODUCTS_DIM
+from starmill.model.table import TOTAL, Table
+from starmill.operators.frames import labelled, union_all
+from starmill.operators.joins import lookup
+from starmill.operators.survivors import survivors
+from starmill.plans import bronze, dimensions, fact, silver
+from starmill.runtime.staging import stage
+from starmill.sources.raw import Sources
+from starmill.sources.warehouse import State
+
+_DIMENSIONS = {
+    CUSTOMERS: dimensions.CUSTOMER,
+    EMPLOYEES: dimensions.EMPLOYEE,
+    PRODUCTS: dimensions.PRODUCT,
+    SUPPLIERS: dimensions.SUPPLIER,
+    SHIPPERS: dimensions.SHIPPER,
+}
+
+
+def table_counts(state: State, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    """Per stored table, its rows and its current rows, and for the fact its current revenue."""
+
+    def tally(number: int, table: Table) -> DataFrame:
+        current = f"int({table.flag})" if table.flag else "1"
+        revenue = f"if({table.flag}, revenue, NULL)" if table is ORDERS_FACT else "NULL"
+        return state.read(table).selectExpr(
+            f"{number} AS number", f"{current} AS current", f"{revenue} AS revenue"
+        )
+
+    sums = (
+        union_all(tally(number, table) for number, table in enumerate(tables))
+        .groupBy("number")
+        .agg(F.expr("count(*) rows"), F.expr("sum(current) current"), F.expr("sum(revenue) revenue"))
+    )
+    names = ", ".join(f"({number}, '{t.layer}', '{t.name}')" for number, t in enumerate(tables))
+    listed = state.spark.sql(f"VALUES {names} AS listed(number, layer, table_name)")
+    return listed.join(sums, "number", "left").selectExpr(
+        "layer",
+        "table_name",
+        "coalesce(rows, 0) AS row_count",
+        "coalesce(current, 0) AS current_rows",
+        f"CAST(if(table_name = '{ORDERS_FACT.name}', coalesce(revenue, 0), NULL) AS {TOTAL}) revenue",
+    )
+
+
+def _change_date(entity: Entity) -> Column:
+    """The date by which a bronze row is extracted; lines go by their order's."""
+    name = "order_date" if entity is ORDER_DETAILS else entity.change_date
+    return F.col(name) if name else F.lit(None).cast("date")
+
+
+def bronze_counts(state: State, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Per bronze table, its rows and distinct keys."""
+
+    def counts(entity: Entity) -> DataFrame:
+        per_key = state.read(entity.bronze).groupBy(*entity.key).agg(F.expr("count(*) AS copies"))
+        return per_key.selectExpr(
+            f"'{entity.name}' AS entity", "coalesce(sum(copies), 0) row_count", "count(*) key_count"
+        )
+
+    return union_all(map(counts, entities))
+
+
+def bronze_profile(state: State, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Per bronze table, its rows, different rows and keys, and the range of its change dates."""
+
+    def profile(entity: Entity) -> DataFrame:
+        rows = state.read(entity.bronze).drop(BRONZE_ROW.name)
+        different = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+        return different.agg(
+            F.lit(entity.name).alias("entity"),
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.expr("count(*) AS distinct_rows"),
+            F.count_distinct(*entity.key).alias("key_count"),
+            F.min(_change_date(entity)).alias("first_change"),
+            F.max(_change_date(entity)).alias("last_change"),
+        )
+
+    return union_all(map(profile, entities))
+
+
+def future_orders(orders: DataFrame, as_of: date) -> DataFrame:
+    """Every source row of an order dated after `as_of`."""
+    return orders.where(F.col("order_date") > as_of).select("order_id", "order_date")
+
+
+def rejects(
+    state: State, entity: Entity, reason: str | None = None, key: Sequence[object] = ()
+) -> DataFrame:
+    """An entity's log entries, optionally for one reason and for one key or the start of one."""
+    entries = state.read(entity.rejects)
+    if reason is not None:
+        entries = entries.where(F.col("rejection_reason") == reason)
+    for name, value in zip(entity.key, key):
+        entries = entries.where(F.col(name) == value)
+    return entries
+
+
+def reject_counts(state: State, reason: str | None = None) -> DataFrame:
+    """Log entries per run, entity and reason."""
+    entries = union_all(
+        rejects(state, entity, reason).selectExpr(
+            "run_date", f"'{entity.name}' AS entity", "rejection_reason"
+        )
+        for entity in ENTITIES
+    )
+    return entries.groupBy(*entries.columns).agg(F.count("*").alias("rejected_rows"))
+
+
+def duplicated_keys(state: State) -> DataFrame:
+    """Per key with logged duplicates, their number and how many differ from the row that was kept."""
+    entries = union_all(
+        rejects(state, entity, entity.duplicate_reason).selectExpr(
+            f"'{entity.name}' AS entity",
+            f"concat_ws('/', {', '.join(entity.key)}) AS key_text",
+            "rejection_reason",
+            "conflicts_with_kept",
+        )
+        for entity in ENTITIES
+    )
+    counts = entries.groupBy("entity", "key_text", "rejection_reason").agg(
+        F.count("*").alias("rejected_rows"),
+        F.count_if("conflicts_with_kept").alias("conflicting_rows"),
+    )
+    return counts.select("entity", "key_text", "rejected_rows", "conflicting_rows", "rejection_reason")
+
+
+def rejected_lines(state: State, reason: str | None = None, key: Sequence[object] = ()) -> DataFrame:
+    """The order lines that the latest run rejected, beside the uncleansed values that it kept."""
+    entity, values = ORDER_DETAILS, ORDER_DETAILS.attributes
+    entries = rejects(state, entity, reason, key).where(F.col("run_date") == state.run_date)
+    kept = survivors(state.read(entity.bronze), entity.key, entity.ranking, values)
+    return lookup(
+        entries.select(*entity.logged, "rejection_reason"),
+        kept.withColumnsRenamed({name: f"kept_{name}" for name in values}),
+        entity.key,
+    )
+
+
+def reconciliation(state: State) -> DataFrame:
+    """Per entity of a full load, its rows at each step from bronze to gold.
+
+    Bronze rows equal duplicate, screened and silver rows together. `lost_keys` are silver keys that
+    failed a lookup on their way to gold, which no log records.
+    """
+    steps = ["bronze_rows", "duplicate_rows", "screened_rows", "silver_rows", "gold_keys"]
+
+    def rows_at(entity: Entity) -> dict[str, DataFrame]:
+        found = {
+            "bronze_rows": state.read(entity.bronze),
+            "duplicate_rows": rejects(state, entity, entity.duplicate_reason),
+            "silver_rows": state.read(entity.silver),
+            "gold_keys": _keys_in_gold(state, entity),
+        }
+        if entity is ORDERS:
+            accepted = F.col("order_date") <= state.run_date
+            dates = bronze.order_dates(found["bronze_rows"])
+            found["screened_rows"] = dates.where(~accepted.eqNullSafe(True))
+        return found
+
+    tallies = [
+        rows.selectExpr(f"'{entity.name}' AS entity", f"'{step}' AS step")
+        for entity in ENTITIES
+        for step, rows in rows_at(entity).items()
+    ]
+    names = ", ".join(f"('{entity.name}', '')" for entity in ENTITIES)
+    listed = state.spark.sql(f"VALUES {names} AS listed(entity, step)")
+    return (
+        union_all([listed, *tallies])
+        .groupBy("entity")
+        .agg(*(F.expr(f"count_if(step = '{step}') AS {step}") for step in steps))
+        .withColumn("lost_keys", F.expr("silver_rows - gold_keys"))
+    )
+
+
+def _keys_in_gold(state: State, entity: Entity) -> DataFrame:
+    """One row per key of the entity that the star schema holds. All its keys came from silver."""
+    if entity is ORDERS:
+        return state.current(ORDERS_FACT).select("order_id").distinct()
+    if entity is ORDER_DETAILS:
+        return state.current(ORDERS_FACT).where("source_product_id IS NOT NULL")
+    if entity is CATEGORIES:
+        used = state.current(PRODUCTS_DIM).select("category_id", "category_name").distinct()
+        return state.read(entity.silver).join(used, used.columns, "semi")
+    return state.current(_DIMENSIONS[entity].table)
+
+
+def resolvable_products(sources: Sources) -> DataFrame:
+    """The products that have both a known category and a supplier that enters its dimension."""
+    products = sources.survivors(PRODUCTS, "product_name", "category_id", "supplier_id")
+    suppliers = sources.survivors(SUPPLIERS, "country").where(dimensions.has_country())
+    supplied = dimensions.supplied(products, suppliers)
+    return lookup(supplied, sources.survivors(CATEGORIES), "category_id")
+
+
+def dropped_orders(sources: Sources, as_of: date) -> DataFrame:
+    """The orders that a full load leaves out of the fact, why, and the revenue lost with them."""
+    orders = sources.survivors(ORDERS, "order_date", "required_date", "customer_id", "ship_via")
+    customers = sources.survivors(CUSTOMERS, "country").withColumn("placed", dimensions.has_country())
+    shippers = sources.survivors(SHIPPERS).withColumn("carried", F.lit(True))
+    ordered = F.col("order_date")
+    reason = (
+        F.when(ordered.isNull(), "no order date")
+        .when(ordered > as_of, "future order date")
+        .when(ordered < CALENDAR_START, "order date before calendar")
+        .when(~in_calendar(F.col("required_date")).eqNullSafe(True), "bad required date")
+        .when(F.col("placed").isNull(), "unknown customer")
+        .when(~F.col("placed"), "customer without country")
+        .when(F.col("carried").isNull(), "unknown shipper")
+    )
+    resolved = lookup(orders, customers, "customer_id", "left")
+    resolved = lookup(resolved, shippers, {"ship_via": "shipper_id"}, "left")
+    dropped = stage(resolved.select("order_id", reason.alias("reason")).where("reason IS NOT NULL"))
+
+    their_lines = lookup(sources[ORDER_DETAILS], dropped, "order_id", "semi")
+    accepted = silver.accepted_rows(their_lines, ORDER_DETAILS, as_of, ORDER_DETAILS.attributes)
+    losses = fact.priced_lines(accepted).groupBy("order_id")
+    totals = losses.agg(F.count("*").alias("lines"), total("revenue").alias("revenue"))
+    return dropped.join(totals, "order_id", "left").selectExpr(
+        "order_id",
+        "reason",
+        "coalesce(lines, 0) AS line_count",
+        f"CAST(coalesce(revenue, 0) AS {TOTAL}) AS lost_revenue",
+    )
+
+
+def missed_rows(sources: Sources) -> DataFrame:
+    """Per entity and month received, the rows that an extract of exactly yesterday cannot find.
+
+    Those are the rows without a change date, and those that arrived after it.
+    """
+
+    def lateness(entity: Entity) -> DataFrame:
+        rows = sources[entity]
+        if entity is ORDER_DETAILS:
+            rows = bronze.with_order_dates(rows, sources[ORDERS])
+        received = month_start("received_date").alias("received_month")
+        gap = F.datediff("received_date", _change_date(entity)).alias("gap")
+        return labelled(rows.select(received, gap), entity=entity.name)
+
+    gaps = union_all(lateness(entity) for entity in ENTITIES if entity is not CATEGORIES)
+    return gaps.groupBy("entity", "received_month").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(gap IS NULL) AS undated_rows"),
+        F.expr("count_if(gap > 0) AS late_rows"),
+        F.expr("max(if(gap > 0, gap, NULL)) AS max_days_late"),
+    )

@@ -1,0 +1,99 @@
+"""Constraint reports over whole tables, clean ones included."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starmill.model.entities import (
+    CATEGORIES,
+    CUSTOMERS,
+    EMPLOYEES,
+    ENTITIES,
+    ORDER_DETAILS,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+    SUPPLIERS,
+)
+from starmill.model.star import GOLD_FOREIGN_KEYS, GOLD_TABLES
+from starmill.operators.constraints import key_counts, null_counts, orphan_counts, width_counts
+from starmill.operators.frames import labelled, union_all
+from starmill.sources.raw import Sources
+from starmill.sources.warehouse import State
+
+# Source columns that bronze lets be null although a later layer needs them.
+NEEDED_LATER = {
+    ORDERS: ["customer_id", "order_date"],
+    ORDER_DETAILS: ["discount"],
+    CUSTOMERS: ["contact_name"],
+    SUPPLIERS: ["contact_name"],
+}
+
+# Source columns that hold the key of another entity.
+SOURCE_FOREIGN_KEYS = (
+    (ORDERS, "customer_id", CUSTOMERS),
+    (ORDERS, "employee_id", EMPLOYEES),
+    (ORDERS, "ship_via", SHIPPERS),
+    (ORDER_DETAILS, "order_id", ORDERS),
+    (ORDER_DETAILS, "product_id", PRODUCTS),
+    (PRODUCTS, "supplier_id", SUPPLIERS),
+    (PRODUCTS, "category_id", CATEGORIES),
+    (EMPLOYEES, "reports_to", EMPLOYEES),
+)
+
+
+def nulls(sources: Sources) -> DataFrame:
+    """Nulls in every source column that some layer requires."""
+    return union_all(
+        labelled(null_counts(sources[e], e.source.required + NEEDED_LATER.get(e, [])), entity=e.name)
+        for e in ENTITIES
+    )
+
+
+def widths(sources: Sources) -> DataFrame:
+    """Source text that is longer than its column's declared width."""
+    return union_all(
+        labelled(width_counts(sources[entity], entity.source.widths), entity=entity.name)
+        for entity in ENTITIES
+        if entity.source.widths
+    )
+
+
+def source_primary_keys(sources: Sources) -> DataFrame:
+    """Missing and repeated natural keys."""
+    return union_all(
+        labelled(key_counts(sources[entity], entity.key), table_name=entity.source.name)
+        for entity in ENTITIES
+    )
+
+
+def gold_primary_keys(state: State) -> DataFrame:
+    """Missing and repeated surrogate keys, over all stored versions."""
+    return union_all(
+        labelled(key_counts(state.read(table), table.key), table_name=table.name)
+        for table in GOLD_TABLES
+    )
+
+
+def source_foreign_keys(sources: Sources) -> DataFrame:
+    """Source rows that point at a key which the other source has never held."""
+    return union_all(
+        labelled(
+            orphan_counts(sources[child], column, sources[parent], parent.key[0]),
+            table_name=child.source.name,
+            column_name=column,
+        )
+        for child, column, parent in SOURCE_FOREIGN_KEYS
+    )
+
+
+def gold_foreign_keys(state: State) -> DataFrame:
+    """Stored dimension rows that point at nothing."""
+    return union_all(
+        labelled(
+            orphan_counts(state.read(key.child), key.column, state.read(key.parent), key.parent_column),
+            table_name=key.child.name,
+            column_name=key.column,
+        )
+        for key in GOLD_FOREIGN_KEYS
+    )
