@@ -2,6 +2,7 @@
 
 Order columns: order_id, customer_id, employee_id, shipper_id, country_name, order_date,
 required_date, shipped_date, shipping_cost and delivery_status. An unknown employee is null.
+`destination` is the country in upper case, for when its stored spelling does not matter.
 
 Line columns: source_product_id, unit_price, quantity, discount and revenue.
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.money import total
+from starmill.functions.text import country_identity
 from starmill.model.entities import (
     CATEGORIES,
     CUSTOMERS,
@@ -36,6 +38,7 @@ from starmill.runtime.staging import stage
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
 
+_COUNTRY = ("country_name", "destination")
 _ORDER_TOTALS = ("fact_rows", "revenue")
 
 
@@ -121,7 +124,7 @@ class SourceSales(Sales):
 
     def _accepted_orders(self, columns: Sequence[str]) -> DataFrame:
         needed = ["customer_id", "employee_id", *fact.DATES, "ship_via", "freight"]
-        if "country_name" in columns:
+        if set(columns) & set(_COUNTRY):
             needed.append("ship_country")
         return silver.accepted_rows(self._sources[ORDERS], ORDERS, self.as_of, needed)
 
@@ -138,6 +141,8 @@ class SourceSales(Sales):
             rows = rows.withColumn("employee_id", F.expr("if(known, employee_id, NULL)"))
         if "country_name" in columns:
             rows = dimensions.with_country(rows, "ship_country", self._countries())
+        if "destination" in columns:
+            rows = rows.withColumn("destination", country_identity("ship_country"))
         return rows
 
     def _countries(self) -> DataFrame:
@@ -164,12 +169,11 @@ class StoredSales(Sales):
         orders = self._fact.groupBy(*header).agg(
             F.count("*").alias("fact_rows"), total("revenue").alias("revenue")
         )
-        return fact.in_natural_values(orders, self._state).select(*columns)
+        return self._natural(orders, columns)
 
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
         rows = self._fact if empty_orders else self._fact.where("source_product_id IS NOT NULL")
-        keyed = rows.select(*_stored_columns(columns))
-        return fact.in_natural_values(keyed, self._state).select(*columns)
+        return self._natural(rows.select(*_stored_columns(columns)), columns)
 
     def customers(self) -> DataFrame:
         return self._state.current(CUSTOMERS_DIM).select("customer_id")
@@ -182,6 +186,12 @@ class StoredSales(Sales):
         by_version = _per_customer(self._fact.withColumn("fact_rows", F.lit(1)))
         return _per_customer(fact.in_natural_values(by_version, self._state))
 
+    def _natural(self, keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
+        rows = fact.in_natural_values(keyed, self._state)
+        if "destination" in columns:
+            rows = rows.withColumn("destination", country_identity("country_name"))
+        return rows.select(*columns)
+
 
 class StagedSales(Sales):
     """Other sales with their orders computed once, for running many reports on the same columns."""
@@ -205,7 +215,7 @@ class StagedSales(Sales):
 
 
 def _stored_columns(columns: Sequence[str]) -> list[str]:
-    names = ("country_id" if name == "country_name" else name for name in columns)
+    names = ("country_id" if name in _COUNTRY else name for name in columns)
     return list(dict.fromkeys(names))
 
 

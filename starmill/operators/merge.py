@@ -25,6 +25,11 @@ def signed(amount: Column) -> Column:
     return F.when(F.col(CLOSED), -amount).otherwise(amount)
 
 
+def additions(rows: DataFrame) -> DataFrame:
+    """The change set that adds these rows and closes none."""
+    return rows.selectExpr("*", f"false AS {CLOSED}")
+
+
 def differs_from(struct: str, columns: Sequence[str]) -> Column:
     """True if a column differs from that field of `struct`. Null differs from every value."""
     return F.expr(f"NOT ({' AND '.join(f'{name} <=> {struct}.{name}' for name in columns)})")

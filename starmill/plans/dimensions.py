@@ -34,7 +34,7 @@ from starmill.model.star import (
 from starmill.model.table import Table
 from starmill.operators.frames import single_row, union_all
 from starmill.operators.joins import lookup
-from starmill.operators.merge import CLOSED, unseen_rows, version_on_change
+from starmill.operators.merge import additions, unseen_rows, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.periods import days
 from starmill.sources.warehouse import Draft, State
@@ -85,7 +85,7 @@ def load_countries(draft: Draft, as_of: date) -> None:
         for entity, column in COUNTRY_COLUMNS.items()
     )
     unseen = unseen_rows(draft.added(COUNTRY_DIM), seen, [country_identity("country_name")])
-    added = unseen.withColumns({"added_on": F.lit(as_of), CLOSED: F.lit(False)})
+    added = additions(unseen.withColumn("added_on", F.lit(as_of)))
     draft.merge(COUNTRY_DIM, assign_keys(added, "country_dim_key", draft.last_key(COUNTRY_DIM) or 0))
 
 
@@ -219,5 +219,5 @@ def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
     if dimension.unknown_member and last_key is None:
         ids = {dimension.surrogate: UNKNOWN, natural_id: UNKNOWN}
         unknown = single_row(draft.spark, table, **ids, **dimension.unknown_member)
-        keyed = keyed.unionByName(unknown.withColumn(CLOSED, F.lit(False)))
+        keyed = keyed.unionByName(additions(unknown))
     draft.merge(table, keyed)

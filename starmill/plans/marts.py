@@ -12,7 +12,7 @@ from starmill.functions.money import total
 from starmill.model.entities import CUSTOMERS, ORDER_DETAILS
 from starmill.model.star import ORDERS_FACT
 from starmill.model.table import TOTAL, Field, Table
-from starmill.operators.merge import CLOSED, signed, unseen_rows
+from starmill.operators.merge import CLOSED, additions, signed, unseen_rows
 from starmill.operators.numbering import assign_keys
 from starmill.runtime.staging import staging_scope
 from starmill.sources.raw import Sources
@@ -99,5 +99,5 @@ def register_lines(lines: DataFrame, warehouse: Warehouse, batch: int) -> State:
     unseen = unseen_rows(draft.added(LINE_KEYS), sent, [F.col(name) for name in natural_key])
     with staging_scope(warehouse.spark):
         keyed = assign_keys(unseen, surrogate, draft.last_key(LINE_KEYS) or 0, order=natural_key)
-        draft.merge(LINE_KEYS, keyed.withColumns({"batch": F.lit(batch), CLOSED: F.lit(False)}))
+        draft.merge(LINE_KEYS, additions(keyed.withColumn("batch", F.lit(batch))))
     return draft.publish()

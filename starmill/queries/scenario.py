@@ -16,6 +16,7 @@ from starmill.sources.warehouse import State, Warehouse
 
 TRADING_START = date(2022, 1, 1)
 TRACKING_START = date(2023, 1, 1)
+YEAR_AGO = date(2024, 7, 31)
 YEAR_START = date(2025, 1, 1)
 HALF_YEAR_AGO = date(2025, 1, 31)
 LAST_MONTH_START = date(2025, 6, 1)

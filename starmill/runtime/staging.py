@@ -35,9 +35,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_root(spark), purpose).location
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, store them in the shared folder and read them back."""
-    spark, scope = rows.sparkSession, _scope.get()
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, store them in the shared folder and read them back.
+
+    They are read by their own session unless another `reader` is given.
+    """
+    spark, scope = reader or rows.sparkSession, _scope.get()
     folder = OwnFolder(spark, scope.location if scope else shared_root(spark), "stage").location
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -168,19 +168,25 @@ class Draft(State):
         """Make `rows` the table's whole content."""
         self.tables[table.path] = Stored(table.ddl, (self._write(table, rows),))
 
-    def append(self, table: Table, rows: DataFrame, label: str) -> None:
-        """Add rows to a table without a key, in place of any that were added under this label."""
+    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows to a table without a key, and return them as stored.
+
+        With a `label`, they take the place of any rows that were added under the same one.
+        """
         part = replace(self._write(table, rows), label=label)
-        others = [other for other in self._stored(table).parts if other.label != label]
+        others = [old for old in self._stored(table).parts if label is None or old.label != label]
         self.tables[table.path] = Stored(table.ddl, (*others, part))
+        return self._scan(table, [part]).drop(CLOSED, _LOAD)
 
-    def merge(self, table: Table, changes: DataFrame) -> None:
-        """Apply a change set to a table with a key, at most once per load."""
+    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+        """Apply a change set to a table with a key, once per load, and return it as stored."""
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
-        self._add_part(table, self._write(table, changes, closed=CLOSED))
+        part = self._write(table, changes, closed=CLOSED)
+        self._add_part(table, part)
         if len(self._stored(table).live_parts) > MAX_LIVE_PARTS:
             self.compact(table)
+        return self._scan(table, [part]).drop(_LOAD)
 
     def compact(self, table: Table) -> None:
         """Rewrite the live rows of a table with a key, so that reading them needs no join."""
