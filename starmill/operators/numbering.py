@@ -19,7 +19,9 @@ from starmill.runtime.staging import stage
 _POSITION_BITS = 33
 
 
-def assign_keys(rows: DataFrame, key: str, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, key: str, after: int = 0, order: Sequence[Column | str] = ()
+) -> DataFrame:
     """Give the numbers after `after`, without gaps, to the rows whose `key` is null or absent.
 
     With an `order` that is unique the numbers follow it, and are the same on every run. Without

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from starmill.model.entities import ENTITIES, Entity
 from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
@@ -18,6 +19,7 @@ from starmill.model.run import Run
 from starmill.model.star import GOLD_TABLES
 from starmill.model.table import Table
 from starmill.plans import bronze, gold, silver
+from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import staging_scope
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft, State, Warehouse
@@ -93,6 +95,16 @@ def load_bronze(
     return warehouse.at(draft.load)
 
 
+def screen_extract(
+    sources: Sources, warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES
+) -> State:
+    """Land one extract and log its rejects without merging it, to see what a load would set aside."""
+    with loading(warehouse, run.day) as draft:
+        bronze.load(draft, sources, run, entities)
+        in_parallel(draft.spark, [partial(silver.log_rejects, draft, run, e) for e in entities])
+    return warehouse.at(draft.load)
+
+
 def load_silver(warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES) -> State:
     """Load silver and the rejection logs from stored bronze."""
     with loading(warehouse, run.day) as draft:

@@ -17,7 +17,6 @@ from starmill.analytics import (
 from starmill.analytics.sales import SourceSales
 from starmill.model.entities import CUSTOMERS, EMPLOYEES, ORDER_DETAILS, PRODUCTS
 from starmill.plans import marts
-from starmill.queries.gold import two_segmentations
 from starmill.queries.scenario import (
     MONTH_START,
     TODAY,
@@ -26,6 +25,7 @@ from starmill.queries.scenario import (
     new_warehouse,
     sales_known_on,
     sales_today,
+    two_segmentations,
 )
 from starmill.sources.raw import Sources
 

@@ -8,10 +8,14 @@ from starmill.analytics import audits, checks
 from starmill.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, SHIPPERS
 from starmill.model.run import Run
 from starmill.model.star import GOLD_FOREIGN_KEYS
-from starmill.plans.jobs import Scope
-from starmill.queries.gold import STAR_WITHOUT_SEGMENTS
-from starmill.queries.scenario import THREE_RUNS, TODAY, full_load, new_warehouse
-from starmill.queries.silver import screen_extract
+from starmill.plans.jobs import Scope, screen_extract
+from starmill.queries.scenario import (
+    STAR_WITHOUT_SEGMENTS,
+    THREE_RUNS,
+    TODAY,
+    full_load,
+    new_warehouse,
+)
 from starmill.sources.raw import Sources
 
 

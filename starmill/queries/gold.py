@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analytics import rfm
-from starmill.analytics.sales import SourceSales
 from starmill.model import star
 from starmill.model.entities import CATEGORIES, ORDER_DETAILS, PRODUCTS, SHIPPERS, SUPPLIERS
 from starmill.model.table import Table
@@ -19,19 +15,17 @@ from starmill.plans.jobs import Scope, loading
 from starmill.queries.scenario import (
     HALF_YEAR_AGO,
     MONTH_START,
+    STAR_WITHOUT_SEGMENTS,
     TODAY,
     after_three_runs,
     full_load,
     new_warehouse,
-    sales_known_on,
     three_runs,
+    two_segmentations,
 )
-from starmill.runtime.parallel import in_parallel
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
 
-STAR_WITHOUT_SEGMENTS = Scope(gold=[t for t in star.GOLD_TABLES if t is not star.CUSTSEGMENT_DIM])
-
 
 def country_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of the countries of customers, employees, suppliers and destinations."""
@@ -93,13 +87,6 @@ def orders_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readable_fact(after_three_runs(spark, data_dir, STAR_WITHOUT_SEGMENTS))
 
 
-def two_segmentations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The customer segments of half a year ago, from what was known then, and those of today."""
-    sources = Sources.from_folder(spark, data_dir)
-    views = (sales_known_on(sources, HALF_YEAR_AGO), SourceSales(sources, TODAY))
-    return in_parallel(spark, [partial(rfm.segments, sales) for sales in views])
-
-
 def custsegment_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment dimension after the segmentations of half a year ago and of today."""
     warehouse = new_warehouse(spark)

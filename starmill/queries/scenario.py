@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from starmill.analytics import rfm
 from starmill.analytics.sales import Sales, SourceSales
 from starmill.model.run import Run
+from starmill.model.star import CUSTSEGMENT_DIM, GOLD_TABLES
 from starmill.plans.jobs import WHOLE_WAREHOUSE, Scope, run_daily_load, run_initial_load
+from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import new_folder
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State, Warehouse
@@ -27,6 +31,8 @@ TODAY = date(2025, 7, 31)
 
 THREE_RUNS = (Run(FIRST_RUN), Run.daily(YESTERDAY), Run.daily(TODAY))
 
+STAR_WITHOUT_SEGMENTS = Scope(gold=[table for table in GOLD_TABLES if table is not CUSTSEGMENT_DIM])
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
@@ -42,6 +48,13 @@ def sales_known_on(sources: Sources, day: date) -> Sales:
     return SourceSales(sources.received_before(day), day)
 
 
+def two_segmentations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The customer segments of half a year ago, from what was known then, and those of today."""
+    sources = Sources.from_folder(spark, data_dir)
+    views = (sales_known_on(sources, HALF_YEAR_AGO), SourceSales(sources, TODAY))
+    return in_parallel(spark, [partial(rfm.segments, sales) for sales in views])
+
+
 def full_load(sources: Sources, scope: Scope = WHOLE_WAREHOUSE) -> State:
     """A new warehouse after one load of all source rows today."""
     return run_initial_load(sources, new_warehouse(sources.spark), TODAY, scope=scope)

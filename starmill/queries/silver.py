@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analytics import audits
 from starmill.model import entities
-from starmill.model.entities import ENTITIES, Entity
+from starmill.model.entities import Entity
 from starmill.model.run import Run
 from starmill.operators.frames import labelled, union_all
-from starmill.plans import bronze, silver
-from starmill.plans.jobs import Scope, loading
+from starmill.plans.jobs import Scope, screen_extract
 from starmill.queries.scenario import TODAY, after_three_runs, new_warehouse, three_runs
-from starmill.runtime.parallel import in_parallel
 from starmill.sources.raw import Sources
-from starmill.sources.warehouse import State, Warehouse
-
-
-def screen_extract(
-    sources: Sources, warehouse: Warehouse, run: Run, screened: Sequence[Entity] = ENTITIES
-) -> State:
-    """Land an extract and log its rejects, without merging it."""
-    with loading(warehouse, run.day) as draft:
-        bronze.load(draft, sources, run, screened)
-        in_parallel(draft.spark, [partial(silver.log_rejects, draft, run, e) for e in screened])
-    return warehouse.at(draft.load)
 
 
 def reject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The tests hold each query to its statement. The statements work differently on purpose: where a load
 merges run by run, they derive all versions at once with windows.
 
-A file holds one SELECT. Its `-- uses:` line names the relations in `shared/` that it reads. A name
-such as `runs.daily` picks one of several definitions of the relation `runs`.
+A file holds one SELECT. Its `-- uses:` line names the other files that it reads, most of them in
+`shared/`. A name such as `runs.daily` picks one of several definitions of the relation `runs`.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ def names() -> list[str]:
     return sorted(f.name.removesuffix(".sql") for f in _FOLDER.iterdir() if f.name.endswith(".sql"))
 
 
+def _read(name: str) -> str:
+    own = _FOLDER / f"{name}.sql"
+    return (own if own.is_file() else _FOLDER / "shared" / f"{name}.sql").read_text("utf-8")
+
+
 def statement(name: str) -> str:
     """The complete statement, with the shared relations that it needs in a WITH clause."""
     relations: dict[str, str] = {}
@@ -26,11 +31,11 @@ def statement(name: str) -> str:
     def gather(text: str) -> None:
         for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in listed.split(", "):
-                definition = (_FOLDER / "shared" / f"{used}.sql").read_text("utf-8")
+                definition = _read(used)
                 gather(definition)
                 relations.setdefault(used.split(".")[0], definition)
 
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
+    body = _read(name)
     gather(body)
     if not relations:
         return body
