@@ -25,9 +25,10 @@ from starmill.model.entities import (
 )
 from starmill.model.layers import WAREHOUSE_TABLES
 from starmill.model.star import ORDERS_FACT, PRODUCTS_DIM
-from starmill.model.table import TOTAL, Table
-from starmill.operators.frames import labelled, union_all
+from starmill.model.table import REVENUE, TOTAL, Field, Table
+from starmill.operators.frames import labelled, literal_rows, union_all
 from starmill.operators.joins import lookup
+from starmill.operators.merge import CLOSED, signed
 from starmill.operators.survivors import survivors
 from starmill.plans import bronze, dimensions, fact, silver
 from starmill.runtime.staging import stage
@@ -42,31 +43,46 @@ _DIMENSIONS = {
     SHIPPERS: dimensions.SHIPPER,
 }
 
+_OWNERS = Table(
+    "audit", "owners", (Field("folder"), Field("layer"), Field("table_name"), Field("versioned", "boolean"))
+)
 
-def table_counts(state: State, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
-    """Per stored table, its rows and its current rows, and for the fact its current revenue."""
 
-    def tally(number: int, table: Table) -> DataFrame:
-        current = f"int({table.flag})" if table.flag else "1"
-        revenue = f"if({table.flag}, revenue, NULL)" if table is ORDERS_FACT else "NULL"
-        return state.read(table).selectExpr(
-            f"{number} AS number", f"{current} AS current", f"{revenue} AS revenue"
-        )
+def table_counts(state: State, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    """Per stored table, its rows and its current rows, and for the fact its current revenue.
 
+    The files of all tables are counted in one narrow scan. A closed row supersedes exactly one that
+    was added, so the two are netted and need not be joined.
+    """
+    owners = [
+        (part.folder if part else None, table.layer, table.name, table.flag is not None)
+        for table in tables
+        for part in [p for p in state.parts(table) if p.added or p.closed] or [None]
+    ]
+    tallies = _tally_folders(state, [folder for folder, *_ in owners if folder])
     sums = (
-        union_all(tally(number, table) for number, table in enumerate(tables))
-        .groupBy("number")
-        .agg(F.expr("count(*) rows"), F.expr("sum(current) current"), F.expr("sum(revenue) revenue"))
+        literal_rows(state.spark, _OWNERS, owners)
+        .join(tallies, "folder", "left")
+        .groupBy("layer", "table_name")
+    )
+    revenue = f"if(table_name = '{ORDERS_FACT.name}', coalesce(sum(revenue), 0), NULL)"
+    return sums.agg(
+        F.expr("coalesce(sum(added - if(versioned, 0, closed)), 0) AS row_count"),
+        F.expr("coalesce(sum(if(versioned, flagged, added) - closed), 0) AS current_rows"),
+        F.expr(f"CAST({revenue} AS {TOTAL}) AS revenue"),
     )
-    names = ", ".join(f"({number}, '{t.layer}', '{t.name}')" for number, t in enumerate(tables))
-    listed = state.spark.sql(f"VALUES {names} AS listed(number, layer, table_name)")
-    return listed.join(sums, "number", "left").selectExpr(
-        "layer",
-        "table_name",
-        "coalesce(rows, 0) AS row_count",
-        "coalesce(current, 0) AS current_rows",
-        f"CAST(if(table_name = '{ORDERS_FACT.name}', coalesce(revenue, 0), NULL) AS {TOTAL}) revenue",
+
+
+def _tally_folders(state: State, folders: Sequence[str]) -> DataFrame:
+    schema = f"{CLOSED} boolean, valid_flag boolean, is_valid boolean, revenue {REVENUE}"
+    rows = state.spark.read.schema(schema).parquet(*(f"{state.root}/{folder}" for folder in folders))
+    per_file = rows.groupBy("_metadata.file_path").agg(
+        F.expr(f"count_if(NOT {CLOSED}) AS added"),
+        F.expr(f"count_if({CLOSED}) AS closed"),
+        F.expr("count_if(valid_flag OR is_valid) AS flagged"),
+        F.sum(signed(F.col("revenue"))).alias("revenue"),
     )
+    return per_file.withColumn("folder", F.regexp_extract("file_path", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1))
 
 
 def _change_date(entity: Entity) -> Column:

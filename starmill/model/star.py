@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from starmill.model.table import FRACTION, PRICE, REVENUE, Field, Table, validity
 
@@ -12,12 +12,12 @@ NO_CATEGORY = "No Category"
 
 
 def _plain(name: str, surrogate: str, *fields: Field, key_type: str = "bigint") -> Table:
-    return Table("gold", name, (Field(surrogate, key_type, required=True), *fields), (surrogate,))
+    key = Field(surrogate, key_type, required=True)
+    return Table("gold", name, (key, *fields), (surrogate,), surrogate=surrogate)
 
 
 def _versioned(name: str, surrogate: str, *fields: Field, flag: str = "valid_flag") -> Table:
-    key = Field(surrogate, "bigint", required=True)
-    return Table("gold", name, (key, *fields, *validity(flag)), (surrogate,), flag)
+    return replace(_plain(name, surrogate, *fields, *validity(flag)), flag=flag)
 
 
 COUNTRY_DIM = _plain(

@@ -25,7 +25,7 @@ class Table:
     """A table of one layer.
 
     `key` identifies a live row in tables whose rows can be superseded. `flag` names the validity
-    flag of tables that keep their superseded rows as history.
+    flag of tables that keep their superseded rows as history. `surrogate` names a generated key.
     """
 
     layer: str
@@ -33,6 +33,7 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     flag: str | None = None
+    surrogate: str | None = None
 
     @property
     def path(self) -> str:

@@ -49,13 +49,17 @@ def rules(table: Table) -> list[tuple[str, str, str]]:
     ]
 
 
+def breaches_per_rule(table: Table, among: str = "true") -> str:
+    """SQL for an aggregate array: per rule, the breaches among the rows that meet a condition."""
+    return f"array({', '.join(f'count_if({among} AND {test})' for _, _, test in rules(table))})"
+
+
 def breach_counts(rows: DataFrame, table: Table) -> DataFrame:
     """One row: all `rows`, the `bad_rows` that break any of `rules`, and a list `per_rule`."""
-    tests = [test for _, _, test in rules(table)]
     return rows.selectExpr(
         "count(*) AS rows",
-        f"count_if({' OR '.join(tests)}) AS bad_rows",
-        f"array({', '.join(f'count_if({test})' for test in tests)}) AS per_rule",
+        f"count_if({' OR '.join(test for _, _, test in rules(table))}) AS bad_rows",
+        f"{breaches_per_rule(table)} AS per_rule",
     )
 
 

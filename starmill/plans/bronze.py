@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.model.entities import BRONZE_ROW, ENTITIES, ORDER_DETAILS, ORDERS, Entity
+from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS, ORDERS, Entity
 from starmill.model.run import Run
+from starmill.operators.constraints import breach_counts
 from starmill.operators.joins import lookup
-from starmill.plans import gates
-from starmill.runtime.parallel import in_parallel
+from starmill.runtime.parallel import Step
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft
 
@@ -55,23 +56,32 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BRONZE_ROW.name, F.monotonically_increasing_id())
 
 
-def load(draft: Draft, sources: Sources, run: Run, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Replace each bronze table with the run's extract."""
+def land(draft: Draft, sources: Sources, run: Run, entity: Entity) -> None:
+    """Replace an entity's bronze table with the run's extract."""
+    draft.replace(entity.bronze, with_row_ids(extract(sources, entity, run)))
 
-    def land(entity: Entity) -> None:
-        draft.replace(entity.bronze, with_row_ids(extract(sources, entity, run)))
 
-    in_parallel(draft.spark, [partial(land, entity) for entity in entities])
+def steps(draft: Draft, sources: Sources, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    return [Step(entity.bronze, partial(land, draft, sources, run, entity)) for entity in entities]
 
 
-def load_strictly(
-    draft: Draft, sources: Sources, run: Run, entities: Sequence[Entity] = ENTITIES
-) -> dict[Entity, gates.Verdict]:
-    """Land only the extracts that keep every required column and width.
+@dataclass(frozen=True)
+class Verdict:
+    """The rows of an extract, those that break any rule, and those that break each one."""
 
-    A refused table stays as it was, and each rule that it broke is reported.
-    """
-    extracts = {entity.bronze: extract(sources, entity, run) for entity in entities}
-    verdicts = gates.report_breaches(draft, run, extracts)
-    load(draft, sources, run, [entity for entity in entities if verdicts[entity.bronze].clean])
-    return {entity: verdicts[entity.bronze] for entity in entities}
+    rows: int
+    bad_rows: int
+    per_rule: list[int]
+
+    @property
+    def clean(self) -> bool:
+        return self.bad_rows == 0
+
+
+def land_if_clean(draft: Draft, sources: Sources, run: Run, entity: Entity) -> Verdict:
+    """Land an extract only if it keeps every required column and width; else leave the table."""
+    counts = breach_counts(extract(sources, entity, run), entity.bronze)
+    verdict = Verdict(**counts.first().asDict())
+    if verdict.clean:
+        land(draft, sources, run, entity)
+    return verdict

@@ -86,7 +86,7 @@ def load_countries(draft: Draft, as_of: date) -> None:
     )
     unseen = unseen_rows(draft.added(COUNTRY_DIM), seen, [country_identity("country_name")])
     added = additions(unseen.withColumn("added_on", F.lit(as_of)))
-    draft.merge(COUNTRY_DIM, assign_keys(added, "country_dim_key", draft.last_key(COUNTRY_DIM) or 0))
+    draft.merge(COUNTRY_DIM, assign_keys(added, COUNTRY_DIM.surrogate, draft.last_key(COUNTRY_DIM)))
 
 
 def with_country(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -185,13 +185,9 @@ class Dimension:
     members: Callable[[State, int], DataFrame]
     unknown_member: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def surrogate(self) -> str:
-        return self.table.key[0]
-
     @property
     def tracked(self) -> list[str]:
-        untracked = (self.surrogate, self.natural_id, "valid_from", "valid_to", "valid_flag")
+        untracked = (self.table.surrogate, self.natural_id, "valid_from", "valid_to", "valid_flag")
         return [name for name in self.table.columns if name not in untracked]
 
 
@@ -207,17 +203,11 @@ def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
     table, natural_id = dimension.table, dimension.natural_id
     members = dimension.members(draft, draft.last_load(table))
     changes = version_on_change(
-        draft.current(table),
-        members,
-        [natural_id],
-        dimension.tracked,
-        as_of,
-        surrogate=dimension.surrogate,
+        draft.current(table), members, [natural_id], dimension.tracked, as_of, surrogate=table.surrogate
     )
-    last_key = draft.last_key(table)
-    keyed = assign_keys(changes, dimension.surrogate, last_key or 0)
-    if dimension.unknown_member and last_key is None:
-        ids = {dimension.surrogate: UNKNOWN, natural_id: UNKNOWN}
+    keyed = assign_keys(changes, table.surrogate, draft.last_key(table))
+    if dimension.unknown_member and not draft.last_load(table):
+        ids = {table.surrogate: UNKNOWN, natural_id: UNKNOWN}
         unknown = single_row(draft.spark, table, **ids, **dimension.unknown_member)
         keyed = keyed.unionByName(additions(unknown))
     draft.merge(table, keyed)

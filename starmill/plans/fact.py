@@ -105,7 +105,7 @@ def snapshot(state: State, among: DataFrame | None = None) -> DataFrame:
 
 def _with_surrogate(rows: DataFrame, state: State, dimension: Dimension) -> DataFrame:
     """Replace a natural id by the key of its current version."""
-    name, key = dimension.natural_id, dimension.surrogate
+    name, key = dimension.natural_id, dimension.table.surrogate
     versions = state.current(dimension.table).select(name, key)
     matched = lookup(rows, versions, name, "left" if dimension.unknown_member else "inner")
     return matched.withColumn(name, F.expr(f"coalesce({key}, {UNKNOWN})")).drop(key)
@@ -132,23 +132,23 @@ def load(draft: Draft, as_of: date) -> None:
     since = draft.last_load(ORDERS_FACT)
     among = stage(touched_orders(draft, since)) if since else None
     current = draft.current(ORDERS_FACT, among=among)
-    (surrogate,) = ORDERS_FACT.key
+    surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
     changes = version_on_change(
-        current, snapshot(draft, among), GRAIN, TRACKED, as_of, surrogate=surrogate, flag="is_valid"
+        current, snapshot(draft, among), GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag
     )
-    keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT) or 0)
+    keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 
     # The row of zeros that stood for an order ends when the order's first lines enter.
     with_lines = keyed.where("source_product_id IS NOT NULL").select("order_id").distinct()
     filled = current.where("source_product_id IS NULL").join(with_lines, "order_id")
-    draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(filled, as_of, "is_valid")))
+    draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(filled, as_of, flag)))
 
 
 def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
     """Replace whichever surrogate keys some fact rows have by the ids, dates and names behind them."""
     present = rows.columns
     for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
-        name, key = dimension.natural_id, dimension.surrogate
+        name, key = dimension.natural_id, dimension.table.surrogate
         if name in present:
             versions = state.added(dimension.table).select(key, name)
             rows = lookup(rows.withColumnRenamed(name, key), versions, key).drop(key)

@@ -8,19 +8,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.model.layers import BREACHES
+from starmill.model.layers import BREACHES, LAYERS
 from starmill.model.run import Run
-from starmill.model.star import GOLD_FOREIGN_KEYS, ForeignKey
+from starmill.model.star import GOLD_FOREIGN_KEYS
 from starmill.model.table import Table
-from starmill.operators.constraints import breach_counts, key_counts, orphan_counts, rules
-from starmill.operators.frames import labelled, literal_rows, union_all
-from starmill.runtime.parallel import in_parallel
+from starmill.operators.constraints import rules
+from starmill.operators.frames import literal_rows, union_all
 from starmill.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
@@ -30,62 +27,64 @@ class BrokenKeys(RuntimeError):
     """The star schema has a missing, repeated or dangling key, and was not published."""
 
 
-@dataclass(frozen=True)
-class Verdict:
-    """How many rows were checked, and how many of them break at least one rule."""
+def report_breaches(draft: Draft, run: Run, layer: str) -> None:
+    """Report the rules broken by the rows that this load added to a layer.
 
-    rows: int
-    bad_rows: int
-
-    @property
-    def clean(self) -> bool:
-        return self.bad_rows == 0
+    They were counted as the rows were written, so no table is read again.
+    """
+    written = {t: part for t in LAYERS[layer] for part in draft.parts(t, since=draft.load - 1)}
+    store_breaches(draft, run, layer, {table: part.breaches for table, part in written.items()})
 
 
-def report_breaches(draft: Draft, run: Run, rows: Mapping[Table, DataFrame]) -> dict[Table, Verdict]:
-    """Check rows bound for some tables, and add each broken rule to the stored list of breaches."""
-    counts = union_all(labelled(breach_counts(rows[t], t), path=t.path) for t in rows).collect()
-    by_path = {row.path: row for row in counts}
+def store_breaches(draft: Draft, run: Run, layer: str, counts: Mapping[Table, Sequence[int]]) -> None:
+    """Log and store, once per run and layer, the rules whose count of breaching rows is not 0."""
     broken = [
-        (run.day, table.layer, table.name, column, rule, breaching_rows)
-        for table in rows
-        for (column, rule, _), breaching_rows in zip(rules(table), by_path[table.path].per_rule)
+        (run.day, layer, table.name, column, rule, breaching_rows)
+        for table, per_rule in counts.items()
+        for (column, rule, _), breaching_rows in zip(rules(table), per_rule)
         if breaching_rows
     ]
     for breach in broken:
         log.info("%s: %s %s.%s should be %s, but %d rows are not", *breach)
-    label = f"{run.label}: {' '.join(table.path for table in rows)}"
-    draft.append(BREACHES, literal_rows(draft.spark, BREACHES, broken), label)
-    return {t: Verdict(by_path[t.path].rows, by_path[t.path].bad_rows) for t in rows}
+    label = f"{run.label} {layer}"
+    if broken or any(part.label == label for part in draft.parts(BREACHES)):
+        draft.append(BREACHES, literal_rows(draft.spark, BREACHES, broken), label)
 
 
 def require_sound_keys(draft: Draft, tables: Sequence[Table]) -> None:
     """Raise `BrokenKeys` unless the rows that this load added keep the tables' keys.
 
-    Earlier loads passed the same test, so only new rows can be at fault.
+    Earlier loads passed the same test, so only new rows are checked. A new primary key must be
+    above all older ones and be claimed once; a new foreign key must be vouched for by a parent row.
+    All keys are integers, so one aggregation tests them all.
     """
-    written = [table for table in tables if draft.last_load(table) == draft.load]
-    tests = [partial(_primary_key_fault, draft, table) for table in written] + [
-        partial(_foreign_key_fault, draft, key) for key in GOLD_FOREIGN_KEYS if key.child in written
-    ]
-    if faults := [fault for fault in in_parallel(draft.spark, tests) if fault]:
-        raise BrokenKeys("; ".join(faults))
-
-
-def _primary_key_fault(draft: Draft, table: Table) -> str | None:
-    (name,) = table.key
-    key = F.col(name)
-    lowest_new = draft.added(table, since=draft.load - 1).agg(F.min(key)).scalar()
-    at_risk = draft.added(table).where(key.isNull() | (key >= lowest_new))
-    counts = key_counts(at_risk, table.key).first()
-    if counts.passed:
-        return None
-    return f"{table.name}.{name} has {counts.null_key_rows} nulls and {counts.repeated_keys} repeats"
-
-
-def _foreign_key_fault(draft: Draft, key: ForeignKey) -> str | None:
-    children = draft.added(key.child, since=draft.load - 1)
-    counts = orphan_counts(children, key.column, draft.added(key.parent), key.parent_column).first()
-    if not counts.orphan_rows:
-        return None
-    return f"{key.child.name}.{key.column} has {counts.orphan_rows} rows not in {key.parent.name}"
+    claims = [claim for table in tables for claim in _claims(draft, table)]
+    if not claims:
+        return
+    values = union_all(claims).groupBy("name", "value")
+    verdicts = values.agg(F.expr("max(vouches) AND count_if(exclusive) <= 1 AS sound"))
+    if faults := verdicts.where("NOT sound").groupBy("name").count().collect():
+        raise BrokenKeys("; ".join(f"{name} has {count} bad values" for name, count in sorted(faults)))
+
+
+def _claims(draft: Draft, table: Table) -> list[DataFrame]:
+    if not any(part.added for part in draft.parts(table, since=draft.load - 1)):
+        return []
+
+    def claim(rows: DataFrame, name: str, value: str, vouches: str, exclusive: bool) -> DataFrame:
+        return rows.selectExpr(
+            f"'{table.name}.{name}' AS name",
+            f"bigint({value}) AS value",
+            f"coalesce({vouches}, false) AS vouches",
+            f"{exclusive} AS exclusive",
+        )
+
+    new_rows, surrogate = draft.added(table, since=draft.load - 1), table.surrogate
+    older_keys = [part.last_key for part in draft.parts(table) if part.added and part.load < draft.load]
+    claims = [claim(new_rows, surrogate, surrogate, f"{surrogate} > {max(older_keys, default=-1)}", True)]
+    for key in GOLD_FOREIGN_KEYS:
+        if key.child == table:
+            pointing = new_rows.where(f"{key.column} IS NOT NULL")
+            claims.append(claim(pointing, key.column, key.column, "false", False))
+            claims.append(claim(draft.added(key.parent), key.column, key.parent_column, "true", False))
+    return claims

@@ -1,59 +1,53 @@
-"""Gold: the star schema, loaded from stored silver in the order of its dependencies."""
+"""Gold: the star schema, loaded from stored silver. Each table starts as soon as its inputs exist."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
 from functools import partial
 
-from starmill.model import star
+from starmill.model.entities import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 from starmill.model.run import Run
+from starmill.model.star import (
+    COUNTRY_DIM,
+    CUSTSEGMENT_DIM,
+    DATE_DIM,
+    GOLD_TABLES,
+    ORDERS_FACT,
+    SUPPLIERS_DIM,
+)
 from starmill.model.table import Table
 from starmill.plans import dimensions, fact, gates, segments
-from starmill.runtime.parallel import in_parallel
+from starmill.runtime.parallel import Step
 from starmill.sources.warehouse import Draft
 
-LOADS: dict[Table, Callable[[Draft, date], None]] = {
-    star.DATE_DIM: lambda draft, _: dimensions.load_calendar(draft),
-    star.COUNTRY_DIM: dimensions.load_countries,
-    star.SHIPPERS_DIM: partial(dimensions.load_dimension, dimension=dimensions.SHIPPER),
-    star.CUSTOMERS_DIM: partial(dimensions.load_dimension, dimension=dimensions.CUSTOMER),
-    star.EMPLOYEES_DIM: partial(dimensions.load_dimension, dimension=dimensions.EMPLOYEE),
-    star.SUPPLIERS_DIM: partial(dimensions.load_dimension, dimension=dimensions.SUPPLIER),
-    star.PRODUCTS_DIM: partial(dimensions.load_dimension, dimension=dimensions.PRODUCT),
-    star.ORDERS_FACT: fact.load,
-    star.CUSTSEGMENT_DIM: segments.load,
-}
-
-# The tables of a wave read only silver and earlier waves, so they are loaded side by side.
-WAVES = (
-    (star.DATE_DIM, star.COUNTRY_DIM, star.SHIPPERS_DIM),
-    (star.CUSTOMERS_DIM, star.EMPLOYEES_DIM, star.SUPPLIERS_DIM),
-    (star.PRODUCTS_DIM,),
-    (star.ORDERS_FACT,),
-    (star.CUSTSEGMENT_DIM,),
-)
-
 
-def load(draft: Draft, run: Run, tables: Sequence[Table] = star.GOLD_TABLES) -> None:
-    """Merge the dimensions, then the fact, then the segments. Raises `gates.BrokenKeys`.
+def steps(draft: Draft, run: Run, tables: Sequence[Table] = GOLD_TABLES) -> list[Step]:
+    """Merge the dimensions, then the fact, then the segments, and check the keys of each."""
 
-    Each wave is checked while the next one loads.
-    """
-    unchecked: list[Table] = []
-    for wave in WAVES:
-        due = [table for table in wave if table in tables]
-        loads = [partial(LOADS[table], draft, run.day) for table in due]
-        in_parallel(draft.spark, loads + _checks(draft, run, unchecked))
-        unchecked = [table for table in due if draft.last_load(table) == draft.load]
-    in_parallel(draft.spark, _checks(draft, run, unchecked))
+    def versions(dimension: dimensions.Dimension, *after: Table) -> Step:
+        return Step(dimension.table, partial(dimensions.load_dimension, draft, run.day, dimension), after)
 
+    def check(*checked: Table) -> Step:
+        return Step(checked, partial(gates.require_sound_keys, draft, checked), checked)
 
-def _checks(draft: Draft, run: Run, tables: Sequence[Table]) -> list[Callable[[], object]]:
-    if not tables:
-        return []
-    added = {table: draft.added(table, since=draft.load - 1) for table in tables}
+    located = [entity.silver for entity in dimensions.COUNTRY_COLUMNS]
+    loads = [
+        Step(DATE_DIM, partial(dimensions.load_calendar, draft)),
+        Step(COUNTRY_DIM, partial(dimensions.load_countries, draft, run.day), located),
+        versions(dimensions.CUSTOMER, COUNTRY_DIM),
+        versions(dimensions.EMPLOYEE, COUNTRY_DIM),
+        versions(dimensions.SUPPLIER, COUNTRY_DIM),
+        versions(dimensions.PRODUCT, SUPPLIERS_DIM, PRODUCTS.silver, CATEGORIES.silver),
+        versions(dimensions.SHIPPER, SHIPPERS.silver),
+    ]
+    spokes = [step.makes for step in loads]
+    loads += [
+        Step(ORDERS_FACT, partial(fact.load, draft, run.day), [*spokes, ORDERS.silver, ORDER_DETAILS.silver]),
+        Step(CUSTSEGMENT_DIM, partial(segments.load, draft, run.day), [ORDERS_FACT]),
+    ]
     return [
-        partial(gates.require_sound_keys, draft, tables),
-        partial(gates.report_breaches, draft, run, added),
+        *(step for step in loads if step.makes in tables),
+        check(*spokes),
+        check(ORDERS_FACT),
+        check(CUSTSEGMENT_DIM),
     ]

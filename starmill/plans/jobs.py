@@ -6,8 +6,7 @@ logs nothing twice and changes no version or surrogate key.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -18,13 +17,15 @@ from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
 from starmill.model.run import Run
 from starmill.model.star import GOLD_TABLES
 from starmill.model.table import Table
-from starmill.plans import bronze, gold, silver
-from starmill.runtime.parallel import in_parallel
+from starmill.plans import bronze, gates, gold, silver
+from starmill.runtime.parallel import Step, in_parallel, run_steps
 from starmill.runtime.staging import staging_scope
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft, State, Warehouse
 
-log = logging.getLogger(__name__)
+
+class RunStopped(RuntimeError):
+    """A run stopped halfway because it was told to, and was not published."""
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,6 @@ class Scope:
 WHOLE_WAREHOUSE = Scope()
 
 
-def _log_layer(layer: str) -> None:
-    log.info("%s is written", layer)
-
-
 def run_initial_load(
     sources: Sources,
     warehouse: Warehouse,
@@ -49,11 +46,11 @@ def run_initial_load(
     *,
     started: datetime | None = None,
     scope: Scope = WHOLE_WAREHOUSE,
-    after_layer: Callable[[str], None] = _log_layer,
 ) -> State:
     """Create or reset every table and load all the given source rows through every layer."""
+    run = Run(run_date, started=started)
     with loading(warehouse, run_date, reset=True) as draft:
-        _load_layers(draft, sources, Run(run_date, started=started), scope, after_layer)
+        _run(draft, run, _up_to_silver(draft, sources, run, scope) + gold.steps(draft, run, scope.gold))
     return warehouse.at(draft.load)
 
 
@@ -65,17 +62,21 @@ def run_daily_load(
     since: date | None = None,
     started: datetime | None = None,
     scope: Scope = WHOLE_WAREHOUSE,
-    after_layer: Callable[[str], None] = _log_layer,
+    stop_before_gold: bool = False,
 ) -> State:
     """Apply yesterday's changes to the stored warehouse, keeping history.
 
     `since` widens the extract to catch up on missed days and on rows that came late. Rows received
-    on or after `run_date` are not seen. `after_layer` is called as each layer is written; if it
-    raises, the run stops there.
+    on or after `run_date` are not seen. `stop_before_gold` is for recovery drills: the run writes
+    bronze, the logs and silver, and then ends with `RunStopped`, as a crash would leave it.
     """
     run = Run.daily(run_date, since, started)
     with loading(warehouse, run_date) as draft:
-        _load_layers(draft, sources.received_before(run_date), run, scope, after_layer)
+        steps = _up_to_silver(draft, sources.received_before(run_date), run, scope)
+        if stop_before_gold:
+            _run(draft, run, steps)
+            raise RunStopped(f"the run of {run_date} stopped before gold")
+        _run(draft, run, steps + gold.steps(draft, run, scope.gold))
     return warehouse.at(draft.load)
 
 
@@ -91,31 +92,42 @@ def load_bronze(
 ) -> State:
     """Land one extract and go no further."""
     with loading(warehouse, run.day) as draft:
-        bronze.load(draft, sources, run, entities)
+        _run(draft, run, bronze.steps(draft, sources, run, entities))
     return warehouse.at(draft.load)
 
 
+def load_bronze_strictly(
+    sources: Sources, warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES
+) -> dict[Entity, bronze.Verdict]:
+    """Land only the extracts that keep every constraint, and report each rule that was broken."""
+    with loading(warehouse, run.day) as draft:
+        landings = [partial(bronze.land_if_clean, draft, sources, run, e) for e in entities]
+        verdicts = dict(zip(entities, in_parallel(draft.spark, landings)))
+        gates.store_breaches(draft, run, "bronze", {e.bronze: v.per_rule for e, v in verdicts.items()})
+    return verdicts
+
+
 def screen_extract(
     sources: Sources, warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES
 ) -> State:
     """Land one extract and log its rejects without merging it, to see what a load would set aside."""
     with loading(warehouse, run.day) as draft:
-        bronze.load(draft, sources, run, entities)
-        in_parallel(draft.spark, [partial(silver.log_rejects, draft, run, e) for e in entities])
+        landings = bronze.steps(draft, sources, run, entities)
+        _run(draft, run, landings + silver.log_steps(draft, run, entities))
     return warehouse.at(draft.load)
 
 
 def load_silver(warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES) -> State:
     """Load silver and the rejection logs from stored bronze."""
     with loading(warehouse, run.day) as draft:
-        silver.load(draft, run, entities)
+        _run(draft, run, silver.steps(draft, run, entities))
     return warehouse.at(draft.load)
 
 
 def load_gold(warehouse: Warehouse, run: Run) -> State:
     """Load the star schema from stored silver. After `reset_layer` this rebuilds it whole."""
     with loading(warehouse, run.day) as draft:
-        gold.load(draft, run)
+        _run(draft, run, gold.steps(draft, run))
     return warehouse.at(draft.load)
 
 
@@ -124,7 +136,7 @@ def loading(warehouse: Warehouse, run_date: date, *, reset: bool = False) -> Ite
     """A draft with every table created, which is published if the block ends without an error."""
     draft = warehouse.begin()
     if reset:
-        draft.tables.clear()
+        draft.reset([*WAREHOUSE_TABLES, BREACHES])
     elif draft.run_date and run_date < draft.run_date:
         raise ValueError(f"cannot run on {run_date}: the warehouse is at {draft.run_date}")
     draft.create([*WAREHOUSE_TABLES, BREACHES])
@@ -134,12 +146,16 @@ def loading(warehouse: Warehouse, run_date: date, *, reset: bool = False) -> Ite
     draft.publish()
 
 
-def _load_layers(
-    draft: Draft, sources: Sources, run: Run, scope: Scope, after_layer: Callable[[str], None]
-) -> None:
-    bronze.load(draft, sources, run, scope.entities)
-    after_layer("bronze")
-    silver.load(draft, run, scope.entities)
-    after_layer("silver")
-    gold.load(draft, run, scope.gold)
-    after_layer("gold")
+def _up_to_silver(draft: Draft, sources: Sources, run: Run, scope: Scope) -> list[Step]:
+    landings = bronze.steps(draft, sources, run, scope.entities)
+    return landings + silver.steps(draft, run, scope.entities)
+
+
+def _run(draft: Draft, run: Run, steps: list[Step]) -> None:
+    """Run the steps, and report the breaches in whatever they write to bronze and to gold."""
+    reports: list[Step] = []
+    for layer in ("bronze", "gold"):
+        if any(step.makes in LAYERS[layer] for step in steps):
+            after = [*LAYERS[layer], *(report.makes for report in reports)]
+            reports.append(Step(layer, partial(gates.report_breaches, draft, run, layer), after))
+    run_steps(draft.spark, steps + reports)

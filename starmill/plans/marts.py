@@ -43,6 +43,7 @@ LINE_KEYS = Table(
     "line_keys",
     (*ORDER_DETAILS.source.pick(*ORDER_DETAILS.key), Field("batch", "int"), Field("line_key", "bigint")),
     key=("line_key",),
+    surrogate="line_key",
 )
 
 
@@ -54,7 +55,7 @@ def refresh_monthly_revenue(warehouse: Warehouse) -> State:
     """
     draft = warehouse.begin()
     draft.create([MONTHLY_REVENUE])
-    if draft.first_load(ORDERS_FACT) not in range(1, draft.last_load(MONTHLY_REVENUE)):
+    if all(part.load > draft.last_load(MONTHLY_REVENUE) for part in draft.parts(ORDERS_FACT)):
         draft.reset([MONTHLY_REVENUE])
 
     revenue, same_run = F.col("revenue"), F.col("run_date") == draft.run_date
@@ -92,12 +93,12 @@ def rebuild_customer_history(sources: Sources, warehouse: Warehouse) -> State:
 
 def register_lines(lines: DataFrame, warehouse: Warehouse, batch: int) -> State:
     """Give each order line that has no key yet the next one, in order of its order and product."""
-    natural_key, (surrogate,) = ORDER_DETAILS.key, LINE_KEYS.key
+    natural_key, surrogate = ORDER_DETAILS.key, LINE_KEYS.surrogate
     draft = warehouse.begin()
     draft.create([LINE_KEYS])
     sent = lines.select(*natural_key).distinct()
     unseen = unseen_rows(draft.added(LINE_KEYS), sent, [F.col(name) for name in natural_key])
     with staging_scope(warehouse.spark):
-        keyed = assign_keys(unseen, surrogate, draft.last_key(LINE_KEYS) or 0, order=natural_key)
+        keyed = assign_keys(unseen, surrogate, draft.last_key(LINE_KEYS), order=natural_key)
         draft.merge(LINE_KEYS, additions(keyed.withColumn("batch", F.lit(batch))))
     return draft.publish()

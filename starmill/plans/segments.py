@@ -17,7 +17,7 @@ from starmill.sources.warehouse import Draft
 
 def store(draft: Draft, segments: DataFrame, as_of: date) -> None:
     """Upsert a segmentation. A stored customer keeps their key, an absent one their segment too."""
-    (surrogate,) = CUSTSEGMENT_DIM.key
+    surrogate = CUSTSEGMENT_DIM.surrogate
     draft.create([CUSTSEGMENT_DIM])
     batch = segments.select(
         F.lit(None).cast("bigint").alias(surrogate),
@@ -27,8 +27,7 @@ def store(draft: Draft, segments: DataFrame, as_of: date) -> None:
         F.lit(as_of).alias("last_run"),
     )
     merged = upsert(draft.read(CUSTSEGMENT_DIM), batch, ["customerid"], [surrogate, "first_run"])
-    last_key = draft.last_key(CUSTSEGMENT_DIM) or 0
-    draft.replace(CUSTSEGMENT_DIM, assign_keys(merged, surrogate, last_key))
+    draft.replace(CUSTSEGMENT_DIM, assign_keys(merged, surrogate, draft.last_key(CUSTSEGMENT_DIM)))
 
 
 def load(draft: Draft, as_of: date) -> None:

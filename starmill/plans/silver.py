@@ -16,7 +16,6 @@ from starmill.model.entities import (
     BRONZE_ROW,
     CUSTOMERS,
     EMPLOYEES,
-    ENTITIES,
     ORDER_DETAILS,
     ORDERS,
     RECEIVED_DATE,
@@ -26,8 +25,7 @@ from starmill.model.entities import (
 from starmill.model.run import Run
 from starmill.operators.merge import differs_from, upsert, version_by_effective_date
 from starmill.operators.survivors import mark_duplicates, survivors
-from starmill.plans import gates
-from starmill.runtime.parallel import in_parallel
+from starmill.runtime.parallel import Step
 from starmill.sources.warehouse import Draft
 
 # How each column is cleansed. All other columns pass unchanged.
@@ -127,8 +125,12 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
 
 
-def load(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Merge bronze into silver, log what is set aside, and report what breaks a constraint."""
-    extracts = {entity.bronze: draft.read(entity.bronze) for entity in entities}
-    steps = [partial(step, draft, run, e) for step in (merge_extract, log_rejects) for e in entities]
-    in_parallel(draft.spark, [*steps, partial(gates.report_breaches, draft, run, extracts)])
+def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    """Log what is set aside. Nothing waits for a log, so it yields to the merge of its entity."""
+    return [Step(e.rejects, partial(log_rejects, draft, run, e), [e.bronze, e.silver]) for e in entities]
+
+
+def steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    """Merge bronze into silver, and log what is set aside."""
+    merges = [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
+    return merges + log_steps(draft, run, entities)

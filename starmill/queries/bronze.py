@@ -9,8 +9,7 @@ from starmill.analytics import audits
 from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS
 from starmill.model.run import Run
 from starmill.operators.frames import labelled, union_all
-from starmill.plans import bronze
-from starmill.plans.jobs import load_bronze, loading
+from starmill.plans.jobs import load_bronze, load_bronze_strictly
 from starmill.queries.scenario import THREE_RUNS, TODAY, new_warehouse
 from starmill.sources.raw import Sources
 
@@ -38,8 +37,7 @@ def bronze_daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land only the sources that keep every constraint, and say which were refused."""
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
-    with loading(warehouse, TODAY) as draft:
-        verdicts = bronze.load_strictly(draft, sources, Run(TODAY))
+    verdicts = load_bronze_strictly(sources, warehouse, Run(TODAY))
     state = warehouse.latest()
     return union_all(
         state.read(entity.bronze).agg(

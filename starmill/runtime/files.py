@@ -1,10 +1,10 @@
-"""Small control files on whatever file system Spark can reach: HDFS, an object store or a disk."""
+"""Files on whatever file system Spark can reach: HDFS, an object store or a disk."""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -40,6 +40,15 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def write_parquet(rows: DataFrame, folder: str, *, dictionary: bool = True) -> None:
+    """Write a new folder. Its name is passed on only after the write, so it needs no marker file."""
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        "parquet.enable.dictionary": dictionary,
+    }
+    rows.write.options(**options).parquet(folder)
+
+
 class OwnFolder:
     """A folder with a fresh random name, which is why it is safe to remove afterwards."""
 

@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
+@dataclass(frozen=True)
+class Step:
+    """Work that `makes` something, once earlier steps have made what it comes `after`."""
 
-def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the steps at once and return their results in order.
+    makes: Hashable
+    work: Callable[[], Any]
+    after: Sequence[Hashable] = ()
 
-    Steps inherit the caller's job group and staging scope. A failure is raised only after every
-    step has ended, so nothing is still writing when the caller sees it.
+
+def run_steps(spark: SparkSession, steps: Sequence[Step]) -> list[Any]:
+    """Start each step as early as it may, and return all their results in order.
+
+    Steps inherit the caller's job group and staging scope. A failure skips the steps that follow
+    from it, and is raised once all others have ended, so nothing is still writing by then.
     """
-    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(copy_context().run, step) for step in inheriting]
-    return [future.result() for future in futures]
+
+    def when_ready(step: Step, awaited: list[Future]) -> Any:
+        for future in awaited:
+            future.result()
+        return step.work()
+
+    futures: dict[Hashable, Future] = {}
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        for step in steps:
+            awaited = [futures[made] for made in step.after if made in futures]
+            inheriting = inheritable_thread_target(spark)(when_ready)
+            futures[step.makes] = pool.submit(copy_context().run, inheriting, step, awaited)
+    return [future.result() for future in futures.values()]
+
+
+def in_parallel(spark: SparkSession, works: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run pieces of work that do not depend on each other."""
+    return run_steps(spark, [Step(number, work) for number, work in enumerate(works)])

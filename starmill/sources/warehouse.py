@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.model.table import Table
+from starmill.operators.constraints import breaches_per_rule
 from starmill.operators.frames import no_rows, shaped_like
 from starmill.operators.joins import lookup
 from starmill.operators.merge import CLOSED
@@ -39,13 +40,18 @@ class ConcurrentLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of one table, relative to the root.
+    """A folder of one table, relative to the root, and what was observed while it was written.
 
-    An appended part has a `label`. A `compacted` part repeats the live rows of those before it.
+    `breaches` counts the added rows that break each of the table's `constraints.rules`. An appended
+    part may have a `label`. A `compacted` part repeats the live rows of those before it.
     """
 
     folder: str
     load: int
+    added: int
+    closed: int
+    breaches: list[int]
+    last_key: int | None
     label: str | None = None
     compacted: bool = False
 
@@ -57,15 +63,6 @@ class Stored:
     schema: str
     parts: tuple[Part, ...] = ()
 
-    @property
-    def change_sets(self) -> list[Part]:
-        return [part for part in self.parts if not part.compacted]
-
-    @property
-    def live_parts(self) -> Sequence[Part]:
-        starts = [position for position, part in enumerate(self.parts) if part.compacted]
-        return self.parts[max(starts, default=0) :]
-
 
 @dataclass
 class State:
@@ -80,21 +77,26 @@ class State:
     run_date: date | None
     tables: dict[str, Stored]
     batches: dict[str, int]
+    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def has(self, table: Table) -> bool:
         return table.path in self.tables
 
-    def first_load(self, table: Table) -> int:
-        """The load that first wrote to the table after it was created or reset; 0 if none has."""
-        return min((part.load for part in self._stored(table).change_sets), default=0)
+    def parts(self, table: Table, since: int = 0) -> list[Part]:
+        """What the loads after `since` wrote to the table, apart from compactions."""
+        return [part for part in self._stored(table).parts if part.load > since and not part.compacted]
 
     def last_load(self, table: Table) -> int:
-        """The load that last wrote to the table; 0 if it is as empty as when it was created."""
-        return max((part.load for part in self._stored(table).change_sets), default=0)
+        """The load that last wrote to the table; 0 if none has since it was created or reset."""
+        return max((part.load for part in self.parts(table)), default=0)
+
+    def last_key(self, table: Table) -> int:
+        """The greatest stored surrogate key; 0 if there is none."""
+        return max((part.last_key or 0 for part in self.parts(table)), default=0)
 
     def read(self, table: Table) -> DataFrame:
         """All rows, closed versions included if the table keeps history."""
-        closing = self._stored(table).change_sets[1:] if table.flag else []
+        closing = [part for part in self.parts(table) if part.closed and table.flag]
         if not closing:
             return self.live(table)
         return self.live(table).union(self._scan(table, closing).where(CLOSED).drop(CLOSED, _LOAD))
@@ -103,18 +105,17 @@ class State:
         """The rows that no load has closed.
 
         `since` keeps those written after that load. `among` keeps those that match one of its rows,
-        which must be distinct, in all its columns. Both apply before anything is shuffled.
+        which should be distinct, in all its columns. Both apply before anything is shuffled.
         """
-        stored = self._stored(table)
-        parts = [p for p in stored.change_sets if p.load > since] if since else stored.live_parts
+        parts = self.parts(table, since) if since else self._live_parts(table)
         rows = self._scan(table, parts).where(f"NOT {CLOSED}")
-        if among is not None:
+        if among is not None and parts:
             rows = lookup(rows, among, among.columns, "semi")
-        if table.key and len(parts) > 1:
+        if closing := [part for part in parts[1:] if part.closed]:
             identity = ", ".join([*table.key, _LOAD])
-            closed = self._scan(table, parts[1:]).where(CLOSED).selectExpr(f"struct({identity}) gone")
+            gone = self._scan(table, closing).where(CLOSED).selectExpr(f"struct({identity}) AS gone")
             same_key = " AND ".join(f"{name} = gone.{name}" for name in table.key)
-            rows = rows.join(closed, F.expr(f"{same_key} AND {_LOAD} < gone.{_LOAD}"), "anti")
+            rows = rows.join(gone, F.expr(f"{same_key} AND {_LOAD} < gone.{_LOAD}"), "anti")
         return rows.drop(CLOSED, _LOAD)
 
     def current(self, table: Table, *, since: int = 0, among: DataFrame | None = None) -> DataFrame:
@@ -124,30 +125,32 @@ class State:
 
     def changes(self, table: Table, since: int = 0) -> DataFrame:
         """The change sets of the loads after `since`."""
-        parts = [part for part in self._stored(table).change_sets if part.load > since]
-        return self._scan(table, parts).drop(_LOAD)
+        return self._scan(table, self.parts(table, since)).drop(_LOAD)
 
     def added(self, table: Table, since: int = 0) -> DataFrame:
         """The rows that the loads after `since` added, as they were then."""
-        return self.changes(table, since).where(f"NOT {CLOSED}").drop(CLOSED)
-
-    def last_key(self, table: Table) -> int | None:
-        """The greatest surrogate key that the table has ever held, if any."""
-        if not self.last_load(table):
-            return None
-        (key,) = table.key
-        return self.changes(table).agg(F.max(key)).first()[0]
+        return self._scan(table, self.parts(table, since)).where(f"NOT {CLOSED}").drop(CLOSED, _LOAD)
 
     def _stored(self, table: Table) -> Stored:
         if not self.has(table):
             raise LookupError(f"{table.path} has not been created in {self.root}")
         return self.tables[table.path]
 
+    def _live_parts(self, table: Table) -> Sequence[Part]:
+        parts = self._stored(table).parts
+        return parts[max((n for n, part in enumerate(parts) if part.compacted), default=0) :]
+
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, table).selectExpr("*", f"false {CLOSED}", f"0 {_LOAD}")
-        schema = f"{table.ddl}, {CLOSED} boolean, {_LOAD} int"
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{p.folder}" for p in parts))
+        """Folders never change, so each combination of them is listed only once."""
+        folders = [f"{self.root}/{part.folder}" for part in parts if part.added or part.closed]
+        identity = (table.path, *folders)
+        if identity not in self._scans:
+            self._scans[identity] = (
+                self.spark.read.schema(f"{table.ddl}, {CLOSED} boolean, {_LOAD} int").parquet(*folders)
+                if folders
+                else no_rows(self.spark, table).selectExpr("*", f"false {CLOSED}", f"0 {_LOAD}")
+            )
+        return self._scans[identity]
 
 
 class Draft(State):
@@ -168,30 +171,28 @@ class Draft(State):
         """Make `rows` the table's whole content."""
         self.tables[table.path] = Stored(table.ddl, (self._write(table, rows),))
 
-    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows to a table without a key, and return them as stored.
-
-        With a `label`, they take the place of any rows that were added under the same one.
-        """
-        part = replace(self._write(table, rows), label=label)
+    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows to a table without a key, in place of any added under the same `label`."""
         others = [old for old in self._stored(table).parts if label is None or old.label != label]
+        part = replace(self._write(table, rows), label=label)
         self.tables[table.path] = Stored(table.ddl, (*others, part))
-        return self._scan(table, [part]).drop(CLOSED, _LOAD)
 
-    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Apply a change set to a table with a key, once per load, and return it as stored."""
+    def merge(self, table: Table, changes: DataFrame) -> None:
+        """Apply a change set to a table with a key, at most once per load."""
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
-        part = self._write(table, changes, closed=CLOSED)
-        self._add_part(table, part)
-        if len(self._stored(table).live_parts) > MAX_LIVE_PARTS:
+        self._add_part(table, self._write(table, changes, closed=CLOSED))
+        if len(self._live_parts(table)) > MAX_LIVE_PARTS:
             self.compact(table)
-        return self._scan(table, [part]).drop(_LOAD)
 
     def compact(self, table: Table) -> None:
         """Rewrite the live rows of a table with a key, so that reading them needs no join."""
         self._add_part(table, replace(self._write(table, self.live(table)), compacted=True))
 
+    def written(self, table: Table) -> DataFrame:
+        """The change set that this load wrote to the table."""
+        return self.changes(table, since=self.load - 1)
+
     def publish(self) -> State:
         """Show everything that this load wrote to readers, all at once."""
         listing = {
@@ -209,10 +210,17 @@ class Draft(State):
         self.tables[table.path] = Stored(table.ddl, (*self._stored(table).parts, part))
 
     def _write(self, table: Table, rows: DataFrame, closed: str = "false") -> Part:
-        part = Part(f"{table.path}/{self.load:06d}-{uuid4().hex}", self.load)
+        folder = f"{table.path}/{self.load:06d}-{uuid4().hex}"
         stamped = shaped_like(rows, table, extra=[f"{closed} {CLOSED}", f"{self.load} {_LOAD}"])
-        stamped.write.parquet(f"{self.root}/{part.folder}")
-        return part
+        measures = (
+            f"count_if(NOT {CLOSED}) AS added",
+            f"count_if({CLOSED}) AS closed",
+            f"{breaches_per_rule(table, among=f'NOT {CLOSED}')} AS breaches",
+            f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
+        )
+        observed = Observation()
+        files.write_parquet(stamped.observe(observed, *map(F.expr, measures)), f"{self.root}/{folder}")
+        return Part(folder, self.load, **observed.get)
 
 
 class Warehouse:

@@ -26,4 +26,5 @@ def merge_survivors(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     ranking = table.columns[len(table.key) :]
     stored = draft.live(table, among=rows.select(*table.key).distinct())
     arrived = survivors(rows, table.key, ranking)
-    return draft.merge(table, keep_greatest(stored, arrived, table.key, ranking))
+    draft.merge(table, keep_greatest(stored, arrived, table.key, ranking))
+    return draft.written(table)

@@ -64,8 +64,9 @@ class OrderScreening(StreamJob):
             screening_reason(ordered, F.col("shipped_date"), batch.day),
             F.when(ordered.isNull(), UNDATED).otherwise(ACCEPTED),
         )
-        screened = draft.append(SCREENED_ORDERS, marked.withColumn("outcome", judged))
+        draft.append(SCREENED_ORDERS, marked.withColumn("outcome", judged))
 
+        screened = draft.written(SCREENED_ORDERS)
         passed = screened.where(outcome.isin(ACCEPTED, UNCOMPLETED_ORDER) & ordered.isNotNull())
         logged = screened.where(~outcome.isin(ACCEPTED, UNDATED))
         entries = silver.log_entries(logged, outcome, F.lit(False), Run(batch.day))

@@ -68,8 +68,9 @@ class DailyRevenue(StreamJob):
             .groupBy("order_id")
             .agg(F.max("order_date").alias("order_date"), *_line_totals())
         )
-        moved = draft.merge(ORDER_TOTALS, difference(stored, totals))
+        draft.merge(ORDER_TOTALS, difference(stored, totals))
 
+        moved = draft.written(ORDER_TOTALS)
         counted = moved.where("order_date IS NOT NULL AND line_count > 0").select(
             "order_date", signed(F.lit(1)), signed(F.col("line_count")), signed(F.col("revenue"))
         )
