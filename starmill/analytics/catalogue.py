@@ -1,0 +1,34 @@
+"""The analyses that need nothing but the sales, by the names that the command line knows them by."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from starmill.analytics import customers, delivery, estimates, kpis, products, revenue, rfm
+from starmill.analytics.sales import Sales
+
+ANALYSES: dict[str, Callable[[Sales], DataFrame]] = {
+    "average_order_value": kpis.average_order_value,
+    "customer_lifetime_value": kpis.customer_lifetime_value,
+    "on_time_delivery_rate": kpis.on_time_delivery_rate,
+    "average_delivery_delay": kpis.average_delivery_delay,
+    "revenue_by_country": kpis.revenue_by_country,
+    "revenue_by_product": kpis.revenue_by_product,
+    "monthly_revenue": kpis.monthly_revenue,
+    "monthly_growth_rate": kpis.monthly_growth_rate,
+    "yearly_revenue": kpis.yearly_revenue,
+    "yearly_growth_rate": kpis.yearly_growth_rate,
+    "churn_status": kpis.churn_status,
+    "churn_rate": kpis.churn_rate,
+    "rfm_segments": rfm.segments,
+    "cohort_retention": customers.cohort_retention,
+    "revenue_concentration": customers.revenue_concentration,
+    "revenue_cube": revenue.cube,
+    "country_monthly_growth": revenue.country_monthly_growth,
+    "best_sellers": products.best_sellers,
+    "bought_together": products.bought_together,
+    "shipper_scorecard": delivery.shipper_scorecard,
+    "order_value_quantiles": estimates.order_value_quantiles,
+}

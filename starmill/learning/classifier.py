@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime.staging import stage
+from starmill.runtime.staging import new_folder, stage
 
 
 def with_probability(
@@ -27,5 +27,10 @@ def with_probability(
         return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
 
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
-    scored = learner.fit(featurizer.transform(examples)).transform(featurizer.transform(rows))
+    fitted = learner.fit(featurizer.transform(examples))
+
+    # A freshly fitted model holds on to its session, which cannot always be sent to executors.
+    folder = new_folder(rows.sparkSession, "model")
+    fitted.save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(featurizer.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

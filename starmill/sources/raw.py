@@ -15,6 +15,10 @@ from starmill.operators.survivors import survivors
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
+# CSV as databases export it. With a null marker that never occurs in text, a bare empty field is
+# still null but a quoted one stays an empty string.
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in another type."""
@@ -82,8 +86,7 @@ def _read_files(spark: SparkSession, folder: str, table: Table, file_format: str
     if file_format == "json":
         return spark.read.json(location, schema=table.ddl, mode="FAILFAST")
     if file_format == "csv":
-        text = spark.read.csv(location, header=True, multiLine=True, escape='"', mode="FAILFAST")
-        return _typed(text, table)
+        return _typed(spark.read.options(**_CSV_OPTIONS).csv(location), table)
     return spark.read.format(file_format).load(location)
 
 
