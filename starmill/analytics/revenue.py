@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.analytics.sales import Sales
 from starmill.functions.dates import month_range, month_start
-from starmill.functions.money import share, total, total_or_zero
+from starmill.functions.money import share, subtotal, total, total_or_zero
 from starmill.model.star import NO_CATEGORY
 from starmill.model.table import TOTAL
 from starmill.operators.joins import lookup
@@ -29,19 +29,31 @@ def cube(sales: Sales) -> DataFrame:
     )
     own_and_all = F.array(F.coalesce("category_name", F.lit(NO_CATEGORY)), F.lit(None))
     grain = ["customer_id", "category_name"]
+    finest = [*grain, "year", "country_name"]
     per_order = (
         lines.withColumns({"year": F.year("order_date"), "category_name": F.explode(own_and_all)})
-        .groupBy("order_id", *grain, "year", "country_name")
-        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy("order_id", *finest)
+        .agg(subtotal("revenue").alias("revenue"))
     )
-    subsets = [["year", "country_name"], ["year"], ["country_name"], []]
-    level = 4 * F.grouping("year") + 2 * F.grouping("country_name")
-    per_customer = per_order.groupingSets(
-        [grain + subset for subset in subsets], *grain, "year", "country_name"
-    ).agg(
-        (level + F.col("category_name").isNull().cast("int")).alias("grouping_level"),
-        total("revenue").alias("revenue"),
-        F.count("*").alias("orders"),
+
+    # A customer and category now have at most one row per year and country, so they fit one task.
+    per_customer = (
+        per_order.groupBy(*finest)
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("orders"))
+        .repartition(*grain)
+        .selectExpr(
+            *grain,
+            "revenue",
+            "orders",
+            """stack(4,
+                0, year, country_name,
+                2, year, NULL,
+                4, NULL, country_name,
+                6, NULL, NULL
+            ) AS (left_out, year, country_name)""",
+        )
+        .groupBy(*finest, F.expr("left_out + int(category_name IS NULL)").alias("grouping_level"))
+        .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     )
     return per_customer.groupBy("grouping_level", "year", "country_name", "category_name").agg(
         total("revenue").alias("revenue"),

@@ -14,11 +14,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.money import total
+from starmill.functions.money import subtotal, total
 from starmill.functions.text import country_identity
 from starmill.model.entities import (
     CATEGORIES,
@@ -31,9 +32,10 @@ from starmill.model.entities import (
     SUPPLIERS,
 )
 from starmill.model.star import CUSTOMERS_DIM, ORDERS_FACT, PRODUCTS_DIM, UNKNOWN
-from starmill.model.table import TOTAL
 from starmill.operators.joins import lookup
+from starmill.operators.skew import KeySpread
 from starmill.plans import dimensions, fact, silver
+from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import stage
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
@@ -84,25 +86,28 @@ class SourceSales(Sales):
         self._sources = sources
 
     def orders(self, *columns: str) -> DataFrame:
-        headers = self._headers(columns)
-        if set(columns) & set(_ORDER_TOTALS):
-            # Lines are summed first: the join is then one to one, on a key both sides are split by.
-            sums = self._lines().groupBy("order_id")
-            totals = sums.agg(F.count("*").alias("fact_rows"), total("revenue").alias("revenue"))
-            headers = headers.join(totals, "order_id", "left").withColumns(
-                {
-                    "fact_rows": F.expr("coalesce(fact_rows, 1)"),
-                    "revenue": F.expr(f"CAST(coalesce(revenue, 0) AS {TOTAL})"),
-                }
-            )
-        return self._resolved(headers, columns).select(*columns)
+        if not set(columns) & set(_ORDER_TOTALS):
+            return self._resolved(self._headers(columns), columns).select(*columns)
+        headers, spread = self._headers_and_lines(columns)
+
+        # Lines are summed first: the join is then one to one, on a key both sides are split by.
+        totals = spread.apply(lambda lines: _per_order(self._priced(lines), ["order_id"]))
+        summed = headers.join(totals, "order_id", "left").withColumns(
+            {"fact_rows": F.expr("coalesce(fact_rows, 1)"), "revenue": F.expr("coalesce(revenue, 0)")}
+        )
+        return self._resolved(summed, columns).select(*columns)
 
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
-        lines = self._lines()
-        if empty_orders:
-            lines = fact.with_empty_orders(lines, self._sources.survivors(ORDERS))
-        headers = self._resolved(self._headers(columns), columns)
-        return lookup(lines, headers, "order_id").select(*columns)
+        headers, spread = self._headers_and_lines(columns)
+        headers, lines = self._resolved(headers, columns), spread.apply(self._priced)
+        if not spread.is_even:
+            padded = fact.with_empty_orders(lines, self._sources.survivors(ORDERS)) if empty_orders else lines
+            rows = lookup(padded, headers, "order_id")
+        elif empty_orders:
+            rows = fact.zero_filled(headers.join(lines, "order_id", "left"))
+        else:
+            rows = lines.join(headers, "order_id")
+        return rows.select(*columns)
 
     def customers(self) -> DataFrame:
         customers = self._sources.survivors(CUSTOMERS, "country")
@@ -117,8 +122,13 @@ class SourceSales(Sales):
             products = dimensions.with_category(products, categories)
         return products.select("product_id", *columns)
 
-    def _lines(self) -> DataFrame:
-        lines = self._sources[ORDER_DETAILS]
+    def _headers_and_lines(self, columns: Sequence[str]) -> tuple[DataFrame, KeySpread]:
+        def measure_lines() -> KeySpread:
+            return KeySpread(self._sources[ORDER_DETAILS], "order_id")
+
+        return tuple(in_parallel(self.spark, [partial(self._headers, columns), measure_lines]))
+
+    def _priced(self, lines: DataFrame) -> DataFrame:
         accepted = silver.accepted_rows(lines, ORDER_DETAILS, self.as_of, ORDER_DETAILS.attributes)
         return fact.priced_lines(accepted)
 
@@ -129,6 +139,8 @@ class SourceSales(Sales):
         return silver.accepted_rows(self._sources[ORDERS], ORDERS, self.as_of, needed)
 
     def _headers(self, columns: Sequence[str]) -> DataFrame:
+        located = dimensions.COUNTRY_COLUMNS if "country_name" in columns else ()
+        self._sources.open({ORDERS, CUSTOMERS, SHIPPERS, *located})
         return fact.order_headers(self._accepted_orders(columns))
 
     def _resolved(self, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -166,10 +178,7 @@ class StoredSales(Sales):
 
     def orders(self, *columns: str) -> DataFrame:
         header = [name for name in _stored_columns(["order_id", *columns]) if name not in _ORDER_TOTALS]
-        orders = self._fact.groupBy(*header).agg(
-            F.count("*").alias("fact_rows"), total("revenue").alias("revenue")
-        )
-        return self._natural(orders, columns)
+        return self._natural(_per_order(self._fact, header), columns)
 
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
         rows = self._fact if empty_orders else self._fact.where("source_product_id IS NOT NULL")
@@ -219,6 +228,10 @@ def _stored_columns(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _per_order(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    return lines.groupBy(*header).agg(F.expr("count(*) AS fact_rows"), subtotal("revenue").alias("revenue"))
+
+
 def _per_customer(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(
         F.max("order_date").alias("order_date"),

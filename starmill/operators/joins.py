@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +32,8 @@ def lookup(
     )
     joined = rows.join(members.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
+
+
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows which equal some row of `keys` in all its columns."""
+    return lambda rows: lookup(rows, keys.distinct(), keys.columns, "semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starmill.functions.status import delivery_status
 from starmill.model.entities import ORDER_DETAILS, ORDERS
 from starmill.model.star import COUNTRY_DIM, ORDERS_FACT, UNKNOWN
 from starmill.operators.frames import union_all
-from starmill.operators.joins import lookup
+from starmill.operators.joins import among, lookup
 from starmill.operators.merge import close_versions, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.plans.dimensions import (
@@ -72,6 +73,12 @@ def priced_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def zero_filled(rows: DataFrame) -> DataFrame:
+    """Give the row that stands for an order without lines its measures, which are all 0."""
+    fields = ORDERS_FACT.pick(*MEASURES)
+    return rows.withColumns({f.name: F.expr(f"coalesce({f.name}, CAST(0 AS {f.type}))") for f in fields})
+
+
 def with_empty_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Priced lines, plus a row of zeros without a product for each order that has none.
 
@@ -79,27 +86,22 @@ def with_empty_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     step, but Spark cannot split a hot key on its optional side, here a huge order.
     """
     empty = orders.select("order_id").join(lines.select("order_id").distinct(), "order_id", "anti")
-    zeros = {f.name: F.lit(0).cast(f.type) for f in ORDERS_FACT.pick(*MEASURES)}
-    return lines.unionByName(empty.withColumns(zeros), allowMissingColumns=True)
+    return zero_filled(lines.unionByName(empty, allowMissingColumns=True))
 
 
-def snapshot(state: State, among: DataFrame | None = None) -> DataFrame:
-    """The fact rows that current silver calls for, of all orders or of those `among` some ids.
+def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fact rows that some current silver orders and lines call for.
 
     An order is left out if its customer or shipper is not current in the dimension. An employee or
     product that is not becomes the unknown member.
     """
-    orders = state.current(ORDERS.silver, among=among)
-    lines = priced_lines(state.current(ORDER_DETAILS.silver, among=among))
-
     headers = with_country_id(order_headers(orders), "ship_country", state)
-    headers = _with_surrogate(headers, state, CUSTOMER)
-    headers = _with_surrogate(headers, state, SHIPPER)
-    headers = _with_surrogate(headers, state, EMPLOYEE)
+    for dimension in (CUSTOMER, SHIPPER, EMPLOYEE):
+        headers = _with_surrogate(headers, state, dimension)
     headers = headers.withColumns(
         {"valid_from": F.col("order_date"), **{name: date_key(F.col(name)) for name in DATES}}
     )
-    rows = with_empty_orders(lines, orders).withColumn("product_id", F.col("source_product_id"))
+    rows = with_empty_orders(priced_lines(lines), orders).selectExpr("*", "source_product_id AS product_id")
     return lookup(_with_surrogate(rows, state, PRODUCT), headers, "order_id")
 
 
@@ -111,36 +113,56 @@ def _with_surrogate(rows: DataFrame, state: State, dimension: Dimension) -> Data
     return matched.withColumn(name, F.expr(f"coalesce({key}, {UNKNOWN})")).drop(key)
 
 
-def touched_orders(state: State, since: int) -> DataFrame:
-    """The ids of all orders whose fact rows may differ from those of load `since`.
+class _Touched:
+    """The part of the fact that the loads after `since` may have changed.
 
-    These are the orders with a changed header or line, and those that name a customer, employee,
-    shipper or product with a new version. Finding them scans a few id columns of silver.
+    That is every line of an order whose header or lines changed, or whose customer, employee or
+    shipper has a new version; and every line of a product with a new version. Finding it scans the
+    large tables, but only the part itself is shuffled, as long as the day's changes are small.
     """
-    orders = state.added(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
-    lines = state.added(ORDER_DETAILS.silver)
-    touched = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
-    for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
-        renewed = state.added(dimension.table, since).select(dimension.natural_id)
-        rows = lines if dimension is PRODUCT else orders
-        touched.append(lookup(rows, renewed, dimension.natural_id, "semi"))
-    return union_all(rows.select("order_id") for rows in touched).distinct()
+
+    def __init__(self, state: State, since: int) -> None:
+        def renewed(dimension: Dimension) -> DataFrame:
+            return state.added(dimension.table, since).select(dimension.natural_id)
+
+        orders = state.added(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
+        touched = [state.added(entity.silver, since) for entity in (ORDERS, ORDER_DETAILS)]
+        touched += [lookup(orders, renewed(d), d.natural_id, "semi") for d in (CUSTOMER, EMPLOYEE, SHIPPER)]
+        self.order_ids = stage(union_all(rows.select("order_id") for rows in touched).distinct())
+        self._product_ids = state.current(PRODUCT.table, since=since).select("product_id")
+
+    def lines(self, rows: DataFrame, product: str) -> DataFrame:
+        """The touched ones of some lines, whose product's natural id is in the column `product`."""
+        orders = self.order_ids.selectExpr("order_id", "true AS by_order")
+        products = self._product_ids.selectExpr(f"product_id AS {product}", "true AS by_product")
+        flagged = lookup(lookup(rows, orders, "order_id", "left"), products, product, "left")
+        return flagged.where("by_order OR by_product").drop("by_order", "by_product")
+
+
+def _inputs(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The silver orders, silver lines and current fact rows that have to be compared."""
+    since = state.last_load(ORDERS_FACT)
+    if not since:
+        return state.current(ORDERS.silver), state.current(ORDER_DETAILS.silver), state.current(ORDERS_FACT)
+    touched = _Touched(state, since)
+    lines = stage(state.current(ORDER_DETAILS.silver, narrow=partial(touched.lines, product="product_id")))
+    order_ids = touched.order_ids.union(lines.select("order_id"))
+    stored = state.current(ORDERS_FACT, narrow=partial(touched.lines, product="source_product_id"))
+    return state.current(ORDERS.silver, narrow=among(order_ids)), lines, stored
 
 
 def load(draft: Draft, as_of: date) -> None:
-    """Add new lines and renew changed ones. After the first load only touched orders are compared."""
-    since = draft.last_load(ORDERS_FACT)
-    among = stage(touched_orders(draft, since)) if since else None
-    current = draft.current(ORDERS_FACT, among=among)
+    """Add new lines, and renew those whose values or dimension versions have changed."""
+    orders, lines, stored = _inputs(draft)
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
     changes = version_on_change(
-        current, snapshot(draft, among), GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag
+        stored, snapshot(draft, orders, lines), GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag
     )
     keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 
     # The row of zeros that stood for an order ends when the order's first lines enter.
     with_lines = keyed.where("source_product_id IS NOT NULL").select("order_id").distinct()
-    filled = current.where("source_product_id IS NULL").join(with_lines, "order_id")
+    filled = stored.where("source_product_id IS NULL").join(with_lines, "order_id")
     draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(filled, as_of, flag)))
 
 

@@ -23,6 +23,7 @@ from starmill.model.entities import (
     Entity,
 )
 from starmill.model.run import Run
+from starmill.operators.joins import among
 from starmill.operators.merge import differs_from, upsert, version_by_effective_date
 from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.runtime.parallel import Step
@@ -120,7 +121,7 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
         draft.replace(entity.silver, upsert(draft.read(entity.silver), batch, entity.key))
         return
     dated = batch.withColumn("valid_from", effective_date(entity))
-    current = draft.live(entity.silver, among=bronze.select(*entity.key).distinct())
+    current = draft.live(entity.silver, narrow=among(bronze.select(*entity.key)))
     versions = dated.drop("last_update", RECEIVED_DATE.name)
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
 

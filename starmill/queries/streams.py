@@ -62,7 +62,7 @@ def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, cleansed state of every order, kept from new, corrected and late rows."""
     job = orders.CurrentOrders(new_warehouse(spark), lambda: TODAY)
     _replay(Sources.from_folder(spark, data_dir), job)
-    return job.warehouse.latest().read(orders.CURRENT_ORDERS)
+    return orders.current_orders(job.warehouse.latest(), TODAY)
 
 
 def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ load closed its key, so a day's load writes that day's changes and not the table
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from starmill.model.table import Table
 from starmill.operators.constraints import breaches_per_rule
 from starmill.operators.frames import no_rows, shaped_like
-from starmill.operators.joins import lookup
 from starmill.operators.merge import CLOSED
 from starmill.runtime import files
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _LOAD = "_load"
 
 # A table's live rows are rewritten in one piece once readers would combine more parts than this.
@@ -101,16 +102,16 @@ class State:
             return self.live(table)
         return self.live(table).union(self._scan(table, closing).where(CLOSED).drop(CLOSED, _LOAD))
 
-    def live(self, table: Table, *, since: int = 0, among: DataFrame | None = None) -> DataFrame:
+    def live(self, table: Table, *, since: int = 0, narrow: Narrowing | None = None) -> DataFrame:
         """The rows that no load has closed.
 
-        `since` keeps those written after that load. `among` keeps those that match one of its rows,
-        which should be distinct, in all its columns. Both apply before anything is shuffled.
+        `since` keeps those written after that load. `narrow` is a filter, such as a semi join, to
+        apply straight after the scan and so before anything is shuffled.
         """
         parts = self.parts(table, since) if since else self._live_parts(table)
         rows = self._scan(table, parts).where(f"NOT {CLOSED}")
-        if among is not None and parts:
-            rows = lookup(rows, among, among.columns, "semi")
+        if narrow and parts:
+            rows = narrow(rows)
         if closing := [part for part in parts[1:] if part.closed]:
             identity = ", ".join([*table.key, _LOAD])
             gone = self._scan(table, closing).where(CLOSED).selectExpr(f"struct({identity}) AS gone")
@@ -118,9 +119,9 @@ class State:
             rows = rows.join(gone, F.expr(f"{same_key} AND {_LOAD} < gone.{_LOAD}"), "anti")
         return rows.drop(CLOSED, _LOAD)
 
-    def current(self, table: Table, *, since: int = 0, among: DataFrame | None = None) -> DataFrame:
+    def current(self, table: Table, *, since: int = 0, narrow: Narrowing | None = None) -> DataFrame:
         """The live rows without a dimension's unknown member, which is no version of anything."""
-        rows = self.live(table, since=since, among=among)
+        rows = self.live(table, since=since, narrow=narrow)
         return rows.where(table.flag) if table.flag else rows
 
     def changes(self, table: Table, since: int = 0) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -33,7 +33,7 @@ class Batch:
 
 
 class StreamJob(ABC):
-    """Keeps `tables` current from the streams of `entities`.
+    """Keeps `tables` current from the columns that it `reads` of some entities' streams.
 
     All that a batch writes is published at once, together with the batch's number. Spark sends a
     batch again if it stopped before noting its success; such a batch is recognised and skipped.
@@ -42,7 +42,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    entities: ClassVar[tuple[Entity, ...]]
+    reads: ClassVar[Mapping[Entity, Sequence[str]]]
     tables: ClassVar[tuple[Table, ...]]
 
     def __init__(self, warehouse: Warehouse, today: Callable[[], date]) -> None:
@@ -50,6 +50,10 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self._today = today
 
+    @property
+    def entities(self) -> tuple[Entity, ...]:
+        return tuple(self.reads)
+
     @abstractmethod
     def update(self, draft: Draft, batch: Batch) -> None:
         """Apply the newly arrived rows of each entity to the tables."""
@@ -57,7 +61,10 @@ class StreamJob(ABC):
     def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
         """Start from the saved progress. Without an interval, stop once the inbox is drained."""
         self._create_tables()
-        streams = (inbox.stream(e).selectExpr("*", f"'{e.name}' AS entity") for e in self.entities)
+        streams = (
+            inbox.stream(entity).selectExpr(*columns, f"'{entity.name}' AS entity")
+            for entity, columns in self.reads.items()
+        )
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
             .writeStream.foreachBatch(self.apply)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from starmill.functions.status import UNCOMPLETED_ORDER, screening_reason
 from starmill.model.entities import BRONZE_ROW, ORDERS, RECEIVED_DATE
 from starmill.model.run import Run
 from starmill.model.table import Field, Table
-from starmill.operators.joins import lookup
-from starmill.operators.merge import additions
+from starmill.operators.joins import among, lookup
 from starmill.operators.survivors import mark_duplicates
 from starmill.plans import silver
 from starmill.runtime.parallel import in_parallel
-from starmill.sources.warehouse import Draft
+from starmill.sources.warehouse import Draft, State
 from starmill.streaming.job import Batch, StreamJob
 from starmill.streaming.latest import merge_survivors, survivor_table
 
@@ -23,6 +23,8 @@ from starmill.streaming.latest import merge_survivors, survivor_table
 ACCEPTED = "Accepted"
 UNDATED = "Undated"
 
+_CONTENT = f"to_json(struct({', '.join([*ORDERS.key, *ORDERS.attributes])}))"
+
 SCREENED_ORDERS = Table(
     "live",
     "screened_orders",
@@ -32,27 +34,25 @@ PASSED_ORDERS = Table("live", "passed_orders", ORDERS.source.fields)
 REJECTED_ORDERS = Table("live", "rejected_orders", ORDERS.rejects.fields)
 
 ORDER_SURVIVORS = survivor_table("order_survivors", ORDERS)
-CURRENT_ORDERS = Table("live", "current_orders", ORDERS.fields, ORDERS.key)
 
 
 class OrderScreening(StreamJob):
     """Sets copies aside, logs future and unshipped orders, and passes dated ones on.
 
     Rows that differ only in when they were received are copies, however far apart they arrive.
-    They are recognised by a SHA-256 fingerprint, the only column of earlier rows that is read.
+    They are recognised by a SHA-256 fingerprint, so the content of earlier rows is never read again.
     """
 
     name = "order_screening"
-    entities = (ORDERS,)
+    reads = {ORDERS: [*ORDERS.source.columns, f"unhex(sha2({_CONTENT}, 256)) AS fingerprint"]}
     tables = (SCREENED_ORDERS, PASSED_ORDERS, REJECTED_ORDERS)
 
     def update(self, draft: Draft, batch: Batch) -> None:
-        content = F.to_json(F.struct(*ORDERS.key, *ORDERS.attributes))
-        rows = batch[ORDERS].withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
+        rows = batch[ORDERS]
         outcome, ordered = F.col("outcome"), F.col("order_date")
 
         originals = draft.read(SCREENED_ORDERS).where(outcome != ORDERS.duplicate_reason)
-        seen = lookup(originals, rows.select("fingerprint").distinct(), "fingerprint", "semi")
+        seen = originals.transform(among(rows.select("order_id")))
         marked = lookup(
             mark_duplicates(rows, ["fingerprint"], [RECEIVED_DATE.name], BRONZE_ROW.name),
             seen.selectExpr("fingerprint", "true AS seen_before"),
@@ -75,22 +75,21 @@ class OrderScreening(StreamJob):
 
 
 class CurrentOrders(StreamJob):
-    """Keeps the cleansed survivor of every order that is dated and not in the future.
+    """Upserts the survivor of every order. `current_orders` reads them screened and cleansed.
 
-    Uncleansed survivors are kept beside them, because a later row must be compared with the values
-    as they came, and because an order that was dropped must still outrank its older rows. An order
-    dated ahead enters with the first batch on or after its day.
+    They are stored as they came, because a later row must be compared with the original values, and
+    because an order that is screened out must still outrank its older rows.
     """
 
     name = "current_orders"
-    entities = (ORDERS,)
-    tables = (ORDER_SURVIVORS, CURRENT_ORDERS)
+    reads = {ORDERS: ORDERS.source.columns}
+    tables = (ORDER_SURVIVORS,)
 
     def update(self, draft: Draft, batch: Batch) -> None:
-        changes = merge_survivors(draft, ORDER_SURVIVORS, batch[ORDERS])
-        visible = silver.screen(changes, ORDERS, batch.previous_day)
-        if batch.day > batch.previous_day:
-            held_back = draft.live(ORDER_SURVIVORS).where(F.col("order_date") > batch.previous_day)
-            now_due = silver.screen(held_back, ORDERS, batch.day)
-            visible = visible.unionByName(additions(now_due))
-        draft.merge(CURRENT_ORDERS, silver.cleanse(visible, ORDERS))
+        merge_survivors(draft, ORDER_SURVIVORS, batch[ORDERS])
+
+
+def current_orders(state: State, as_of: date) -> DataFrame:
+    """The cleansed state of every order that is dated, and not after `as_of`."""
+    accepted = silver.screen(state.read(ORDER_SURVIVORS), ORDERS, as_of)
+    return silver.cleanse(accepted, ORDERS).select(*ORDERS.key, *ORDERS.attributes)

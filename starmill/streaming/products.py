@@ -6,6 +6,7 @@ from starmill.analytics.history import daily_states
 from starmill.model.entities import PRODUCTS
 from starmill.model.table import Table, validity
 from starmill.operators.history import chain_versions
+from starmill.operators.joins import among
 from starmill.operators.merge import difference
 from starmill.sources.warehouse import Draft
 from starmill.streaming.job import Batch, StreamJob
@@ -20,12 +21,12 @@ class ProductHistory(StreamJob):
     """Keeps one version per product and effective date. A late change shortens the one it falls in."""
 
     name = "product_history"
-    entities = (PRODUCTS,)
+    reads = {PRODUCTS: PRODUCTS.source.columns}
     tables = (PRODUCT_HISTORY,)
 
     def update(self, draft: Draft, batch: Batch) -> None:
         arrived = batch[PRODUCTS].select(*PRODUCTS.source.columns)
-        stored = draft.live(PRODUCT_HISTORY, among=arrived.select(*PRODUCTS.key).distinct())
+        stored = draft.live(PRODUCT_HISTORY, narrow=among(arrived.select(*PRODUCTS.key)))
         known = stored.select(*arrived.columns).union(arrived)
         versions = chain_versions(daily_states(known, PRODUCTS), PRODUCTS.key)
         draft.merge(PRODUCT_HISTORY, difference(stored, versions))

@@ -12,6 +12,7 @@ from starmill.functions.money import line_revenue, total_or_zero
 from starmill.functions.status import churn_label
 from starmill.model.entities import ORDER_DETAILS, ORDERS
 from starmill.model.table import TOTAL, Field, Table
+from starmill.operators.joins import among
 from starmill.operators.merge import difference, signed
 from starmill.plans.silver import cleanse
 from starmill.sources.warehouse import Draft, State, Warehouse
@@ -51,7 +52,7 @@ class DailyRevenue(StreamJob):
     """
 
     name = "daily_revenue"
-    entities = (ORDERS, ORDER_DETAILS)
+    reads = {ORDERS: ["order_id", "order_date"], ORDER_DETAILS: LINE_SURVIVORS.columns}
     tables = (LINE_SURVIVORS, ORDER_TOTALS, DAILY_REVENUE)
 
     def update(self, draft: Draft, batch: Batch) -> None:
@@ -62,7 +63,7 @@ class DailyRevenue(StreamJob):
         ).unionByName(batch[ORDERS].select("order_id", "order_date"), allowMissingColumns=True)
 
         # An order's survivor is the row with the greatest date, so that date is all it takes.
-        stored = draft.live(ORDER_TOTALS, among=news.select("order_id").distinct())
+        stored = draft.live(ORDER_TOTALS, narrow=among(news.select("order_id")))
         totals = (
             stored.unionByName(news)
             .groupBy("order_id")
@@ -99,7 +100,7 @@ class CustomerActivity(StreamJob):
     """
 
     name = "customer_activity"
-    entities = (ORDERS,)
+    reads = {ORDERS: ORDER_OWNERS.columns}
     tables = (ORDER_OWNERS, CUSTOMER_ACTIVITY)
 
     def __init__(self, warehouse: Warehouse, today: Callable[[], date], customers: DataFrame) -> None:
@@ -108,9 +109,9 @@ class CustomerActivity(StreamJob):
 
     def update(self, draft: Draft, batch: Batch) -> None:
         changes = merge_survivors(draft, ORDER_OWNERS, batch[ORDERS])
-        touched = changes.select("customer_id").distinct() if batch.day == batch.previous_day else None
+        touched = among(changes.select("customer_id")) if batch.day == batch.previous_day else None
         counts = (
-            draft.live(ORDER_OWNERS, among=touched)
+            draft.live(ORDER_OWNERS, narrow=touched)
             .where(F.col("order_date") <= batch.day)
             .groupBy("customer_id")
             .agg(F.count("*").alias("order_count"), F.max("order_date").alias("last_order"))
@@ -118,5 +119,5 @@ class CustomerActivity(StreamJob):
         activity = counts.join(self.customers, "customer_id").withColumn(
             "churn_status", churn_label(F.col("last_order"), batch.day)
         )
-        stored = draft.live(CUSTOMER_ACTIVITY, among=touched)
+        stored = draft.live(CUSTOMER_ACTIVITY, narrow=touched)
         draft.merge(CUSTOMER_ACTIVITY, difference(stored, activity))

@@ -15,7 +15,7 @@ from starmill.queries import learning, sql
 from starmill.queries.scenario import TODAY, YEAR_AGO, YEAR_START
 from tests.support.comparison import connect
 from tests.support.messy import messy_rows
-from tests.support.rows import customer, frame, line, listed, masters, order, sources_of, write_sources
+from tests.support.rows import customer, frame, line, listed, masters, order, shipper, sources_of, write_sources
 
 
 def stated(folder, name):
@@ -114,6 +114,7 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, fact):
 def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, tmp_path):
     tables = messy_rows(seed=3)
     tables["customers"].append(customer("KEEN"))
+    tables["shippers"].append(shipper())
     tables["orders"].append(order(1000, customer_id="KEEN"))
     tables["order_details"] += [line(1000, product_id) for product_id in range(1, 19)]
     folder = write_sources(tmp_path, **tables)

@@ -70,7 +70,7 @@ def test_screening(warehouse, inbox, folder):
 
 def test_current_orders(warehouse, inbox, folder):
     state = run_shuffled(orders.CurrentOrders(warehouse, lambda: TODAY), inbox)
-    assert_matches(state.read(orders.CURRENT_ORDERS), folder, "stream_current_orders")
+    assert_matches(orders.current_orders(state, TODAY), folder, "stream_current_orders")
 
 
 def test_product_history(warehouse, inbox, folder):
@@ -90,12 +90,6 @@ def test_customer_activity(spark, warehouse, inbox, folder):
     assert_matches(state.read(summaries.CUSTOMER_ACTIVITY), folder, "stream_customer_activity")
 
 
-def test_orders_dated_ahead_enter_as_the_days_pass(warehouse, inbox, folder):
-    clock = iter([day("2024-07-31"), day("2025-07-29"), TODAY])
-    state = run_shuffled(orders.CurrentOrders(warehouse, clock.__next__), inbox)
-    assert_matches(state.read(orders.CURRENT_ORDERS), folder, "stream_current_orders")
-
-
 def test_a_silent_customer_churns_as_the_days_pass(spark, warehouse, inbox):
     customers = frame(spark, "customer_id string, company_name string", [customer("C1"), customer("C2")])
     clock = iter([date(2024, 3, 2), date(2025, 3, 2)])
