@@ -272,18 +272,21 @@ def missed_rows(sources: Sources) -> DataFrame:
     Those are the rows without a change date, and those that arrived after it.
     """
 
-    def lateness(entity: Entity) -> DataFrame:
-        rows = sources[entity]
+    def dated(entity: Entity) -> DataFrame:
+        rows = sources[entity].withColumn("count", F.lit(1))
         if entity is ORDER_DETAILS:
-            rows = bronze.with_order_dates(rows, sources[ORDERS])
+            together = rows.groupBy("order_id", "received_date").count()
+            rows = bronze.with_order_dates(together, sources[ORDERS])
         received = month_start("received_date").alias("received_month")
         gap = F.datediff("received_date", _change_date(entity)).alias("gap")
-        return labelled(rows.select(received, gap), entity=entity.name)
-
-    gaps = union_all(lateness(entity) for entity in ENTITIES if entity is not CATEGORIES)
-    return gaps.groupBy("entity", "received_month").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(gap IS NULL) AS undated_rows"),
-        F.expr("count_if(gap > 0) AS late_rows"),
+        return labelled(rows.select(received, gap, "count"), entity=entity.name)
+
+    extracted_by_date = [entity for entity in ENTITIES if entity is not CATEGORIES]
+    sources.open(extracted_by_date)
+    groups = union_all(map(dated, extracted_by_date)).groupBy("entity", "received_month")
+    return groups.agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(if(gap IS NULL, count, 0)) AS undated_rows"),
+        F.expr("sum(if(gap > 0, count, 0)) AS late_rows"),
         F.expr("max(if(gap > 0, gap, NULL)) AS max_days_late"),
     )

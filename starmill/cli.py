@@ -100,6 +100,12 @@ def reset(spark: SparkSession, args: Namespace) -> None:
     jobs.reset_layer(Warehouse(spark, args.warehouse), args.layer)
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the latest loads no longer need."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep_loads):
+        print(folder)
+
+
 def write_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the monthly summary, write the KPI report and print its headline."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -167,6 +173,9 @@ def build_parser() -> ArgumentParser:
     command(load_silver, "warehouse", "date", "since")
     command(load_gold, "warehouse", "date")
     command(reset, "warehouse").add_argument("layer", choices=LAYERS)
+    command(unused_folders, "warehouse").add_argument(
+        "--keep-loads", type=int, default=7, help="how many of the latest loads must stay readable"
+    )
     command(write_report, "warehouse", "date")
     command(analyse, "warehouse", "date", "output").add_argument("name", choices=ANALYSES)
     command(counts, "warehouse")

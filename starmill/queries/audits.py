@@ -62,7 +62,7 @@ def audit_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in every source column that bronze or a later layer requires."""
-    return checks.nulls(Sources.from_folder(spark, data_dir))
+    return checks.nulls(Sources.from_folder(spark, data_dir).open())
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)

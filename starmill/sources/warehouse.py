@@ -31,7 +31,7 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 _LOAD = "_load"
 
-# A table's live rows are rewritten in one piece once readers would combine more parts than this.
+# Parts are rewritten into fewer once readers would have to combine more than this.
 MAX_LIVE_PARTS = 16
 
 
@@ -170,25 +170,20 @@ class Draft(State):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self.tables[table.path] = Stored(table.ddl, (self._write(table, rows),))
+        self._set_parts(table, [self._write(table, rows, self.load)])
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key, in place of any added under the same `label`."""
+        self._gather_small_parts(table)
         others = [old for old in self._stored(table).parts if label is None or old.label != label]
-        part = replace(self._write(table, rows), label=label)
-        self.tables[table.path] = Stored(table.ddl, (*others, part))
+        self._set_parts(table, [*others, replace(self._write(table, rows, self.load), label=label)])
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply a change set to a table with a key, at most once per load."""
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
-        self._add_part(table, self._write(table, changes, closed=CLOSED))
-        if len(self._live_parts(table)) > MAX_LIVE_PARTS:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the live rows of a table with a key, so that reading them needs no join."""
-        self._add_part(table, replace(self._write(table, self.live(table)), compacted=True))
+        self._compact_if_due(table)
+        self._set_parts(table, [*self._stored(table).parts, self._write(table, changes, self.load, CLOSED)])
 
     def written(self, table: Table) -> DataFrame:
         """The change set that this load wrote to the table."""
@@ -207,12 +202,30 @@ class Draft(State):
             raise ConcurrentLoad(f"load {self.load} of {self.root} is already published") from error
         return Warehouse(self.spark, self.root).at(self.load)
 
-    def _add_part(self, table: Table, part: Part) -> None:
-        self.tables[table.path] = Stored(table.ddl, (*self._stored(table).parts, part))
-
-    def _write(self, table: Table, rows: DataFrame, closed: str = "false") -> Part:
-        folder = f"{table.path}/{self.load:06d}-{uuid4().hex}"
-        stamped = shaped_like(rows, table, extra=[f"{closed} {CLOSED}", f"{self.load} {_LOAD}"])
+    def _set_parts(self, table: Table, parts: Iterable[Part]) -> None:
+        self.tables[table.path] = Stored(table.ddl, tuple(parts))
+
+    def _compact_if_due(self, table: Table) -> None:
+        """Rewrite the live rows as one part. Older parts stay listed only if they hold history."""
+        if len(self._live_parts(table)) < MAX_LIVE_PARTS:
+            return
+        whole = self._write(table, self.live(table), self.last_load(table))
+        history = [*self.parts(table), replace(whole, compacted=True)]
+        self._set_parts(table, history if table.flag else [whole])
+
+    def _gather_small_parts(self, table: Table) -> None:
+        """Keep frequent appends from piling up, without rewriting the large parts again and again."""
+        parts = self.parts(table)
+        loose = sorted((p for p in parts if p.label is None and p.load < self.load), key=lambda p: p.added)
+        if len(loose) < MAX_LIVE_PARTS:
+            return
+        small = loose[: len(loose) // 2 + 1]
+        gathered = self._write(table, self._scan(table, small), max(part.load for part in small))
+        self._set_parts(table, [*(part for part in parts if part not in small), gathered])
+
+    def _write(self, table: Table, rows: DataFrame, load: int, closed: str = "false") -> Part:
+        folder = f"{table.path}/{load:06d}-{uuid4().hex}"
+        stamped = shaped_like(rows, table, extra=[f"{closed} AS {CLOSED}", f"{load} AS {_LOAD}"])
         measures = (
             f"count_if(NOT {CLOSED}) AS added",
             f"count_if({CLOSED}) AS closed",
@@ -221,7 +234,7 @@ class Draft(State):
         )
         observed = Observation()
         files.write_parquet(stamped.observe(observed, *map(F.expr, measures)), f"{self.root}/{folder}")
-        return Part(folder, self.load, **observed.get)
+        return Part(folder, load, **observed.get)
 
 
 class Warehouse:
@@ -252,6 +265,18 @@ class Warehouse:
         last = self.latest()
         return Draft(self.spark, self.root, last.load + 1, last.run_date, last.tables, last.batches)
 
+    def unused_folders(self, keep_loads: int = 1) -> list[str]:
+        """The folders that none of the last `keep_loads` loads needs, for a retention job to remove.
+
+        They are left by stopped runs, replaced tables and compaction. The library never deletes
+        them, since a reader may still hold an older load. Those of a running load are listed too.
+        """
+        last = self._last_published()
+        kept = (self.at(load) for load in range(max(last - keep_loads, 0) + 1, last + 1))
+        needed = {part.folder for state in kept for table in state.tables.values() for part in table.parts}
+        found = files.matching(self.spark, f"{self.root}/[a-z]*/*/[0-9]*-*")
+        return sorted(folder for folder in found if "/".join(folder.split("/")[-3:]) not in needed)
+
     def _last_published(self) -> int:
         """Loads are numbered without gaps, so a few probes find the last of very many."""
         last, step = 0, 1

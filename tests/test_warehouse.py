@@ -53,7 +53,39 @@ def test_appending_under_a_label_replaces_only_that_label(spark, warehouse):
     assert listed(draft.read(LOG), "v") == [(1,), (2,), (3,), (4,)]
 
 
-def test_a_key_can_be_removed_and_come_back(spark, warehouse):
+def test_frequent_appends_are_gathered_into_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_PARTS", 3)
+    for value in range(8):
+        draft = warehouse.begin()
+        draft.create([LOG])
+        draft.append(LOG, frame(spark, LOG.ddl, [(0, value)]))
+        assert listed(draft.written(LOG), "v") == [(value,)]
+        state = draft.publish()
+    assert len(state.parts(LOG)) <= 3 and listed(state.read(LOG), "v") == [(value,) for value in range(8)]
+
+
+def test_a_column_added_to_a_table_is_null_in_its_older_rows(spark, warehouse):
+    wider = Table("test", "log", (*FIELDS, Field("noted", "date")))
+    draft = warehouse.begin()
+    draft.replace(LOG, frame(spark, LOG.ddl, [(1, 1)]))
+    draft.append(wider, frame(spark, wider.ddl, [(2, 2, "2024-03-01")]))
+    assert listed(draft.publish().read(wider)) == [(1, 1, None), (2, 2, "2024-03-01")]
+
+
+def test_folders_of_replaced_tables_and_stopped_loads_are_listed_as_unused(spark, warehouse):
+    assert warehouse.unused_folders() == []
+    for finished in (True, True, False):
+        draft = warehouse.begin()
+        draft.replace(LOG, frame(spark, LOG.ddl, [(0, 0)]))
+        if finished:
+            draft.publish()
+    loads = [[name.rsplit("/", 1)[1][:6] for name in warehouse.unused_folders(keep)] for keep in (1, 5)]
+    assert loads == [["000001", "000003"], ["000003"]]
+
+
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_a_key_can_be_removed_and_come_back(spark, warehouse, monkeypatch, max_parts):
+    monkeypatch.setattr(store, "MAX_LIVE_PARTS", max_parts)
     for wanted in ([(1, 1), (2, 1)], [(2, 2)], [(1, 1), (2, 2)], [(1, 1), (2, 2)], []):
         draft = warehouse.begin()
         draft.create([LATEST])
