@@ -44,6 +44,7 @@ SOURCE_FOREIGN_KEYS = (
 
 def nulls(sources: Sources) -> DataFrame:
     """Nulls in every source column that some layer requires."""
+    sources.open(ENTITIES)
     return union_all(
         labelled(null_counts(sources[e], e.source.required + NEEDED_LATER.get(e, [])), entity=e.name)
         for e in ENTITIES
@@ -52,15 +53,17 @@ def nulls(sources: Sources) -> DataFrame:
 
 def widths(sources: Sources) -> DataFrame:
     """Source text that is longer than its column's declared width."""
+    with_text = [entity for entity in ENTITIES if entity.source.widths]
+    sources.open(with_text)
     return union_all(
         labelled(width_counts(sources[entity], entity.source.widths), entity=entity.name)
-        for entity in ENTITIES
-        if entity.source.widths
+        for entity in with_text
     )
 
 
 def source_primary_keys(sources: Sources) -> DataFrame:
     """Missing and repeated natural keys."""
+    sources.open(ENTITIES)
     return union_all(
         labelled(key_counts(sources[entity], entity.key), table_name=entity.source.name)
         for entity in ENTITIES
@@ -77,6 +80,7 @@ def gold_primary_keys(state: State) -> DataFrame:
 
 def source_foreign_keys(sources: Sources) -> DataFrame:
     """Source rows that point at a key which the other source has never held."""
+    sources.open(ENTITIES)
     return union_all(
         labelled(
             orphan_counts(sources[child], column, sources[parent], parent.key[0]),

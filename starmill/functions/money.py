@@ -30,10 +30,9 @@ def total(amount: Column | str) -> Column:
 def subtotal(column: str) -> Column:
     """The exact sum of an amount over one of very many small groups, such as the lines of an order.
 
-    It is added up in whole cents, which is far cheaper than in a 28-digit decimal, and is held to
-    the 18 digits of a line's revenue.
+    It is added up in whole cents, which is far cheaper than in a 28-digit decimal.
     """
-    return F.expr(f"CAST(sum(bigint({column} * 100)) * 0.01 AS {REVENUE})")
+    return F.expr(f"CAST(sum(bigint({column} * 100)) * 0.01 AS {TOTAL})")
 
 
 def total_or_zero(amount: Column | str) -> Column:

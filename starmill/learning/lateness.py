@@ -1,4 +1,4 @@
-"""Whether an order will be shipped late, judged when it is placed."""
+"""Whether an order will be shipped late, predicted when it is placed."""
 
 from __future__ import annotations
 

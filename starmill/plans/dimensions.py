@@ -86,7 +86,8 @@ def load_countries(draft: Draft, as_of: date) -> None:
     )
     unseen = unseen_rows(draft.added(COUNTRY_DIM), seen, [country_identity("country_name")])
     added = additions(unseen.withColumn("added_on", F.lit(as_of)))
-    draft.merge(COUNTRY_DIM, assign_keys(added, COUNTRY_DIM.surrogate, draft.last_key(COUNTRY_DIM)))
+    last_key = draft.last_key(COUNTRY_DIM)
+    draft.merge(COUNTRY_DIM, assign_keys(added, COUNTRY_DIM.surrogate, last_key, ["country_name"]))
 
 
 def with_country(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.model.entities import ENTITIES, LAST_UPDATE, RECEIVED_DATE, Entity
+from starmill.model.entities import LAST_UPDATE, RECEIVED_DATE, Entity
 from starmill.model.table import Table
 from starmill.operators.survivors import survivors
 from starmill.runtime.parallel import in_parallel
@@ -54,10 +54,9 @@ class Sources:
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self._open(entity)
 
-    def open(self, entities: Iterable[Entity] = ENTITIES) -> Sources:
+    def open(self, entities: Iterable[Entity]) -> None:
         """Open several tables at the same time, ahead of their use. Each has files to be listed."""
         in_parallel(self.spark, [partial(self._open, entity) for entity in entities])
-        return self
 
     def received_before(self, day: date) -> Sources:
         """The sources as they stood on the morning of `day`."""

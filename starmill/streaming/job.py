@@ -22,7 +22,7 @@ from starmill.streaming.inbox import Inbox, trigger
 
 @dataclass(frozen=True)
 class Batch:
-    """The newly arrived rows of each entity, the day they are judged on, and the previous one."""
+    """The newly arrived rows of each entity, the day it is now, and that of the batch before."""
 
     rows: Mapping[Entity, DataFrame]
     day: date

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.status import UNCOMPLETED_ORDER, screening_reason
@@ -59,12 +60,12 @@ class OrderScreening(StreamJob):
             "fingerprint",
             "left",
         )
-        judged = F.coalesce(
+        verdict = F.coalesce(
             F.when(F.expr("is_duplicate OR seen_before"), ORDERS.duplicate_reason),
             screening_reason(ordered, F.col("shipped_date"), batch.day),
             F.when(ordered.isNull(), UNDATED).otherwise(ACCEPTED),
         )
-        draft.append(SCREENED_ORDERS, marked.withColumn("outcome", judged))
+        draft.append(SCREENED_ORDERS, marked.withColumn("outcome", verdict))
 
         screened = draft.written(SCREENED_ORDERS)
         passed = screened.where(outcome.isin(ACCEPTED, UNCOMPLETED_ORDER) & ordered.isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill.analytics import checks
 from starmill.analytics.audits import table_counts
 from starmill.model import star
-from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, ORDERS, SHIPPERS
+from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, SHIPPERS
 from starmill.model.layers import BREACHES, LAYERS
 from starmill.model.run import Run
 from starmill.plans import dimensions, fact, gates, jobs, marts

@@ -17,7 +17,7 @@ from starmill.streaming.inbox import Inbox
 from starmill.streaming.landing import Landing
 from tests.support.comparison import assert_same_rows, connect
 from tests.support.messy import messy_rows
-from tests.support.rows import customer, day, frame, line, listed, order, write_sources
+from tests.support.rows import customer, frame, line, listed, order, write_sources
 
 ROWS = messy_rows(seed=7)
 
