@@ -276,7 +276,7 @@ def missed_rows(sources: Sources) -> DataFrame:
         rows = sources[entity].withColumn("count", F.lit(1))
         if entity is ORDER_DETAILS:
             together = rows.groupBy("order_id", "received_date").count()
-            rows = bronze.with_order_dates(together, sources[ORDERS])
+            rows = lookup(together, bronze.order_dates(sources[ORDERS]), "order_id", "left")
         received = month_start("received_date").alias("received_month")
         gap = F.datediff("received_date", _change_date(entity)).alias("gap")
         return labelled(rows.select(received, gap, "count"), entity=entity.name)

@@ -100,13 +100,7 @@ class SourceSales(Sales):
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
         headers, spread = self._headers_and_lines(columns)
         headers, lines = self._resolved(headers, columns), spread.apply(self._priced)
-        if not spread.is_even:
-            padded = fact.with_empty_orders(lines, self._sources.survivors(ORDERS)) if empty_orders else lines
-            rows = lookup(padded, headers, "order_id")
-        elif empty_orders:
-            rows = fact.zero_filled(headers.join(lines, "order_id", "left"))
-        else:
-            rows = lines.join(headers, "order_id")
+        rows = fact.with_lines(headers, lines, spread) if empty_orders else spread.join(lines, headers)
         return rows.select(*columns)
 
     def customers(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One shuffle for several steps on the same key, without sending a hot key to one task."""
+"""Shuffle by a key as rarely as possible, and never send a hot key to one task."""
 
 from __future__ import annotations
 
@@ -18,29 +18,46 @@ _MIN_HOT_ROWS = 1000
 class KeySpread:
     """How rows are spread over a key, as measured by one pass over that column.
 
-    Work that groups by a key in several steps, such as by order and product and then by order, needs
-    a single shuffle if the rows are first partitioned by that key. That forgoes aggregating before
-    the shuffle, so it is done only for keys that are known not to be hot.
+    The measurement only chooses between plans that give the same result. What is collected is one
+    number per counter, and there are a few counters per shuffle partition.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counters = max(_MIN_COUNTERS, _COUNTERS_PER_PARTITION * partitions)
-        counter = F.expr(f"pmod(hash({key}), {counters})")
-        counts = dict(rows.groupBy(counter).count().collect())
-        limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * sum(counts.values()) / counters)
-        hot = [number for number, count in counts.items() if count > limit]
-
         self._rows, self._key = rows, key
-        self._is_hot = counter.isin(hot) if hot else None
+        self._counter = f"pmod(hash({key}), {counters})"
+
+        counts = dict(rows.groupBy(F.expr(self._counter)).count().collect())
+        limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * sum(counts.values()) // counters)
+        self._pieces = {number: 1 + count // limit for number, count in counts.items() if count > limit}
 
     @property
     def is_even(self) -> bool:
-        return self._is_hot is None
+        return not self._pieces
 
     def apply(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply work that treats each key on its own. If `is_even`, the result is partitioned by key."""
+        """Apply work that treats each key on its own. If `is_even`, the result is partitioned by key.
+
+        Work that groups in several steps, say by order and product and then by order, needs a single
+        shuffle if the rows are first partitioned by the key. That forgoes aggregating before the
+        shuffle, so hot keys are left to the usual plan.
+        """
         if self.is_even:
             return work(self._rows.repartition(self._key))
-        ordinary = self._rows.where(~self._is_hot).repartition(self._key)
-        return work(ordinary).unionByName(work(self._rows.where(self._is_hot)))
+        is_hot = F.expr(self._counter).isin(list(self._pieces))
+        ordinary = self._rows.where(~is_hot).repartition(self._key)
+        return work(ordinary).unionByName(work(self._rows.where(is_hot)))
+
+    def join(self, rows: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of rows with this spread to `members`, which hold each key once.
+
+        Hot rows are salted into pieces of ordinary size, and their members are repeated for each.
+        """
+        if self.is_even:
+            return rows.join(members, self._key, how)
+        listed = ", ".join(f"{number}, {pieces}" for number, pieces in self._pieces.items())
+        pieces = f"coalesce(try_element_at(map({listed}), {self._counter}), 1)"
+        salted = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {pieces}) AS _salt")
+        repeated = members.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
+        return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")

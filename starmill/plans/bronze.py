@@ -13,6 +13,7 @@ from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS, ORDERS, Entity
 from starmill.model.run import Run
 from starmill.operators.constraints import breach_counts
 from starmill.operators.joins import lookup
+from starmill.operators.skew import KeySpread
 from starmill.runtime.parallel import Step
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft
@@ -25,7 +26,7 @@ def order_dates(orders: DataFrame) -> DataFrame:
 
 def with_order_dates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every line once, with its order's date, or null. Lines carry no date to be extracted by."""
-    return lookup(lines, order_dates(orders), "order_id", "left")
+    return KeySpread(lines, "order_id").join(lines, order_dates(orders), "left")
 
 
 def extract(sources: Sources, entity: Entity, run: Run) -> DataFrame:

@@ -17,6 +17,7 @@ from starmill.operators.frames import union_all
 from starmill.operators.joins import among, lookup
 from starmill.operators.merge import close_versions, version_on_change
 from starmill.operators.numbering import assign_keys
+from starmill.operators.skew import KeySpread
 from starmill.plans.dimensions import (
     CUSTOMER,
     EMPLOYEE,
@@ -73,20 +74,16 @@ def priced_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def zero_filled(rows: DataFrame) -> DataFrame:
-    """Give the row that stands for an order without lines its measures, which are all 0."""
-    fields = ORDERS_FACT.pick(*MEASURES)
-    return rows.withColumns({f.name: F.expr(f"coalesce({f.name}, CAST(0 AS {f.type}))") for f in fields})
-
-
-def with_empty_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Priced lines, plus a row of zeros without a product for each order that has none.
-
-    Orders can then be joined to their lines by an inner join. An outer join would do it in one
-    step, but Spark cannot split a hot key on its optional side, here a huge order.
-    """
-    empty = orders.select("order_id").join(lines.select("order_id").distinct(), "order_id", "anti")
-    return zero_filled(lines.unionByName(empty, allowMissingColumns=True))
+def with_lines(headers: DataFrame, lines: DataFrame, spread: KeySpread) -> DataFrame:
+    """Each order with each of its priced lines, or with one row of zeros if it has none."""
+    if spread.is_even:
+        rows = headers.join(lines, "order_id", "left")
+    else:
+        # A huge order cannot be split on the optional side of an outer join.
+        empty = headers.join(lines.select("order_id").distinct(), "order_id", "anti")
+        rows = spread.join(lines, headers).unionByName(empty, allowMissingColumns=True)
+    zeros = {f.name: F.expr(f"coalesce({f.name}, CAST(0 AS {f.type}))") for f in ORDERS_FACT.pick(*MEASURES)}
+    return rows.withColumns(zeros)
 
 
 def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -101,8 +98,9 @@ def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
     headers = headers.withColumns(
         {"valid_from": F.col("order_date"), **{name: date_key(F.col(name)) for name in DATES}}
     )
-    rows = with_empty_orders(priced_lines(lines), orders).selectExpr("*", "source_product_id AS product_id")
-    return lookup(_with_surrogate(rows, state, PRODUCT), headers, "order_id")
+    priced = priced_lines(lines).selectExpr("*", "source_product_id AS product_id")
+    rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), KeySpread(lines, "order_id"))
+    return rows.fillna({"product_id": UNKNOWN})
 
 
 def _with_surrogate(rows: DataFrame, state: State, dimension: Dimension) -> DataFrame:

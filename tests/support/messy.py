@@ -9,7 +9,7 @@ from random import Random
 
 from starmill.model.entities import ENTITIES, Entity
 from starmill.model.table import Field
-from tests.support.rows import Row
+from tests.support.rows import Row, customer, line, order, shipper
 
 _ROWS = {"orders": 700, "order_details": 1600, "shippers": 12, "categories": 8}
 _OTHER_ROWS = 90
@@ -79,3 +79,15 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
         return rows
 
     return {entity.name: table(entity) for entity in ENTITIES}
+
+
+def with_huge_order(rows: dict[str, list[Row]]) -> dict[str, list[Row]]:
+    """Add an order that holds over half of all lines, a third of them copies, and is corrected once."""
+    placed = {"customer_id": "HUGE", "ship_via": 9, "order_date": "2025-07-29"}
+    added = {
+        "customers": [customer("HUGE"), customer("HUGE", city="Nice", last_update="2025-07-30")],
+        "shippers": [shipper(9)],
+        "orders": [order(1000, **placed), order(1000, **placed, freight="9.00", received_date="2025-07-29")],
+        "order_details": [line(1000, max(product_id, 1)) for product_id in range(-600, 1200)],
+    }
+    return {name: table + added.get(name, []) for name, table in rows.items()}

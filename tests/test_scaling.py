@@ -13,11 +13,13 @@ from starmill.analytics.sales import SourceSales
 from starmill.model.entities import ORDER_DETAILS, ORDERS, PRODUCTS
 from starmill.model.run import Run
 from starmill.operators.joins import lookup
+from starmill.operators.skew import KeySpread
 from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.plans import bronze
 from starmill.plans.jobs import Scope
 from starmill.queries.scenario import TODAY, three_runs
 from starmill.sources.raw import Sources
+from tests.support.rows import listed
 
 
 @pytest.fixture
@@ -61,6 +63,30 @@ def test_a_huge_group_of_copies_is_marked_by_many_tasks(hot_rows):
     assert sum(rows for _, rows in tasks) == 29_999 and len(tasks) >= 4
 
 
+def largest_task_share(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(rows.columns[-1]))
+    counts = [count for _, count in tasks.collect()]
+    return max(counts) / sum(counts)
+
+
+def test_a_measured_hot_key_is_spread_even_without_adaptive_execution(hot_rows):
+    hot_rows.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+    members = hot_rows.where("k % 5 != 0").groupBy("k").agg(F.max("id").alias("last"))
+    spread = KeySpread(hot_rows, "k")
+
+    joined = spread.join(hot_rows, members, "left")
+    assert listed(joined) == listed(hot_rows.join(members, "k", "left"))
+    assert largest_task_share(joined) < 0.1
+
+    grouped = spread.apply(lambda rows: rows.groupBy("k", "v").agg(F.max("id").alias("last")))
+    assert grouped.count() == 90_000 and largest_task_share(grouped) < 0.1
+
+
+def test_ordinary_lines_are_shuffled_once_on_their_way_to_order_totals(sources, plan):
+    explained = plan(SourceSales(sources, TODAY).orders("revenue"), "simple")
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", explained)) == len([ORDERS, ORDER_DETAILS])
+
+
 def test_survivors_are_reduced_before_the_shuffle(hot_rows, plan):
     assert re.search(r"Exchange hash.*partial_max", plan(survivors(hot_rows, ["k"], ["v"]), "simple"), re.DOTALL)
 
