@@ -1 +1 @@
-"""Reports and audits. Most take a `sales.Sales`, and so run on a stored warehouse or on raw sources."""
+"""KPIs and analyses. Most take a `sales.Sales`, so they run on a warehouse or on raw sources."""

@@ -1,4 +1,4 @@
-"""The analyses that need nothing but the sales, by the names that the command line knows them by."""
+"""The analyses that need nothing but the sales, by their names on the command line."""
 
 from __future__ import annotations
 

@@ -60,5 +60,7 @@ def backlog(sales: Sales, first: date) -> DataFrame:
         ) AS (full_date, open_orders, open_revenue, overdue_orders)"""
     )
     reported = days(sales.spark, first, sales.as_of, "full_date")
-    levels = levels_over_time(movements, reported, ["open_orders", "open_revenue", "overdue_orders"])
+    levels = levels_over_time(
+        movements, reported, ["open_orders", "open_revenue", "overdue_orders"]
+    )
     return levels.withColumn("open_revenue", F.col("open_revenue").cast(TOTAL))

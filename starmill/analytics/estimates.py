@@ -29,14 +29,15 @@ def customer_sketches(sales: Sales) -> DataFrame:
 
 
 def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """Estimated customers of each month, and of the `months` that end with it, from the sketches."""
+    """Estimated customers of each month, and of the `months` that end with it."""
     month_index = F.year("order_month") * 12 + F.month("order_month")
     trailing = Window.orderBy(month_index).rangeBetween(1 - months, 0)
+    together = F.hll_union_agg("customers").over(trailing)
     return sketches.select(
         "order_month",
         "fact_rows",
         F.hll_sketch_estimate("customers").alias("monthly_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing)).alias("trailing_customers"),
+        F.hll_sketch_estimate(together).alias("trailing_customers"),
     )
 
 
@@ -58,7 +59,9 @@ def frequent_products(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
     1/`min_share` counters can be heavy, and only their products are counted in the second pass. So
     the long tail is never shuffled, and the reported counts are exact.
     """
-    hashed = lines.select("product_id", F.pmod(F.xxhash64("product_id"), PRODUCT_COUNTERS).alias("slot"))
+    hashed = lines.select(
+        "product_id", F.pmod(F.xxhash64("product_id"), PRODUCT_COUNTERS).alias("slot")
+    )
     counters = stage(hashed.groupBy("slot").agg(F.count("*").alias("rows")))
     total_rows = counters.agg(F.sum("rows")).first()[0] or 0
     is_heavy = F.col("rows") / max(total_rows, 1) >= min_share

@@ -25,14 +25,16 @@ from starmill.plans.silver import cleanse, effective_date
 from starmill.runtime.staging import stage
 
 
-def daily_states(rows: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
+def daily_states(
+    rows: DataFrame, entity: Entity, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The survivor of each key on each of its effective dates, which becomes `valid_from`."""
     dated = rows.withColumn("valid_from", effective_date(entity))
     return survivors(dated, [*entity.key, "valid_from"], entity.ranking, columns)
 
 
 def customer_history(customers: DataFrame) -> DataFrame:
-    """Every cleansed version of every customer, without gaps and without edits that change nothing."""
+    """Every cleansed version of every customer, without gaps and without idle edits."""
     tracked = CUSTOMERS.attributes
     states = cleanse(daily_states(customers, CUSTOMERS, tracked), CUSTOMERS)
     versions = chain_versions(drop_idle_versions(states, CUSTOMERS.key, tracked), CUSTOMERS.key)
@@ -56,7 +58,7 @@ def customer_changes(history: DataFrame) -> DataFrame:
 
 
 def revenue_by_country_as_was(sales: Sales, customers: DataFrame) -> DataFrame:
-    """Orders and revenue by the customer's country on the day of the order and their country now."""
+    """Orders and revenue by the customer's country on the day of the order, and now."""
     moves = daily_states(customers, CUSTOMERS, ["country"])
     moves = moves.withColumn("country", country_identity("country"))
     daily = (

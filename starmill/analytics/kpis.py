@@ -54,9 +54,10 @@ def average_delivery_delay(sales: Sales) -> DataFrame:
     """
     orders = sales.orders("delivery_status", "shipped_date", "required_date", "fact_rows")
     delay, delayed_orders = F.datediff("shipped_date", "required_date"), F.count("*")
+    line_days = F.sum(delay * F.col("fact_rows"))
     return orders.where(F.col("delivery_status") == DELAYED).agg(
         delayed_orders.alias("delayed_orders"),
-        rounded_ratio(F.sum(delay * F.col("fact_rows")), delayed_orders).alias("average_delivery_delay"),
+        rounded_ratio(line_days, delayed_orders).alias("average_delivery_delay"),
         rounded_ratio(F.sum(delay), delayed_orders).alias("per_order_delay"),
     )
 
@@ -150,5 +151,6 @@ def churn_rate(sales: Sales, months: int = CHURN_MONTHS) -> DataFrame:
         F.count_if(F.col("churn_status") == CHURNED).alias("churned_customers")
     )
     everyone = sales.customers().agg(F.count("*")).scalar()
+    both = counts.withColumn("current_customers", everyone)
     rate = format_percent(F.col("churned_customers"), F.col("current_customers"))
-    return counts.withColumn("current_customers", everyone).withColumn("churn_rate_percentage", rate)
+    return both.withColumn("churn_rate_percentage", rate)

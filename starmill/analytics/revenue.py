@@ -20,7 +20,14 @@ def cube(sales: Sales) -> DataFrame:
     rows are reduced to orders and then to customers, which turns both distinct counts into sums;
     a plain cube would copy every line 24 times.
     """
-    columns = ("order_id", "customer_id", "order_date", "country_name", "source_product_id", "revenue")
+    columns = (
+        "order_id",
+        "customer_id",
+        "order_date",
+        "country_name",
+        "source_product_id",
+        "revenue",
+    )
     lines = lookup(
         sales.lines(*columns, empty_orders=True),
         sales.products("category_name"),
@@ -63,7 +70,7 @@ def cube(sales: Sales) -> DataFrame:
 
 
 def country_monthly_growth(sales: Sales) -> DataFrame:
-    """Each country's revenue in every month since its first, against one and twelve months before."""
+    """Each country's revenue in every month since its first, against a month and a year before."""
     by_month = Window.partitionBy("country_name").orderBy("order_month")
     with_orders = (
         sales.orders("country_name", "order_date", "revenue")
@@ -71,11 +78,15 @@ def country_monthly_growth(sales: Sales) -> DataFrame:
         .groupBy("country_name", month_start("order_date").alias("order_month"))
         .agg(total("revenue").alias("revenue"))
     )
-    quiet_until = F.coalesce(F.date_sub(F.lead("order_month").over(by_month), 1), F.lit(sales.as_of))
+    quiet_until = F.coalesce(
+        F.date_sub(F.lead("order_month").over(by_month), 1), F.lit(sales.as_of)
+    )
     every_month = (
         with_orders.withColumn("months", month_range(F.col("order_month"), quiet_until))
         .select("country_name", "revenue", F.posexplode("months").alias("gap", "order_month"))
-        .selectExpr("country_name", "order_month", f"CAST(if(gap = 0, revenue, 0) AS {TOTAL}) revenue")
+        .selectExpr(
+            "country_name", "order_month", f"CAST(if(gap = 0, revenue, 0) AS {TOTAL}) revenue"
+        )
     )
     revenue = F.col("revenue")
     earlier = {"monthly_growth": F.lag(revenue, 1), "yearly_growth": F.lag(revenue, 12)}
@@ -91,7 +102,9 @@ def restatement(reported: Sales, restated: Sales) -> DataFrame:
     """How late and corrected rows changed each month that had ended when it was reported."""
 
     def rows(sales: Sales, name: str) -> DataFrame:
-        lines = sales.lines("order_date", "order_id", "source_product_id", "revenue", empty_orders=True)
+        lines = sales.lines(
+            "order_date", "order_id", "source_product_id", "revenue", empty_orders=True
+        )
         closed = lines.where(F.col("order_date") < reported.as_of.replace(day=1))
         return closed.withColumnRenamed("revenue", name)
 

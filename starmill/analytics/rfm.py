@@ -37,7 +37,9 @@ def segments(sales: Sales) -> DataFrame:
     """Each customer's scores, the thresholds they are held against, and their `segment_name`."""
     scored = stage(scores(sales))
     limits = thresholds(scored).first().asDict()
-    compared = scored.withColumns({name: F.lit(mean).cast("bigint") for name, mean in limits.items()})
+    compared = scored.withColumns(
+        {name: F.lit(mean).cast("bigint") for name, mean in limits.items()}
+    )
     segment = segment_name(
         recent=F.expr("recency <= avg_days"),
         frequent=F.expr("frequency >= avg_freq"),

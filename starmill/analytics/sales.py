@@ -93,15 +93,19 @@ class SourceSales(Sales):
         # Lines are summed first: the join is then one to one, on a key both sides are split by.
         totals = spread.apply(lambda lines: _per_order(self._priced(lines), ["order_id"]))
         summed = headers.join(totals, "order_id", "left").withColumns(
-            {"fact_rows": F.expr("coalesce(fact_rows, 1)"), "revenue": F.expr("coalesce(revenue, 0)")}
+            {
+                "fact_rows": F.expr("coalesce(fact_rows, 1)"),
+                "revenue": F.expr("coalesce(revenue, 0)"),
+            }
         )
         return self._resolved(summed, columns).select(*columns)
 
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
         headers, spread = self._headers_and_lines(columns)
         headers, lines = self._resolved(headers, columns), spread.apply(self._priced)
-        rows = fact.with_lines(headers, lines, spread) if empty_orders else spread.join(lines, headers)
-        return rows.select(*columns)
+        if empty_orders:
+            return fact.with_lines(headers, lines, spread).select(*columns)
+        return spread.join(lines, headers).select(*columns)
 
     def customers(self) -> DataFrame:
         customers = self._sources.survivors(CUSTOMERS, "country")
@@ -142,8 +146,8 @@ class SourceSales(Sales):
         rows = lookup(rows, self._sources.survivors(SHIPPERS), "shipper_id")
         if "employee_id" in columns:
             staff = self._sources.survivors(EMPLOYEES, "country", "birth_date", "hire_date")
-            known = staff.where(dimensions.has_country_and_dates())
-            rows = lookup(rows, known.selectExpr("employee_id", "true known"), "employee_id", "left")
+            known = staff.select("employee_id", dimensions.has_country_and_dates().alias("known"))
+            rows = lookup(rows, known, "employee_id", "left")
             rows = rows.withColumn("employee_id", F.expr("if(known, employee_id, NULL)"))
         if "country_name" in columns:
             rows = dimensions.with_country(rows, "ship_country", self._countries())
@@ -171,7 +175,9 @@ class StoredSales(Sales):
         self._fact = rows.withColumn("employee_id", F.expr(f"nullif(employee_id, {UNKNOWN})"))
 
     def orders(self, *columns: str) -> DataFrame:
-        header = [name for name in _stored_columns(["order_id", *columns]) if name not in _ORDER_TOTALS]
+        header = [
+            name for name in _stored_columns(["order_id", *columns]) if name not in _ORDER_TOTALS
+        ]
         return self._natural(_per_order(self._fact, header), columns)
 
     def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
@@ -223,7 +229,9 @@ def _stored_columns(columns: Sequence[str]) -> list[str]:
 
 
 def _per_order(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    return lines.groupBy(*header).agg(F.expr("count(*) AS fact_rows"), subtotal("revenue").alias("revenue"))
+    return lines.groupBy(*header).agg(
+        F.expr("count(*) AS fact_rows"), subtotal("revenue").alias("revenue")
+    )
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def nulls(sources: Sources) -> DataFrame:
     """Nulls in every source column that some layer requires."""
     sources.open(ENTITIES)
     return union_all(
-        labelled(null_counts(sources[e], e.source.required + NEEDED_LATER.get(e, [])), entity=e.name)
+        labelled(
+            null_counts(sources[e], e.source.required + NEEDED_LATER.get(e, [])), entity=e.name
+        )
         for e in ENTITIES
     )
 
@@ -95,7 +97,9 @@ def gold_foreign_keys(state: State) -> DataFrame:
     """Stored dimension rows that point at nothing."""
     return union_all(
         labelled(
-            orphan_counts(state.read(key.child), key.column, state.read(key.parent), key.parent_column),
+            orphan_counts(
+                state.read(key.child), key.column, state.read(key.parent), key.parent_column
+            ),
             table_name=key.child.name,
             column_name=key.column,
         )

@@ -9,9 +9,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.analytics import audits, checks
 from starmill.analytics.catalogue import ANALYSES
 from starmill.analytics.sales import StoredSales
+from starmill.audits import checks
+from starmill.audits.counts import table_counts
+from starmill.audits.losses import missed_rows
 from starmill.model.entities import CUSTOMERS, ENTITIES
 from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
 from starmill.model.run import Run
@@ -28,7 +30,8 @@ from starmill.streaming.summaries import CustomerActivity, DailyRevenue
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _STREAMS = {
-    job.name: job for job in (OrderScreening, CurrentOrders, ProductHistory, DailyRevenue, CustomerActivity)
+    job.name: job
+    for job in (OrderScreening, CurrentOrders, ProductHistory, DailyRevenue, CustomerActivity)
 }
 _TABLES = {
     table.path: table
@@ -45,17 +48,22 @@ _CHECKS: dict[str, Callable[[Sources], DataFrame]] = {
     "widths": checks.widths,
     "primary_keys": checks.source_primary_keys,
     "foreign_keys": checks.source_foreign_keys,
-    "missed_rows": audits.missed_rows,
+    "missed_rows": missed_rows,
 }
 _OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse folder"},
-    "sources": {"required": True, "help": "the folder with src_orders.parquet and the other sources"},
+    "sources": {
+        "required": True,
+        "help": "the folder with src_orders.parquet and the other sources",
+    },
     "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "the format of the sources"},
     "date": {"type": date.fromisoformat, "help": "the run date, as 2025-07-31; today by default"},
     "since": {"type": date.fromisoformat, "help": "extract the changes from this day on"},
     "output": {"help": "write the whole result to this new Parquet folder, and do not print it"},
     "inbox": {"required": True, "help": "the folder in which source files arrive"},
-    "every": {"help": "keep running at this interval, as '1 minute'; else stop when the inbox is drained"},
+    "every": {
+        "help": "keep running at this interval, as '1 minute'; else stop when the inbox is drained"
+    },
 }
 
 
@@ -76,7 +84,9 @@ def initial_load(spark: SparkSession, args: Namespace) -> None:
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Apply yesterday's changes, or all since a day."""
     warehouse = Warehouse(spark, args.warehouse)
-    jobs.run_daily_load(_sources(spark, args), warehouse, _day(args), since=args.since, started=datetime.now())
+    jobs.run_daily_load(
+        _sources(spark, args), warehouse, _day(args), since=args.since, started=datetime.now()
+    )
 
 
 def load_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +130,9 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of every table."""
-    return audits.table_counts(Warehouse(spark, args.warehouse).latest()).orderBy("layer", "table_name")
+    return table_counts(Warehouse(spark, args.warehouse).latest()).orderBy(
+        "layer", "table_name"
+    )
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,7 +169,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if not the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable[[SparkSession, Namespace], DataFrame | None], *options: str) -> ArgumentParser:
+    def command(
+        action: Callable[[SparkSession, Namespace], DataFrame | None], *options: str
+    ) -> ArgumentParser:
         sub = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__)
         sub.set_defaults(action=action, output=None)
         for name in options:

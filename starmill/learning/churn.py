@@ -56,5 +56,7 @@ def predict_churn(sales: Sales, cut_off: date) -> DataFrame:
     buyers = stage(_buyers(sales, cut_off))
     examples = buyers.where("training").selectExpr(*_FEATURES, "churned AS outcome", "1 AS weight")
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    scored = with_probability(buyers.where("NOT training"), examples, assembler, "churn_probability")
+    scored = with_probability(
+        buyers.where("NOT training"), examples, assembler, "churn_probability"
+    )
     return scored.select("customer_id", "churned", "churn_probability")

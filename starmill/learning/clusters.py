@@ -19,7 +19,9 @@ _SEEDS = (1, 2, 3)
 def standardized(scores: DataFrame) -> DataFrame:
     """Each score on a signed log scale, with mean 0 and standard deviation 1; 0 if constant."""
     logs = stage(
-        scores.selectExpr("customer_id", *(f"signum({s}) * log1p(abs({s})) AS {s}" for s in _SCORES))
+        scores.selectExpr(
+            "customer_id", *(f"signum({s}) * log1p(abs({s})) AS {s}" for s in _SCORES)
+        )
     )
     spreads = logs.selectExpr(
         *(f"struct(avg({s}), stddev_pop({s}), min({s}) < max({s}))" for s in _SCORES)
@@ -32,7 +34,7 @@ def standardized(scores: DataFrame) -> DataFrame:
 
 
 def cluster_customers(scores: DataFrame, clusters: int = 5) -> DataFrame:
-    """Each customer's standardized scores and k-means `cluster`, from 1 for the highest spenders."""
+    """Each customer's standardized scores and k-means `cluster`; 1 spends the most."""
     points = standardized(scores)
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(1))

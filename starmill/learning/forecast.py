@@ -35,7 +35,9 @@ def forecast_revenue(sales: Sales, start: date, months: int = 6) -> DataFrame:
     totals = dict(past.groupBy("month").agg(F.sum("revenue")).collect())
 
     decayed = F.col("revenue") * F.pow(F.lit(_YEARLY_DECAY), F.expr("(-month - 1) div 12"))
-    weights = past.groupBy("country_name").agg(F.greatest(F.sum(decayed), F.lit(0.0)).alias("weight"))
+    weights = past.groupBy("country_name").agg(
+        F.greatest(F.sum(decayed), F.lit(0.0)).alias("weight")
+    )
     share = F.zeroifnull(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
     ahead = weights.select(
         "country_name",

@@ -46,7 +46,9 @@ def predict_lateness(sales: Sales, start: date) -> DataFrame:
         .groupBy(*_FEATURES, F.col("delayed").alias("outcome"))
         .agg(F.count("*").alias("weight"))
     )
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     recent = orders.where(F.col("order_date") >= start)
     scored = with_probability(recent, examples, hasher, "delay_probability")
     return scored.select("order_id", "delayed", "delay_probability")

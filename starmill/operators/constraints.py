@@ -79,7 +79,9 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphan_counts(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str
+) -> DataFrame:
     """One row with the non-null values of `child.column`, and those that no parent row holds.
 
     Both sides are grouped by value in one shuffle, so a value costs the same however often it is

@@ -104,11 +104,8 @@ def _settle_cycles(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """
     types = dict(state.dtypes)
     cycles = state.where("receives").selectExpr("node", "lowest AS cycle")
-    sums = (
-        lookup(state, cycles, {"jump": "node"})
-        .groupBy("cycle")
-        .agg(F.struct(*(F.sum(name).cast(types[name]).alias(name) for name in amounts)).alias("whole"))
-    )
+    whole = F.struct(*(F.sum(name).cast(types[name]).alias(name) for name in amounts))
+    sums = lookup(state, cycles, {"jump": "node"}).groupBy("cycle").agg(whole.alias("whole"))
     return lookup(state, sums, {"lowest": "cycle"}, "left").selectExpr(
         "node",
         *amounts,
@@ -149,5 +146,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where("is_high AND degree > 1").isEmpty()

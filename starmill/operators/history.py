@@ -21,7 +21,9 @@ def with_previous(versions: DataFrame, keys: Sequence[str], columns: Sequence[st
     return versions.withColumn("previous", F.lag(F.struct(*columns)).over(by_date))
 
 
-def drop_idle_versions(versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+def drop_idle_versions(
+    versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
     """Drop versions that equal the one just before them. A return to older values stays."""
     is_news = F.col("previous").isNull() | differs_from("previous", tracked)
     return with_previous(versions, keys, tracked).where(is_news).drop("previous")
@@ -45,7 +47,9 @@ def join_as_of(probes: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     into one timeline per key, so the work is their sum and never probes times versions.
     """
     attributes = [name for name in versions.columns if name not in (*keys, "valid_from")]
-    starts = versions.select(*keys, F.col("valid_from").alias(day), F.struct(*attributes).alias("_state"))
+    starts = versions.select(
+        *keys, F.col("valid_from").alias(day), F.struct(*attributes).alias("_state")
+    )
     timeline = starts.unionByName(probes, allowMissingColumns=True)
     is_probe = F.col("_state").isNull()
     so_far = (

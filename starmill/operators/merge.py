@@ -68,7 +68,9 @@ def keep_greatest(
     sent = ", ".join(ranking)
     held = ", ".join(f"_old.{name}" for name in ranking)
     paired = _beside_stored(batch, stored, keys)
-    return _change_set(paired.where(f"{_IS_NEW} OR struct({sent}) > struct({held})"), stored.columns)
+    return _change_set(
+        paired.where(f"{_IS_NEW} OR struct({sent}) > struct({held})"), stored.columns
+    )
 
 
 def difference(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def difference(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return balance.where("_vote != 0").selectExpr(*stored.columns, f"_vote < 0 AS {CLOSED}")
 
 
-def version_by_effective_date(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def version_by_effective_date(
+    current: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """The change set in which each row becomes a new version from its own `valid_from`.
 
     The former version ends the day before. A row is ignored if it equals the current version, date

@@ -21,7 +21,9 @@ from starmill.runtime.staging import stage
 TILE_ITEMS = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """The pairs `item_a < item_b` that share at least `min_baskets` baskets.
 
     `contents` holds each `basket` and `item` once, and is read several times. The result has the
@@ -45,15 +47,20 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
 
 
 def _count_in_tiles(contents: DataFrame, tile_items: int) -> DataFrame:
-    """Count pairs within tiles. A basket's items fall into blocks, and a tile is two of its blocks."""
+    """Count pairs within tiles. A basket's items fall into blocks; a tile is two blocks."""
+    blocks = f"int(ceil(coalesce(size, 1) / {tile_items}))"
     blocked = contents.selectExpr(
-        "basket", "item", f"int(ceil(coalesce(size, 1) / {tile_items})) AS blocks"
-    ).selectExpr(
-        "basket", "item", "pmod(hash(item), blocks) AS own", "explode(sequence(0, blocks - 1)) other"
+        "basket",
+        "item",
+        f"pmod(hash(item), {blocks}) AS own",
+        f"explode(sequence(0, {blocks} - 1)) AS other",
     )
     firsts = blocked.toDF("basket", "item_a", "block_a", "block_b")
     seconds = blocked.toDF("basket", "item_b", "block_b", "block_a")
-    met = firsts.join(seconds.hint("merge"), ["basket", "block_a", "block_b"]).where("item_a < item_b")
+
+    # Both sides grow with the data, and a merge join lets the tiles spread over all tasks.
+    tile = ["basket", "block_a", "block_b"]
+    met = firsts.join(seconds.hint("merge"), tile).where("item_a < item_b")
     return met.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
 
 

@@ -30,9 +30,14 @@ def levels_over_time(movements: DataFrame, periods: DataFrame, levels: Sequence[
     (day,) = periods.columns
     amounts = [name for name in movements.columns if name != day]
     netted = (
-        movements.unionByName(periods.withColumn("_reported", F.lit(True)), allowMissingColumns=True)
+        movements.unionByName(
+            periods.withColumn("_reported", F.lit(True)), allowMissingColumns=True
+        )
         .groupBy(day)
-        .agg(F.max("_reported").alias("_reported"), *(F.zeroifnull(F.sum(a)).alias(a) for a in amounts))
+        .agg(
+            F.max("_reported").alias("_reported"),
+            *(F.zeroifnull(F.sum(a)).alias(a) for a in amounts),
+        )
     )
     so_far = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     running = netted.withColumns({name: F.sum(name).over(so_far) for name in levels})

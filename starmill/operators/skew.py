@@ -30,18 +30,20 @@ class KeySpread:
 
         counts = dict(rows.groupBy(F.expr(self._counter)).count().collect())
         limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * sum(counts.values()) // counters)
-        self._pieces = {number: 1 + count // limit for number, count in counts.items() if count > limit}
+        self._pieces = {
+            number: 1 + count // limit for number, count in counts.items() if count > limit
+        }
 
     @property
     def is_even(self) -> bool:
         return not self._pieces
 
     def apply(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply work that treats each key on its own. If `is_even`, the result is partitioned by key.
+        """Apply work that treats each key on its own. If `is_even`, the result is split by key.
 
-        Work that groups in several steps, say by order and product and then by order, needs a single
-        shuffle if the rows are first partitioned by the key. That forgoes aggregating before the
-        shuffle, so hot keys are left to the usual plan.
+        Work that groups in several steps, say by order and product and then by order, needs a
+        single shuffle if the rows are first partitioned by the key. That forgoes aggregating before
+        the shuffle, so hot keys are left to the usual plan.
         """
         if self.is_even:
             return work(self._rows.repartition(self._key))

@@ -29,6 +29,12 @@ def with_order_dates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return KeySpread(lines, "order_id").join(lines, order_dates(orders), "left")
 
 
+def change_date(entity: Entity) -> Column:
+    """The date by which a bronze row was extracted. Lines go by their order's."""
+    name = "order_date" if entity is ORDER_DETAILS else entity.change_date
+    return F.col(name) if name else F.lit(None).cast("date")
+
+
 def extract(sources: Sources, entity: Entity, run: Run) -> DataFrame:
     """The rows that a run takes: all, or those whose change date lies in the run's window.
 

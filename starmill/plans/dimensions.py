@@ -1,4 +1,4 @@
-"""The calendar, the countries and the five versioned dimensions, loaded from current silver rows."""
+"""The calendar, the countries and the five versioned dimensions, loaded from current silver."""
 
 from __future__ import annotations
 
@@ -200,11 +200,12 @@ SHIPPER = Dimension(SHIPPERS_DIM, "shipper_id", _shippers)
 
 
 def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
-    """Add a version for each id that is new or has changed. Ids that are absent stay as they are."""
+    """Add a version for each id that is new or has changed. Absent ids stay as they are."""
     table, natural_id = dimension.table, dimension.natural_id
     members = dimension.members(draft, draft.last_load(table))
+    current, tracked = draft.current(table), dimension.tracked
     changes = version_on_change(
-        draft.current(table), members, [natural_id], dimension.tracked, as_of, surrogate=table.surrogate
+        current, members, [natural_id], tracked, as_of, surrogate=table.surrogate
     )
     keyed = assign_keys(changes, table.surrogate, draft.last_key(table))
     if dimension.unknown_member and not draft.last_load(table):

@@ -14,7 +14,7 @@ from starmill.functions.status import delivery_status
 from starmill.model.entities import ORDER_DETAILS, ORDERS
 from starmill.model.star import COUNTRY_DIM, ORDERS_FACT, UNKNOWN
 from starmill.operators.frames import union_all
-from starmill.operators.joins import among, lookup
+from starmill.operators.joins import lookup
 from starmill.operators.merge import close_versions, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.skew import KeySpread
@@ -50,7 +50,7 @@ TRACKED = (
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
-    """Silver orders that were placed and are due within the calendar, with their delivery status."""
+    """Silver orders that were placed and are due within the calendar, with their status."""
     ordered, required, shipped = (F.col(name) for name in DATES)
     dated = orders.where(in_calendar(ordered) & in_calendar(required)).withColumns(
         {
@@ -82,7 +82,10 @@ def with_lines(headers: DataFrame, lines: DataFrame, spread: KeySpread) -> DataF
         # A huge order cannot be split on the optional side of an outer join.
         empty = headers.join(lines.select("order_id").distinct(), "order_id", "anti")
         rows = spread.join(lines, headers).unionByName(empty, allowMissingColumns=True)
-    zeros = {f.name: F.expr(f"coalesce({f.name}, CAST(0 AS {f.type}))") for f in ORDERS_FACT.pick(*MEASURES)}
+    zeros = {
+        f.name: F.expr(f"coalesce({f.name}, CAST(0 AS {f.type}))")
+        for f in ORDERS_FACT.pick(*MEASURES)
+    }
     return rows.withColumns(zeros)
 
 
@@ -99,7 +102,8 @@ def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
         {"valid_from": F.col("order_date"), **{name: date_key(F.col(name)) for name in DATES}}
     )
     priced = priced_lines(lines).selectExpr("*", "source_product_id AS product_id")
-    rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), KeySpread(lines, "order_id"))
+    spread = KeySpread(state.added(ORDER_DETAILS.silver), "order_id")
+    rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), spread)
     return rows.fillna({"product_id": UNKNOWN})
 
 
@@ -111,61 +115,70 @@ def _with_surrogate(rows: DataFrame, state: State, dimension: Dimension) -> Data
     return matched.withColumn(name, F.expr(f"coalesce({key}, {UNKNOWN})")).drop(key)
 
 
-class _Touched:
-    """The part of the fact that the loads after `since` may have changed.
+def _renewed(state: State, dimension: Dimension, since: int) -> DataFrame:
+    """The natural ids whose current version was added after load `since`."""
+    return state.current(dimension.table, since=since).select(dimension.natural_id)
 
-    That is every line of an order whose header or lines changed, or whose customer, employee or
-    shipper has a new version; and every line of a product with a new version. Finding it scans the
-    large tables, but only the part itself is shuffled, as long as the day's changes are small.
-    """
-
-    def __init__(self, state: State, since: int) -> None:
-        def renewed(dimension: Dimension) -> DataFrame:
-            return state.added(dimension.table, since).select(dimension.natural_id)
 
-        orders = state.added(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
-        touched = [state.added(entity.silver, since) for entity in (ORDERS, ORDER_DETAILS)]
-        touched += [lookup(orders, renewed(d), d.natural_id, "semi") for d in (CUSTOMER, EMPLOYEE, SHIPPER)]
-        self.order_ids = stage(union_all(rows.select("order_id") for rows in touched).distinct())
-        self._product_ids = state.current(PRODUCT.table, since=since).select("product_id")
+def touched_orders(state: State, since: int) -> DataFrame:
+    """The orders whose fact rows the loads after `since` may have changed.
 
-    def lines(self, rows: DataFrame, product: str) -> DataFrame:
-        """The touched ones of some lines, whose product's natural id is in the column `product`."""
-        orders = self.order_ids.selectExpr("order_id", "true AS by_order")
-        products = self._product_ids.selectExpr(f"product_id AS {product}", "true AS by_product")
-        flagged = lookup(lookup(rows, orders, "order_id", "left"), products, product, "left")
-        return flagged.where("by_order OR by_product").drop("by_order", "by_product")
+    An order is touched as a `whole` if its header or lines changed, or if its customer, employee or
+    shipper has a new version. A new version of a product touches only that product's lines.
+    """
+    orders = state.added(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
+    wholly = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
+    for party in (CUSTOMER, EMPLOYEE, SHIPPER):
+        wholly.append(lookup(orders, _renewed(state, party, since), party.natural_id, "semi"))
+    lines = state.added(ORDER_DETAILS.silver)
+    partly = lookup(lines, _renewed(state, PRODUCT, since), "product_id", "semi")
+    return (
+        union_all(rows.selectExpr("order_id", "true AS whole") for rows in wholly)
+        .union(partly.selectExpr("order_id", "false"))
+        .groupBy("order_id")
+        .agg(F.expr("max(whole) AS whole"))
+    )
 
 
-def _inputs(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The silver orders, silver lines and current fact rows that have to be compared."""
+def _rows_to_compare(state: State) -> list[DataFrame]:
+    """Current silver orders, silver lines and fact rows: all at first, later the touched ones."""
     since = state.last_load(ORDERS_FACT)
     if not since:
-        return state.current(ORDERS.silver), state.current(ORDER_DETAILS.silver), state.current(ORDERS_FACT)
-    touched = _Touched(state, since)
-    lines = stage(state.current(ORDER_DETAILS.silver, narrow=partial(touched.lines, product="product_id")))
-    order_ids = touched.order_ids.union(lines.select("order_id"))
-    stored = state.current(ORDERS_FACT, narrow=partial(touched.lines, product="source_product_id"))
-    return state.current(ORDERS.silver, narrow=among(order_ids)), lines, stored
+        return [state.current(t) for t in (ORDERS.silver, ORDER_DETAILS.silver, ORDERS_FACT)]
+    touched = stage(touched_orders(state, since))
+    products = _renewed(state, PRODUCT, since).selectExpr("product_id", "true AS renewed")
+
+    def headers(rows: DataFrame) -> DataFrame:
+        return lookup(rows, touched, "order_id", "semi")
+
+    def lines(rows: DataFrame, product: str) -> DataFrame:
+        of_orders = lookup(rows, touched, "order_id")
+        flagged = lookup(of_orders, products, {product: "product_id"}, "left")
+        return flagged.where("whole OR renewed").drop("whole", "renewed")
+
+    return [
+        state.current(ORDERS.silver, narrow=headers),
+        state.current(ORDER_DETAILS.silver, narrow=partial(lines, product="product_id")),
+        state.current(ORDERS_FACT, narrow=partial(lines, product="source_product_id")),
+    ]
 
 
 def load(draft: Draft, as_of: date) -> None:
     """Add new lines, and renew those whose values or dimension versions have changed."""
-    orders, lines, stored = _inputs(draft)
+    orders, lines, stored = _rows_to_compare(draft)
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
-    changes = version_on_change(
-        stored, snapshot(draft, orders, lines), GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag
-    )
+    due = snapshot(draft, orders, lines)
+    changes = version_on_change(stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag)
     keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 
     # The row of zeros that stood for an order ends when the order's first lines enter.
-    with_lines = keyed.where("source_product_id IS NOT NULL").select("order_id").distinct()
-    filled = stored.where("source_product_id IS NULL").join(with_lines, "order_id")
-    draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(filled, as_of, flag)))
+    filled = keyed.where("source_product_id IS NOT NULL").select("order_id").distinct()
+    outdated = stored.where("source_product_id IS NULL").join(filled, "order_id")
+    draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(outdated, as_of, flag)))
 
 
 def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
-    """Replace whichever surrogate keys some fact rows have by the ids, dates and names behind them."""
+    """Replace the surrogate keys in some fact rows by the ids, dates and names behind them."""
     present = rows.columns
     for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
         name, key = dimension.natural_id, dimension.table.surrogate

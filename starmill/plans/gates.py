@@ -36,7 +36,9 @@ def report_breaches(draft: Draft, run: Run, layer: str) -> None:
     store_breaches(draft, run, layer, {table: part.breaches for table, part in written.items()})
 
 
-def store_breaches(draft: Draft, run: Run, layer: str, counts: Mapping[Table, Sequence[int]]) -> None:
+def store_breaches(
+    draft: Draft, run: Run, layer: str, counts: Mapping[Table, Sequence[int]]
+) -> None:
     """Log and store, once per run and layer, the rules whose count of breaching rows is not 0."""
     broken = [
         (run.day, layer, table.name, column, rule, breaching_rows)
@@ -64,27 +66,33 @@ def require_sound_keys(draft: Draft, tables: Sequence[Table]) -> None:
     values = union_all(claims).groupBy("name", "value")
     verdicts = values.agg(F.expr("max(vouches) AND count_if(exclusive) <= 1 AS sound"))
     if faults := verdicts.where("NOT sound").groupBy("name").count().collect():
-        raise BrokenKeys("; ".join(f"{name} has {count} bad values" for name, count in sorted(faults)))
+        raise BrokenKeys(
+            "; ".join(f"{name} has {count} bad values" for name, count in sorted(faults))
+        )
 
 
 def _claims(draft: Draft, table: Table) -> list[DataFrame]:
-    if not any(part.added for part in draft.parts(table, since=draft.load - 1)):
+    """The new values of the table's keys, and the parent values that vouch for its foreign keys."""
+    filled = [part for part in draft.parts(table) if part.added]
+    older = [part for part in filled if part.load < draft.load]
+    if older == filled:
         return []
-
-    def claim(rows: DataFrame, name: str, value: str, vouches: str, exclusive: bool) -> DataFrame:
-        return rows.selectExpr(
-            f"'{table.name}.{name}' AS name",
-            f"bigint({value}) AS value",
-            f"coalesce({vouches}, false) AS vouches",
-            f"{exclusive} AS exclusive",
-        )
-
     new_rows, surrogate = draft.added(table, since=draft.load - 1), table.surrogate
-    older_keys = [part.last_key for part in draft.parts(table) if part.added and part.load < draft.load]
-    claims = [claim(new_rows, surrogate, surrogate, f"{surrogate} > {max(older_keys, default=-1)}", True)]
-    for key in GOLD_FOREIGN_KEYS:
-        if key.child == table:
-            pointing = new_rows.where(f"{key.column} IS NOT NULL")
-            claims.append(claim(pointing, key.column, key.column, "false", False))
-            claims.append(claim(draft.added(key.parent), key.column, key.parent_column, "true", False))
+    is_unused = f"{surrogate} > {max((part.last_key for part in older), default=-1)}"
+    claims = [_claim(new_rows, f"{table.name}.{surrogate}", surrogate, is_unused, exclusive=True)]
+    for key in (key for key in GOLD_FOREIGN_KEYS if key.child == table):
+        name = f"{table.name}.{key.column}"
+        claims.append(_claim(new_rows.dropna(subset=key.column), name, key.column, "false"))
+        claims.append(_claim(draft.added(key.parent), name, key.parent_column, "true"))
     return claims
+
+
+def _claim(
+    rows: DataFrame, name: str, column: str, vouches: str, *, exclusive: bool = False
+) -> DataFrame:
+    return rows.selectExpr(
+        f"'{name}' AS name",
+        f"bigint({column}) AS value",
+        f"coalesce({vouches}, false) AS vouches",
+        f"{exclusive} AS exclusive",
+    )

@@ -1,4 +1,4 @@
-"""Gold: the star schema, loaded from stored silver. Each table starts as soon as its inputs exist."""
+"""Gold: the star schema, loaded from stored silver. Each table starts once its inputs exist."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ def steps(draft: Draft, run: Run, tables: Sequence[Table] = GOLD_TABLES) -> list
     """Merge the dimensions, then the fact, then the segments, and check the keys of each."""
 
     def versions(dimension: dimensions.Dimension, *after: Table) -> Step:
-        return Step(dimension.table, partial(dimensions.load_dimension, draft, run.day, dimension), after)
+        load = partial(dimensions.load_dimension, draft, run.day, dimension)
+        return Step(dimension.table, load, after)
 
     def check(*checked: Table) -> Step:
         return Step(checked, partial(gates.require_sound_keys, draft, checked), checked)
@@ -42,7 +43,11 @@ def steps(draft: Draft, run: Run, tables: Sequence[Table] = GOLD_TABLES) -> list
     ]
     spokes = [step.makes for step in loads]
     loads += [
-        Step(ORDERS_FACT, partial(fact.load, draft, run.day), [*spokes, ORDERS.silver, ORDER_DETAILS.silver]),
+        Step(
+            ORDERS_FACT,
+            partial(fact.load, draft, run.day),
+            [*spokes, ORDERS.silver, ORDER_DETAILS.silver],
+        ),
         Step(CUSTSEGMENT_DIM, partial(segments.load, draft, run.day), [ORDERS_FACT]),
     ]
     return [

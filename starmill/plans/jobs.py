@@ -50,7 +50,8 @@ def run_initial_load(
     """Create or reset every table and load all the given source rows through every layer."""
     run = Run(run_date, started=started)
     with loading(warehouse, run_date, reset=True) as draft:
-        _run(draft, run, _up_to_silver(draft, sources, run, scope) + gold.steps(draft, run, scope.gold))
+        steps = _up_to_silver(draft, sources, run, scope)
+        _run(draft, run, steps + gold.steps(draft, run, scope.gold))
     return warehouse.at(draft.load)
 
 
@@ -103,14 +104,16 @@ def load_bronze_strictly(
     with loading(warehouse, run.day) as draft:
         landings = [partial(bronze.land_if_clean, draft, sources, run, e) for e in entities]
         verdicts = dict(zip(entities, in_parallel(draft.spark, landings)))
-        gates.store_breaches(draft, run, "bronze", {e.bronze: v.per_rule for e, v in verdicts.items()})
+        gates.store_breaches(
+            draft, run, "bronze", {e.bronze: v.per_rule for e, v in verdicts.items()}
+        )
     return verdicts
 
 
 def screen_extract(
     sources: Sources, warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES
 ) -> State:
-    """Land one extract and log its rejects without merging it, to see what a load would set aside."""
+    """Land one extract and log its rejects without merging it, to see what is set aside."""
     with loading(warehouse, run.day) as draft:
         landings = bronze.steps(draft, sources, run, entities)
         _run(draft, run, landings + silver.log_steps(draft, run, entities))

@@ -41,7 +41,11 @@ CUSTOMER_HISTORY = Table("marts", "customer_history", CUSTOMERS.silver.fields)
 LINE_KEYS = Table(
     "marts",
     "line_keys",
-    (*ORDER_DETAILS.source.pick(*ORDER_DETAILS.key), Field("batch", "int"), Field("line_key", "bigint")),
+    (
+        *ORDER_DETAILS.source.pick(*ORDER_DETAILS.key),
+        Field("batch", "int"),
+        Field("line_key", "bigint"),
+    ),
     key=("line_key",),
     surrogate="line_key",
 )

@@ -67,7 +67,14 @@ def run_report(warehouse: Warehouse, as_of: date) -> State:
     """
     draft = warehouse.begin()
     with staging_scope(warehouse.spark):
-        columns = ("customer_id", "country_name", *fact.DATES, "delivery_status", "fact_rows", "revenue")
+        columns = (
+            "customer_id",
+            "country_name",
+            *fact.DATES,
+            "delivery_status",
+            "fact_rows",
+            "revenue",
+        )
         sales = StagedSales(StoredSales(draft, as_of), *columns)
 
         def write(table: Table, compute: Callable[[Sales], DataFrame]) -> None:

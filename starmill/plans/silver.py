@@ -88,7 +88,9 @@ def rejected_rows(bronze: DataFrame, entity: Entity, run: Run) -> DataFrame:
     duplicate = F.col("is_duplicate")
     reason = F.when(duplicate, entity.duplicate_reason)
     if entity is ORDERS:
-        reason = reason.otherwise(screening_reason(F.col("order_date"), F.col("shipped_date"), run.day))
+        reason = reason.otherwise(
+            screening_reason(F.col("order_date"), F.col("shipped_date"), run.day)
+        )
         logged = marked.where(reason.isNotNull())
     else:
         logged = marked.where(duplicate)
@@ -128,7 +130,9 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
 
 def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
     """Log what is set aside. Nothing waits for a log, so it yields to the merge of its entity."""
-    return [Step(e.rejects, partial(log_rejects, draft, run, e), [e.bronze, e.silver]) for e in entities]
+    return [
+        Step(e.rejects, partial(log_rejects, draft, run, e), [e.bronze, e.silver]) for e in entities
+    ]
 
 
 def steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:

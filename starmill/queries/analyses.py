@@ -89,7 +89,7 @@ def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and corrected rows changed the monthly revenue reported at the start of this month."""
+    """How late and corrected rows changed the revenue reported at the start of this month."""
     sources = Sources.from_folder(spark, data_dir)
     return revenue.restatement(sales_known_on(sources, MONTH_START), SourceSales(sources, TODAY))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.analytics import audits, checks
+from starmill.audits import checks
+from starmill.audits.counts import reconciliation
+from starmill.audits.logs import reject_counts, rejected_lines
+from starmill.audits.losses import dropped_orders, future_orders, missed_rows, resolvable_products
 from starmill.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, SHIPPERS
 from starmill.model.run import Run
 from starmill.model.star import GOLD_FOREIGN_KEYS
@@ -21,7 +24,7 @@ from starmill.sources.raw import Sources
 
 def audit_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source order rows dated later than today."""
-    return audits.future_orders(Sources.from_folder(spark, data_dir)[ORDERS], TODAY)
+    return future_orders(Sources.from_folder(spark, data_dir)[ORDERS], TODAY)
 
 
 def audit_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,35 +32,35 @@ def audit_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
     for run in THREE_RUNS:
         screen_extract(sources.received_before(run.day), warehouse, run)
-    return audits.reject_counts(warehouse.latest())
+    return reject_counts(warehouse.latest())
 
 
 def audit_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected order lines beside the values that were kept."""
     sources = Sources.from_folder(spark, data_dir)
     state = screen_extract(sources, new_warehouse(spark), Run(TODAY), [ORDER_DETAILS])
-    return audits.rejected_lines(state)
+    return rejected_lines(state)
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from bronze through the logs and silver to gold, showing where rows are lost."""
     sources = Sources.from_folder(spark, data_dir)
-    return audits.reconciliation(full_load(sources, STAR_WITHOUT_SEGMENTS))
+    return reconciliation(full_load(sources, STAR_WITHOUT_SEGMENTS))
 
 
 def audit_resolvable_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have both a known category and a current supplier."""
-    return audits.resolvable_products(Sources.from_folder(spark, data_dir))
+    return resolvable_products(Sources.from_folder(spark, data_dir))
 
 
 def audit_dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that never reach the fact, with the cause and the revenue lost."""
-    return audits.dropped_orders(Sources.from_folder(spark, data_dir), TODAY)
+    return dropped_orders(Sources.from_folder(spark, data_dir), TODAY)
 
 
 def audit_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and undated source rows that a daily extract misses."""
-    return audits.missed_rows(Sources.from_folder(spark, data_dir))
+    return missed_rows(Sources.from_folder(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analytics import audits
+from starmill.audits.counts import bronze_counts, bronze_profile
 from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS
 from starmill.model.run import Run
 from starmill.operators.frames import labelled, union_all
@@ -24,14 +24,14 @@ def backfill_line_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all eight sources in full, and profile what was stored."""
     sources = Sources.from_folder(spark, data_dir)
-    return audits.bronze_profile(load_bronze(sources, new_warehouse(spark), Run(TODAY)))
+    return bronze_profile(load_bronze(sources, new_warehouse(spark), Run(TODAY)))
 
 
 def bronze_daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace bronze with each run's extract, and count its rows and keys each time."""
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
     states = (load_bronze(sources.received_before(run.day), warehouse, run) for run in THREE_RUNS)
-    return union_all(labelled(audits.bronze_counts(s), run_date=s.run_date) for s in states)
+    return union_all(labelled(bronze_counts(s), run_date=s.run_date) for s in states)
 
 
 def bronze_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

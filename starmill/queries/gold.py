@@ -33,7 +33,9 @@ def country_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_three_runs(spark, data_dir, scope).read(star.COUNTRY_DIM)
 
 
-def _located_dimension(spark: SparkSession, data_dir: str, table: Table, *needs: Table) -> DataFrame:
+def _located_dimension(
+    spark: SparkSession, data_dir: str, table: Table, *needs: Table
+) -> DataFrame:
     """A dimension's versions, with the country's name beside its key."""
     scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM, *needs, table])
     state = after_three_runs(spark, data_dir, scope)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analytics import audits, kpis
+from starmill.analytics import kpis
 from starmill.analytics.sales import StoredSales
+from starmill.audits.counts import table_counts
+from starmill.audits.logs import rejects
 from starmill.functions.dates import month_start
 from starmill.functions.money import total
 from starmill.functions.status import FUTURE_ORDER, UNCOMPLETED_ORDER
@@ -53,7 +55,7 @@ def _landed(sources: Sources, run: Run, entity: Entity) -> DataFrame:
 def _before_and_after(before: State, after: State, entity: Entity) -> DataFrame:
     tables = [entity.bronze, entity.rejects, entity.silver]
     old, new = (
-        audits.table_counts(state, tables).selectExpr("layer", f"row_count AS {name}")
+        table_counts(state, tables).selectExpr("layer", f"row_count AS {name}")
         for state, name in ((before, "rows_before"), (after, "rows_after"))
     )
     return old.join(new, "layer")
@@ -62,7 +64,7 @@ def _before_and_after(before: State, after: State, entity: Entity) -> DataFrame:
 def _logged_orders(sources: Sources, reason: str) -> DataFrame:
     state = full_load(sources, Scope([ORDERS], gold=()))
     loaded = state.read(ORDERS.silver).select("order_id", "valid_flag")
-    entries = lookup(audits.rejects(state, ORDERS, reason), loaded, "order_id", "left")
+    entries = lookup(rejects(state, ORDERS, reason), loaded, "order_id", "left")
     return entries.selectExpr("order_id", "order_date", "valid_flag IS NOT NULL AS in_silver")
 
 
@@ -73,7 +75,8 @@ def _latest_changes(state: State, table: Table, natural_id: str) -> DataFrame:
 
 def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders of one full load, read back whole."""
-    return full_load(Sources.from_folder(spark, data_dir), Scope([ORDERS], gold=())).read(ORDERS.silver)
+    state = full_load(Sources.from_folder(spark, data_dir), Scope([ORDERS], gold=()))
+    return state.read(ORDERS.silver)
 
 
 def landed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +135,12 @@ def tables_after_second_initial_load(spark: SparkSession, data_dir: str) -> Data
     """The customer tables after an initial load, and after another that creates them anew."""
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
     scope = Scope([CUSTOMERS], gold=())
-    first = run_initial_load(sources.received_before(MONTH_START), warehouse, MONTH_START, scope=scope)
-    return _before_and_after(first, run_initial_load(sources, warehouse, TODAY, scope=scope), CUSTOMERS)
+    first = run_initial_load(
+        sources.received_before(MONTH_START), warehouse, MONTH_START, scope=scope
+    )
+    return _before_and_after(
+        first, run_initial_load(sources, warehouse, TODAY, scope=scope), CUSTOMERS
+    )
 
 
 def tables_after_emptying_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +155,7 @@ def product_log_of_three_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
     for run in THREE_RUNS:
         screen_extract(sources.received_before(run.day), warehouse, run, [PRODUCTS])
-    entries = audits.rejects(warehouse.latest(), PRODUCTS)
+    entries = rejects(warehouse.latest(), PRODUCTS)
     return entries.select("run_date", *PRODUCTS.logged, "rejection_reason")
 
 
@@ -186,7 +193,7 @@ def todays_silver_customer_changes(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def todays_customer_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer versions that today's run adds to gold and closes there. Idle edits make none."""
+    """The customer versions that today's run adds and closes in gold. Idle edits make none."""
     scope = Scope([CUSTOMERS], [star.COUNTRY_DIM, star.CUSTOMERS_DIM])
     state = after_three_runs(spark, data_dir, scope)
     return _latest_changes(state, star.CUSTOMERS_DIM, "customer_id")

@@ -49,13 +49,17 @@ def different_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_rows_per_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source order rows that name each shipper, and how many of them have a shipping date."""
     by_shipper = Sources.from_folder(spark, data_dir)[ORDERS].groupBy("ship_via")
-    return by_shipper.agg(F.count("*").alias("order_rows"), F.count("shipped_date").alias("shipped"))
+    return by_shipper.agg(
+        F.count("*").alias("order_rows"), F.count("shipped_date").alias("shipped")
+    )
 
 
 def orders_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping date and region of each accepted order, with missing ones filled in."""
     orders = Sources.from_folder(spark, data_dir)[ORDERS]
-    return silver.accepted_rows(orders, ORDERS, TODAY, ["order_date", "shipped_date", "ship_region"])
+    return silver.accepted_rows(
+        orders, ORDERS, TODAY, ["order_date", "shipped_date", "ship_region"]
+    )
 
 
 def freight_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +119,9 @@ def customer_edits_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each supplier was based, from one edit until the day before the next."""
     states = daily_states(Sources.from_folder(spark, data_dir)[SUPPLIERS], SUPPLIERS, ["city"])
-    return chain_versions(states, SUPPLIERS.key).select("supplier_id", "city", "valid_from", "valid_to")
+    return chain_versions(states, SUPPLIERS.key).select(
+        "supplier_id", "city", "valid_from", "valid_to"
+    )
 
 
 def country_spellings_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +168,9 @@ def products_to_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products still on sale whose stock is at or below its reorder level, with none on order."""
     stock = ["units_in_stock", "units_on_order", "reorder_level", "discontinued"]
     products = Sources.from_folder(spark, data_dir).survivors(PRODUCTS, *stock)
-    low = products.where("discontinued != 1 AND units_on_order = 0 AND units_in_stock <= reorder_level")
+    low = products.where(
+        "discontinued != 1 AND units_on_order = 0 AND units_in_stock <= reorder_level"
+    )
     return low.select("product_id", "units_in_stock", "reorder_level")
 
 

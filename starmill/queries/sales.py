@@ -63,7 +63,9 @@ def orders_of_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusually_large_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders worth more than five times their customer's average order."""
     orders = stage(sales_today(spark, data_dir).orders("order_id", "customer_id", "revenue"))
-    usual = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), total("revenue").alias("spent"))
+    usual = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), total("revenue").alias("spent")
+    )
     large = lookup(orders, usual, "customer_id").where("revenue * orders > 5 * spent")
     return large.select(*orders.columns)
 
@@ -92,7 +94,9 @@ def statuses_by_promised_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by the weekdays on which they were placed, due and shipped, from the calendar."""
-    orders = sales_today(spark, data_dir).orders(*DATES).where(F.col("shipped_date") != dates.OPEN_END)
+    orders = (
+        sales_today(spark, data_dir).orders(*DATES).where(F.col("shipped_date") != dates.OPEN_END)
+    )
     weekdays = calendar(spark).select("full_date", "week_day")
     roles = {name: name.replace("_date", "_day") for name in DATES}
     for name, role in roles.items():
@@ -107,7 +111,9 @@ def calendar_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders on every day since trading began, days without any included."""
-    return _with_order_counts(days(spark, TRADING_START, TODAY, "full_date"), sales_today(spark, data_dir))
+    return _with_order_counts(
+        days(spark, TRADING_START, TODAY, "full_date"), sales_today(spark, data_dir)
+    )
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def customer_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's order days numbered from their first. A customer has at most one row a day."""
+    """The days on which each customer ordered, numbered from their first."""
     by_day = Window.partitionBy("customer_id").orderBy("order_date")
     return customer_order_days(spark, data_dir).withColumn("visit", F.row_number().over(by_day))
 
@@ -246,4 +252,6 @@ def revenue_per_line_of_product(spark: SparkSession, data_dir: str) -> DataFrame
 def usual_quantity_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole number of units that covers each product's average line."""
     lines = sales_today(spark, data_dir).lines("source_product_id", "quantity")
-    return lines.groupBy("source_product_id").agg(mean_rounded_up("quantity").alias("usual_quantity"))
+    return lines.groupBy("source_product_id").agg(
+        mean_rounded_up("quantity").alias("usual_quantity")
+    )

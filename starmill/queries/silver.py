@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.analytics import audits
+from starmill.audits.logs import duplicated_keys
 from starmill.model import entities
 from starmill.model.entities import Entity
 from starmill.model.run import Run
@@ -17,14 +17,16 @@ from starmill.sources.raw import Sources
 def reject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log all rows but one of every key in every source, and count the entries per key."""
     sources = Sources.from_folder(spark, data_dir)
-    return audits.duplicated_keys(screen_extract(sources, new_warehouse(spark), Run(TODAY)))
+    return duplicated_keys(screen_extract(sources, new_warehouse(spark), Run(TODAY)))
 
 
 def order_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of duplicated, future-dated and unshipped orders."""
     orders, sources = entities.ORDERS, Sources.from_folder(spark, data_dir)
     state = screen_extract(sources, new_warehouse(spark), Run(TODAY), [orders])
-    return state.read(orders.rejects).select(*orders.logged, "rejection_reason", "rejection_timestamp")
+    return state.read(orders.rejects).select(
+        *orders.logged, "rejection_reason", "rejection_timestamp"
+    )
 
 
 def _versions(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -46,7 +46,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def write_parquet(rows: DataFrame, folder: str, *, dictionary: bool = True) -> None:
-    """Write a new folder. Its name is passed on only after the write, so it needs no marker file."""
+    """Write a new folder. Nobody learns its name before that is done, so it needs no marker."""
     options = {
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         "parquet.enable.dictionary": dictionary,

@@ -18,7 +18,13 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 # CSV as databases export it. With a null marker that never occurs in text, a bare empty field is
 # still null but a quoted one stays an empty string.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
+_CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "nullValue": "\0",
+    "mode": "FAILFAST",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -68,7 +74,7 @@ class Sources:
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns of a source. One that does not track changes gets a null `last_update`."""
+    """The declared columns of a source. One that tracks no changes gets a null `last_update`."""
     found = rows.dtypes
     declared = [(field.name, field.type) for field in table.fields]
     if found == declared:
@@ -97,12 +103,10 @@ def _read_files(spark: SparkSession, folder: str, table: Table, file_format: str
 
 def _typed(text: DataFrame, table: Table) -> DataFrame:
     """Parse the declared columns of an all-text table. Bytes are written in Base64."""
+    present = {field.name: field.type for field in table.fields if field.name in text.columns}
     return text.withColumns(
         {
-            field.name: (
-                F.unbase64(field.name) if field.type == "binary" else text[field.name].cast(field.type)
-            )
-            for field in table.fields
-            if field.name in text.columns
+            name: F.unbase64(name) if data_type == "binary" else text[name].cast(data_type)
+            for name, data_type in present.items()
         }
     )

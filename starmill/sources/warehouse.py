@@ -78,14 +78,18 @@ class State:
     run_date: date | None
     tables: dict[str, Stored]
     batches: dict[str, int]
-    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _scans: dict[tuple[str, ...], DataFrame] = field(
+        default_factory=dict, repr=False, compare=False
+    )
 
     def has(self, table: Table) -> bool:
         return table.path in self.tables
 
     def parts(self, table: Table, since: int = 0) -> list[Part]:
         """What the loads after `since` wrote to the table, apart from compactions."""
-        return [part for part in self._stored(table).parts if part.load > since and not part.compacted]
+        return [
+            part for part in self._stored(table).parts if part.load > since and not part.compacted
+        ]
 
     def last_load(self, table: Table) -> int:
         """The load that last wrote to the table; 0 if none has since it was created or reset."""
@@ -113,13 +117,15 @@ class State:
         if narrow and parts:
             rows = narrow(rows)
         if closing := [part for part in parts[1:] if part.closed]:
-            identity = ", ".join([*table.key, _LOAD])
-            gone = self._scan(table, closing).where(CLOSED).selectExpr(f"struct({identity}) AS gone")
+            identity = f"struct({', '.join(table.key)}, {_LOAD}) AS gone"
+            gone = self._scan(table, closing).where(CLOSED).selectExpr(identity)
             same_key = " AND ".join(f"{name} = gone.{name}" for name in table.key)
             rows = rows.join(gone, F.expr(f"{same_key} AND {_LOAD} < gone.{_LOAD}"), "anti")
         return rows.drop(CLOSED, _LOAD)
 
-    def current(self, table: Table, *, since: int = 0, narrow: Narrowing | None = None) -> DataFrame:
+    def current(
+        self, table: Table, *, since: int = 0, narrow: Narrowing | None = None
+    ) -> DataFrame:
         """The live rows without a dimension's unknown member, which is no version of anything."""
         rows = self.live(table, since=since, narrow=narrow)
         return rows.where(table.flag) if table.flag else rows
@@ -130,7 +136,7 @@ class State:
 
     def added(self, table: Table, since: int = 0) -> DataFrame:
         """The rows that the loads after `since` added, as they were then."""
-        return self._scan(table, self.parts(table, since)).where(f"NOT {CLOSED}").drop(CLOSED, _LOAD)
+        return self.changes(table, since).where(f"NOT {CLOSED}").drop(CLOSED)
 
     def _stored(self, table: Table) -> Stored:
         if not self.has(table):
@@ -144,13 +150,12 @@ class State:
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         """Folders never change, so each combination of them is listed only once."""
         folders = [f"{self.root}/{part.folder}" for part in parts if part.added or part.closed]
-        identity = (table.path, *folders)
+        if not folders:
+            return no_rows(self.spark, table).selectExpr("*", f"false {CLOSED}", f"0 {_LOAD}")
+        schema = f"{table.ddl}, {CLOSED} boolean, {_LOAD} int"
+        identity = (schema, *folders)
         if identity not in self._scans:
-            self._scans[identity] = (
-                self.spark.read.schema(f"{table.ddl}, {CLOSED} boolean, {_LOAD} int").parquet(*folders)
-                if folders
-                else no_rows(self.spark, table).selectExpr("*", f"false {CLOSED}", f"0 {_LOAD}")
-            )
+            self._scans[identity] = self.spark.read.schema(schema).parquet(*folders)
         return self._scans[identity]
 
 
@@ -183,7 +188,8 @@ class Draft(State):
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
         self._compact_if_due(table)
-        self._set_parts(table, [*self._stored(table).parts, self._write(table, changes, self.load, CLOSED)])
+        part = self._write(table, changes, self.load, closed=CLOSED)
+        self._set_parts(table, [*self._stored(table).parts, part])
 
     def written(self, table: Table) -> DataFrame:
         """The change set that this load wrote to the table."""
@@ -214,9 +220,11 @@ class Draft(State):
         self._set_parts(table, history if table.flag else [whole])
 
     def _gather_small_parts(self, table: Table) -> None:
-        """Keep frequent appends from piling up, without rewriting the large parts again and again."""
+        """Keep frequent appends from piling up, without rewriting the large parts each time."""
         parts = self.parts(table)
-        loose = sorted((p for p in parts if p.label is None and p.load < self.load), key=lambda p: p.added)
+        loose = sorted(
+            (p for p in parts if p.label is None and p.load < self.load), key=lambda p: p.added
+        )
         if len(loose) < MAX_LIVE_PARTS:
             return
         small = loose[: len(loose) // 2 + 1]
@@ -233,7 +241,9 @@ class Draft(State):
             f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
         )
         observed = Observation()
-        files.write_parquet(stamped.observe(observed, *map(F.expr, measures)), f"{self.root}/{folder}")
+        files.write_parquet(
+            stamped.observe(observed, *map(F.expr, measures)), f"{self.root}/{folder}"
+        )
         return Part(folder, load, **observed.get)
 
 
@@ -266,14 +276,16 @@ class Warehouse:
         return Draft(self.spark, self.root, last.load + 1, last.run_date, last.tables, last.batches)
 
     def unused_folders(self, keep_loads: int = 1) -> list[str]:
-        """The folders that none of the last `keep_loads` loads needs, for a retention job to remove.
+        """The folders that none of the last `keep_loads` loads needs, for retention to remove.
 
         They are left by stopped runs, replaced tables and compaction. The library never deletes
         them, since a reader may still hold an older load. Those of a running load are listed too.
         """
         last = self._last_published()
         kept = (self.at(load) for load in range(max(last - keep_loads, 0) + 1, last + 1))
-        needed = {part.folder for state in kept for table in state.tables.values() for part in table.parts}
+        needed = {
+            part.folder for state in kept for table in state.tables.values() for part in table.parts
+        }
         found = files.matching(self.spark, f"{self.root}/[a-z]*/*/[0-9]*-*")
         return sorted(folder for folder in found if "/".join(folder.split("/")[-3:]) not in needed)
 

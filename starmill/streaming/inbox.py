@@ -16,7 +16,9 @@ def trigger(every: str | None) -> dict[str, object]:
 class Inbox:
     """One subfolder per source. `files_per_batch` bounds the work of a micro-batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> None:
         self.spark = spark
         self._folder = folder
         self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

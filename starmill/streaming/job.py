@@ -81,7 +81,9 @@ class StreamJob(ABC):
         day = max(self._today(), draft.run_date or date.min)
         with staging_scope(draft.spark):
             staged = stage(with_row_ids(rows), reader=draft.spark)
-            arrived = {entity: staged.where(f"entity = '{entity.name}'") for entity in self.entities}
+            arrived = {
+                entity: staged.where(f"entity = '{entity.name}'") for entity in self.entities
+            }
             self.update(draft, Batch(arrived, day, draft.run_date or day))
         draft.run_date, draft.batches[self.name] = day, batch_id
         draft.publish()

@@ -40,8 +40,8 @@ ORDER_SURVIVORS = survivor_table("order_survivors", ORDERS)
 class OrderScreening(StreamJob):
     """Sets copies aside, logs future and unshipped orders, and passes dated ones on.
 
-    Rows that differ only in when they were received are copies, however far apart they arrive.
-    They are recognised by a SHA-256 fingerprint, so the content of earlier rows is never read again.
+    Rows that differ only in when they were received are copies, however far apart they arrive. They
+    are recognised by a SHA-256 fingerprint, so the content of earlier rows is never read again.
     """
 
     name = "order_screening"

@@ -18,7 +18,7 @@ PRODUCT_HISTORY = Table(
 
 
 class ProductHistory(StreamJob):
-    """Keeps one version per product and effective date. A late change shortens the one it falls in."""
+    """Keeps a version per product and effective date. A late change shortens the one before."""
 
     name = "product_history"
     reads = {PRODUCTS: PRODUCTS.source.columns}

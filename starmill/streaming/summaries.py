@@ -23,10 +23,15 @@ _LINE_TOTALS = (Field("line_count", "bigint"), Field("revenue", TOTAL))
 
 LINE_SURVIVORS = survivor_table("line_survivors", ORDER_DETAILS)
 ORDER_TOTALS = Table(
-    "live", "order_totals", (*ORDERS.source.pick("order_id", "order_date"), *_LINE_TOTALS), ORDERS.key
+    "live",
+    "order_totals",
+    (*ORDERS.source.pick("order_id", "order_date"), *_LINE_TOTALS),
+    key=ORDERS.key,
 )
 DAILY_REVENUE = Table(
-    "live", "daily_revenue", (Field("order_date", "date"), Field("order_count", "bigint"), *_LINE_TOTALS)
+    "live",
+    "daily_revenue",
+    (Field("order_date", "date"), Field("order_count", "bigint"), *_LINE_TOTALS),
 )
 
 ORDER_OWNERS = survivor_table("order_owners", ORDERS, through="customer_id")
@@ -95,15 +100,18 @@ def revenue_until(state: State, as_of: date) -> DataFrame:
 class CustomerActivity(StreamJob):
     """Keeps each known customer's number of orders, last order and churn status.
 
-    `customers` has one row per `customer_id`, with `company_name`. Only customers who gained or lost
-    an order in a batch are counted again, except in the first batch of a day, when anyone may churn.
+    `customers` has one row per `customer_id`, with `company_name`. Only customers who gained or
+    lost an order in a batch are counted again, except in the first batch of a day, when anyone may
+    churn.
     """
 
     name = "customer_activity"
     reads = {ORDERS: ORDER_OWNERS.columns}
     tables = (ORDER_OWNERS, CUSTOMER_ACTIVITY)
 
-    def __init__(self, warehouse: Warehouse, today: Callable[[], date], customers: DataFrame) -> None:
+    def __init__(
+        self, warehouse: Warehouse, today: Callable[[], date], customers: DataFrame
+    ) -> None:
         super().__init__(warehouse, today)
         self.customers = customers
 

@@ -13,7 +13,9 @@ from starmill.runtime.staging import new_folder
 from starmill.sources.warehouse import Warehouse
 
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(
+        HealthCheck
+    )
 )
 settings.load_profile("spark")
 

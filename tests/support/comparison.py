@@ -19,12 +19,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(connection: duckdb.DuckDBPyConnection, actual: pa.Table, statement: str) -> None:
+def assert_same_rows(
+    connection: duckdb.DuckDBPyConnection, actual: pa.Table, statement: str
+) -> None:
     """Same columns, types and rows, in any order. Doubles must agree to nine decimals."""
     connection.execute(f"CREATE OR REPLACE TEMP TABLE expected AS {statement}")
     connection.register("actual", actual)
     shapes = [
-        [(name, data_type) for name, data_type, *_ in connection.sql(f"DESCRIBE {table}").fetchall()]
+        [
+            (name, data_type)
+            for name, data_type, *_ in connection.sql(f"DESCRIBE {table}").fetchall()
+        ]
         for table in ("actual", "expected")
     ]
     assert shapes[0] == shapes[1], f"columns differ: {shapes[0]} and {shapes[1]}"

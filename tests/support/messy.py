@@ -30,7 +30,15 @@ _EARLIER = [
     "2025-06-30",
     "2025-07-01",
 ]
-_ODD_DAYS = ["1900-01-01", "1937-01-01", "2025-07-31", "2025-08-01", "2099-12-31", "2100-01-01", "2205-03-14"]
+_ODD_DAYS = [
+    "1900-01-01",
+    "1937-01-01",
+    "2025-07-31",
+    "2025-08-01",
+    "2099-12-31",
+    "2100-01-01",
+    "2205-03-14",
+]
 _COUNTRIES = ["Norland", "NORLAND", "norland", "Norland ", "Éstia", "éstia", "Юг", "юг", ""]
 
 _BY_NAME = {
@@ -46,7 +54,11 @@ _BY_NAME = {
     "country": _COUNTRIES,
     "ship_country": [*_COUNTRIES, "Farland", "farland"],
     "region": ["", "North", "IncorrectRegion", "incorrectregion"],
-    "phone": ["000", "", *(f"5{separator}{number}" for number in range(20) for separator in ". \t")],
+    "phone": [
+        "000",
+        "",
+        *(f"5{separator}{number}" for number in range(20) for separator in ". \t"),
+    ],
     "received_date": _EARLIER + 2 * _RECENT + ["2025-07-31"],
 }
 _BY_TYPE = {
@@ -82,12 +94,15 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
 
 
 def with_huge_order(rows: dict[str, list[Row]]) -> dict[str, list[Row]]:
-    """Add an order that holds over half of all lines, a third of them copies, and is corrected once."""
+    """Add an order with over half of all lines, a third of them copies. It is corrected once."""
     placed = {"customer_id": "HUGE", "ship_via": 9, "order_date": "2025-07-29"}
     added = {
         "customers": [customer("HUGE"), customer("HUGE", city="Nice", last_update="2025-07-30")],
         "shippers": [shipper(9)],
-        "orders": [order(1000, **placed), order(1000, **placed, freight="9.00", received_date="2025-07-29")],
+        "orders": [
+            order(1000, **placed),
+            order(1000, **placed, freight="9.00", received_date="2025-07-29"),
+        ],
         "order_details": [line(1000, max(product_id, 1)) for product_id in range(-600, 1200)],
     }
     return {name: table + added.get(name, []) for name, table in rows.items()}

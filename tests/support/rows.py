@@ -31,10 +31,14 @@ def _table(ddl: str, rows: Iterable[Mapping[str, object] | Sequence[object]]) ->
         return day(value) if isinstance(value, str) and pa.types.is_date(field.type) else value
 
     named = (row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows)
-    return pa.Table.from_pylist([{f.name: typed(f, row.get(f.name)) for f in schema} for row in named], schema)
+    return pa.Table.from_pylist(
+        [{f.name: typed(f, row.get(f.name)) for f in schema} for row in named], schema
+    )
 
 
-def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping[str, object] | Sequence[object]]) -> DataFrame:
+def frame(
+    spark: SparkSession, ddl: str, rows: Iterable[Mapping[str, object] | Sequence[object]]
+) -> DataFrame:
     return spark.createDataFrame(_table(ddl, rows))
 
 
@@ -76,7 +80,9 @@ def order(order_id: int, **values: object) -> Row:
     } | values
 
 
-def line(order_id: int, product_id: int = 1, price: str = "10.00", quantity: int = 1, **values: object) -> Row:
+def line(
+    order_id: int, product_id: int = 1, price: str = "10.00", quantity: int = 1, **values: object
+) -> Row:
     return {
         "order_id": order_id,
         "product_id": product_id,
@@ -92,18 +98,28 @@ def _master(defaults: Row, values: Row) -> Row:
 
 
 def customer(customer_id: str = "C1", **values: object) -> Row:
-    names = {"company_name": f"Firm {customer_id}", "contact_name": "A. Buyer", "contact_title": "Owner"}
-    return _master({"customer_id": customer_id, **names, "city": "Lyon", "country": "France"}, values)
+    names = {
+        "company_name": f"Firm {customer_id}",
+        "contact_name": "A. Buyer",
+        "contact_title": "Owner",
+    }
+    return _master(
+        {"customer_id": customer_id, **names, "city": "Lyon", "country": "France"}, values
+    )
 
 
 def employee(employee_id: int = 1, **values: object) -> Row:
     person = {"first_name": "Sam", "last_name": "Seller", "birth_date": "1980-05-05"}
-    return _master({"employee_id": employee_id, **person, "hire_date": "2010-01-04", "country": "UK"}, values)
+    return _master(
+        {"employee_id": employee_id, **person, "hire_date": "2010-01-04", "country": "UK"}, values
+    )
 
 
 def product(product_id: int = 1, **values: object) -> Row:
     listing = {"product_name": f"Tea {product_id}", "unit_price": "10.00", "discontinued": 0}
-    return _master({"product_id": product_id, **listing, "supplier_id": 1, "category_id": 1}, values)
+    return _master(
+        {"product_id": product_id, **listing, "supplier_id": 1, "category_id": 1}, values
+    )
 
 
 def supplier(supplier_id: int = 1, **values: object) -> Row:
@@ -120,7 +136,7 @@ def category(category_id: int = 1, **values: object) -> Row:
 
 
 def masters(**rows: Sequence[Row]) -> dict[str, Sequence[Row]]:
-    """One row in each master table, enough for a default order to reach the fact, and any others."""
+    """One row in each master table, enough for a default order to reach the fact, and others."""
     return {
         "customers": [customer()],
         "employees": [employee()],

@@ -28,7 +28,9 @@ def run(spark, capsys):
 @pytest.fixture
 def two_orders(spark, tmp_path):
     orders = [order(1), order(2, order_date="2024-03-15")]
-    return write_sources(tmp_path, **masters(orders=orders, order_details=[line(1), line(2, price="30.00")]))
+    return write_sources(
+        tmp_path, **masters(orders=orders, order_details=[line(1), line(2, price="30.00")])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_layer_by_layer_then_daily_then_the_report(run, two_orders, warehouse):
     assert "Invalidfuturedate" in run(f"show rejects/orders {at} --where order_id=2")
 
     run(f"daily-load --sources {two_orders} {at} --date 2024-03-16")
-    assert "|2024-03-16|20.00|100.00|NULL|NULL|NULL|0.00%|" in run(f"write-report {at} --date 2024-03-16")
+    assert "|2024-03-16|20.00|100.00|NULL|NULL|NULL|0.00%|" in run(
+        f"write-report {at} --date 2024-03-16"
+    )
 
     run(f"reset gold {at}")
     assert "OnTime" not in run(f"show gold/orders_fact {at}")
@@ -57,7 +61,9 @@ def test_layer_by_layer_then_daily_then_the_report(run, two_orders, warehouse):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_an_analysis_of_the_stored_star_equals_that_of_the_sources(spark, run, messy, tmp_path, name):
+def test_an_analysis_of_the_stored_star_equals_that_of_the_sources(
+    spark, run, messy, tmp_path, name
+):
     sources, warehouse = messy
     run(f"analyse {name} --warehouse {warehouse} --date {TODAY} --output {tmp_path}/result")
     expected = ANALYSES[name](SourceSales(Sources.from_folder(spark, sources), TODAY))
@@ -69,9 +75,13 @@ def test_checking_sources(run, two_orders):
 
 
 def test_streams(spark, run, two_orders, warehouse, tmp_path):
-    Inbox(spark, f"{tmp_path}/inbox").deliver(ORDERS, Sources.from_folder(spark, two_orders)[ORDERS])
+    Inbox(spark, f"{tmp_path}/inbox").deliver(
+        ORDERS, Sources.from_folder(spark, two_orders)[ORDERS]
+    )
     folders = f"--inbox {tmp_path}/inbox --warehouse {warehouse.root}"
     run(f"stream customer_activity {folders} --sources {two_orders} --date 2024-03-16")
-    assert "|C1|FirmC1|2|2024-03-15|Active|" in run(f"show live/customer_activity --warehouse {warehouse.root}")
+    assert "|C1|FirmC1|2|2024-03-15|Active|" in run(
+        f"show live/customer_activity --warehouse {warehouse.root}"
+    )
     run(f"land orders --inbox {tmp_path}/inbox --warehouse {tmp_path}/landed")
     assert spark.read.parquet(f"{tmp_path}/landed/bronze/orders").count() == 2

@@ -9,7 +9,10 @@ from tests.support.rows import frame, listed
 
 def test_widths_count_characters_and_not_bytes(spark):
     rows = frame(spark, "a string, b string", [("äöü", None), ("😀😀😀 ", None), (None, None)])
-    assert listed(constraints.width_counts(rows, {"a": 3, "b": 1})) == [("a", 3, 1, 4), ("b", 1, 0, None)]
+    assert listed(constraints.width_counts(rows, {"a": 3, "b": 1})) == [
+        ("a", 3, 1, 4),
+        ("b", 1, 0, None),
+    ]
 
 
 def test_blank_text_is_not_null(spark):

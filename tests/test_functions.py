@@ -19,7 +19,9 @@ amounts = st.decimals(min_value=-(10**13), max_value=10**13, places=2)
 
 def values(spark, ddl, rows, function):
     given_rows = frame(spark, ddl, rows)
-    return [row[0] for row in given_rows.select(function(*map(F.col, given_rows.columns))).collect()]
+    return [
+        row[0] for row in given_rows.select(function(*map(F.col, given_rows.columns))).collect()
+    ]
 
 
 def test_line_revenue_rounds_half_cents_away_from_zero(spark):
@@ -29,13 +31,20 @@ def test_line_revenue_rounds_half_cents_away_from_zero(spark):
 
 
 @given(st.lists(st.tuples(amounts, amounts), min_size=1, max_size=40))
-@example([(Decimal("4999999999.99"), Decimal("1000000000000.00")), (Decimal(-1), Decimal(8)), (Decimal(1), Decimal(0))])
+@example(
+    [
+        (Decimal("4999999999.99"), Decimal("1000000000000.00")),
+        (Decimal(-1), Decimal(8)),
+        (Decimal(1), Decimal(0)),
+    ]
+)
 def test_ratios_are_rounded_once(spark, pairs):
     def exact(top, bottom):
         if not bottom:
             return None
         ratio = Fraction(top) / Fraction(bottom)
-        return Decimal(math.floor(abs(ratio) * 100 + Fraction(1, 2)) * (1 if ratio > 0 else -1)) / 100
+        cents = math.floor(abs(ratio) * 100 + Fraction(1, 2))
+        return Decimal(cents if ratio > 0 else -cents) / 100
 
     ratios = values(spark, "a decimal(28,2), b decimal(28,2)", pairs, money.rounded_ratio)
     assert ratios == [exact(*pair) for pair in pairs]
@@ -49,22 +58,37 @@ def test_percentages_as_text(spark):
 
 def test_means_round_up_on_both_sides_of_zero(spark):
     rows = [(1, "0.01"), (1, "2.00"), (2, "-1.50"), (3, "4.00"), (3, "2.00"), (4, None)]
-    means = frame(spark, "k int, v decimal(28,2)", rows).groupBy("k").agg(money.mean_rounded_up("v"))
+    means = (
+        frame(spark, "k int, v decimal(28,2)", rows).groupBy("k").agg(money.mean_rounded_up("v"))
+    )
     assert listed(means) == [(1, 2), (2, -1), (3, 3), (4, None)]
 
 
 def test_phones_lose_dots_and_plain_spaces_only(spark):
     phones = [("01.23  45",), ("1\t2 3",), ("",), (None,)]
-    assert values(spark, "p string", phones, text.normalize_phone) == ["01-23--45", "1\t2 3", "", "NA"]
+    assert values(spark, "p string", phones, text.normalize_phone) == [
+        "01-23--45",
+        "1\t2 3",
+        "",
+        "NA",
+    ]
 
 
 def test_only_the_exact_marker_is_a_bad_region(spark):
     regions = [("IncorrectRegion",), ("incorrectregion",), ("",), (None,)]
-    assert values(spark, "r string", regions, text.clean_region) == ["NA", "incorrectregion", "", "NA"]
+    assert values(spark, "r string", regions, text.clean_region) == [
+        "NA",
+        "incorrectregion",
+        "",
+        "NA",
+    ]
 
 
 def test_a_missing_part_of_a_name_is_empty(spark):
-    assert values(spark, "a string, b string", [("Sam", "Lee"), (None, "Lee")], text.full_name) == ["Sam Lee", " Lee"]
+    assert values(spark, "a string, b string", [("Sam", "Lee"), (None, "Lee")], text.full_name) == [
+        "Sam Lee",
+        " Lee",
+    ]
 
 
 def test_delivery_status_takes_the_first_match(spark):
@@ -81,7 +105,9 @@ def test_delivery_status_takes_the_first_match(spark):
 
 def test_a_year_before_a_leap_day_is_february_28(spark):
     lasts = [("2023-02-28",), ("2023-03-01",)]
-    labels = values(spark, "d date", lasts, lambda last: status.churn_label(last, day("2024-02-29")))
+    labels = values(
+        spark, "d date", lasts, lambda last: status.churn_label(last, day("2024-02-29"))
+    )
     assert labels == ["Churned", "Active"]
 
 
@@ -89,7 +115,9 @@ def test_calendar(spark):
     days = calendar(spark)
     assert days.count() == 59536
     assert days.where(dates.key_date(F.col("dwh_date_key")) != F.col("full_date")).isEmpty()
-    assert listed(days.where("full_date IN ('1937-01-01', '2024-02-29', '2024-04-07', '2099-12-31')")) == [
+    assert listed(
+        days.where("full_date IN ('1937-01-01', '2024-02-29', '2024-04-07', '2099-12-31')")
+    ) == [
         (1, "1937-01-01", "Friday   ", 1, "January  ", "1", 1937),
         (31836, "2024-02-29", "Thursday ", 5, "February ", "1", 2024),
         (31874, "2024-04-07", "Sunday   ", 1, "April    ", "2", 2024),

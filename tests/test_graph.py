@@ -19,7 +19,9 @@ HIERARCHIES = {
     "nobody": {},
     "own manager": {1: 1, 2: 1, 3: None, 4: 99},
     "long chain": {node: node + 1 if node < 140 else None for node in range(141)},
-    "long cycle with a tail": {node: (node + 1) % 37 for node in range(37)} | {n: n - 1 for n in range(37, 110)},
+    "long cycle with a tail": {node: (node + 1) % 37 for node in range(37)} | {
+        n: n - 1 for n in range(37, 110)
+    },
     "one manager of all": {0: None} | {node: 0 for node in range(1, 200)},
     "random": _random_parents(1),
     "another random": _random_parents(5),
@@ -54,7 +56,11 @@ def test_roll_up_counts_each_member_once(spark, parents):
         for superior in _chain(parents, node):
             totals[superior] += weights[node]
 
-    nodes = frame(spark, "node bigint, parent bigint, w bigint", [(n, parents[n], weights[n]) for n in parents])
+    nodes = frame(
+        spark,
+        "node bigint, parent bigint, w bigint",
+        [(n, parents[n], weights[n]) for n in parents],
+    )
     assert listed(roll_up(nodes, ["w"]), "node", "total_w") == sorted(totals.items())
 
 

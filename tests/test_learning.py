@@ -15,7 +15,17 @@ from starmill.queries import learning, sql
 from starmill.queries.scenario import TODAY, YEAR_AGO, YEAR_START
 from tests.support.comparison import connect
 from tests.support.messy import messy_rows
-from tests.support.rows import customer, frame, line, listed, masters, order, shipper, sources_of, write_sources
+from tests.support.rows import (
+    customer,
+    frame,
+    line,
+    listed,
+    masters,
+    order,
+    shipper,
+    sources_of,
+    write_sources,
+)
 
 
 def stated(folder, name):
@@ -25,12 +35,16 @@ def stated(folder, name):
 @pytest.fixture(scope="module")
 def fact(data_dir):
     rows = stated(data_dir, "orders_fact_snapshot")
-    return rows.assign(order_date=pd.to_datetime(rows.order_date).dt.date, revenue=rows.revenue.astype(float))
+    return rows.assign(
+        order_date=pd.to_datetime(rows.order_date).dt.date, revenue=rows.revenue.astype(float)
+    )
 
 
 def area_under_curve(outcomes, scores):
     positives = outcomes.sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * (~outcomes).sum()
+    )
 
 
 def test_clusters_are_tight_and_ordered_by_spending(spark, data_dir):
@@ -44,14 +58,20 @@ def test_clusters_are_tight_and_ordered_by_spending(spark, data_dir):
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [1, 2, 3, 4, 5] and centres.monetary_z.is_monotonic_decreasing
     assert (distances.argmin(axis=1) + 1 == result.cluster).mean() >= 0.95
-    assert distances[np.arange(len(result)), result.cluster - 1].sum() <= 0.35 * (points**2).to_numpy().sum()
+    assert (
+        distances[np.arange(len(result)), result.cluster - 1].sum() <= 0.35 * (points**2)
+        .to_numpy()
+        .sum()
+    )
 
 
 @pytest.mark.parametrize("customers", [0, 3])
 def test_identical_customers_form_one_cluster(spark, customers):
     ddl = "customer_id string, recency int, frequency bigint, monetary decimal(28,2)"
     scores = frame(spark, ddl, [(str(number), 7, 3, "-0.10") for number in range(customers)])
-    assert listed(cluster_customers(scores)) == [(str(number), 0.0, 0.0, 0.0, 1) for number in range(customers)]
+    assert listed(cluster_customers(scores)) == [
+        (str(number), 0.0, 0.0, 0.0, 1) for number in range(customers)
+    ]
 
 
 def test_churn_is_predicted_a_year_ahead(spark, data_dir, fact):
@@ -64,17 +84,23 @@ def test_churn_is_predicted_a_year_ahead(spark, data_dir, fact):
 
 def test_lateness_is_predicted_for_the_next_year(spark, data_dir, fact):
     result = learning.late_delivery_prediction(spark, data_dir).toPandas().set_index("order_id")
-    scored = fact[(fact.order_date >= YEAR_START) & (pd.to_datetime(fact.shipped_date) != "2099-12-31")]
-    assert result.delayed.to_dict() == (scored.groupby("order_id").delivery_status.first() == "Delayed").to_dict()
+    scored = fact[
+        (fact.order_date >= YEAR_START) & (pd.to_datetime(fact.shipped_date) != "2099-12-31")
+    ]
+    statuses = scored.groupby("order_id").delivery_status.first()
+    assert result.delayed.to_dict() == (statuses == "Delayed").to_dict()
     assert area_under_curve(result.delayed, result.delay_probability) >= 0.8
     assert result.delay_probability.mean() == pytest.approx(result.delayed.mean(), abs=0.05)
 
 
 def test_the_forecast_beats_repeating_last_year(spark, data_dir, fact):
     result = learning.revenue_forecast(spark, data_dir).collect()
-    revenue = fact.groupby(["country_name", fact.order_date.map(lambda d: d.replace(day=1))]).revenue.sum()
+    months = fact.order_date.map(lambda day: day.replace(day=1))
+    revenue = fact.groupby(["country_name", months]).revenue.sum()
     actual = np.array([revenue.get((row.country_name, row.order_month), 0) for row in result])
-    naive = np.array([revenue.get((row.country_name, row.order_month.replace(year=2024)), 0) for row in result])
+    naive = np.array(
+        [revenue.get((row.country_name, row.order_month.replace(year=2024)), 0) for row in result]
+    )
     forecast = np.array([row.forecast_revenue for row in result])
 
     assert len(result) == 6 * fact[fact.order_date < YEAR_START].country_name.nunique()
@@ -84,18 +110,25 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir, fact):
 
 def test_a_short_history_gives_a_flat_forecast_that_is_never_negative(spark):
     rows = masters(
-        orders=[order(1, order_date="2024-11-05"), order(2, order_date="2024-12-05", ship_country="Peru")],
+        orders=[
+            order(1, order_date="2024-11-05"),
+            order(2, order_date="2024-12-05", ship_country="Peru"),
+        ],
         order_details=[line(1, price="50.00"), line(2, quantity=-1)],
     )
     result = forecast_revenue(SourceSales(sources_of(spark, **rows), TODAY), YEAR_START, months=1)
-    assert listed(result) == [("France", "2025-01-01", "0.00", 20.0), ("Peru", "2025-01-01", "0.00", 0.0)]
+    assert listed(result) == [
+        ("France", "2025-01-01", "0.00", 20.0),
+        ("Peru", "2025-01-01", "0.00", 0.0),
+    ]
 
 
 def _purchases(fact):
     """What each customer bought before the start of the year, and since."""
     before, since = defaultdict(set), defaultdict(set)
     for row in fact[fact.product_id != 0].itertuples():
-        (before if pd.Timestamp(row.order_date).date() < YEAR_START else since)[row.customer_id].add(row.product_id)
+        period = before if pd.Timestamp(row.order_date).date() < YEAR_START else since
+        period[row.customer_id].add(row.product_id)
     return before, since
 
 
@@ -123,7 +156,10 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, tmp_pa
     for row in sorted(learning.product_recommendations(spark, folder).collect()):
         lists[row.customer_id].append(row)
 
-    assert lists.keys() <= before.keys() and {len(rows) == 10 for rows in lists.values()} == {True, False}
+    assert (
+        lists.keys() <= before.keys()
+        and {len(rows) == 10 for rows in lists.values()} == {True, False}
+    )
     for buyer, owned in before.items():
         candidates, rows = set().union(*before.values()) - owned, lists[buyer]
         assert [row.position for row in rows] == list(range(1, min(10, len(candidates)) + 1))
@@ -135,18 +171,40 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, tmp_pa
     ("query", "key", "prediction", "altered"),
     [
         (learning.churn_prediction, ["customer_id"], "churn_probability", {"customer_id": "C1"}),
-        (learning.late_delivery_prediction, ["order_id"], "delay_probability", {"shipped_date": "2025-07-31"}),
-        (learning.revenue_forecast, ["country_name", "order_month"], "forecast_revenue", {"ship_via": None}),
-        (learning.product_recommendations, ["customer_id", "product_id"], "score", {"customer_id": "C1"}),
+        (
+            learning.late_delivery_prediction,
+            ["order_id"],
+            "delay_probability",
+            {"shipped_date": "2025-07-31"},
+        ),
+        (
+            learning.revenue_forecast,
+            ["country_name", "order_month"],
+            "forecast_revenue",
+            {"ship_via": None},
+        ),
+        (
+            learning.product_recommendations,
+            ["customer_id", "product_id"],
+            "score",
+            {"customer_id": "C1"},
+        ),
     ],
 )
-def test_what_happened_later_has_no_influence(spark, tmp_path_factory, query, key, prediction, altered):
+def test_what_happened_later_has_no_influence(
+    spark, tmp_path_factory, query, key, prediction, altered
+):
     def predictions(rows):
         result = query(spark, write_sources(tmp_path_factory.mktemp("sources"), **rows))
         return {tuple(row[:-1]): row[-1] for row in listed(result, *key, prediction)}
 
     rows = messy_rows(seed=4)
     rows["orders"] = list({row["order_id"]: row for row in rows["orders"]}.values())
-    rewritten = [row | altered if (row["order_date"] or "") >= "2025" else row for row in rows["orders"]]
+    rewritten = [
+        row | altered if (row["order_date"] or "") >= "2025" else row for row in rows["orders"]
+    ]
     original, alternative = predictions(rows), predictions(rows | {"orders": rewritten})
-    assert original and {case: alternative[case] for case in original} == pytest.approx(original, abs=1e-6)
+    assert (
+        original
+        and {case: alternative[case] for case in original} == pytest.approx(original, abs=1e-6)
+    )

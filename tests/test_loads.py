@@ -7,8 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.analytics import checks
-from starmill.analytics.audits import table_counts
+from starmill.audits import checks
+from starmill.audits.counts import table_counts
 from starmill.model import star
 from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, SHIPPERS
 from starmill.model.layers import BREACHES, LAYERS
@@ -49,7 +49,11 @@ def loaded(spark):
             customer("LATE", country="peru", contact_name=None, city="x" * 16, **EDITED),
         ],
         employees=[employee(1), employee(2, **EDITED), employee(3, birth_date="1900-01-01")],
-        suppliers=[supplier(1), supplier(1, region="North", **EDITED), supplier(2, country="Peru", **EDITED)],
+        suppliers=[
+            supplier(1),
+            supplier(1, region="North", **EDITED),
+            supplier(2, country="Peru", **EDITED),
+        ],
         products=[product(1), product(2, supplier_id=2), product(3, category_id=2)],
         categories=[category(1), category(2), category(2, category_name="Herbs", **ARRIVED)],
         shippers=[shipper(1), shipper(2, **EDITED)],
@@ -84,7 +88,9 @@ def loaded(spark):
 
 
 def versions(state, order_id, *columns):
-    rows = fact.in_natural_values(state.read(star.ORDERS_FACT).where(F.col("order_id") == order_id), state)
+    rows = fact.in_natural_values(
+        state.read(star.ORDERS_FACT).where(F.col("order_id") == order_id), state
+    )
     return listed(rows, *columns, "is_valid")
 
 
@@ -101,7 +107,10 @@ def test_the_row_of_zeros_ends_when_lines_arrive(loaded):
 
 def test_old_orders_enter_or_resolve_when_their_members_arrive(loaded):
     assert versions(loaded, 3, "customer_id", "valid_from") == [("LATE", "2024-03-01", True)]
-    assert versions(loaded, 4, "employee_id", "valid_from") == [(0, "2024-03-01", False), (2, "2024-03-16", True)]
+    assert versions(loaded, 4, "employee_id", "valid_from") == [
+        (0, "2024-03-01", False),
+        (2, "2024-03-16", True),
+    ]
     assert versions(loaded, 5, "shipper_id") == [(2, True)]
 
 
@@ -127,18 +136,26 @@ def test_rows_stay_as_they_were_when_a_correction_fails_a_lookup(loaded):
 
 
 def test_a_corrected_line_leaves_its_siblings_alone(loaded):
-    assert versions(loaded, 10, "source_product_id", "quantity") == [(1, 1, True), (99, 1, False), (99, 2, True)]
+    assert versions(loaded, 10, "source_product_id", "quantity") == [
+        (1, 1, True),
+        (99, 1, False),
+        (99, 2, True),
+    ]
     assert loaded.read(ORDER_DETAILS.silver).where("order_id = 10").count() == 3
 
 
 def test_dimensions(loaded):
-    assert listed(loaded.read(star.COUNTRY_DIM).where("country_dim_key > 3")) == [(4, "Peru", "2024-03-16")]
+    assert listed(loaded.read(star.COUNTRY_DIM).where("country_dim_key > 3")) == [
+        (4, "Peru", "2024-03-16")
+    ]
     suppliers = loaded.read(star.SUPPLIERS_DIM).where("supplier_id = 1")
     assert listed(suppliers, "region", "supplier_name", "supplier_company") == [
         ("NA", "B. Grower", "Leaf Works"),
         ("North", "B. Grower", "Leaf Works"),
     ]
-    assert listed(loaded.read(star.EMPLOYEES_DIM), "dwh_emp_key", "employee_id", "emp_name", "manager") == [
+    assert listed(
+        loaded.read(star.EMPLOYEES_DIM), "dwh_emp_key", "employee_id", "emp_name", "manager"
+    ) == [
         (0, 0, "NE", None),
         (1, 1, "Sam Seller", 0),
         (2, 2, "Sam Seller", 0),
@@ -163,7 +180,9 @@ def test_breaches_are_loaded_and_reported(loaded):
 
 def test_counts_agree_with_what_readers_get(loaded):
     tables = [*LAYERS["silver"], *LAYERS["gold"]]
-    expected = [(t.layer, t.name, loaded.read(t).count(), loaded.current(t).count()) for t in tables]
+    expected = [
+        (t.layer, t.name, loaded.read(t).count(), loaded.current(t).count()) for t in tables
+    ]
     assert listed(table_counts(loaded, tables).drop("revenue")) == sorted(expected)
 
 
@@ -175,7 +194,11 @@ def test_the_monthly_summary_survives_a_repeat_and_a_rebuild(spark, loaded):
 
     assert jobs.reset_layer(warehouse, "gold").read(star.ORDERS_FACT).isEmpty()
     rebuilt = jobs.load_gold(warehouse, Run(SECOND))
-    assert all(rebuilt.parts(t) == loaded.parts(t) for layer in ("bronze", "rejects", "silver") for t in LAYERS[layer])
+    assert all(
+        rebuilt.parts(t) == loaded.parts(t)
+        for layer in ("bronze", "rejects", "silver")
+        for t in LAYERS[layer]
+    )
     summary = marts.refresh_monthly_revenue(warehouse).read(marts.MONTHLY_REVENUE)
     assert listed(summary) == [("2024-03-16", "2024-03-01", "140.00", "0.00", "140.00")]
 
@@ -191,20 +214,31 @@ def moving_customer(spark, warehouse):
 def test_a_stopped_run_is_invisible_and_a_restart_logs_once(moving_customer, warehouse):
     before = warehouse.latest()
     with pytest.raises(jobs.RunStopped):
-        jobs.run_daily_load(moving_customer, warehouse, SECOND, scope=CUSTOMER_MART, stop_before_gold=True)
+        jobs.run_daily_load(
+            moving_customer, warehouse, SECOND, scope=CUSTOMER_MART, stop_before_gold=True
+        )
     assert warehouse.latest() == before
 
     for hour in (6, 7):
         started = datetime(2024, 3, 16, hour)
-        state = jobs.run_daily_load(moving_customer, warehouse, SECOND, started=started, scope=CUSTOMER_MART)
-    assert listed(state.read(CUSTOMERS.rejects), "rejection_timestamp") == [("2024-03-16 07:00:00",)]
-    assert listed(state.read(star.CUSTOMERS_DIM), "dwh_cust_key", "valid_flag") == [(1, False), (2, True)]
+        state = jobs.run_daily_load(
+            moving_customer, warehouse, SECOND, started=started, scope=CUSTOMER_MART
+        )
+    assert listed(state.read(CUSTOMERS.rejects), "rejection_timestamp") == [
+        ("2024-03-16 07:00:00",)
+    ]
+    assert listed(state.read(star.CUSTOMERS_DIM), "dwh_cust_key", "valid_flag") == [
+        (1, False),
+        (2, True),
+    ]
 
 
 @pytest.mark.parametrize(
     ("column", "value"), [("dwh_cust_key", 1), ("dwh_cust_key", None), ("country_id", 77)]
 )
-def test_gold_with_a_broken_key_is_not_published(moving_customer, warehouse, monkeypatch, column, value):
+def test_gold_with_a_broken_key_is_not_published(
+    moving_customer, warehouse, monkeypatch, column, value
+):
     def corrupt(rows, *arguments):
         return assign_keys(rows, *arguments).withColumn(column, F.lit(value))
 
@@ -216,7 +250,9 @@ def test_gold_with_a_broken_key_is_not_published(moving_customer, warehouse, mon
 
 
 def test_keys_repeated_within_one_load_are_refused(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(dimensions, "assign_keys", lambda rows, key, _: rows.withColumn(key, F.lit(1)))
+    monkeypatch.setattr(
+        dimensions, "assign_keys", lambda rows, key, *_: rows.withColumn(key, F.lit(1))
+    )
     sources = sources_of(spark, customers=[customer("C1"), customer("C2")])
     with pytest.raises(gates.BrokenKeys, match="customers_dim.dwh_cust_key"):
         jobs.run_initial_load(sources, warehouse, FIRST, scope=CUSTOMER_MART)
@@ -233,11 +269,15 @@ def test_time_does_not_run_backwards(moving_customer, warehouse):
 def test_strict_landing_leaves_a_refused_table_as_it_was(spark, warehouse):
     both = [CUSTOMERS, SHIPPERS]
     jobs.load_bronze_strictly(sources_of(spark, **masters()), warehouse, Run(FIRST), both)
-    dirty = sources_of(spark, customers=[customer("C2"), customer("TOO LONG")], shippers=[shipper(2)])
+    dirty = sources_of(
+        spark, customers=[customer("C2"), customer("TOO LONG")], shippers=[shipper(2)]
+    )
     verdicts = jobs.load_bronze_strictly(dirty, warehouse, Run(SECOND), both)
 
     state = warehouse.latest()
     assert [verdicts[entity].bad_rows for entity in both] == [1, 0]
     assert listed(state.read(CUSTOMERS.bronze), "customer_id") == [("C1",)]
     assert listed(state.read(SHIPPERS.bronze), "shipper_id") == [(2,)]
-    assert listed(state.read(BREACHES), "table_name", "column_name") == [("customers", "customer_id")]
+    assert listed(state.read(BREACHES), "table_name", "column_name") == [
+        ("customers", "customer_id")
+    ]

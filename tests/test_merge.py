@@ -21,7 +21,11 @@ def test_upsert_overwrites_with_null_and_keeps_what_it_is_told_to(spark):
     ddl = "k int, v string, first int"
     stored = frame(spark, ddl, [(1, "old", 1), (2, "absent", 1)])
     batch = frame(spark, ddl, [(1, None, 2), (3, "new", 2)])
-    assert listed(merge.upsert(stored, batch, ["k"], keep=["first"])) == [(1, None, 1), (2, "absent", 1), (3, "new", 2)]
+    assert listed(merge.upsert(stored, batch, ["k"], keep=["first"])) == [
+        (1, None, 1),
+        (2, "absent", 1),
+        (3, "new", 2),
+    ]
 
 
 def test_a_lesser_or_equal_row_never_replaces_a_greater_one(spark):
@@ -44,7 +48,9 @@ def test_difference_leaves_out_what_stays(spark):
 
 
 def test_versions_by_effective_date(spark):
-    held = [(k, "a", "2024-03-10", OPEN, True) for k in (1, 2, 3, 4, 5, 6)] + [(7, "a", None, OPEN, True)]
+    held = [(k, "a", "2024-03-10", OPEN, True) for k in (1, 2, 3, 4, 5, 6)] + [
+        (7, "a", None, OPEN, True)
+    ]
     sent = [
         (1, "a", "2024-03-10"),
         (2, "a", "2024-03-12"),
@@ -69,8 +75,16 @@ def test_versions_by_effective_date(spark):
 
 
 def test_versions_on_change_notice_nulls_and_match_null_keys(spark):
-    held = [(10 + n, k, v, "2020-01-01", OPEN, True) for n, (k, v) in enumerate([(None, "a"), (1, None), (2, "a")])]
-    sent = [(None, "a", "2021-01-01"), (1, None, "2021-01-01"), (2, None, "2021-01-01"), (3, "c", "2021-01-01")]
+    held = [
+        (10 + n, k, v, "2020-01-01", OPEN, True)
+        for n, (k, v) in enumerate([(None, "a"), (1, None), (2, "a")])
+    ]
+    sent = [
+        (None, "a", "2021-01-01"),
+        (1, None, "2021-01-01"),
+        (2, None, "2021-01-01"),
+        (3, "c", "2021-01-01"),
+    ]
     changes = merge.version_on_change(
         frame(spark, f"id bigint, {VERSION}", held),
         frame(spark, "k int, v string, valid_from date", sent),

@@ -23,7 +23,9 @@ def sliced(request, spark):
 
 def test_ordered_keys_do_not_depend_on_partitioning(sliced):
     rows = sliced.range(100).selectExpr("id * 37 % 100 AS n")
-    assert listed(assign_keys(rows, "key", after=10, order=["n"])) == [(n, n + 11) for n in range(100)]
+    assert listed(assign_keys(rows, "key", after=10, order=["n"])) == [
+        (n, n + 11) for n in range(100)
+    ]
 
 
 @pytest.mark.parametrize("compiled", [True, False])

@@ -18,15 +18,22 @@ def test_no_pair_is_lost_however_wide_the_baskets(spark, min_baskets, tile_items
     baskets = [random.sample(range(30), random.choice([1, 2, 3, 4, 9, 14, 22])) for _ in range(25)]
     support = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    expected = sorted((a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_baskets)
+    expected = sorted(
+        (a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_baskets
+    )
 
-    contents = frame(spark, "basket int, item int", [(n, i) for n, basket in enumerate(baskets) for i in basket])
+    contents = frame(
+        spark, "basket int, item int", [(n, i) for n, basket in enumerate(baskets) for i in basket]
+    )
     assert expected and listed(frequent_pairs(contents, min_baskets, tile_items)) == expected
 
 
 def test_a_huge_basket_is_probed_and_not_paired(spark):
     """Pairing the 200,000 frequent items of basket -1 would make 20 billion rows."""
     items = spark.range(200_000).selectExpr("id AS item")
-    contents = items.selectExpr("item", "explode(array(-1, item div 2 * 4, item div 2 * 4 + 1)) AS basket")
+    contents = items.selectExpr(
+        "item", "explode(array(-1, item div 2 * 4, item div 2 * 4 + 1)) AS basket"
+    )
     pairs = frequent_pairs(contents, min_baskets=3)
-    assert listed(pairs.selectExpr("item_b - item_a", "shared").groupBy("shared").count()) == [(3, 100_000)]
+    kinds = pairs.selectExpr("item_b - item_a AS apart", "shared").groupBy("apart", "shared")
+    assert listed(kinds.count()) == [(1, 3, 100_000)]

@@ -36,7 +36,11 @@ def test_independent_steps_overlap_and_dependent_ones_wait(spark):
     def meet():
         done.append(both.wait())
 
-    steps = [Step("a", meet), Step("b", meet), Step("c", lambda: len(done), after=["a", "b", "not planned"])]
+    steps = [
+        Step("a", meet),
+        Step("b", meet),
+        Step("c", lambda: len(done), after=["a", "b", "not planned"]),
+    ]
     assert run_steps(spark, steps)[-1] == 2
 
 

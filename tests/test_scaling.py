@@ -45,7 +45,9 @@ def hot_rows(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    return session.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id div 4) AS k", "hash(id) AS v", "id")
+    return session.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, -1, id div 4) AS k", "hash(id) AS v", "id"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
@@ -58,13 +60,19 @@ def test_a_lookup_splits_a_hot_key_even_between_groupings_by_it(hot_rows, plan,
 
 
 def test_a_huge_group_of_copies_is_marked_by_many_tasks(hot_rows):
-    marked = mark_duplicates(hot_rows, ["k"], ["v"], "id").withColumn("task", F.spark_partition_id())
+    marked = mark_duplicates(hot_rows, ["k"], ["v"], "id").withColumn(
+        "task", F.spark_partition_id()
+    )
     tasks = marked.where("k = -1 AND is_duplicate").groupBy("task").agg(F.count("v")).collect()
     assert sum(rows for _, rows in tasks) == 29_999 and len(tasks) >= 4
 
 
 def largest_task_share(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(rows.columns[-1]))
+    tasks = (
+        rows.withColumn("task", F.spark_partition_id())
+        .groupBy("task")
+        .agg(F.count(rows.columns[-1]))
+    )
     counts = [count for _, count in tasks.collect()]
     return max(counts) / sum(counts)
 
@@ -84,14 +92,21 @@ def test_a_measured_hot_key_is_spread_even_without_adaptive_execution(hot_rows):
 
 def test_ordinary_lines_are_shuffled_once_on_their_way_to_order_totals(sources, plan):
     explained = plan(SourceSales(sources, TODAY).orders("revenue"), "simple")
-    assert len(re.findall(r"Exchange hashpartitioning\(order_id", explained)) == len([ORDERS, ORDER_DETAILS])
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", explained)) == len(
+        [ORDERS, ORDER_DETAILS]
+    )
 
 
 def test_survivors_are_reduced_before_the_shuffle(hot_rows, plan):
-    assert re.search(r"Exchange hash.*partial_max", plan(survivors(hot_rows, ["k"], ["v"]), "simple"), re.DOTALL)
+    assert re.search(
+        r"Exchange hash.*partial_max", plan(survivors(hot_rows, ["k"], ["v"]), "simple"), re.DOTALL
+    )
 
 
-@pytest.mark.parametrize(("entity", "column"), [(ORDERS, "order_date"), (ORDER_DETAILS, "order_date"), (PRODUCTS, "last_update")])
+@pytest.mark.parametrize(
+    ("entity", "column"),
+    [(ORDERS, "order_date"), (ORDER_DETAILS, "order_date"), (PRODUCTS, "last_update")],
+)
 def test_the_daily_window_reaches_the_scan(sources, plan, entity, column):
     explained = plan(bronze.extract(sources.received_before(TODAY), entity, Run.daily(TODAY)))
     assert f"GreaterThanOrEqual({column},2025-07-30)" in explained

@@ -17,7 +17,9 @@ def shippers(spark):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
-    awkward = employee(2, address='1 "Quay", Rear\nGate 2', photo=b"\x00\xff", region="", notes="Юг")
+    awkward = employee(
+        2, address='1 "Quay", Rear\nGate 2', photo=b"\x00\xff", region="", notes="Юг"
+    )
     rows = frame(spark, EMPLOYEES.source.ddl, [employee(1), awkward])
     location = str(tmp_path / f"src_employees.{file_format}")
     if file_format == "csv":
@@ -33,7 +35,9 @@ def test_tables_of_a_catalog(spark, shippers):
 
 
 def test_columns_bind_by_name_and_last_update_may_be_absent(spark, shippers):
-    untracked = shippers.selectExpr("received_date", "phone", "1 AS extra", "company_name", "shipper_id")
+    untracked = shippers.selectExpr(
+        "received_date", "phone", "1 AS extra", "company_name", "shipper_id"
+    )
     rows = Sources.from_frames(spark, {SHIPPERS: untracked})[SHIPPERS]
     assert rows.dtypes == shippers.dtypes
     assert listed(rows, "shipper_id", "last_update") == [(1, None), (2, None)]
@@ -41,7 +45,9 @@ def test_columns_bind_by_name_and_last_update_may_be_absent(spark, shippers):
 
 def test_missing_and_mistyped_columns_are_all_named(spark, shippers):
     broken = shippers.drop("phone").withColumn("shipper_id", F.col("shipper_id").cast("string"))
-    with pytest.raises(SchemaMismatch, match="shipper_id should be bigint but is string; phone .* missing"):
+    with pytest.raises(
+        SchemaMismatch, match="shipper_id should be bigint but is string; phone .* missing"
+    ):
         Sources.from_frames(spark, {SHIPPERS: broken})[SHIPPERS]
 
 

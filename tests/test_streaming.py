@@ -61,7 +61,9 @@ def test_screening(warehouse, inbox, folder):
     assert_matches(counts, folder, "stream_order_screening")
 
     logged = screened.where("outcome NOT IN ('Accepted', 'Undated')")
-    passed = screened.where("outcome IN ('Accepted', 'Uncompleted Order') AND order_date IS NOT NULL")
+    passed = screened.where(
+        "outcome IN ('Accepted', 'Uncompleted Order') AND order_date IS NOT NULL"
+    )
     assert listed(state.read(orders.REJECTED_ORDERS), "order_id", "rejection_reason") == listed(
         logged, "order_id", "outcome"
     )
@@ -91,7 +93,9 @@ def test_customer_activity(spark, warehouse, inbox, folder):
 
 
 def test_a_silent_customer_churns_as_the_days_pass(spark, warehouse, inbox):
-    customers = frame(spark, "customer_id string, company_name string", [customer("C1"), customer("C2")])
+    customers = frame(
+        spark, "customer_id string, company_name string", [customer("C1"), customer("C2")]
+    )
     clock = iter([date(2024, 3, 2), date(2025, 3, 2)])
     job = summaries.CustomerActivity(warehouse, clock.__next__, customers)
     for arriving in (order(1), order(2, customer_id="C2", order_date="2025-03-01")):
@@ -102,7 +106,9 @@ def test_a_silent_customer_churns_as_the_days_pass(spark, warehouse, inbox):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_batch_that_crashes_counts_once_after_the_restart(warehouse, inbox, monkeypatch, published):
+def test_a_batch_that_crashes_counts_once_after_the_restart(
+    warehouse, inbox, monkeypatch, published
+):
     def crash(draft):
         if published:
             publish(draft)

@@ -10,7 +10,11 @@ from tests.support.rows import frame, listed
 
 DDL = "k int, a int, b string"
 rows = st.lists(
-    st.tuples(st.integers(0, 3), st.none() | st.integers(-1, 1), st.sampled_from([None, "", "Z", "a", "é"])),
+    st.tuples(
+        st.integers(0, 3),
+        st.none() | st.integers(-1, 1),
+        st.sampled_from([None, "", "Z", "a", "é"]),
+    ),
     max_size=30,
 )
 
@@ -24,12 +28,16 @@ def greatest(given_rows):
 def test_the_greatest_row_survives_whichever_columns_are_wanted(spark, given_rows):
     spread = frame(spark, DDL, given_rows).repartition(3)
     assert listed(survivors(spread, ["k"], ["a", "b"])) == greatest(given_rows)
-    assert listed(survivors(spread, ["k"], ["a", "b"], ["b"])) == [(k, b) for k, _, b in greatest(given_rows)]
+    assert listed(survivors(spread, ["k"], ["a", "b"], ["b"])) == [
+        (k, b) for k, _, b in greatest(given_rows)
+    ]
 
 
 @given(rows)
 def test_all_rows_but_one_per_key_are_duplicates(spark, given_rows):
-    numbered = frame(spark, f"{DDL}, id int", [(*row, number) for number, row in enumerate(given_rows)])
+    numbered = frame(
+        spark, f"{DDL}, id int", [(*row, number) for number, row in enumerate(given_rows)]
+    )
     marked = mark_duplicates(numbered, ["k"], ["a", "b"], "id")
     assert marked.count() == len(given_rows)
     assert listed(marked.where("NOT is_duplicate"), "k", "a", "b") == greatest(given_rows)

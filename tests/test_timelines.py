@@ -20,14 +20,34 @@ def test_idle_edits_go_and_returns_stay(spark):
 
 
 def test_as_of_takes_the_version_of_the_day_even_if_its_value_is_null(spark):
-    versions = [(1, None, "always"), (1, "2024-01-10", "new"), (1, "2024-01-20", None), (2, "2024-01-10", "b")]
-    probes = [(1, "1900-01-01"), (1, "2024-01-10"), (1, "2024-01-21"), (2, "2024-01-09"), (3, "2024-01-10")]
-    found = join_as_of(frame(spark, "k int, on date", probes), frame(spark, STATES, versions), ["k"], "on")
+    versions = [
+        (1, None, "always"),
+        (1, "2024-01-10", "new"),
+        (1, "2024-01-20", None),
+        (2, "2024-01-10", "b"),
+    ]
+    probes = [
+        (1, "1900-01-01"),
+        (1, "2024-01-10"),
+        (1, "2024-01-21"),
+        (2, "2024-01-09"),
+        (3, "2024-01-10"),
+    ]
+    found = join_as_of(
+        frame(spark, "k int, on date", probes), frame(spark, STATES, versions), ["k"], "on"
+    )
     assert [value for *_, value in listed(found)] == ["always", "new", None, None, None]
 
 
 def test_levels_carry_earlier_movements_but_flows_do_not(spark):
-    movements = [("2020-01-31", 5, 5), ("2024-02-29", -2, 1), ("2024-02-29", 1, 1), ("2030-01-31", 9, 9)]
+    movements = [
+        ("2020-01-31", 5, 5),
+        ("2024-02-29", -2, 1),
+        ("2024-02-29", 1, 1),
+        ("2030-01-31", 9, 9),
+    ]
     ends = month_ends(spark, day("2024-01-01"), day("2024-04-29"), "d")
-    levels = levels_over_time(frame(spark, "d date, level int, flow int", movements), ends, ["level"])
+    levels = levels_over_time(
+        frame(spark, "d date, level int, flow int", movements), ends, ["level"]
+    )
     assert listed(levels) == [("2024-01-31", 5, 0), ("2024-02-29", 4, 2), ("2024-03-31", 4, 0)]

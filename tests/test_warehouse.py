@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmill.analytics.audits import table_counts
+from starmill.audits.counts import table_counts
 from starmill.model.table import Field, Table, validity
 from starmill.operators.merge import difference, version_by_effective_date
 from starmill.sources import warehouse as store
@@ -32,7 +32,11 @@ def test_readers_see_only_published_loads_and_can_go_back(spark, warehouse):
         draft.replace(LOG, frame(spark, "v int, k int", [(value, 0)]))
         if value != 3:
             draft.publish()
-    assert [listed(warehouse.at(load).read(LOG)) for load in (1, 2, 3)] == [[(0, 1)], [(0, 2)], [(0, 4)]]
+    assert [listed(warehouse.at(load).read(LOG)) for load in (1, 2, 3)] == [
+        [(0, 1)],
+        [(0, 2)],
+        [(0, 4)],
+    ]
     assert (warehouse.latest().load, listed(warehouse.latest().read(LOG))) == (4, [(0, 5)])
 
 
@@ -61,7 +65,10 @@ def test_frequent_appends_are_gathered_into_few_parts(spark, warehouse, monkeypa
         draft.append(LOG, frame(spark, LOG.ddl, [(0, value)]))
         assert listed(draft.written(LOG), "v") == [(value,)]
         state = draft.publish()
-    assert len(state.parts(LOG)) <= 3 and listed(state.read(LOG), "v") == [(value,) for value in range(8)]
+    assert (
+        len(state.parts(LOG)) <= 3
+        and listed(state.read(LOG), "v") == [(value,) for value in range(8)]
+    )
 
 
 def test_a_column_added_to_a_table_is_null_in_its_older_rows(spark, warehouse):
@@ -79,7 +86,9 @@ def test_folders_of_replaced_tables_and_stopped_loads_are_listed_as_unused(spark
         draft.replace(LOG, frame(spark, LOG.ddl, [(0, 0)]))
         if finished:
             draft.publish()
-    loads = [[name.rsplit("/", 1)[1][:6] for name in warehouse.unused_folders(keep)] for keep in (1, 5)]
+    loads = [
+        [name.rsplit("/", 1)[1][:6] for name in warehouse.unused_folders(keep)] for keep in (1, 5)
+    ]
     assert loads == [["000001", "000003"], ["000003"]]
 
 
@@ -100,7 +109,11 @@ def test_compaction_changes_neither_rows_nor_history_nor_changes(spark, warehous
     for load in range(1, 7):
         draft = warehouse.begin()
         draft.create([HISTORY])
-        batch = frame(spark, "k int, v int, valid_from date", [(k, load, f"2024-01-0{load}") for k in (0, load)])
+        batch = frame(
+            spark,
+            "k int, v int, valid_from date",
+            [(k, load, f"2024-01-0{load}") for k in (0, load)],
+        )
         draft.merge(HISTORY, version_by_effective_date(draft.live(HISTORY), batch, ["k"]))
         state = draft.publish()
 

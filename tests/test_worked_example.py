@@ -4,20 +4,45 @@ from __future__ import annotations
 
 import pytest
 
-from starmill.analytics import audits, kpis, rfm
+from starmill.analytics import kpis, rfm
 from starmill.analytics.sales import SourceSales, StoredSales
+from starmill.audits.counts import table_counts
+from starmill.audits.logs import rejects
 from starmill.model.entities import CUSTOMERS, ORDERS
 from starmill.model.layers import LAYERS
-from starmill.model.star import COUNTRY_DIM, CUSTOMERS_DIM, CUSTSEGMENT_DIM, ORDERS_FACT, PRODUCTS_DIM
+from starmill.model.star import (
+    COUNTRY_DIM,
+    CUSTOMERS_DIM,
+    CUSTSEGMENT_DIM,
+    ORDERS_FACT,
+    PRODUCTS_DIM,
+)
 from starmill.plans import report
 from starmill.plans.jobs import run_daily_load, run_initial_load
 from starmill.runtime.staging import new_folder
 from starmill.sources.warehouse import Warehouse
-from tests.support.rows import customer, day, employee, line, listed, masters, order, product, sources_of
+from tests.support.rows import (
+    customer,
+    day,
+    employee,
+    line,
+    listed,
+    masters,
+    order,
+    product,
+    sources_of,
+)
 
 FIRST, SECOND, THIRD = day("2024-03-15"), day("2024-03-16"), day("2024-03-18")
 
-ORDER_COLUMNS = ("customer_id", "employee_id", "order_date", "required_date", "shipped_date", "ship_country")
+ORDER_COLUMNS = (
+    "customer_id",
+    "employee_id",
+    "order_date",
+    "required_date",
+    "shipped_date",
+    "ship_country",
+)
 HEADERS = {
     1: ("C1", 1, "2024-03-01", "2024-03-10", "2024-03-10", "France"),
     2: ("C2", 2, "2024-02-01", "2024-02-10", "2024-02-13", "Spain"),
@@ -45,8 +70,13 @@ def sources(spark):
             customer("C1", **first, city="Nice", contact_title=None, last_update="2024-03-17"),
         ],
         employees=[employee(1), employee(2, reports_to=1)],
-        products=[product(1, product_name="Green"), product(2, product_name="Black", category_id=99)],
-        orders=[order(number, **dict(zip(ORDER_COLUMNS, HEADERS[number]))) for number in (1, *HEADERS)],
+        products=[
+            product(1, product_name="Green"),
+            product(2, product_name="Black", category_id=99),
+        ],
+        orders=[
+            order(number, **dict(zip(ORDER_COLUMNS, HEADERS[number]))) for number in (1, *HEADERS)
+        ],
         order_details=[
             line(1, 1, "10.00", 10),
             line(2, 1, "10.00", 5, discount="0.10"),
@@ -62,11 +92,14 @@ def sources(spark):
 
 @pytest.fixture(scope="module")
 def states(spark, sources):
-    """The warehouse after the first run and its report, the second run, its repeat, and the third."""
+    """The warehouse after the first run and its report, the second, its repeat, and the third."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     run_initial_load(sources.received_before(FIRST), warehouse, FIRST)
     reported = report.run_report(warehouse, FIRST)
-    return [reported, *(run_daily_load(sources, warehouse, run_date) for run_date in (SECOND, SECOND, THIRD))]
+    return [
+        reported,
+        *(run_daily_load(sources, warehouse, run_date) for run_date in (SECOND, SECOND, THIRD)),
+    ]
 
 
 @pytest.fixture(params=["stored", "from sources"])
@@ -77,13 +110,15 @@ def sales(request, sources, states):
 
 
 def test_rejects(states):
-    assert listed(audits.rejects(states[0], ORDERS), "order_id", "rejection_reason") == [
+    assert listed(rejects(states[0], ORDERS), "order_id", "rejection_reason") == [
         (1, "Duplicated Order"),
         (3, "Uncompleted Order"),
         (5, "Invalid future date"),
     ]
-    assert listed(audits.rejects(states[0], ORDERS, reason="Uncompleted Order"), "order_id") == [(3,)]
-    assert listed(audits.rejects(states[0], ORDERS, key=[5]), "order_date") == [("2024-04-01",)]
+    assert listed(
+        rejects(states[0], ORDERS, reason="Uncompleted Order"), "order_id"
+    ) == [(3,)]
+    assert listed(rejects(states[0], ORDERS, key=[5]), "order_date") == [("2024-04-01",)]
 
 
 def test_silver(states):
@@ -97,12 +132,16 @@ def test_silver(states):
 def test_gold(states):
     state = states[0]
     assert state.read(COUNTRY_DIM).count() == 5
-    assert listed(state.read(PRODUCTS_DIM), "product_id", "product_name", "category_id", "category_name") == [
+    assert listed(
+        state.read(PRODUCTS_DIM), "product_id", "product_name", "category_id", "category_name"
+    ) == [
         (0, "NP", None, None),
         (1, "Green", 1, "Teas"),
         (2, "Black", 0, "No Category"),
     ]
-    assert listed(state.read(ORDERS_FACT), "order_id", "source_product_id", "revenue", "delivery_status") == [
+    assert listed(
+        state.read(ORDERS_FACT), "order_id", "source_product_id", "revenue", "delivery_status"
+    ) == [
         (1, 1, "100.00", "On Time"),
         (2, 1, "45.00", "Delayed"),
         (2, 2, "1.01", "Delayed"),
@@ -110,14 +149,19 @@ def test_gold(states):
         (4, 1, "80.00", "On Time"),
         (6, None, "0.00", "On Time"),
     ]
-    assert listed(state.read(ORDERS_FACT).where("order_id = 3"), "employee_id", "shipped_date") == [(0, 59535)]
+    assert listed(
+        state.read(ORDERS_FACT).where("order_id = 3"), "employee_id", "shipped_date"
+    ) == [(0, 59535)]
 
 
 @pytest.mark.parametrize(
     ("kpi", "expected"),
     [
         (kpis.average_order_value, [("246.01", 5, "49.20")]),
-        (kpis.customer_lifetime_value, [("C1", "120.00", 1), ("C2", "46.01", 3), ("C3", "80.00", 2)]),
+        (
+            kpis.customer_lifetime_value,
+            [("C1", "120.00", 1), ("C2", "46.01", 3), ("C3", "80.00", 2)],
+        ),
         (kpis.on_time_delivery_rate, [(3, 4, "75.00")]),
         (kpis.average_delivery_delay, [(1, "6.00", "3.00")]),
         (kpis.revenue_by_country, [("France", "200.00"), ("Spain", "46.01")]),
@@ -144,7 +188,11 @@ def test_report(states):
     assert listed(state.read(report.HEADLINE)) == [
         ("2024-03-15", "49.20", "75.00", "6.00", "160.81%", "107.51%", "25.00%")
     ]
-    assert listed(state.read(report.LIFETIME_VALUE), "position", "customer_id") == [(1, "C1"), (2, "C3"), (3, "C2")]
+    assert listed(state.read(report.LIFETIME_VALUE), "position", "customer_id") == [
+        (1, "C1"),
+        (2, "C3"),
+        (3, "C2"),
+    ]
     assert listed(state.read(report.BY_COUNTRY)) == [("France", "200.00"), ("Spain", "46.01")]
     assert listed(state.read(report.BY_PRODUCT)) == [("Black", "21.01"), ("Green", "225.00")]
     assert listed(state.read(report.BY_SEGMENT)) == [
@@ -155,7 +203,9 @@ def test_report(states):
 
 
 def test_silver_versions_every_edit_but_gold_only_real_changes(states):
-    assert listed(states[1].read(CUSTOMERS.silver), "customer_id", "valid_from", "valid_to", "region")[:4] == [
+    assert listed(
+        states[1].read(CUSTOMERS.silver), "customer_id", "valid_from", "valid_to", "region"
+    )[:4] == [
         ("C1", "1937-01-01", "2024-03-14", "NA"),
         ("C1", "2024-03-15", "2099-12-31", "NA"),
         ("C2", "1937-01-01", "2024-03-14", "NA"),
@@ -169,9 +219,11 @@ def test_silver_versions_every_edit_but_gold_only_real_changes(states):
 
 
 def test_a_new_customer_version_renews_their_old_orders(states):
-    counts = [listed(audits.table_counts(state, [ORDERS_FACT]))[0][2:] for state in states]
+    counts = [listed(table_counts(state, [ORDERS_FACT]))[0][2:] for state in states]
     assert counts == [(6, 6, "246.01"), (8, 6, "246.01"), (8, 6, "246.01"), (10, 6, "246.01")]
-    assert listed(states[3].current(ORDERS_FACT).where("order_id IN (1, 3)"), "customer_id") == [(6,), (6,)]
+    assert listed(
+        states[3].current(ORDERS_FACT).where("order_id IN (1, 3)"), "customer_id"
+    ) == [(6,), (6,)]
 
 
 def test_closed_rows_count_only_when_asked_for(states):
@@ -190,6 +242,11 @@ def test_a_change_to_null_is_a_change_and_closed_rows_and_keys_stay(states):
     before, after = states[1], states[3]
     assert (after.read(CUSTOMERS.silver).count(), after.read(CUSTOMERS_DIM).count()) == (7, 6)
     for table in (CUSTOMERS.silver, CUSTOMERS_DIM, ORDERS_FACT):
-        assert set(listed(before.read(table).where(f"NOT {table.flag}"))) < set(listed(after.read(table)))
-    keys = [listed(state.read(CUSTSEGMENT_DIM), "dwh_custseg_key", "customerid", "first_run") for state in states]
+        assert set(listed(before.read(table).where(f"NOT {table.flag}"))) < set(
+            listed(after.read(table))
+        )
+    keys = [
+        listed(state.read(CUSTSEGMENT_DIM), "dwh_custseg_key", "customerid", "first_run")
+        for state in states
+    ]
     assert keys[0] == keys[3]
