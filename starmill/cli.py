@@ -16,12 +16,13 @@ from starmill.audits.counts import table_counts
 from starmill.audits.losses import missed_rows
 from starmill.model.entities import CUSTOMERS, ENTITIES
 from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
-from starmill.model.run import Run
+from starmill.model.run import OutOfOrder, Run
 from starmill.plans import jobs, marts, report
+from starmill.plans.gates import BrokenKeys
 from starmill.runtime.session import build_session
 from starmill.runtime.staging import stage, staging_scope
-from starmill.sources.raw import FILE_FORMATS, Sources
-from starmill.sources.warehouse import Warehouse
+from starmill.sources.raw import FILE_FORMATS, SchemaMismatch, Sources
+from starmill.sources.warehouse import ConcurrentLoad, NotLoaded, Warehouse
 from starmill.streaming.inbox import Inbox
 from starmill.streaming.landing import Landing
 from starmill.streaming.orders import CurrentOrders, OrderScreening
@@ -209,7 +210,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    try:
+        _execute(build_session(args.master), args)
+    except (BrokenKeys, ConcurrentLoad, NotLoaded, OutOfOrder, SchemaMismatch) as refusal:
+        raise SystemExit(f"starmill: {refusal}") from refusal
+
+
+def _execute(spark: SparkSession, args: Namespace) -> None:
     with staging_scope(spark):
         result = args.action(spark, args)
         if result is not None and args.output:

@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 
+class OutOfOrder(ValueError):
+    """A run would go back in time."""
+
+
 @dataclass(frozen=True)
 class Run:
     """A load on `day` of the rows changed from `since` until the day before, or of all rows."""
@@ -16,7 +20,7 @@ class Run:
 
     def __post_init__(self) -> None:
         if self.since is not None and self.since >= self.day:
-            raise ValueError(f"a run on {self.day} cannot extract changes since {self.since}")
+            raise OutOfOrder(f"a run on {self.day} cannot extract changes since {self.since}")
 
     @classmethod
     def daily(cls, day: date, since: date | None = None, started: datetime | None = None) -> Run:

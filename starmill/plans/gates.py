@@ -47,7 +47,7 @@ def store_breaches(
         if breaching_rows
     ]
     for breach in broken:
-        log.info("%s: %s %s.%s should be %s, but %d rows are not", *breach)
+        log.info("%s: %s %s.%s must be %s; rows that are not: %d", *breach)
     label = f"{run.label} {layer}"
     if broken or any(part.label == label for part in draft.parts(BREACHES)):
         draft.append(BREACHES, literal_rows(draft.spark, BREACHES, broken), label)

@@ -14,14 +14,14 @@ from functools import partial
 
 from starmill.model.entities import ENTITIES, Entity
 from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
-from starmill.model.run import Run
+from starmill.model.run import OutOfOrder, Run
 from starmill.model.star import GOLD_TABLES
 from starmill.model.table import Table
 from starmill.plans import bronze, gates, gold, silver
 from starmill.runtime.parallel import Step, in_parallel, run_steps
 from starmill.runtime.staging import staging_scope
 from starmill.sources.raw import Sources
-from starmill.sources.warehouse import Draft, State, Warehouse
+from starmill.sources.warehouse import Draft, NotLoaded, State, Warehouse
 
 
 class RunStopped(RuntimeError):
@@ -71,6 +71,8 @@ def run_daily_load(
     on or after `run_date` are not seen. `stop_before_gold` is for recovery drills: the run writes
     bronze, the logs and silver, and then ends with `RunStopped`, as a crash would leave it.
     """
+    if warehouse.latest().run_date is None:
+        raise NotLoaded(f"{warehouse.root} has had no initial load")
     run = Run.daily(run_date, since, started)
     with loading(warehouse, run_date) as draft:
         steps = _up_to_silver(draft, sources.received_before(run_date), run, scope)
@@ -141,7 +143,7 @@ def loading(warehouse: Warehouse, run_date: date, *, reset: bool = False) -> Ite
     if reset:
         draft.reset([*WAREHOUSE_TABLES, BREACHES])
     elif draft.run_date and run_date < draft.run_date:
-        raise ValueError(f"cannot run on {run_date}: the warehouse is at {draft.run_date}")
+        raise OutOfOrder(f"cannot run on {run_date}: the warehouse is at {draft.run_date}")
     draft.create([*WAREHOUSE_TABLES, BREACHES])
     draft.run_date = run_date
     with staging_scope(warehouse.spark):

@@ -35,6 +35,10 @@ _LOAD = "_load"
 MAX_LIVE_PARTS = 16
 
 
+class NotLoaded(LookupError):
+    """The warehouse lacks a table or a load that was asked for."""
+
+
 class ConcurrentLoad(RuntimeError):
     """Another load was published after this one began."""
 
@@ -140,7 +144,7 @@ class State:
 
     def _stored(self, table: Table) -> Stored:
         if not self.has(table):
-            raise LookupError(f"{table.path} has not been created in {self.root}")
+            raise NotLoaded(f"{table.path} has not been created in {self.root}")
         return self.tables[table.path]
 
     def _live_parts(self, table: Table) -> Sequence[Part]:
@@ -262,6 +266,8 @@ class Warehouse:
         """The warehouse as an earlier load left it. Load 0 is the empty warehouse."""
         if load == 0:
             return State(self.spark, self.root, 0, None, {}, {})
+        if not files.exists(self.spark, _listing(self.root, load)):
+            raise NotLoaded(f"{self.root} has no load {load}")
         listing = json.loads(files.read_text(self.spark, _listing(self.root, load)))
         tables = {
             path: Stored(stored["schema"], tuple(Part(**part) for part in stored["parts"]))

@@ -70,6 +70,12 @@ def test_an_analysis_of_the_stored_star_equals_that_of_the_sources(
     assert listed(spark.read.parquet(f"{tmp_path}/result")) == listed(expected)
 
 
+def test_a_daily_load_into_a_mistyped_folder_is_refused(run, two_orders, tmp_path):
+    with pytest.raises(SystemExit, match="has had no initial load"):
+        run(f"daily-load --sources {two_orders} --warehouse {tmp_path}/typo")
+    assert not (tmp_path / "typo").exists()
+
+
 def test_checking_sources(run, two_orders):
     assert "|src_orders|2|0|0|0|true|" in run(f"check primary_keys --sources {two_orders}")
 
