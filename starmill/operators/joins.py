@@ -14,9 +14,10 @@ def lookup(
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join `rows` to `members`, which must hold each key once; their key columns are dropped.
+    """Join `rows` to `members`, whose key columns are dropped.
 
-    `on` names the shared columns, or maps columns of `rows` to columns of `members`.
+    `on` names the shared columns, or maps columns of `rows` to columns of `members`. Except in a
+    semi join, `members` must hold each key once.
 
     Spark broadcasts `members` if they are small. Otherwise adaptive execution splits the partition
     of a hot key, but only where both sides are shuffled for the join itself and nothing downstream

@@ -115,7 +115,7 @@ def has_country_and_dates() -> Column:
 
 def supplied(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The products that may enter the dimension: those of a supplier that is in its own."""
-    return lookup(products, suppliers.select("supplier_id"), "supplier_id")
+    return lookup(products, suppliers.select("supplier_id"), "supplier_id", "semi")
 
 
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -164,8 +164,13 @@ def _employees(state: State, since: int) -> DataFrame:
 
 
 def _products(state: State, since: int) -> DataFrame:
-    """All products, changed or not: a new supplier or a renamed category affects old ones too."""
-    admitted = supplied(state.current(PRODUCTS.silver), state.current(SUPPLIERS_DIM))
+    """All products, changed or not: a new supplier or a renamed category affects old ones too.
+
+    A supplier counts if it is in its dimension or is entering it now, so the two load side by side.
+    """
+    entering = state.current(SUPPLIERS.silver).where(has_country())
+    suppliers = (rows.select("supplier_id") for rows in (state.added(SUPPLIERS_DIM), entering))
+    admitted = supplied(state.current(PRODUCTS.silver), union_all(suppliers))
     return with_category(admitted, state.read(CATEGORIES.silver))
 
 

@@ -26,6 +26,7 @@ from starmill.plans.dimensions import (
     Dimension,
     with_country_id,
 )
+from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import stage
 from starmill.sources.warehouse import Draft, State
 
@@ -89,7 +90,7 @@ def with_lines(headers: DataFrame, lines: DataFrame, spread: KeySpread) -> DataF
     return rows.withColumns(zeros)
 
 
-def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def snapshot(state: State, orders: DataFrame, lines: DataFrame, spread: KeySpread) -> DataFrame:
     """The fact rows that some current silver orders and lines call for.
 
     An order is left out if its customer or shipper is not current in the dimension. An employee or
@@ -102,7 +103,6 @@ def snapshot(state: State, orders: DataFrame, lines: DataFrame) -> DataFrame:
         {"valid_from": F.col("order_date"), **{name: date_key(F.col(name)) for name in DATES}}
     )
     priced = priced_lines(lines).selectExpr("*", "source_product_id AS product_id")
-    spread = KeySpread(state.added(ORDER_DETAILS.silver), "order_id")
     rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), spread)
     return rows.fillna({"product_id": UNKNOWN})
 
@@ -165,9 +165,12 @@ def _rows_to_compare(state: State) -> list[DataFrame]:
 
 def load(draft: Draft, as_of: date) -> None:
     """Add new lines, and renew those whose values or dimension versions have changed."""
-    orders, lines, stored = _rows_to_compare(draft)
+    measure = partial(KeySpread, draft.added(ORDER_DETAILS.silver), "order_id")
+    spread, compared = in_parallel(draft.spark, [measure, partial(_rows_to_compare, draft)])
+    orders, lines, stored = compared
+
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
-    due = snapshot(draft, orders, lines)
+    due = snapshot(draft, orders, lines, spread)
     changes = version_on_change(stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag)
     keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 

@@ -5,16 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from starmill.model.entities import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
+from starmill.model.entities import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS, SUPPLIERS
 from starmill.model.run import Run
-from starmill.model.star import (
-    COUNTRY_DIM,
-    CUSTSEGMENT_DIM,
-    DATE_DIM,
-    GOLD_TABLES,
-    ORDERS_FACT,
-    SUPPLIERS_DIM,
-)
+from starmill.model.star import COUNTRY_DIM, CUSTSEGMENT_DIM, DATE_DIM, GOLD_TABLES, ORDERS_FACT
 from starmill.model.table import Table
 from starmill.plans import dimensions, fact, gates, segments
 from starmill.runtime.parallel import Step
@@ -38,7 +31,7 @@ def steps(draft: Draft, run: Run, tables: Sequence[Table] = GOLD_TABLES) -> list
         versions(dimensions.CUSTOMER, COUNTRY_DIM),
         versions(dimensions.EMPLOYEE, COUNTRY_DIM),
         versions(dimensions.SUPPLIER, COUNTRY_DIM),
-        versions(dimensions.PRODUCT, SUPPLIERS_DIM, PRODUCTS.silver, CATEGORIES.silver),
+        versions(dimensions.PRODUCT, SUPPLIERS.silver, PRODUCTS.silver, CATEGORIES.silver),
         versions(dimensions.SHIPPER, SHIPPERS.silver),
     ]
     spokes = [step.makes for step in loads]

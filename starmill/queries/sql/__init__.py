@@ -24,9 +24,11 @@ def _read(name: str) -> str:
     return (own if own.is_file() else _FOLDER / "shared" / f"{name}.sql").read_text("utf-8")
 
 
-def statement(name: str) -> str:
-    """The complete statement, with the shared relations that it needs in a WITH clause."""
-    relations: dict[str, str] = {}
+def statement(name: str, **relations: str) -> str:
+    """The complete statement, with the relations that it needs in a WITH clause.
+
+    A SELECT given by keyword takes the place of the shared relation of that name.
+    """
 
     def gather(text: str) -> None:
         for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
@@ -185,7 +185,7 @@ class Draft(State):
         """Add rows to a table without a key, in place of any added under the same `label`."""
         self._gather_small_parts(table)
         others = [old for old in self._stored(table).parts if label is None or old.label != label]
-        self._set_parts(table, [*others, replace(self._write(table, rows, self.load), label=label)])
+        self._set_parts(table, [*others, self._write(table, rows, self.load, label=label)])
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply a change set to a table with a key, at most once per load."""
@@ -219,23 +219,23 @@ class Draft(State):
         """Rewrite the live rows as one part. Older parts stay listed only if they hold history."""
         if len(self._live_parts(table)) < MAX_LIVE_PARTS:
             return
-        whole = self._write(table, self.live(table), self.last_load(table))
-        history = [*self.parts(table), replace(whole, compacted=True)]
-        self._set_parts(table, history if table.flag else [whole])
+        history = self.parts(table) if table.flag else []
+        whole = self._write(table, self.live(table), self.last_load(table), compacted=bool(history))
+        self._set_parts(table, [*history, whole])
 
     def _gather_small_parts(self, table: Table) -> None:
         """Keep frequent appends from piling up, without rewriting the large parts each time."""
         parts = self.parts(table)
-        loose = sorted(
-            (p for p in parts if p.label is None and p.load < self.load), key=lambda p: p.added
-        )
+        loose = [part for part in parts if part.label is None and part.load < self.load]
         if len(loose) < MAX_LIVE_PARTS:
             return
-        small = loose[: len(loose) // 2 + 1]
+        small = sorted(loose, key=lambda part: part.added)[: len(loose) // 2 + 1]
         gathered = self._write(table, self._scan(table, small), max(part.load for part in small))
         self._set_parts(table, [*(part for part in parts if part not in small), gathered])
 
-    def _write(self, table: Table, rows: DataFrame, load: int, closed: str = "false") -> Part:
+    def _write(
+        self, table: Table, rows: DataFrame, load: int, closed: str = "false", **traits: object
+    ) -> Part:
         folder = f"{table.path}/{load:06d}-{uuid4().hex}"
         stamped = shaped_like(rows, table, extra=[f"{closed} AS {CLOSED}", f"{load} AS {_LOAD}"])
         measures = (
@@ -245,10 +245,9 @@ class Draft(State):
             f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
         )
         observed = Observation()
-        files.write_parquet(
-            stamped.observe(observed, *map(F.expr, measures)), f"{self.root}/{folder}"
-        )
-        return Part(folder, load, **observed.get)
+        watched = stamped.observe(observed, *map(F.expr, measures))
+        files.write_parquet(watched, f"{self.root}/{folder}")
+        return Part(folder, load, **observed.get, **traits)
 
 
 class Warehouse:
