@@ -34,11 +34,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     while (still_climbing := state.where("dangling IS NULL").count()) not in (0, climbing):
         climbing = still_climbing
         above = state.selectExpr("node", "struct(ancestor, steps, dangling) AS above")
-        state = stage(
-            lookup(state, above, {"ancestor": "node"}, "left").selectExpr(
-                "node", "above.ancestor", "steps + above.steps AS steps", "above.dangling"
-            )
+        climbed = lookup(state.where("dangling IS NULL"), above, {"ancestor": "node"}).selectExpr(
+            "node", "above.ancestor", "steps + above.steps AS steps", "above.dangling"
         )
+        state = stage(state.where("dangling IS NOT NULL").union(climbed))
     return state.selectExpr(
         "node",
         "if(dangling IS NULL, NULL, ancestor) AS root",

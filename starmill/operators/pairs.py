@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starmill.operators.joins import lookup
 from starmill.runtime.staging import stage
 
-TILE_ITEMS = 256
+# A tile yields about half a million pairs at most, a fraction of a second of work.
+TILE_ITEMS = 1024
 
 
 def frequent_pairs(

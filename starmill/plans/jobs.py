@@ -34,6 +34,7 @@ class Scope:
 
     entities: Sequence[Entity] = ENTITIES
     gold: Sequence[Table] = GOLD_TABLES
+    logs: bool = True
 
 
 WHOLE_WAREHOUSE = Scope()
@@ -125,7 +126,8 @@ def screen_extract(
 def load_silver(warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES) -> State:
     """Load silver and the rejection logs from stored bronze."""
     with loading(warehouse, run.day) as draft:
-        _run(draft, run, silver.steps(draft, run, entities))
+        merges = silver.merge_steps(draft, run, entities)
+        _run(draft, run, merges + silver.log_steps(draft, run, entities))
     return warehouse.at(draft.load)
 
 
@@ -153,7 +155,8 @@ def loading(warehouse: Warehouse, run_date: date, *, reset: bool = False) -> Ite
 
 def _up_to_silver(draft: Draft, sources: Sources, run: Run, scope: Scope) -> list[Step]:
     landings = bronze.steps(draft, sources, run, scope.entities)
-    return landings + silver.steps(draft, run, scope.entities)
+    logs = silver.log_steps(draft, run, scope.entities) if scope.logs else []
+    return landings + silver.merge_steps(draft, run, scope.entities) + logs
 
 
 def _run(draft: Draft, run: Run, steps: list[Step]) -> None:

@@ -128,14 +128,11 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
 
 
-def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
-    """Log what is set aside. Nothing waits for a log, so it yields to the merge of its entity."""
-    return [
-        Step(e.rejects, partial(log_rejects, draft, run, e), [e.bronze, e.silver]) for e in entities
-    ]
+def merge_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    return [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
 
 
-def steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
-    """Merge bronze into silver, and log what is set aside."""
-    merges = [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
-    return merges + log_steps(draft, run, entities)
+def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    """Nothing waits for a log, so each yields to the merge of its entity, if that is planned."""
+    log = partial(log_rejects, draft, run)
+    return [Step(e.rejects, partial(log, e), [e.bronze, e.silver]) for e in entities]

@@ -13,7 +13,7 @@ from starmill.model.run import Run
 from starmill.model.star import GOLD_FOREIGN_KEYS
 from starmill.plans.jobs import Scope, screen_extract
 from starmill.queries.scenario import (
-    STAR_WITHOUT_SEGMENTS,
+    FACT_MART,
     THREE_RUNS,
     TODAY,
     full_load,
@@ -45,7 +45,7 @@ def audit_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from bronze through the logs and silver to gold, showing where rows are lost."""
     sources = Sources.from_folder(spark, data_dir)
-    return reconciliation(full_load(sources, STAR_WITHOUT_SEGMENTS))
+    return reconciliation(full_load(sources, Scope(gold=FACT_MART.gold)))
 
 
 def audit_resolvable_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether natural keys in the sources and stored surrogate keys are present and unique."""
     sources = Sources.from_folder(spark, data_dir)
-    return checks.source_primary_keys(sources).union(checks.gold_primary_keys(full_load(sources)))
+    stored = checks.gold_primary_keys(full_load(sources, Scope(logs=False)))
+    return checks.source_primary_keys(sources).union(stored)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = Scope(
         [entity for entity in ENTITIES if entity not in (ORDER_DETAILS, SHIPPERS)],
         [table for key in GOLD_FOREIGN_KEYS for table in (key.child, key.parent)],
+        logs=False,
     )
     stored = checks.gold_foreign_keys(full_load(sources, scope))
     return checks.source_foreign_keys(sources).union(stored)

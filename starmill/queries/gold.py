@@ -13,9 +13,9 @@ from starmill.plans import fact, marts, segments
 from starmill.plans.dimensions import COUNTRY_COLUMNS
 from starmill.plans.jobs import Scope, loading
 from starmill.queries.scenario import (
+    FACT_MART,
     HALF_YEAR_AGO,
     MONTH_START,
-    STAR_WITHOUT_SEGMENTS,
     TODAY,
     after_three_runs,
     full_load,
@@ -29,7 +29,7 @@ from starmill.sources.warehouse import State
 
 def country_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of the countries of customers, employees, suppliers and destinations."""
-    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM])
+    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM], logs=False)
     return after_three_runs(spark, data_dir, scope).read(star.COUNTRY_DIM)
 
 
@@ -37,7 +37,7 @@ def _located_dimension(
     spark: SparkSession, data_dir: str, table: Table, *needs: Table
 ) -> DataFrame:
     """A dimension's versions, with the country's name beside its key."""
-    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM, *needs, table])
+    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM, *needs, table], logs=False)
     state = after_three_runs(spark, data_dir, scope)
     columns = table.columns
     columns.insert(columns.index("country_id") + 1, "country_name")
@@ -61,15 +61,14 @@ def suppliers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, with its category flattened in and an unknown member."""
-    scope = Scope(
-        [PRODUCTS, SUPPLIERS, CATEGORIES], [star.COUNTRY_DIM, star.SUPPLIERS_DIM, star.PRODUCTS_DIM]
-    )
+    tables = [star.COUNTRY_DIM, star.SUPPLIERS_DIM, star.PRODUCTS_DIM]
+    scope = Scope([PRODUCTS, SUPPLIERS, CATEGORIES], tables, logs=False)
     return after_three_runs(spark, data_dir, scope).read(star.PRODUCTS_DIM)
 
 
 def shippers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipper dimension, with a version for each new name or phone number."""
-    scope = Scope([SHIPPERS], [star.SHIPPERS_DIM])
+    scope = Scope([SHIPPERS], [star.SHIPPERS_DIM], logs=False)
     return after_three_runs(spark, data_dir, scope).read(star.SHIPPERS_DIM)
 
 
@@ -80,13 +79,13 @@ def _readable_fact(state: State) -> DataFrame:
 
 def orders_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of one full load, showing the natural values behind its stored keys."""
-    state = full_load(Sources.from_folder(spark, data_dir), STAR_WITHOUT_SEGMENTS)
+    state = full_load(Sources.from_folder(spark, data_dir), FACT_MART)
     return _readable_fact(state).drop("dwh_order_key", "valid_from", "valid_to", "is_valid")
 
 
 def orders_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the fact after three runs, showing natural values."""
-    return _readable_fact(after_three_runs(spark, data_dir, STAR_WITHOUT_SEGMENTS))
+    return _readable_fact(after_three_runs(spark, data_dir, FACT_MART))
 
 
 def custsegment_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +110,5 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
     return union_all(
         marts.refresh_monthly_revenue(warehouse).read(marts.MONTHLY_REVENUE)
-        for _ in three_runs(sources, STAR_WITHOUT_SEGMENTS, warehouse)
+        for _ in three_runs(sources, FACT_MART, warehouse)
     )

@@ -35,8 +35,8 @@ from starmill.operators.merge import CLOSED, upsert
 from starmill.plans import bronze, fact, silver
 from starmill.plans.jobs import Scope, load_bronze, reset_layer, run_initial_load, screen_extract
 from starmill.queries.scenario import (
+    FACT_MART,
     MONTH_START,
-    STAR_WITHOUT_SEGMENTS,
     THREE_RUNS,
     TODAY,
     after_three_runs,
@@ -222,7 +222,7 @@ def products_with_current_supplier(spark: SparkSession, data_dir: str) -> DataFr
 
 def revenue_through_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by an attribute of each dimension, joined to the stored fact by surrogate keys."""
-    state = full_load(Sources.from_folder(spark, data_dir), STAR_WITHOUT_SEGMENTS)
+    state = full_load(Sources.from_folder(spark, data_dir), FACT_MART)
     spokes = (
         ("order_date", star.DATE_DIM, "year"),
         ("customer_id", star.CUSTOMERS_DIM, "customer_title"),
@@ -246,5 +246,5 @@ def breaches_of_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_revenue_after_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year in the stored fact after three runs. Renewed lines count once."""
-    state = after_three_runs(spark, data_dir, STAR_WITHOUT_SEGMENTS)
+    state = after_three_runs(spark, data_dir, FACT_MART)
     return kpis.yearly_revenue(StoredSales(state, TODAY))

@@ -31,7 +31,8 @@ TODAY = date(2025, 7, 31)
 
 THREE_RUNS = (Run(FIRST_RUN), Run.daily(YESTERDAY), Run.daily(TODAY))
 
-STAR_WITHOUT_SEGMENTS = Scope(gold=[table for table in GOLD_TABLES if table is not CUSTSEGMENT_DIM])
+# The fact and the dimensions that it points at.
+FACT_MART = Scope(gold=[table for table in GOLD_TABLES if table is not CUSTSEGMENT_DIM], logs=False)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
