@@ -35,6 +35,16 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def not_below(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Drop the rows that cannot match because `column` lies below all its values in `keys`.
+
+    The bound reaches the scan. Where ids grow with time, as those of orders do, joining a day's
+    keys to a table thus reads only the table's recent end.
+    """
+    return rows.where(F.col(column) >= keys.agg(F.min(column)).scalar())
+
+
 def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows which equal some row of `keys` in all its columns."""
-    return lambda rows: lookup(rows, keys.distinct(), keys.columns, "semi")
+    columns = keys.columns
+    return lambda rows: lookup(not_below(rows, keys, columns[0]), keys.distinct(), columns, "semi")

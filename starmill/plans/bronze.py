@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS, ORDERS, Entity
 from starmill.model.run import Run
 from starmill.operators.constraints import breach_counts
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, not_below
 from starmill.operators.skew import KeySpread
 from starmill.runtime.parallel import Step
 from starmill.sources.raw import Sources
@@ -55,7 +55,7 @@ def _extract_lines(lines: DataFrame, orders: DataFrame, run: Run) -> DataFrame:
     # An order row from before the window cannot be a greatest date inside it, so it is not read.
     ordered = F.col("order_date")
     in_window = order_dates(orders.where(ordered >= run.since)).where(ordered < run.day)
-    return lookup(lines, in_window, "order_id")
+    return lookup(not_below(lines, in_window, "order_id"), in_window, "order_id")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.runtime.parallel import Step
 from starmill.sources.warehouse import Draft
 
+# Up to this size it is quicker to join a stored table whole than to pick a batch's keys out first.
+SMALL_TABLE_ROWS = 20_000
+
 # How each column is cleansed. All other columns pass unchanged.
 CLEANSING: dict[Entity, dict[str, Callable[[Column], Column]]] = {
     ORDERS: {
@@ -123,7 +126,9 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
         draft.replace(entity.silver, upsert(draft.read(entity.silver), batch, entity.key))
         return
     dated = batch.withColumn("valid_from", effective_date(entity))
-    current = draft.live(entity.silver, narrow=among(bronze.select(*entity.key)))
+    is_large = sum(part.added for part in draft.parts(entity.silver)) > SMALL_TABLE_ROWS
+    narrow = among(bronze.select(*entity.key)) if is_large else None
+    current = draft.live(entity.silver, narrow=narrow)
     versions = dated.drop("last_update", RECEIVED_DATE.name)
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
 

@@ -7,7 +7,7 @@ import pytest
 from starmill.audits.counts import table_counts
 from starmill.model.star import ORDERS_FACT
 from starmill.operators.frames import labelled, union_all
-from starmill.plans import fact, jobs, marts
+from starmill.plans import fact, jobs, marts, silver
 from starmill.queries import sql
 from starmill.runtime.staging import new_folder
 from starmill.sources import warehouse as store
@@ -38,6 +38,7 @@ def states(spark, folder):
     warehouse = store.Warehouse(spark, new_folder(spark, "warehouse"))
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(store, "MAX_LIVE_PARTS", 2)
+        patched.setattr(silver, "SMALL_TABLE_ROWS", 0)
         jobs.run_initial_load(sources.received_before(day(INITIAL)), warehouse, day(INITIAL))
         after_each = [marts.refresh_monthly_revenue(warehouse)]
         for run_date, since in LATER.items():

@@ -12,7 +12,7 @@ from starmill.analytics.catalogue import ANALYSES
 from starmill.analytics.sales import SourceSales
 from starmill.model.entities import ORDER_DETAILS, ORDERS, PRODUCTS
 from starmill.model.run import Run
-from starmill.operators.joins import lookup
+from starmill.operators.joins import among, lookup
 from starmill.operators.skew import KeySpread
 from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.plans import bronze
@@ -113,6 +113,14 @@ def test_the_daily_window_reaches_the_scan(sources, plan, entity, column):
     assert "LessThan(received_date,2025-07-31)" in explained
 
 
+def test_the_smallest_key_of_a_batch_reaches_the_scan_of_the_stored_table(sources, plan):
+    stored = sources[ORDER_DETAILS]
+    batch = bronze.extract(sources, ORDERS, Run.daily(TODAY)).select("order_id")
+    narrowed = stored.transform(among(batch))
+    assert listed(narrowed) == listed(stored.join(batch, "order_id", "semi"))
+    assert "GreaterThanOrEqual(order_id,ScalarSubquery" in plan(narrowed)
+
+
 def test_a_kpi_reads_only_the_tables_and_columns_that_it_needs(sources, plan):
     explained = plan(kpis.on_time_delivery_rate(SourceSales(sources, TODAY)))
     assert set(re.findall(r"src_(\w+)\.parquet", explained)) == {"orders", "customers", "shippers"}
