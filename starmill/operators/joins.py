@@ -39,7 +39,7 @@ def not_below(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Drop the rows that cannot match because `column` lies below all its values in `keys`.
 
     The bound reaches the scan. Where ids grow with time, as those of orders do, joining a day's
-    keys to a table thus reads only the table's recent end.
+    keys to a table thus skips the files that hold only older ids, and shuffles none of those rows.
     """
     return rows.where(F.col(column) >= keys.agg(F.min(column)).scalar())
 

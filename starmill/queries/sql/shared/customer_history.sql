@@ -13,7 +13,8 @@ WITH daily AS (
     SELECT *, [company_name, contact_name, contact_title, address, city, region, postal_code,
         country, phone, fax] AS content
     FROM daily
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    QUALIFY content IS DISTINCT FROM
+        lag(content) OVER (PARTITION BY customer_id ORDER BY valid_from)
 )
 SELECT * EXCLUDE (last_update, received_date, place, content),
     coalesce(lead(valid_from) OVER later - 1, DATE '2099-12-31') AS valid_to,
