@@ -9,11 +9,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.analytics.catalogue import ANALYSES
 from starmill.analytics.sales import StoredSales
-from starmill.audits import checks
-from starmill.audits.counts import table_counts
-from starmill.audits.losses import missed_rows
+from starmill.catalogue import ANALYSES, MODELS, SOURCE_CHECKS, WAREHOUSE_AUDITS
 from starmill.model.entities import CUSTOMERS, ENTITIES
 from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
 from starmill.model.run import OutOfOrder, Run
@@ -44,13 +41,6 @@ _TABLES = {
         *(table for job in _STREAMS.values() for table in job.tables),
     )
 }
-_CHECKS: dict[str, Callable[[Sources], DataFrame]] = {
-    "nulls": checks.nulls,
-    "widths": checks.widths,
-    "primary_keys": checks.source_primary_keys,
-    "foreign_keys": checks.source_foreign_keys,
-    "missed_rows": missed_rows,
-}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse folder"},
     "sources": {
@@ -76,6 +66,10 @@ def _day(args: Namespace) -> date:
     return args.date or date.today()
 
 
+def _stored_sales(spark: SparkSession, args: Namespace) -> StoredSales:
+    return StoredSales(Warehouse(spark, args.warehouse).latest(), _day(args))
+
+
 def initial_load(spark: SparkSession, args: Namespace) -> None:
     """Create or reset every table, and load all source rows."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -126,14 +120,17 @@ def write_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one analysis on the stored star schema."""
-    return ANALYSES[args.name](StoredSales(Warehouse(spark, args.warehouse).latest(), _day(args)))
+    return ANALYSES[args.name](_stored_sales(spark, args))
 
 
-def counts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the rows of every table."""
-    return table_counts(Warehouse(spark, args.warehouse).latest()).orderBy(
-        "layer", "table_name"
-    )
+def predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn a model from the stored star schema and apply it."""
+    return MODELS[args.name](_stored_sales(spark, args))
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count or check what the warehouse holds and what it has set aside."""
+    return WAREHOUSE_AUDITS[args.name](Warehouse(spark, args.warehouse).latest())
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,7 +142,7 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the quality of the sources without loading them."""
-    return _CHECKS[args.name](_sources(spark, args))
+    return SOURCE_CHECKS[args.name](_sources(spark, args))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -193,12 +190,13 @@ def build_parser() -> ArgumentParser:
     )
     command(write_report, "warehouse", "date")
     command(analyse, "warehouse", "date", "output").add_argument("name", choices=ANALYSES)
-    command(counts, "warehouse")
+    command(predict, "warehouse", "date", "output").add_argument("name", choices=MODELS)
+    command(audit, "warehouse", "output").add_argument("name", choices=WAREHOUSE_AUDITS)
     showing = command(show, "warehouse", "output")
     showing.add_argument("table", choices=_TABLES, metavar="layer/table")
     showing.add_argument("--where", default="true", help="an SQL condition on the rows")
     showing.add_argument("--load", type=int, help="the number of an earlier load")
-    command(check, "sources", "format", "output").add_argument("name", choices=_CHECKS)
+    command(check, "sources", "format", "output").add_argument("name", choices=SOURCE_CHECKS)
     command(land, "inbox", "warehouse", "every").add_argument("entity", choices=_ENTITIES)
     streaming = command(stream, "inbox", "warehouse", "every", "date", "format")
     streaming.add_argument("name", choices=_STREAMS)

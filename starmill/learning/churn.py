@@ -48,7 +48,7 @@ def _buyers(sales: Sales, cut_off: date) -> DataFrame:
 
 
 def predict_churn(sales: Sales, cut_off: date) -> DataFrame:
-    """Score everyone who had ordered by `cut_off`, beside whether they have not ordered since.
+    """Score everyone who had ordered by `cut_off`. `churned` is what happened; null until known.
 
     The model learns from the buyers of a year earlier, whose outcome was known by `cut_off`, so no
     later order has any influence on a probability.
@@ -56,7 +56,8 @@ def predict_churn(sales: Sales, cut_off: date) -> DataFrame:
     buyers = stage(_buyers(sales, cut_off))
     examples = buyers.where("training").selectExpr(*_FEATURES, "churned AS outcome", "1 AS weight")
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    scored = with_probability(
-        buyers.where("NOT training"), examples, assembler, "churn_probability"
-    )
-    return scored.select("customer_id", "churned", "churn_probability")
+    current = buyers.where("NOT training")
+    scored = with_probability(current, examples, assembler, "churn_probability")
+    is_known = ~F.col("churned") | (F.add_months(F.lit(cut_off), CHURN_MONTHS) <= sales.as_of)
+    outcome = F.when(is_known, F.col("churned")).alias("churned")
+    return scored.select("customer_id", outcome, "churn_probability")

@@ -26,18 +26,18 @@ _HASHED_FEATURES = 2**14
 
 
 def predict_lateness(sales: Sales, start: date) -> DataFrame:
-    """Score the shipped orders placed from `start` on, beside whether they were in fact late.
+    """Score the orders placed from `start` on. `delayed` is what happened; null until shipped.
 
     The model learns from the orders that were placed and shipped before `start`. Orders that look
     alike are counted and not repeated, so the training set stays small however many there are.
     """
-    shipped = sales.orders("order_id", "shipper_id", "destination", *DATES, "delivery_status")
+    placed = sales.orders("order_id", "shipper_id", "destination", *DATES, "delivery_status")
     orders = stage(
-        shipped.where(F.col("shipped_date") != OPEN_END).selectExpr(
+        placed.selectExpr(
             "order_id",
             "order_date",
             "shipped_date",
-            f"delivery_status = '{DELAYED}' AS delayed",
+            f"if(shipped_date = '{OPEN_END}', NULL, delivery_status = '{DELAYED}') AS delayed",
             *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
         )
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from starmill.analytics.catalogue import ANALYSES
 from starmill.analytics.sales import SourceSales
+from starmill.catalogue import ANALYSES, MODELS, WAREHOUSE_AUDITS
 from starmill.cli import main
 from starmill.model.entities import ORDERS
 from starmill.queries.scenario import TODAY
@@ -47,7 +47,7 @@ def test_layer_by_layer_then_daily_then_the_report(run, two_orders, warehouse):
     run(f"load-bronze --strict --sources {two_orders} {at} --date 2024-03-10")
     run(f"load-silver {at} --date 2024-03-10")
     run(f"load-gold {at} --date 2024-03-10")
-    assert "|gold|orders_fact|1|1|10.00|" in run(f"counts {at}")
+    assert "|gold|orders_fact|1|1|10.00|" in run(f"audit counts {at}")
     assert "Invalidfuturedate" in run(f"show rejects/orders {at} --where order_id=2")
 
     run(f"daily-load --sources {two_orders} {at} --date 2024-03-16")
@@ -70,6 +70,18 @@ def test_an_analysis_of_the_stored_star_equals_that_of_the_sources(
     assert listed(spark.read.parquet(f"{tmp_path}/result")) == listed(expected)
 
 
+@pytest.mark.parametrize(
+    "command", [*(f"predict {m}" for m in MODELS), *(f"audit {a}" for a in WAREHOUSE_AUDITS)]
+)
+def test_models_and_audits_run_on_the_stored_warehouse(spark, run, messy, tmp_path, command):
+    dated = f"--date {TODAY}" if command.startswith("predict") else ""
+    run(f"{command} --warehouse {messy[1]} {dated} --output {tmp_path}/result")
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert not result.isEmpty()
+    for outcome in {"churned", "delayed"} & set(result.columns):
+        assert (None,) in listed(result, outcome)
+
+
 def test_a_daily_load_into_a_mistyped_folder_is_refused(run, two_orders, tmp_path):
     with pytest.raises(SystemExit, match="has had no initial load"):
         run(f"daily-load --sources {two_orders} --warehouse {tmp_path}/typo")

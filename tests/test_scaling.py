@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.analytics import kpis
-from starmill.analytics.catalogue import ANALYSES
 from starmill.analytics.sales import SourceSales
+from starmill.catalogue import ANALYSES
 from starmill.model.entities import ORDER_DETAILS, ORDERS, PRODUCTS
 from starmill.model.run import Run
 from starmill.operators.joins import among, lookup
@@ -131,7 +131,8 @@ def test_a_kpi_reads_only_the_tables_and_columns_that_it_needs(sources, plan):
 def test_analyses_stay_in_the_jvm_and_have_no_product_joins(sources, plan, name):
     explained = plan(ANALYSES[name](SourceSales(sources, TODAY)), "simple")
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", explained)
-    if name not in ("monthly_revenue", "monthly_growth_rate"):
+    one_row_per_period = ("monthly_revenue", "monthly_growth_rate", "churn_trend", "backlog")
+    if name not in one_row_per_period:
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", explained)
 
 
