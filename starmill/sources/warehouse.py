@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.model.table import Table
@@ -26,6 +26,7 @@ from starmill.operators.constraints import breaches_per_rule
 from starmill.operators.frames import no_rows, shaped_like
 from starmill.operators.merge import CLOSED
 from starmill.runtime import files
+from starmill.runtime.measuring import write_measured
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -244,10 +245,8 @@ class Draft(State):
             f"{breaches_per_rule(table, among=f'NOT {CLOSED}')} AS breaches",
             f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
         )
-        observed = Observation()
-        watched = stamped.observe(observed, *map(F.expr, measures))
-        files.write_parquet(watched, f"{self.root}/{folder}")
-        return Part(folder, load, **observed.get, **traits)
+        observed = write_measured(stamped, f"{self.root}/{folder}", measures)
+        return Part(folder, load, **observed, **traits)
 
 
 class Warehouse:

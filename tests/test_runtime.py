@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from threading import Barrier
+from threading import Barrier, Event
 from types import SimpleNamespace
 
 import pytest
 
-from starmill.runtime import files
+from starmill.runtime import files, measuring
 from starmill.runtime.parallel import Step, in_parallel, run_steps
 from starmill.runtime.staging import shared_root, stage, staging_scope
 
@@ -30,6 +30,18 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_root(named) == "hdfs:///shared"
 
 
+@pytest.mark.parametrize("delivered", [True, False])
+def test_a_write_is_measured_even_if_the_observed_values_are_lost(
+    spark, tmp_path, monkeypatch, delivered
+):
+    if not delivered:
+        monkeypatch.setattr(measuring, "PATIENCE_SECONDS", 0.1)
+        monkeypatch.setattr(measuring.Observation, "get", property(lambda _: Event().wait()))
+    aggregates = ["count(*) AS rows", "array(max(id)) AS last"]
+    measured = measuring.write_measured(spark.range(5), f"{tmp_path}/table", aggregates)
+    assert measured == {"rows": 5, "last": [4]}
+
+
 def test_independent_steps_overlap_and_dependent_ones_wait(spark):
     both, done = Barrier(2, timeout=30), []
 
