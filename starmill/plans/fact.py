@@ -174,8 +174,11 @@ def load(draft: Draft, as_of: date) -> None:
     changes = version_on_change(stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag)
     keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 
-    # The row of zeros that stood for an order ends when the order's first lines enter.
-    filled = keyed.where("source_product_id IS NOT NULL").select("order_id").distinct()
+    # The row of zeros that stood for an order ends when the order's first lines enter. Only new
+    # lines start on the order's date, so the many that were merely renewed stay out of the join.
+    is_new = F.col("valid_from") == key_date(F.col("order_date"))
+    new_lines = keyed.where(is_new & F.col(flag) & F.col("source_product_id").isNotNull())
+    filled = new_lines.select("order_id").distinct()
     outdated = stored.where("source_product_id IS NULL").join(filled, "order_id")
     draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(outdated, as_of, flag)))
 
