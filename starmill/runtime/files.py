@@ -32,12 +32,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
     file_system, path = _resolve(spark, location)
     unfinished = path.suffix(f".{uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(unfinished, path):
