@@ -11,7 +11,7 @@ from starmill.llm.line_dedup import remove_repeated_lines
 from starmill.llm.quotations import build_dialogues, link_replies
 from starmill.llm.repetition import RepetitionLimits, judge_repetition
 from starmill.llm.segments import tokenizer_file
-from starmill.llm.sentence_pieces import decode_ids, encode_texts
+from starmill.llm.sentence_pieces import round_trip
 from starmill.llm.simhash import near_duplicate_groups
 from starmill.llm.substring_dedup import remove_repeated_passages
 from starmill.llm.top_k import top_inner_products
@@ -54,8 +54,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of SentencePiece ids in each document, and digests of them and their decoding."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_ids(encode_texts(_texts(spark, data_dir), model), model).select(
+    return round_trip(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from starmill.llm.frames import with_fields
 from starmill.llm.merge_agenda import MergeAgenda
-from starmill.llm.segments import CHUNK_BYTES, SegmentEncoder, bytes_of, flat_ids, id_lists
+from starmill.llm.segments import SegmentEncoder, bytes_of, flat_ids, id_lists
 from starmill.llm.workers import chunks, ship_library, text_chunks, text_or_empty
 
 SPACE = "▁"
 _SHORT_SEGMENT = 64
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 20
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -50,10 +52,7 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(model.value)
-        for texts in batches:
-            for part in text_chunks(texts, CHUNK_BYTES // 2):
-                yield codec.encode(texts[part].to_pylist(), add_end)
+        return _encoded(batches, _codec(model.value), add_end)
 
     return rows.withColumn(ids_col, encode(text_or_empty(F.col(text_col))))
 
@@ -78,6 +77,26 @@ def decode_ids(
     return rows.withColumn(text_col, decode(F.col(ids_col).cast("array<int>")))
 
 
+def round_trip(rows: DataFrame, model_file: str, *, text_col: str = "text") -> DataFrame:
+    """Add the `ids` of `encode_texts` and their `decoded` text, in one visit to one worker."""
+    model = _shared_model(rows.sparkSession, model_file)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(model.value)
+        for ids in _encoded(batches, codec, add_end=True):
+            decoded = pa.array(codec.decode(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return with_fields(rows, encode(text_or_empty(F.col(text_col))))
+
+
+def _encoded(batches: Iterator[pa.Array], codec: PieceCodec, add_end: bool) -> Iterator[pa.Array]:
+    for texts in batches:
+        for part in text_chunks(texts, _TEXT_BYTES_AT_ONCE):
+            yield codec.encode(texts[part].to_pylist(), add_end)
+
+
 def _shared_model(spark: SparkSession, model_file: str) -> Broadcast[bytes]:
     ship_library(spark)
     return spark.sparkContext.broadcast(Path(model_file).read_bytes())
