@@ -65,12 +65,12 @@ def with_findings(
 ) -> DataFrame:
     """Add the fields that `result` derives from a document's row of `findings`, or from null.
 
-    `findings` holds each key of `identified` at most once. It is staged first, so Spark knows its
-    size: the texts are shuffled only if it is too large to broadcast, and a hot key can be split.
+    `findings` holds each key of `identified` at most once. It grows with the corpus and is far
+    larger in memory than on disk, so it is never broadcast. Staging it lets Spark split a hot key.
     """
     name = unused_name(documents)
     found = F.col(name)
-    packed = settle(findings).select(F.struct("*").alias(name))
+    packed = settle(findings).select(F.struct("*").alias(name)).hint("merge")
     matches = (F.col(id_col).cast("long") == found["doc"]) & (
         F.hash(F.col(text_col).cast("string")) == found["variant"]
     )

@@ -66,7 +66,7 @@ def drop_near_duplicates(
     is_copy = F.col(id_col).eqNullSafe(F.col(name)["doc"]) & (
         F.hash(text_col) == F.col(name)["variant"]
     )
-    return documents.join(copies.select(F.struct("*").alias(name)), is_copy, "anti")
+    return documents.join(copies.select(F.struct("*").alias(name)).hint("merge"), is_copy, "anti")
 
 
 def _groups(
