@@ -13,7 +13,7 @@ _SCORES = ("recency", "frequency", "monetary")
 _AXES = [f"{score}_z" for score in _SCORES]
 
 # A start that leaves a cluster empty is followed by the next.
-_SEEDS = (1, 2, 3)
+_SEEDS = range(1, 11)
 
 
 def standardized(scores: DataFrame) -> DataFrame:
@@ -48,8 +48,10 @@ def cluster_customers(scores: DataFrame, clusters: int = 5) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """A model that uses every cluster, or one for each different point if there are fewer."""
+    attainable = vectors.select(*_AXES).distinct().limit(clusters).count()
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, maxIter=40, tol=5e-3).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
+            return model
+    raise RuntimeError(f"each of {len(_SEEDS)} starts left one of {attainable} clusters empty")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from starmill.functions.money import total
 from starmill.model.table import TOTAL
 from starmill.runtime.staging import stage
 
-# In a country's share of revenue, each year counts this much of the year after it.
+# In the trend and in a country's share of revenue, each year counts this much of the year after it.
 _YEARLY_DECAY = 0.3
 
 
@@ -26,7 +27,7 @@ def forecast_revenue(sales: Sales, start: date, months: int = 6) -> DataFrame:
     if not 1 <= months <= 12:
         raise ValueError("the forecast covers 1 to 12 months")
     monthly = stage(
-        sales.orders("country_name", "order_date", "revenue")
+        sales.revenue("country_name", "order_date")
         .where("country_name IS NOT NULL")
         .groupBy("country_name", months_apart("order_date", F.lit(start)).alias("month"))
         .agg(total("revenue").alias("revenue"))
@@ -55,15 +56,24 @@ def forecast_revenue(sales: Sales, start: date, months: int = 6) -> DataFrame:
 def _next_year(totals: dict[int, float]) -> list[float]:
     """The next twelve monthly totals, from past ones numbered -1 for the latest and downwards.
 
-    The year grows by as much as the last one did, and is spread over its months as all years with
-    revenue in every month were. Without such a year, each month repeats the recent average.
+    Every month since the first counts, one without orders as 0. The level is that of the latest
+    twelve months. The trend is the mean change of a month against the same month a year before, and
+    the season is each calendar month's revenue against the level of the years it was seen in. With
+    less than a year of history there is neither.
     """
-    years: list[list[float]] = []
-    while min(year := [totals.get(m - 12 * (len(years) + 1), 0.0) for m in range(12)]) > 0:
-        years.append(year)
-    if not years:
-        known_months = min(-min(totals, default=-1), 12)
-        return [max(sum(year), 0.0) / known_months] * 12
-    latest, before = sum(years[0]), sum(years[min(1, len(years) - 1)])
-    scale = max(2 * latest - before, 0.0) / sum(map(sum, years))
-    return [scale * sum(month) for month in zip(*years)]
+    history = range(min(totals, default=-1), 0)
+    newest_first = np.array([totals.get(number, 0.0) for number in reversed(history)])
+    level = newest_first[:12].mean()
+    if len(newest_first) < 12:
+        return [max(float(level), 0.0)] * 12
+    years_ago, month = np.divmod(np.arange(len(newest_first)), 12)
+
+    changes = newest_first[:-12] - newest_first[12:]
+    weights = _YEARLY_DECAY ** years_ago[: len(changes)]
+    trend = np.average(changes, weights=weights) if len(changes) else 0.0
+
+    # A partial oldest year takes the level of the oldest twelve months.
+    levels = [newest_first[: 12 * (year + 1)][-12:].mean() for year in years_ago]
+    sold, usual = (np.bincount(month, np.maximum(values, 0)) for values in (newest_first, levels))
+    season = np.divide(sold, usual, out=np.ones(12), where=usual > 0)
+    return (max(level + trend, 0.0) * season[::-1]).tolist()

@@ -10,7 +10,7 @@ import pytest
 
 from starmill.analytics.sales import SourceSales
 from starmill.learning.clusters import cluster_customers
-from starmill.learning.forecast import forecast_revenue
+from starmill.learning.forecast import _next_year, forecast_revenue
 from starmill.queries import learning, sql
 from starmill.queries.scenario import TODAY, YEAR_AGO, YEAR_START
 from tests.support.comparison import connect
@@ -123,6 +123,17 @@ def test_a_short_history_gives_a_flat_forecast_that_is_never_negative(spark):
     ]
 
 
+def test_the_forecast_learns_from_every_month_even_across_an_empty_one():
+    history = {month: 300.0 if month % 12 < 2 else 200.0 for month in range(-36, 0)}
+    assert _next_year(history) == pytest.approx([300] * 2 + [200] * 10)
+
+    with_gap = {month: revenue for month, revenue in history.items() if month != -3}
+    ahead = _next_year(with_gap)
+    assert ahead[0] == pytest.approx(1.5 * ahead[2]) and ahead[9] < ahead[8]
+    for older in (-20, -36, -40):
+        assert _next_year(with_gap | {older: 900.0}) != pytest.approx(ahead)
+
+
 def _purchases(fact):
     """What each customer bought before the start of the year, and since."""
     before, since = defaultdict(set), defaultdict(set)
