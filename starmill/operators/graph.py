@@ -70,7 +70,12 @@ def roll_up(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             .groupBy(F.col("jump").alias("node"))
             .agg(F.struct(*(F.sum(f"total_{name}").alias(name) for name in amounts)).alias("below"))
         )
-        joined = lookup(state, above, {"jump": "node"}, "left").join(handed, "node", "left")
+        # Finished nodes stay out of the lookup, where their null jump would be one hot key.
+        joined = (
+            lookup(state.where("jump IS NOT NULL"), above, {"jump": "node"}, "left")
+            .unionByName(state.where("jump IS NULL"), allowMissingColumns=True)
+            .join(handed, "node", "left")
+        )
         state = stage(
             joined.selectExpr(
                 "node",
