@@ -18,15 +18,21 @@ from starmill.functions.status import (
 )
 from starmill.operators.numbering import rank_descending
 
+_DELAY_COLUMNS = ("delivery_status", "shipped_date", "required_date", "fact_rows")
+
 
 def average_order_value(sales: Sales) -> DataFrame:
     """Revenue per order. Orders without lines count; freight does not."""
-    sums = sales.orders("revenue").agg(
-        total("revenue").alias("revenue"), F.count("*").alias("order_count")
-    )
-    return sums.withColumn(
-        "average_order_value", rounded_ratio(F.col("revenue"), F.col("order_count"))
-    )
+    return sales.orders("revenue").agg(*_order_value())
+
+
+def _order_value() -> list[Column]:
+    revenue, orders = total("revenue"), F.count("*")
+    return [
+        revenue.alias("revenue"),
+        orders.alias("order_count"),
+        rounded_ratio(revenue, orders).alias("average_order_value"),
+    ]
 
 
 def customer_lifetime_value(sales: Sales) -> DataFrame:
@@ -37,13 +43,18 @@ def customer_lifetime_value(sales: Sales) -> DataFrame:
 
 def on_time_delivery_rate(sales: Sales) -> DataFrame:
     """The share of delivered orders that were shipped when due, as a whole percentage."""
+    return sales.orders("delivery_status").agg(*_punctuality())
+
+
+def _punctuality() -> list[Column]:
     status = F.col("delivery_status")
-    counts = sales.orders("delivery_status").agg(
-        F.count_if(status == ON_TIME).alias("on_time_orders"),
-        F.count_if(status != NOT_DELIVERED).alias("delivered_orders"),
-    )
-    rate = rounded_ratio(F.col("on_time_orders"), F.col("delivered_orders")) * 100
-    return counts.withColumn("on_time_delivery_rate", rate.cast("decimal(5,2)"))
+    on_time, delivered = F.count_if(status == ON_TIME), F.count_if(status != NOT_DELIVERED)
+    rate = rounded_ratio(on_time, delivered) * 100
+    return [
+        on_time.alias("on_time_orders"),
+        delivered.alias("delivered_orders"),
+        rate.cast("decimal(5,2)").alias("on_time_delivery_rate"),
+    ]
 
 
 def average_delivery_delay(sales: Sales) -> DataFrame:
@@ -52,37 +63,40 @@ def average_delivery_delay(sales: Sales) -> DataFrame:
     `average_delivery_delay` counts an order's delay once for each of its lines, so large orders
     weigh more. `per_order_delay` counts it once.
     """
-    orders = sales.orders("delivery_status", "shipped_date", "required_date", "fact_rows")
-    delay, delayed_orders = F.datediff("shipped_date", "required_date"), F.count("*")
-    line_days = F.sum(delay * F.col("fact_rows"))
-    return orders.where(F.col("delivery_status") == DELAYED).agg(
+    return sales.orders(*_DELAY_COLUMNS).where(F.col("delivery_status") == DELAYED).agg(*_delay())
+
+
+def _delay() -> list[Column]:
+    is_delayed = F.col("delivery_status") == DELAYED
+    delay = F.when(is_delayed, F.datediff("shipped_date", "required_date"))
+    delayed_orders, line_days = F.count_if(is_delayed), F.sum(delay * F.col("fact_rows"))
+    return [
         delayed_orders.alias("delayed_orders"),
         rounded_ratio(line_days, delayed_orders).alias("average_delivery_delay"),
         rounded_ratio(F.sum(delay), delayed_orders).alias("per_order_delay"),
-    )
+    ]
+
+
+def order_figures(sales: Sales) -> DataFrame:
+    """The order value, the on-time rate and the delay in one row, from one pass over the orders."""
+    return sales.orders(*_DELAY_COLUMNS, "revenue").agg(*_order_value(), *_punctuality(), *_delay())
 
 
 def revenue_by_country(sales: Sales) -> DataFrame:
     """Revenue per destination country. Orders without one drop out."""
-    orders = sales.orders("country_name", "revenue").where("country_name IS NOT NULL")
-    return orders.groupBy("country_name").agg(total("revenue").alias("revenue"))
+    amounts = sales.revenue("country_name").where("country_name IS NOT NULL")
+    return amounts.groupBy("country_name").agg(total("revenue").alias("revenue"))
 
 
 def revenue_by_product(sales: Sales) -> DataFrame:
     """Revenue per current product name. Namesakes are pooled; unknown products drop out."""
-    sold = (
-        sales.lines("source_product_id", "revenue")
-        .groupBy(F.col("source_product_id").alias("product_id"))
-        .agg(total("revenue").alias("revenue"))
-    )
-    named = sold.join(sales.products("product_name"), "product_id")
+    named = sales.product_revenue("product_name")
     return named.groupBy("product_name").agg(total("revenue").alias("revenue"))
 
 
 def _revenue_per(sales: Sales, period: Column) -> DataFrame:
     """One row per period. The calendar bounds them, so a window over all of them is small."""
-    orders = sales.orders("order_date", "revenue")
-    return orders.groupBy(period).agg(total("revenue").alias("revenue"))
+    return sales.revenue("order_date").groupBy(period).agg(total("revenue").alias("revenue"))
 
 
 def monthly_revenue(sales: Sales) -> DataFrame:
@@ -135,8 +149,7 @@ def _growth() -> Column:
 
 
 def last_order_date(sales: Sales) -> DataFrame:
-    orders = sales.orders("customer_id", "order_date")
-    return orders.groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
+    return sales.last_orders().withColumnRenamed("order_date", "last_order")
 
 
 def churn_status(sales: Sales, months: int = CHURN_MONTHS) -> DataFrame:

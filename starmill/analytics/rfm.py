@@ -16,7 +16,7 @@ def scores(sales: Sales) -> DataFrame:
 
     Frequency counts lines, not orders; an order without lines counts as one.
     """
-    return sales.customer_totals().select(
+    return sales.current_customer_totals().select(
         "customer_id",
         F.datediff(F.lit(sales.as_of), "order_date").alias("recency"),
         F.col("fact_rows").alias("frequency"),

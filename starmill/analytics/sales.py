@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import key_date
 from starmill.functions.money import subtotal, total
 from starmill.functions.text import country_identity
 from starmill.model.entities import (
@@ -31,12 +32,12 @@ from starmill.model.entities import (
     SHIPPERS,
     SUPPLIERS,
 )
-from starmill.model.star import CUSTOMERS_DIM, ORDERS_FACT, PRODUCTS_DIM, UNKNOWN
+from starmill.model.run import OutOfOrder
+from starmill.model.star import CUSTOMER_TOTALS, CUSTOMERS_DIM, ORDERS_FACT, PRODUCTS_DIM, UNKNOWN
 from starmill.operators.joins import lookup
 from starmill.operators.skew import KeySpread
 from starmill.plans import dimensions, fact, silver
 from starmill.runtime.parallel import in_parallel
-from starmill.runtime.staging import stage
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
 
@@ -74,6 +75,24 @@ class Sales(ABC):
         """Per `customer_id` with orders: the latest `order_date`, `fact_rows` and `revenue`."""
         return _per_customer(self.orders("customer_id", "order_date", *_ORDER_TOTALS))
 
+    def current_customer_totals(self) -> DataFrame:
+        """`customer_totals` without the rows that point at a closed version of their customer."""
+        return self.customer_totals()
+
+    def last_orders(self) -> DataFrame:
+        """The `customer_id` and `order_date` of `current_customer_totals`."""
+        orders = self.orders("customer_id", "order_date")
+        return orders.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
+
+    def revenue(self, *columns: str) -> DataFrame:
+        """Some order columns and `revenue`, in whatever rows are cheapest to sum further."""
+        return self.orders(*columns, "revenue")
+
+    def product_revenue(self, *columns: str) -> DataFrame:
+        """The given attributes and the `revenue` of each current product that has sold."""
+        lines = self.lines("source_product_id", "revenue").toDF("product_id", "revenue")
+        return _revenue_per(lines, ["product_id"]).join(self.products(*columns), "product_id")
+
 
 class SourceSales(Sales):
     """What one full load of the sources would put in the fact, computed without storing it.
@@ -166,11 +185,15 @@ class StoredSales(Sales):
     """The current rows of a stored star schema.
 
     With `include_history`, closed fact rows count as well, so renewed lines count more than once.
+    The rows hold all that was known at the latest run, so an earlier `as_of` is refused; open an
+    earlier load of the warehouse instead.
     """
 
     def __init__(self, state: State, as_of: date, *, include_history: bool = False) -> None:
+        if state.run_date and as_of < state.run_date:
+            raise OutOfOrder(f"cannot report on {as_of}: the warehouse is at {state.run_date}")
         super().__init__(state.spark, as_of)
-        self._state = state
+        self._state, self._include_history = state, include_history
         rows = state.read(ORDERS_FACT) if include_history else state.current(ORDERS_FACT)
         self._fact = rows.withColumn("employee_id", F.expr(f"nullif(employee_id, {UNKNOWN})"))
 
@@ -191,36 +214,38 @@ class StoredSales(Sales):
         return self._state.current(PRODUCTS_DIM).select("product_id", *columns)
 
     def customer_totals(self) -> DataFrame:
-        """Summed by customer version first, so that only those sums are joined and shuffled."""
-        by_version = _per_customer(self._fact.withColumn("fact_rows", F.lit(1)))
-        return _per_customer(fact.in_natural_values(by_version, self._state))
+        return _per_customer(fact.in_natural_values(self._per_customer_version(), self._state))
 
-    def _natural(self, keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
-        rows = fact.in_natural_values(keyed, self._state)
-        if "destination" in columns:
-            rows = rows.withColumn("destination", country_identity("country_name"))
-        return rows.select(*columns)
+    def current_customer_totals(self) -> DataFrame:
+        by_version = self._per_customer_version().withColumnRenamed("customer_id", "dwh_cust_key")
+        current = self._state.current(CUSTOMERS_DIM).select("dwh_cust_key", "customer_id")
+        return by_version.join(current, "dwh_cust_key").select(
+            "customer_id", key_date(F.col("order_date")).alias("order_date"), *_ORDER_TOTALS
+        )
 
+    def last_orders(self) -> DataFrame:
+        return self.current_customer_totals().select("customer_id", "order_date")
 
-class StagedSales(Sales):
-    """Other sales with their orders computed once, for running many reports on the same columns."""
+    def revenue(self, *columns: str) -> DataFrame:
+        """Summed by the stored keys, so only those sums are shuffled and looked up."""
+        sums = _revenue_per(self._fact, _stored_columns(columns))
+        return self._natural(sums, [*columns, "revenue"])
 
-    def __init__(self, sales: Sales, *columns: str) -> None:
-        super().__init__(sales.spark, sales.as_of)
-        self._sales = sales
-        self._orders = stage(sales.orders(*columns))
+    def product_revenue(self, *columns: str) -> DataFrame:
+        sold = _revenue_per(self._fact, ["product_id"]).toDF("dwh_pro_key", "revenue")
+        current = self._state.current(PRODUCTS_DIM).select("dwh_pro_key", "product_id", *columns)
+        return sold.join(current, "dwh_pro_key").drop("dwh_pro_key")
 
-    def orders(self, *columns: str) -> DataFrame:
-        return self._orders.select(*columns)
+    def _per_customer_version(self) -> DataFrame:
+        if self._include_history:
+            return _per_customer(self._fact.withColumn("fact_rows", F.lit(1)))
+        return self._state.read(CUSTOMER_TOTALS)
 
-    def lines(self, *columns: str, empty_orders: bool = False) -> DataFrame:
-        return self._sales.lines(*columns, empty_orders=empty_orders)
-
-    def customers(self) -> DataFrame:
-        return self._sales.customers()
-
-    def products(self, *columns: str) -> DataFrame:
-        return self._sales.products(*columns)
+    def _natural(self, keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
+        rows = fact.in_natural_values(keyed, self._state)
+        if "destination" in columns:
+            rows = rows.withColumn("destination", country_identity("country_name"))
+        return rows.select(*columns)
 
 
 def _stored_columns(columns: Sequence[str]) -> list[str]:
@@ -228,6 +253,10 @@ def _stored_columns(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _revenue_per(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(total("revenue").alias("revenue"))
+
+
 def _per_order(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return lines.groupBy(*header).agg(
         F.expr("count(*) AS fact_rows"), subtotal("revenue").alias("revenue")

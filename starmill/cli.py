@@ -10,12 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analytics.sales import StoredSales
+from starmill.audits.drift import fact_drift
 from starmill.catalogue import ANALYSES, MODELS, SOURCE_CHECKS, WAREHOUSE_AUDITS
 from starmill.model.entities import CUSTOMERS, ENTITIES
-from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
+from starmill.model.layers import BREACHES, LAYERS, RUNS, WAREHOUSE_TABLES
 from starmill.model.run import OutOfOrder, Run
 from starmill.plans import jobs, marts, report
-from starmill.plans.gates import BrokenKeys
+from starmill.plans.export import flat_sales
+from starmill.plans.gates import Breached, BrokenKeys
 from starmill.runtime.session import build_session
 from starmill.runtime.staging import stage, staging_scope
 from starmill.sources.raw import FILE_FORMATS, SchemaMismatch, Sources
@@ -36,6 +38,7 @@ _TABLES = {
     for table in (
         *WAREHOUSE_TABLES,
         BREACHES,
+        RUNS,
         marts.MONTHLY_REVENUE,
         *report.REPORT_TABLES,
         *(table for job in _STREAMS.values() for table in job.tables),
@@ -50,6 +53,10 @@ _OPTIONS = {
     "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "the format of the sources"},
     "date": {"type": date.fromisoformat, "help": "the run date, as 2025-07-31; today by default"},
     "since": {"type": date.fromisoformat, "help": "extract the changes from this day on"},
+    "strict": {
+        "action": "store_true",
+        "help": "publish nothing if any layer has a null in a required column or over-wide text",
+    },
     "output": {"help": "write the whole result to this new Parquet folder, and do not print it"},
     "inbox": {"required": True, "help": "the folder in which source files arrive"},
     "every": {
@@ -73,14 +80,16 @@ def _stored_sales(spark: SparkSession, args: Namespace) -> StoredSales:
 def initial_load(spark: SparkSession, args: Namespace) -> None:
     """Create or reset every table, and load all source rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    jobs.run_initial_load(_sources(spark, args), warehouse, _day(args), started=datetime.now())
+    jobs.run_initial_load(
+        _sources(spark, args), warehouse, _day(args), started=datetime.now(), strict=args.strict
+    )
 
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Apply yesterday's changes, or all since a day."""
-    warehouse = Warehouse(spark, args.warehouse)
+    sources, warehouse = _sources(spark, args), Warehouse(spark, args.warehouse)
     jobs.run_daily_load(
-        _sources(spark, args), warehouse, _day(args), since=args.since, started=datetime.now()
+        sources, warehouse, _day(args), since=args.since, started=datetime.now(), strict=args.strict
     )
 
 
@@ -100,6 +109,12 @@ def load_gold(spark: SparkSession, args: Namespace) -> None:
     jobs.load_gold(Warehouse(spark, args.warehouse), Run(_day(args)))
 
 
+def load_from_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Load all other layers from stored bronze, such as what streams have landed."""
+    run = Run(_day(args), args.since, datetime.now())
+    jobs.load_from_bronze(Warehouse(spark, args.warehouse), run)
+
+
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty the tables of one layer."""
     jobs.reset_layer(Warehouse(spark, args.warehouse), args.layer)
@@ -133,6 +148,16 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return WAREHOUSE_AUDITS[args.name](Warehouse(spark, args.warehouse).latest())
 
 
+def drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the fact lines that are missing, surplus or out of date against the sources."""
+    return fact_drift(_sources(spark, args), Warehouse(spark, args.warehouse))
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Flatten the star schema into one sales table, as it was valid on a day."""
+    return flat_sales(Warehouse(spark, args.warehouse).latest(), _day(args))
+
+
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a stored table, as it is now or as an earlier load left it."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -147,7 +172,7 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append the rows of one source to a bronze table as they arrive."""
-    job = Landing(spark, args.warehouse, _ENTITIES[args.entity])
+    job = Landing(Warehouse(spark, args.warehouse), _ENTITIES[args.entity])
     job.start(Inbox(spark, args.inbox), args.every).awaitTermination()
 
 
@@ -177,13 +202,14 @@ def build_parser() -> ArgumentParser:
         return sub
 
     loading = ("sources", "format", "warehouse", "date")
-    command(initial_load, *loading)
-    command(daily_load, *loading, "since")
+    command(initial_load, *loading, "strict")
+    command(daily_load, *loading, "since", "strict")
     command(load_bronze, *loading, "since").add_argument(
         "--strict", action="store_true", help="refuse a whole source if one row breaks a constraint"
     )
     command(load_silver, "warehouse", "date", "since")
     command(load_gold, "warehouse", "date")
+    command(load_from_bronze, "warehouse", "date", "since")
     command(reset, "warehouse").add_argument("layer", choices=LAYERS)
     command(unused_folders, "warehouse").add_argument(
         "--keep-loads", type=int, default=7, help="how many of the latest loads must stay readable"
@@ -192,6 +218,8 @@ def build_parser() -> ArgumentParser:
     command(analyse, "warehouse", "date", "output").add_argument("name", choices=ANALYSES)
     command(predict, "warehouse", "date", "output").add_argument("name", choices=MODELS)
     command(audit, "warehouse", "output").add_argument("name", choices=WAREHOUSE_AUDITS)
+    command(drift, "sources", "format", "warehouse", "output")
+    command(export, "warehouse", "date", "output")
     showing = command(show, "warehouse", "output")
     showing.add_argument("table", choices=_TABLES, metavar="layer/table")
     showing.add_argument("--where", default="true", help="an SQL condition on the rows")
@@ -210,7 +238,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         _execute(build_session(args.master), args)
-    except (BrokenKeys, ConcurrentLoad, NotLoaded, OutOfOrder, SchemaMismatch) as refusal:
+    except (Breached, BrokenKeys, ConcurrentLoad, NotLoaded, OutOfOrder, SchemaMismatch) as refusal:
         raise SystemExit(f"starmill: {refusal}") from refusal
 
 

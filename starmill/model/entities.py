@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from starmill.model.table import FRACTION, PRICE, Field, Table, validity
+from starmill.model.table import BY_ORDER, FRACTION, PRICE, Field, Table, validity
 
 LAST_UPDATE = Field("last_update", "date")
 RECEIVED_DATE = Field("received_date", "date")
@@ -59,7 +59,8 @@ class Entity:
 
     @cached_property
     def bronze(self) -> Table:
-        return Table("bronze", self.name, (*self.source.fields, *self.derived, BRONZE_ROW))
+        fields = (*self.source.fields, *self.derived, BRONZE_ROW)
+        return Table("bronze", self.name, fields, surrogate=BRONZE_ROW.name)
 
     @cached_property
     def rejects(self) -> Table:
@@ -70,7 +71,8 @@ class Entity:
         fields = (*self.fields, *self.derived)
         if not self.versioned:
             return Table("silver", self.name, fields, self.key)
-        return Table("silver", self.name, (*fields, *validity()), self.key, "valid_flag")
+        fields, slicing = (*fields, *validity()), BY_ORDER if "order_id" in self.key else None
+        return Table("silver", self.name, fields, self.key, "valid_flag", slicing=slicing)
 
 
 _FIRM = (

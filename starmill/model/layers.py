@@ -24,5 +24,20 @@ BREACHES = Table(
         Field("column_name"),
         Field("rule"),
         Field("breaching_rows", "bigint"),
+        Field("longest", "int"),
+    ),
+)
+
+# One row per initial or daily run: how long it took, and how many rows it handled.
+RUNS = Table(
+    "audit",
+    "runs",
+    (
+        Field("run_date", "date"),
+        Field("since", "date"),
+        Field("seconds", "double"),
+        Field("extracted_rows", "bigint"),
+        Field("added_versions", "bigint"),
+        Field("closed_versions", "bigint"),
     ),
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from starmill.model.table import FRACTION, PRICE, REVENUE, Field, Table, validity
+from starmill.model.table import BY_ORDER, FRACTION, PRICE, REVENUE, TOTAL, Field, Table, validity
 
 # The surrogate key and natural id of a dimension's unknown member.
 UNKNOWN = 0
@@ -16,8 +16,10 @@ def _plain(name: str, surrogate: str, *fields: Field, key_type: str = "bigint")
     return Table("gold", name, (key, *fields), (surrogate,), surrogate=surrogate)
 
 
-def _versioned(name: str, surrogate: str, *fields: Field, flag: str = "valid_flag") -> Table:
-    return replace(_plain(name, surrogate, *fields, *validity(flag)), flag=flag)
+def _versioned(
+    name: str, surrogate: str, *fields: Field, flag: str = "valid_flag", slicing: str | None = None
+) -> Table:
+    return replace(_plain(name, surrogate, *fields, *validity(flag)), flag=flag, slicing=slicing)
 
 
 COUNTRY_DIM = _plain(
@@ -146,6 +148,19 @@ ORDERS_FACT = _versioned(
     Field("revenue", REVENUE),
     Field("delivery_status", width=15, required=True),
     flag="is_valid",
+    slicing=BY_ORDER,
+)
+
+# The current fact rows summed per customer version, with the key of the latest order date.
+CUSTOMER_TOTALS = Table(
+    "marts",
+    "customer_totals",
+    (
+        Field("customer_id", "bigint"),
+        Field("order_date", "int"),
+        Field("fact_rows", "bigint"),
+        Field("revenue", TOTAL),
+    ),
 )
 
 GOLD_TABLES = (

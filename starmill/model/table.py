@@ -26,6 +26,7 @@ class Table:
 
     `key` identifies a live row in tables whose rows can be superseded. `flag` names the validity
     flag of tables that keep their superseded rows as history. `surrogate` names a generated key.
+    `slicing` is SQL for the name of a row's partition, in tables large enough to have any.
     """
 
     layer: str
@@ -34,6 +35,7 @@ class Table:
     key: tuple[str, ...] = ()
     flag: str | None = None
     surrogate: str | None = None
+    slicing: str | None = None
 
     @property
     def path(self) -> str:
@@ -61,6 +63,20 @@ class Table:
         return tuple(by_name[name] for name in names)
 
 
+def id_ranges(column: str) -> str:
+    """Slicing by ranges of an integer id, each named by its first. Ids grow with time, so a day's
+    work falls in few of them.
+
+    A range holds 32,768 ids or about 1 % of those below it, whichever is more. Their number thus
+    stays in the thousands however many ids there are, and however sparse.
+    """
+    dropped_bits = f"greatest(15, int(log2(abs(double({column})) + 1)) - 6)"
+    return f"string(coalesce(shiftleft(shiftright({column}, {dropped_bits}), {dropped_bits}), 0))"
+
+
+BY_ORDER = id_ranges("order_id")
+
+
 def validity(flag: str = "valid_flag") -> tuple[Field, ...]:
     """The columns that date a version. `valid_to` is inclusive."""
     return Field("valid_from", "date"), Field("valid_to", "date"), Field(flag, "boolean")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starmill.model.table import Table
 
+NOT_NULL = "not null"
+
 
 def _one_row_each(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Aggregate the table once, and return each list of aggregates as a row of its own."""
@@ -42,7 +44,7 @@ def width_counts(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def rules(table: Table) -> list[tuple[str, str, str]]:
     """The column, the wording and the SQL test for a breach of each of the table's row rules."""
-    nulls = [(name, "not null", f"{name} IS NULL") for name in table.required]
+    nulls = [(name, NOT_NULL, f"{name} IS NULL") for name in table.required]
     return nulls + [
         (name, f"at most {width} characters", f"length({name}) > {width}")
         for name, width in table.widths.items()
@@ -54,12 +56,23 @@ def breaches_per_rule(table: Table, among: str = "true") -> str:
     return f"array({', '.join(f'count_if({among} AND {test})' for _, _, test in rules(table))})"
 
 
+def longest_per_rule(table: Table, among: str = "true") -> str:
+    """SQL for an aggregate array: per rule, the greatest length if it is about a width."""
+    lengths = [f"max(if({among}, length({name}), NULL))" for name in table.widths]
+    return f"array({', '.join(['int(NULL)'] * len(table.required) + lengths)})"
+
+
+def breaks_any_rule(table: Table) -> str:
+    return f"coalesce({' OR '.join(test for _, _, test in rules(table))}, false)"
+
+
 def breach_counts(rows: DataFrame, table: Table) -> DataFrame:
-    """One row: all `rows`, the `bad_rows` that break any of `rules`, and a list `per_rule`."""
+    """One row: all `rows`, the `bad_rows` that break any of `rules`, and two lists by rule."""
     return rows.selectExpr(
         "count(*) AS rows",
-        f"count_if({' OR '.join(test for _, _, test in rules(table))}) AS bad_rows",
-        f"{breaches_per_rule(table)} AS per_rule",
+        f"count_if({breaks_any_rule(table)}) AS bad_rows",
+        f"{breaches_per_rule(table)} AS breaches",
+        f"{longest_per_rule(table)} AS longest",
     )
 
 

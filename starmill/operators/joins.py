@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ def lookup(
     members: DataFrame,
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
+    *,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join `rows` to `members`, whose key columns are dropped.
 
     `on` names the shared columns, or maps columns of `rows` to columns of `members`. Except in a
-    semi join, `members` must hold each key once.
+    semi or anti join, `members` must hold each key once. With `null_safe`, null keys match.
 
     Spark broadcasts `members` if they are small. Otherwise adaptive execution splits the partition
     of a hot key, but only where both sides are shuffled for the join itself and nothing downstream
@@ -27,8 +29,9 @@ def lookup(
     names = [on] if isinstance(on, str) else on
     pairs = dict(names) if isinstance(names, Mapping) else {name: name for name in names}
     renamed = {theirs: f"_member_{theirs}" for theirs in pairs.values()}
+    equals = "<=>" if null_safe else "="
     matches = " AND ".join(
-        f"greatest({ours}, {ours}) = greatest({renamed[theirs]}, {renamed[theirs]})"
+        f"greatest({ours}, {ours}) {equals} greatest({renamed[theirs]}, {renamed[theirs]})"
         for ours, theirs in pairs.items()
     )
     joined = rows.join(members.withColumnsRenamed(renamed), F.expr(matches), how)
@@ -42,9 +45,3 @@ def not_below(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     keys to a table thus skips the files that hold only older ids, and shuffles none of those rows.
     """
     return rows.where(F.col(column) >= keys.agg(F.min(column)).scalar())
-
-
-def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows which equal some row of `keys` in all its columns."""
-    columns = keys.columns
-    return lambda rows: lookup(not_below(rows, keys, columns[0]), keys.distinct(), columns, "semi")

@@ -1,4 +1,4 @@
-"""De-duplication: of all the rows that share a key, one survives."""
+"""De-duplication: of all the rows that share a key, one survives. Null is a key like any other."""
 
 from __future__ import annotations
 
@@ -47,6 +47,6 @@ def mark_duplicates(
         .where("copies > 1")
         .drop("copies")
     )
-    return lookup(rows, contested, keys, "left").selectExpr(
+    return lookup(rows, contested, keys, "left", null_safe=True).selectExpr(
         "*", f"kept IS NOT NULL AND {row_id} != kept.{row_id} AS is_duplicate"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS, ORDERS, Entity
 from starmill.model.run import Run
+from starmill.model.table import Table
 from starmill.operators.constraints import breach_counts
 from starmill.operators.joins import lookup, not_below
 from starmill.operators.skew import KeySpread
@@ -38,8 +39,11 @@ def change_date(entity: Entity) -> Column:
 def extract(sources: Sources, entity: Entity, run: Run) -> DataFrame:
     """The rows that a run takes: all, or those whose change date lies in the run's window.
 
-    A null date is in no window. Categories have no change date and always come in full.
+    A null date is in no window. Categories have no change date and always come in full. A run
+    with a window sees only the rows received before its day.
     """
+    if not run.is_full:
+        sources = sources.received_before(run.day)
     rows = sources[entity]
     if entity is ORDER_DETAILS:
         return _extract_lines(rows, sources[ORDERS], run)
@@ -72,23 +76,38 @@ def steps(draft: Draft, sources: Sources, run: Run, entities: Sequence[Entity])
     return [Step(entity.bronze, partial(land, draft, sources, run, entity)) for entity in entities]
 
 
+def stream_name(entity: Entity) -> str:
+    """The name of the stream that lands an entity continuously."""
+    return f"landing_{entity.name}"
+
+
+def date_streamed_lines(draft: Draft) -> None:
+    """Give the stored lines their order's date. A stream cannot, as the order may come later."""
+    lines = draft.read(ORDER_DETAILS.bronze).drop("order_date")
+    draft.replace(ORDER_DETAILS.bronze, with_order_dates(lines, draft.read(ORDERS.bronze)))
+
+
 @dataclass(frozen=True)
 class Verdict:
-    """The rows of an extract, those that break any rule, and those that break each one."""
+    """The rows of an extract, those that break any rule, and per rule its breaches and length."""
 
     rows: int
     bad_rows: int
-    per_rule: list[int]
+    breaches: list[int]
+    longest: list[int | None]
 
     @property
     def clean(self) -> bool:
         return self.bad_rows == 0
 
 
+def verdict_on(rows: DataFrame, table: Table) -> Verdict:
+    return Verdict(**breach_counts(rows, table).first().asDict())
+
+
 def land_if_clean(draft: Draft, sources: Sources, run: Run, entity: Entity) -> Verdict:
     """Land an extract only if it keeps every required column and width; else leave the table."""
-    counts = breach_counts(extract(sources, entity, run), entity.bronze)
-    verdict = Verdict(**counts.first().asDict())
+    verdict = verdict_on(extract(sources, entity, run), entity.bronze)
     if verdict.clean:
         land(draft, sources, run, entity)
     return verdict

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -12,12 +13,13 @@ from starmill.functions.dates import OPEN_END, date_key, in_calendar, key_date
 from starmill.functions.money import line_revenue
 from starmill.functions.status import delivery_status
 from starmill.model.entities import ORDER_DETAILS, ORDERS
-from starmill.model.star import COUNTRY_DIM, ORDERS_FACT, UNKNOWN
+from starmill.model.star import COUNTRY_DIM, CUSTOMER_TOTALS, ORDERS_FACT, UNKNOWN
 from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
 from starmill.operators.merge import close_versions, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.skew import KeySpread
+from starmill.operators.totals import carry_totals
 from starmill.plans.dimensions import (
     CUSTOMER,
     EMPLOYEE,
@@ -120,54 +122,54 @@ def _renewed(state: State, dimension: Dimension, since: int) -> DataFrame:
     return state.current(dimension.table, since=since).select(dimension.natural_id)
 
 
+def _with_any(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns has one of its listed values, in one scan."""
+    flagged = rows
+    for name, values in listed.items():
+        flagged = lookup(flagged, values.toDF(name).selectExpr("*", f"true _{name}"), name, "left")
+    return flagged.where(" OR ".join(f"_{name}" for name in listed)).select(*rows.columns)
+
+
 def touched_orders(state: State, since: int) -> DataFrame:
-    """The orders whose fact rows the loads after `since` may have changed.
+    """The orders of which the loads after `since` may have changed any fact row.
 
-    An order is touched as a `whole` if its header or lines changed, or if its customer, employee or
-    shipper has a new version. A new version of a product touches only that product's lines.
+    Their header or lines changed, or their customer, employee or shipper has a new version.
     """
-    orders = state.added(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
-    wholly = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
-    for party in (CUSTOMER, EMPLOYEE, SHIPPER):
-        wholly.append(lookup(orders, _renewed(state, party, since), party.natural_id, "semi"))
-    lines = state.added(ORDER_DETAILS.silver)
-    partly = lookup(lines, _renewed(state, PRODUCT, since), "product_id", "semi")
-    return (
-        union_all(rows.selectExpr("order_id", "true AS whole") for rows in wholly)
-        .union(partly.selectExpr("order_id", "false"))
-        .groupBy("order_id")
-        .agg(F.expr("max(whole) AS whole"))
-    )
+    orders = state.current(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
+    parties = {d.natural_id: _renewed(state, d, since) for d in (CUSTOMER, EMPLOYEE, SHIPPER)}
+    changed = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
+    touched = (rows.select("order_id") for rows in (*changed, _with_any(orders, parties)))
+    return union_all(touched).distinct()
 
 
-def _rows_to_compare(state: State) -> list[DataFrame]:
-    """Current silver orders, silver lines and fact rows: all at first, later the touched ones."""
+def _rows_to_compare(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Current silver orders, silver lines and fact rows: all at first, later the touched ones.
+
+    Those are all lines of a touched order, and the single lines whose product has a new version.
+    They are staged, so that the lines and the fact are each searched only once.
+    """
+    orders, lines, stored = map(state.current, (ORDERS.silver, ORDER_DETAILS.silver, ORDERS_FACT))
     since = state.last_load(ORDERS_FACT)
     if not since:
-        return [state.current(t) for t in (ORDERS.silver, ORDER_DETAILS.silver, ORDERS_FACT)]
-    touched = stage(touched_orders(state, since))
-    products = _renewed(state, PRODUCT, since).selectExpr("product_id", "true AS renewed")
-
-    def headers(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, "order_id", "semi")
-
-    def lines(rows: DataFrame, product: str) -> DataFrame:
-        of_orders = lookup(rows, touched, "order_id")
-        flagged = lookup(of_orders, products, {product: "product_id"}, "left")
-        return flagged.where("whole OR renewed").drop("whole", "renewed")
-
-    return [
-        state.current(ORDERS.silver, narrow=headers),
-        state.current(ORDER_DETAILS.silver, narrow=partial(lines, product="product_id")),
-        state.current(ORDERS_FACT, narrow=partial(lines, product="source_product_id")),
-    ]
+        return orders, lines, stored
+    touched, products = stage(touched_orders(state, since)), _renewed(state, PRODUCT, since)
+    lines, stored = in_parallel(
+        state.spark,
+        [
+            partial(stage, _with_any(rows, {"order_id": touched, product: products}))
+            for rows, product in ((lines, "product_id"), (stored, "source_product_id"))
+        ],
+    )
+    headed = touched.union(lines.select("order_id")).distinct()
+    return lookup(orders, headed, "order_id", "semi"), lines, stored
 
 
 def load(draft: Draft, as_of: date) -> None:
     """Add new lines, and renew those whose values or dimension versions have changed."""
-    measure = partial(KeySpread, draft.added(ORDER_DETAILS.silver), "order_id")
-    spread, compared = in_parallel(draft.spark, [measure, partial(_rows_to_compare, draft)])
-    orders, lines, stored = compared
+    orders, lines, stored = _rows_to_compare(draft)
+    spread = KeySpread(lines, "order_id")
+    if not draft.last_load(ORDERS_FACT):
+        draft.reset([CUSTOMER_TOTALS])
 
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
     due = snapshot(draft, orders, lines, spread)
@@ -183,6 +185,20 @@ def load(draft: Draft, as_of: date) -> None:
     draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(outdated, as_of, flag)))
 
 
+def load_customer_totals(draft: Draft) -> None:
+    """Move the totals per customer by what this load changed in the fact."""
+    totals = carry_totals(
+        draft.read(CUSTOMER_TOTALS),
+        draft.written(ORDERS_FACT),
+        draft.current(ORDERS_FACT),
+        key="customer_id",
+        latest="order_date",
+        count="fact_rows",
+        amounts=["revenue"],
+    )
+    draft.replace(CUSTOMER_TOTALS, totals)
+
+
 def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
     """Replace the surrogate keys in some fact rows by the ids, dates and names behind them."""
     present = rows.columns
@@ -190,7 +206,7 @@ def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
         name, key = dimension.natural_id, dimension.table.surrogate
         if name in present:
             versions = state.added(dimension.table).select(key, name)
-            rows = lookup(rows.withColumnRenamed(name, key), versions, key).drop(key)
+            rows = lookup(rows.withColumnRenamed(name, key), versions, key, "left").drop(key)
     if "country_id" in present:
         rows = with_country_name(rows, state).drop("country_id")
     return rows.withColumns({name: key_date(F.col(name)) for name in DATES if name in present})

@@ -1,24 +1,29 @@
 """What a load checks before it is published.
 
-A null in a required column and over-wide text are reported and loaded all the same. A broken
-primary or foreign key in the star schema stops the load.
+A null in a required column and over-wide text are reported, and loaded all the same unless the
+load is strict. A broken primary or foreign key in the star schema stops any load.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.model.entities import Entity
 from starmill.model.layers import BREACHES, LAYERS
 from starmill.model.run import Run
 from starmill.model.star import GOLD_FOREIGN_KEYS
 from starmill.model.table import Table
-from starmill.operators.constraints import rules
+from starmill.operators.constraints import breaks_any_rule, rules
 from starmill.operators.frames import literal_rows, union_all
-from starmill.sources.warehouse import Draft
+from starmill.plans.bronze import Verdict
+from starmill.sources.raw import Sources
+from starmill.sources.warehouse import Draft, Part
 
 log = logging.getLogger(__name__)
 
@@ -27,32 +32,76 @@ class BrokenKeys(RuntimeError):
     """The star schema has a missing, repeated or dangling key, and was not published."""
 
 
-def report_breaches(draft: Draft, run: Run, layer: str) -> None:
-    """Report the rules broken by the rows that this load added to a layer.
+class Breach(NamedTuple):
+    """A row of the breach report."""
+
+    run_date: date
+    layer: str
+    table_name: str
+    column_name: str
+    rule: str
+    breaching_rows: int
+    longest: int | None
+
+    def __str__(self) -> str:
+        column = f"{self.layer} {self.table_name}.{self.column_name}"
+        return f"{column} must be {self.rule}; rows that are not: {self.breaching_rows}"
+
+
+class Breached(RuntimeError):
+    """A strict load found `breaches` in a `layer`, and was not published."""
+
+    def __init__(self, breaches: Sequence[Breach]) -> None:
+        super().__init__("\n".join(map(str, breaches)))
+        self.breaches, self.layer = breaches, breaches[0].layer
+
+
+def breaches_in(run: Run, measured: Mapping[Table, Part | Verdict]) -> list[Breach]:
+    """The rules whose count of breaching rows is not 0."""
+    return [
+        Breach(run.day, table.layer, table.name, column, rule, rows, longest)
+        for table, found in measured.items()
+        for (column, rule, _), rows, longest in zip(rules(table), found.breaches, found.longest)
+        if rows
+    ]
+
+
+def report_breaches(draft: Draft, run: Run, layer: str, strict: bool = False) -> None:
+    """Report the rules broken by the rows that this load added to a layer, or refuse them.
 
     They were counted as the rows were written, so no table is read again.
     """
     written = {t: part for t in LAYERS[layer] for part in draft.parts(t, since=draft.load - 1)}
-    store_breaches(draft, run, layer, {table: part.breaches for table, part in written.items()})
-
-
-def store_breaches(
-    draft: Draft, run: Run, layer: str, counts: Mapping[Table, Sequence[int]]
-) -> None:
-    """Log and store, once per run and layer, the rules whose count of breaching rows is not 0."""
-    broken = [
-        (run.day, layer, table.name, column, rule, breaching_rows)
-        for table, per_rule in counts.items()
-        for (column, rule, _), breaching_rows in zip(rules(table), per_rule)
-        if breaching_rows
-    ]
+    broken = breaches_in(run, written)
+    if strict and broken:
+        raise Breached(broken)
+    store_breaches(draft, run, layer, broken)
+
+
+def store_breaches(draft: Draft, run: Run, layer: str, broken: Sequence[Breach]) -> None:
+    """Log and store the breaches, once per run and layer."""
     for breach in broken:
-        log.info("%s: %s %s.%s must be %s; rows that are not: %d", *breach)
+        log.info("%s: %s", run.day, breach)
     label = f"{run.label} {layer}"
     if broken or any(part.label == label for part in draft.parts(BREACHES)):
         draft.append(BREACHES, literal_rows(draft.spark, BREACHES, broken), label)
 
 
+def conforming(sources: Sources) -> Sources:
+    """The sources without the rows for which a strict load would refuse bronze."""
+    return Sources(sources.spark, lambda e: sources[e].where(f"NOT {breaks_any_rule(e.source)}"))
+
+
+def with_contacts(sources: Sources) -> Sources:
+    """The sources without the firms that lack a contact, whose name gold requires."""
+
+    def read(entity: Entity) -> DataFrame:
+        rows = sources[entity]
+        return rows.dropna(subset="contact_name") if "contact_name" in rows.columns else rows
+
+    return Sources(sources.spark, read)
+
+
 def require_sound_keys(draft: Draft, tables: Sequence[Table]) -> None:
     """Raise `BrokenKeys` unless the rows that this load added keep the tables' keys.
 

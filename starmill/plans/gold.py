@@ -7,7 +7,14 @@ from functools import partial
 
 from starmill.model.entities import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS, SUPPLIERS
 from starmill.model.run import Run
-from starmill.model.star import COUNTRY_DIM, CUSTSEGMENT_DIM, DATE_DIM, GOLD_TABLES, ORDERS_FACT
+from starmill.model.star import (
+    COUNTRY_DIM,
+    CUSTOMER_TOTALS,
+    CUSTSEGMENT_DIM,
+    DATE_DIM,
+    GOLD_TABLES,
+    ORDERS_FACT,
+)
 from starmill.model.table import Table
 from starmill.plans import dimensions, fact, gates, segments
 from starmill.runtime.parallel import Step
@@ -41,10 +48,12 @@ def steps(draft: Draft, run: Run, tables: Sequence[Table] = GOLD_TABLES) -> list
             partial(fact.load, draft, run.day),
             [*spokes, ORDERS.silver, ORDER_DETAILS.silver],
         ),
-        Step(CUSTSEGMENT_DIM, partial(segments.load, draft, run.day), [ORDERS_FACT]),
+        Step(CUSTOMER_TOTALS, partial(fact.load_customer_totals, draft), [ORDERS_FACT]),
+        Step(CUSTSEGMENT_DIM, partial(segments.load, draft, run.day), [CUSTOMER_TOTALS]),
     ]
+    wanted = [*tables, CUSTOMER_TOTALS] if ORDERS_FACT in tables else tables
     return [
-        *(step for step in loads if step.makes in tables),
+        *(step for step in loads if step.makes in wanted),
         check(*spokes),
         check(ORDERS_FACT),
         check(CUSTSEGMENT_DIM),

@@ -6,17 +6,19 @@ logs nothing twice and changes no version or surrogate key.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from starmill.model.entities import ENTITIES, Entity
-from starmill.model.layers import BREACHES, LAYERS, WAREHOUSE_TABLES
+from starmill.model.entities import ENTITIES, ORDER_DETAILS, Entity
+from starmill.model.layers import BREACHES, LAYERS, RUNS, WAREHOUSE_TABLES
 from starmill.model.run import OutOfOrder, Run
-from starmill.model.star import GOLD_TABLES
+from starmill.model.star import CUSTOMER_TOTALS, GOLD_TABLES
 from starmill.model.table import Table
+from starmill.operators.frames import literal_rows
 from starmill.plans import bronze, gates, gold, silver
 from starmill.runtime.parallel import Step, in_parallel, run_steps
 from starmill.runtime.staging import staging_scope
@@ -34,11 +36,12 @@ class Scope:
 
     entities: Sequence[Entity] = ENTITIES
     gold: Sequence[Table] = GOLD_TABLES
-    logs: bool = True
 
 
 WHOLE_WAREHOUSE = Scope()
 
+_TABLES = (*WAREHOUSE_TABLES, CUSTOMER_TOTALS, BREACHES, RUNS)
+
 
 def run_initial_load(
     sources: Sources,
@@ -47,12 +50,15 @@ def run_initial_load(
     *,
     started: datetime | None = None,
     scope: Scope = WHOLE_WAREHOUSE,
+    strict: bool = False,
 ) -> State:
-    """Create or reset every table and load all the given source rows through every layer."""
+    """Create or reset every table and load all the given source rows through every layer.
+
+    If `strict`, a null in a required column or over-wide text in any layer raises `gates.Breached`.
+    """
     run = Run(run_date, started=started)
     with loading(warehouse, run_date, reset=True) as draft:
-        steps = _up_to_silver(draft, sources, run, scope)
-        _run(draft, run, steps + gold.steps(draft, run, scope.gold))
+        _run_layers(draft, run, _layers(draft, sources, run, scope), strict)
     return warehouse.at(draft.load)
 
 
@@ -64,30 +70,32 @@ def run_daily_load(
     since: date | None = None,
     started: datetime | None = None,
     scope: Scope = WHOLE_WAREHOUSE,
+    strict: bool = False,
     stop_before_gold: bool = False,
 ) -> State:
     """Apply yesterday's changes to the stored warehouse, keeping history.
 
     `since` widens the extract to catch up on missed days and on rows that came late. Rows received
-    on or after `run_date` are not seen. `stop_before_gold` is for recovery drills: the run writes
-    bronze, the logs and silver, and then ends with `RunStopped`, as a crash would leave it.
+    on or after `run_date` are not seen. `strict` is as in `run_initial_load`. `stop_before_gold` is
+    for recovery drills: the run writes bronze, the logs and silver, and then ends with
+    `RunStopped`, as a crash would leave it.
     """
     if warehouse.latest().run_date is None:
         raise NotLoaded(f"{warehouse.root} has had no initial load")
     run = Run.daily(run_date, since, started)
     with loading(warehouse, run_date) as draft:
-        steps = _up_to_silver(draft, sources.received_before(run_date), run, scope)
+        layers = _layers(draft, sources, run, scope)
         if stop_before_gold:
-            _run(draft, run, steps)
+            _run_layers(draft, run, layers[:-1], strict)
             raise RunStopped(f"the run of {run_date} stopped before gold")
-        _run(draft, run, steps + gold.steps(draft, run, scope.gold))
+        _run_layers(draft, run, layers, strict)
     return warehouse.at(draft.load)
 
 
 def reset_layer(warehouse: Warehouse, layer: str) -> State:
     """Empty the tables of one layer and keep their schemas. Other layers stay as they are."""
     draft = warehouse.begin()
-    draft.reset(LAYERS[layer])
+    draft.reset([*LAYERS[layer], CUSTOMER_TOTALS] if layer == "gold" else LAYERS[layer])
     return draft.publish()
 
 
@@ -107,9 +115,8 @@ def load_bronze_strictly(
     with loading(warehouse, run.day) as draft:
         landings = [partial(bronze.land_if_clean, draft, sources, run, e) for e in entities]
         verdicts = dict(zip(entities, in_parallel(draft.spark, landings)))
-        gates.store_breaches(
-            draft, run, "bronze", {e.bronze: v.per_rule for e, v in verdicts.items()}
-        )
+        broken = gates.breaches_in(run, {e.bronze: verdict for e, verdict in verdicts.items()})
+        gates.store_breaches(draft, run, "bronze", broken)
     return verdicts
 
 
@@ -126,8 +133,14 @@ def screen_extract(
 def load_silver(warehouse: Warehouse, run: Run, entities: Sequence[Entity] = ENTITIES) -> State:
     """Load silver and the rejection logs from stored bronze."""
     with loading(warehouse, run.day) as draft:
-        merges = silver.merge_steps(draft, run, entities)
-        _run(draft, run, merges + silver.log_steps(draft, run, entities))
+        _run(draft, run, _from_bronze(draft, run, entities))
+    return warehouse.at(draft.load)
+
+
+def load_from_bronze(warehouse: Warehouse, run: Run) -> State:
+    """Load the logs, silver and the star schema from stored bronze, and publish them together."""
+    with loading(warehouse, run.day) as draft:
+        _run(draft, run, _from_bronze(draft, run, ENTITIES) + gold.steps(draft, run))
     return warehouse.at(draft.load)
 
 
@@ -143,27 +156,60 @@ def loading(warehouse: Warehouse, run_date: date, *, reset: bool = False) -> Ite
     """A draft with every table created, which is published if the block ends without an error."""
     draft = warehouse.begin()
     if reset:
-        draft.reset([*WAREHOUSE_TABLES, BREACHES])
+        draft.reset(_TABLES)
     elif draft.run_date and run_date < draft.run_date:
         raise OutOfOrder(f"cannot run on {run_date}: the warehouse is at {draft.run_date}")
-    draft.create([*WAREHOUSE_TABLES, BREACHES])
+    draft.create(_TABLES)
     draft.run_date = run_date
     with staging_scope(warehouse.spark):
         yield draft
     draft.publish()
 
 
-def _up_to_silver(draft: Draft, sources: Sources, run: Run, scope: Scope) -> list[Step]:
-    landings = bronze.steps(draft, sources, run, scope.entities)
-    logs = silver.log_steps(draft, run, scope.entities) if scope.logs else []
-    return landings + silver.merge_steps(draft, run, scope.entities) + logs
-
-
-def _run(draft: Draft, run: Run, steps: list[Step]) -> None:
-    """Run the steps, and report the breaches in whatever they write to bronze and to gold."""
+def _layers(draft: Draft, sources: Sources, run: Run, scope: Scope) -> list[list[Step]]:
+    return [
+        bronze.steps(draft, sources, run, scope.entities),
+        silver.steps(draft, run, scope.entities),
+        gold.steps(draft, run, scope.gold),
+    ]
+
+
+def _from_bronze(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    """The steps up to silver. What streams have landed is first dated and checked as a whole."""
+    streamed = [e.bronze for e in entities if bronze.stream_name(e) in draft.batches]
+    if ORDER_DETAILS.bronze in streamed:
+        bronze.date_streamed_lines(draft)
+    if streamed:
+        checks = [partial(bronze.verdict_on, draft.read(table), table) for table in streamed]
+        verdicts = dict(zip(streamed, in_parallel(draft.spark, checks)))
+        gates.store_breaches(draft, run, "bronze", gates.breaches_in(run, verdicts))
+    return silver.steps(draft, run, entities)
+
+
+def _run_layers(draft: Draft, run: Run, layers: list[list[Step]], strict: bool) -> None:
+    """Run and record a load. Its layers overlap, unless each must first pass a strict check."""
+    began = time.monotonic()
+    for steps in layers if strict else [[step for layer in layers for step in layer]]:
+        _run(draft, run, steps, strict)
+
+    written = [(t, part) for t in WAREHOUSE_TABLES for part in draft.parts(t, draft.load - 1)]
+    record = (
+        run.day,
+        run.since,
+        round(time.monotonic() - began, 3),
+        sum(part.added for table, part in written if table.layer == "bronze"),
+        sum(part.added for table, part in written if table.flag),
+        sum(part.closed for table, part in written if table.flag),
+    )
+    draft.append(RUNS, literal_rows(draft.spark, RUNS, [record]), run.label)
+
+
+def _run(draft: Draft, run: Run, steps: list[Step], strict: bool = False) -> None:
+    """Run the steps, and report the breaches in whatever they write to bronze, silver and gold."""
     reports: list[Step] = []
-    for layer in ("bronze", "gold"):
+    for layer in ("bronze", "silver", "gold"):
         if any(step.makes in LAYERS[layer] for step in steps):
             after = [*LAYERS[layer], *(report.makes for report in reports)]
-            reports.append(Step(layer, partial(gates.report_breaches, draft, run, layer), after))
+            report = partial(gates.report_breaches, draft, run, layer, strict)
+            reports.append(Step(layer, report, after))
     run_steps(draft.spark, steps + reports)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.analytics import kpis, rfm
-from starmill.analytics.sales import Sales, StagedSales, StoredSales
+from starmill.analytics.sales import Sales, StoredSales
 from starmill.model.star import CUSTSEGMENT_DIM
 from starmill.model.table import REVENUE, TOTAL, Field, Table
-from starmill.plans import fact, segments
+from starmill.operators.frames import labelled, shaped_like, union_all
+from starmill.plans import segments
 from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import staging_scope
 from starmill.sources.warehouse import Draft, State, Warehouse
@@ -41,56 +42,68 @@ BY_COUNTRY = Table("reports", "revenue_by_country", (Field("country_name"), _REV
 BY_PRODUCT = Table("reports", "revenue_by_product", (Field("product_name"), _REVENUE))
 BY_SEGMENT = Table("reports", "revenue_by_segment", (Field("segment_name"), _REVENUE))
 
-REPORT_TABLES = (HEADLINE, LIFETIME_VALUE, BY_COUNTRY, BY_PRODUCT, BY_SEGMENT)
+# Every report's figures, as numbers. A headline figure has no member.
+KPI_HISTORY = Table(
+    "reports",
+    "kpi_history",
+    (Field("run_date", "date"), Field("kpi"), Field("member"), Field("value", TOTAL)),
+)
+
+_BREAKDOWNS = (LIFETIME_VALUE, BY_COUNTRY, BY_PRODUCT, BY_SEGMENT)
+REPORT_TABLES = (HEADLINE, *_BREAKDOWNS, KPI_HISTORY)
 
-_FIGURES = {
-    "average_order_value": kpis.average_order_value,
-    "on_time_delivery_rate": kpis.on_time_delivery_rate,
-    "average_delivery_delay": kpis.average_delivery_delay,
-    "monthly_growth_rate": kpis.monthly_growth_rate,
-    "yearly_growth_rate": kpis.yearly_growth_rate,
-    "churn_rate_percentage": kpis.churn_rate,
-}
+_FIGURES = (kpis.order_figures, kpis.monthly_growth_rate, kpis.yearly_growth_rate, kpis.churn_rate)
 
 
 def headline(sales: Sales) -> DataFrame:
     """One row with all six figures. A figure that cannot be computed is null."""
-    figures = (compute(sales).select(name) for name, compute in _FIGURES.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
-    return stacked.agg(F.lit(sales.as_of).alias("as_of"), *(F.max(n).alias(n) for n in _FIGURES))
+    stacked = union_all(shaped_like(compute(sales), HEADLINE, fill=True) for compute in _FIGURES)
+    figures = (F.max(name).alias(name) for name in HEADLINE.columns[1:])
+    return stacked.agg(F.lit(sales.as_of).alias("as_of"), *figures)
 
 
 def run_report(warehouse: Warehouse, as_of: date) -> State:
-    """Update the customer segments, then write and publish the five report tables.
+    """Update the customer segments, write the five report tables, and add them to the history.
 
-    The fact is reduced to orders once, for all figures that do not depend on the product.
+    Repeating a day's report replaces only that day's history. A day before the warehouse's latest
+    run is refused with `OutOfOrder`.
     """
     draft = warehouse.begin()
+    sales = StoredSales(draft, as_of)
+
+    def write(table: Table, compute: Callable[[Sales], DataFrame]) -> None:
+        draft.replace(table, compute(sales))
+
+    contents = {
+        HEADLINE: headline,
+        LIFETIME_VALUE: kpis.customer_lifetime_value,
+        BY_COUNTRY: kpis.revenue_by_country,
+        BY_PRODUCT: kpis.revenue_by_product,
+        BY_SEGMENT: partial(revenue_by_fresh_segments, draft),
+    }
     with staging_scope(warehouse.spark):
-        columns = (
-            "customer_id",
-            "country_name",
-            *fact.DATES,
-            "delivery_status",
-            "fact_rows",
-            "revenue",
-        )
-        sales = StagedSales(StoredSales(draft, as_of), *columns)
-
-        def write(table: Table, compute: Callable[[Sales], DataFrame]) -> None:
-            draft.replace(table, compute(sales))
-
-        contents = {
-            HEADLINE: headline,
-            LIFETIME_VALUE: kpis.customer_lifetime_value,
-            BY_COUNTRY: kpis.revenue_by_country,
-            BY_PRODUCT: kpis.revenue_by_product,
-            BY_SEGMENT: partial(revenue_by_fresh_segments, draft),
-        }
         in_parallel(warehouse.spark, [partial(write, *content) for content in contents.items()])
+    draft.create([KPI_HISTORY])
+    draft.append(KPI_HISTORY, labelled(_as_numbers(draft), run_date=as_of), label=str(as_of))
     return draft.publish()
 
 
+def _as_numbers(state: State) -> DataFrame:
+    """The stored report as rows of `kpi`, `member` and `value`."""
+    figures = ", ".join(
+        f"'{name.removesuffix('_percentage')}', try_cast(replace(string({name}), '%') AS {TOTAL})"
+        for name in HEADLINE.columns[1:]
+    )
+    headlines = state.read(HEADLINE).selectExpr(
+        f"explode(map({figures})) AS (kpi, value)", "string(NULL) AS member"
+    )
+    breakdowns = (
+        labelled(state.read(t).select(*t.columns[:2]).toDF("member", "value"), kpi=t.name)
+        for t in _BREAKDOWNS
+    )
+    return union_all([headlines, *breakdowns])
+
+
 def revenue_by_fresh_segments(draft: Draft, sales: Sales) -> DataFrame:
     """Upsert today's segments into the dimension, and sum revenue through the stored dimension."""
     segmented = rfm.segments(sales)

@@ -27,7 +27,8 @@ def store(draft: Draft, segments: DataFrame, as_of: date) -> None:
         F.lit(as_of).alias("last_run"),
     )
     merged = upsert(draft.read(CUSTSEGMENT_DIM), batch, ["customerid"], [surrogate, "first_run"])
-    draft.replace(CUSTSEGMENT_DIM, assign_keys(merged, surrogate, draft.last_key(CUSTSEGMENT_DIM)))
+    keyed = assign_keys(merged, surrogate, draft.last_key(CUSTSEGMENT_DIM))
+    draft.replace(CUSTSEGMENT_DIM, keyed, checked=f"last_run = DATE '{as_of}'")
 
 
 def load(draft: Draft, as_of: date) -> None:

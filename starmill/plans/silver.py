@@ -23,15 +23,11 @@ from starmill.model.entities import (
     Entity,
 )
 from starmill.model.run import Run
-from starmill.operators.joins import among
 from starmill.operators.merge import differs_from, upsert, version_by_effective_date
 from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.runtime.parallel import Step
 from starmill.sources.warehouse import Draft
 
-# Up to this size it is quicker to join a stored table whole than to pick a batch's keys out first.
-SMALL_TABLE_ROWS = 20_000
-
 # How each column is cleansed. All other columns pass unchanged.
 CLEANSING: dict[Entity, dict[str, Callable[[Column], Column]]] = {
     ORDERS: {
@@ -126,15 +122,15 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
         draft.replace(entity.silver, upsert(draft.read(entity.silver), batch, entity.key))
         return
     dated = batch.withColumn("valid_from", effective_date(entity))
-    is_large = sum(part.added for part in draft.parts(entity.silver)) > SMALL_TABLE_ROWS
-    narrow = among(bronze.select(*entity.key)) if is_large else None
-    current = draft.live(entity.silver, narrow=narrow)
+    current = draft.among(entity.silver, bronze.select(*entity.key))
     versions = dated.drop("last_update", RECEIVED_DATE.name)
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
 
 
-def merge_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
-    return [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
+def steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
+    """Merge each entity's extract, and log the rows that were set aside."""
+    merges = [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
+    return merges + log_steps(draft, run, entities)
 
 
 def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:

@@ -76,7 +76,7 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether natural keys in the sources and stored surrogate keys are present and unique."""
     sources = Sources.from_folder(spark, data_dir)
-    stored = checks.gold_primary_keys(full_load(sources, Scope(logs=False)))
+    stored = checks.gold_primary_keys(full_load(sources))
     return checks.source_primary_keys(sources).union(stored)
 
 
@@ -86,7 +86,6 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = Scope(
         [entity for entity in ENTITIES if entity not in (ORDER_DETAILS, SHIPPERS)],
         [table for key in GOLD_FOREIGN_KEYS for table in (key.child, key.parent)],
-        logs=False,
     )
     stored = checks.gold_foreign_keys(full_load(sources, scope))
     return checks.source_foreign_keys(sources).union(stored)

@@ -29,7 +29,7 @@ from starmill.sources.warehouse import State
 
 def country_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of the countries of customers, employees, suppliers and destinations."""
-    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM], logs=False)
+    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM])
     return after_three_runs(spark, data_dir, scope).read(star.COUNTRY_DIM)
 
 
@@ -37,7 +37,7 @@ def _located_dimension(
     spark: SparkSession, data_dir: str, table: Table, *needs: Table
 ) -> DataFrame:
     """A dimension's versions, with the country's name beside its key."""
-    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM, *needs, table], logs=False)
+    scope = Scope(list(COUNTRY_COLUMNS), [star.COUNTRY_DIM, *needs, table])
     state = after_three_runs(spark, data_dir, scope)
     columns = table.columns
     columns.insert(columns.index("country_id") + 1, "country_name")
@@ -62,13 +62,13 @@ def suppliers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, with its category flattened in and an unknown member."""
     tables = [star.COUNTRY_DIM, star.SUPPLIERS_DIM, star.PRODUCTS_DIM]
-    scope = Scope([PRODUCTS, SUPPLIERS, CATEGORIES], tables, logs=False)
+    scope = Scope([PRODUCTS, SUPPLIERS, CATEGORIES], tables)
     return after_three_runs(spark, data_dir, scope).read(star.PRODUCTS_DIM)
 
 
 def shippers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipper dimension, with a version for each new name or phone number."""
-    scope = Scope([SHIPPERS], [star.SHIPPERS_DIM], logs=False)
+    scope = Scope([SHIPPERS], [star.SHIPPERS_DIM])
     return after_three_runs(spark, data_dir, scope).read(star.SHIPPERS_DIM)
 
 

@@ -86,13 +86,13 @@ def landed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yesterdays_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that today's extract lands: those of the orders dated yesterday."""
-    sources = Sources.from_folder(spark, data_dir).received_before(TODAY)
+    sources = Sources.from_folder(spark, data_dir)
     return _landed(sources, Run.daily(TODAY), ORDER_DETAILS)
 
 
 def yesterdays_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows that today's extract lands: those last updated yesterday."""
-    sources = Sources.from_folder(spark, data_dir).received_before(TODAY)
+    sources = Sources.from_folder(spark, data_dir)
     masters = [entity for entity in ENTITIES if entity.change_date == LAST_UPDATE.name]
     state = load_bronze(sources, new_warehouse(spark), Run.daily(TODAY), masters)
     return union_all(
@@ -239,12 +239,11 @@ def revenue_through_all_dimensions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def breaches_of_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The required columns and widths that an initial load reports as broken in the sources."""
-    state = full_load(Sources.from_folder(spark, data_dir), Scope(gold=()))
-    return state.read(BREACHES).select("table_name", "column_name", "rule", "breaching_rows")
+    """The required columns and widths that an initial load reports as broken, in any layer."""
+    return full_load(Sources.from_folder(spark, data_dir)).read(BREACHES).drop("run_date")
 
 
 def yearly_revenue_after_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year in the stored fact after three runs. Renewed lines count once."""
-    state = after_three_runs(spark, data_dir, FACT_MART)
+    state = after_three_runs(spark, data_dir)
     return kpis.yearly_revenue(StoredSales(state, TODAY))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ TODAY = date(2025, 7, 31)
 THREE_RUNS = (Run(FIRST_RUN), Run.daily(YESTERDAY), Run.daily(TODAY))
 
 # The fact and the dimensions that it points at.
-FACT_MART = Scope(gold=[table for table in GOLD_TABLES if table is not CUSTSEGMENT_DIM], logs=False)
+FACT_MART = Scope(gold=[table for table in GOLD_TABLES if table is not CUSTSEGMENT_DIM])
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -61,14 +61,20 @@ def full_load(sources: Sources, scope: Scope = WHOLE_WAREHOUSE) -> State:
     return run_initial_load(sources, new_warehouse(sources.spark), TODAY, scope=scope)
 
 
+def daily_runs(
+    sources: Sources, warehouse: Warehouse, first: date, scope: Scope = WHOLE_WAREHOUSE
+) -> Iterator[State]:
+    """An initial run on `first` and a daily run on each day since, with the state after each."""
+    yield run_initial_load(sources.received_before(first), warehouse, first, scope=scope)
+    for days in range(1, (TODAY - first).days + 1):
+        yield run_daily_load(sources, warehouse, first + timedelta(days), scope=scope)
+
+
 def three_runs(
     sources: Sources, scope: Scope = WHOLE_WAREHOUSE, warehouse: Warehouse | None = None
 ) -> Iterator[State]:
-    """An initial run two days ago and a daily run on each day since, with the state after each."""
-    warehouse = warehouse or new_warehouse(sources.spark)
-    yield run_initial_load(sources.received_before(FIRST_RUN), warehouse, FIRST_RUN, scope=scope)
-    for day in (YESTERDAY, TODAY):
-        yield run_daily_load(sources, warehouse, day, scope=scope)
+    """The `daily_runs` from two days ago."""
+    return daily_runs(sources, warehouse or new_warehouse(sources.spark), FIRST_RUN, scope)
 
 
 def after_three_runs(spark: SparkSession, data_dir: str, scope: Scope = WHOLE_WAREHOUSE) -> State:

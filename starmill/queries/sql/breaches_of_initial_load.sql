@@ -1,10 +1,3 @@
--- The required columns and widths that an initial load reports as broken in the sources.
--- uses: cells, required_columns, widths
-SELECT entity AS table_name, column_name,
-    if(cell IS NULL, 'not null', 'at most ' || max_length || ' characters') AS rule,
-    count(*) AS breaching_rows
-FROM cells
-LEFT JOIN required_columns USING (entity, column_name)
-LEFT JOIN widths USING (column_name)
-WHERE length(cell) > max_length OR (in_bronze AND cell IS NULL)
-GROUP BY ALL
+-- The required columns and widths that an initial load reports as broken, in any layer.
+-- uses: runs.full, breaches
+SELECT * EXCLUDE (run_date) FROM breaches

@@ -1,5 +1,5 @@
 -- The versions of the fact in natural values. One is current from its run until before its
--- next_run.
+-- next_run. dimension_versions are the from_run of its customer, employee, shipper and product.
 -- uses: order_states, line_states, customer_versions, employee_versions, product_versions
 -- uses: shipper_versions
 WITH snapshots AS (
@@ -47,7 +47,7 @@ WITH snapshots AS (
     QUALIFY content IS DISTINCT FROM
         lag(content) OVER (PARTITION BY order_id, source_product_id ORDER BY run)
 ), chained AS (
-    SELECT * EXCLUDE (run, run_date, dimension_versions, content, run_with_lines),
+    SELECT * EXCLUDE (run, run_date, content, run_with_lines),
         CASE WHEN lag(run) OVER by_run IS NULL THEN order_date ELSE run_date END AS valid_from,
         run AS from_run,
         coalesce(lead(run) OVER by_run, run_with_lines, 99) AS next_run

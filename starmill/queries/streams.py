@@ -11,8 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.audits.counts import monthly_counts
 from starmill.functions.dates import month_start
-from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, PRODUCTS, RECEIVED_DATE
+from starmill.model.entities import (
+    CUSTOMERS,
+    ENTITIES,
+    ORDER_DETAILS,
+    ORDERS,
+    PRODUCTS,
+    RECEIVED_DATE,
+)
+from starmill.model.run import Run
+from starmill.plans.jobs import load_from_bronze
 from starmill.queries.scenario import MONTH_START, TODAY, YEAR_AGO, new_warehouse
 from starmill.runtime.parallel import in_parallel
 from starmill.runtime.staging import new_folder, stage
@@ -23,22 +33,34 @@ from starmill.streaming.job import StreamJob
 from starmill.streaming.landing import Landing
 
 
-def _replay(sources: Sources, job: StreamJob | Landing) -> None:
+def _replay(sources: Sources, job: StreamJob, *, at_once: bool = False) -> None:
     spark, received = sources.spark, F.col(RECEIVED_DATE.name)
     inbox = Inbox(spark, new_folder(spark, "inbox"))
     old, new = received < YEAR_AGO, received >= MONTH_START
-    for instalment in (old, ~old & ~new, new):
+    for instalment in [F.lit(True)] if at_once else [old, ~old & ~new, new]:
         deliveries = [partial(inbox.deliver, e, sources[e].where(instalment)) for e in job.entities]
         in_parallel(spark, deliveries)
         job.start(inbox).awaitTermination()
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all sources from streams, load the warehouse from there, and count it by order month.
+
+    Orders and lines come in instalments, and each small master table in one.
+    """
+    sources, warehouse = Sources.from_folder(spark, data_dir), new_warehouse(spark)
+    for entity in ENTITIES:
+        _replay(sources, Landing(warehouse, entity), at_once=entity not in (ORDERS, ORDER_DETAILS))
+    return monthly_counts(load_from_bronze(warehouse, Run(TODAY)))
+
+
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order lines exactly once, and count the stored table per day received."""
-    job = Landing(spark, new_folder(spark, "landing"), ORDER_DETAILS)
+    job = Landing(new_warehouse(spark), ORDER_DETAILS)
     _replay(Sources.from_folder(spark, data_dir), job)
     return (
-        job.read()
+        job.warehouse.latest()
+        .read(ORDER_DETAILS.bronze)
         .groupBy("received_date")
         .agg(
             F.count("*").alias("row_count"),

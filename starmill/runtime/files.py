@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,20 @@ def create_file(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(location)
 
 
-def write_parquet(rows: DataFrame, folder: str, *, dictionary: bool = True) -> None:
+def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """All files below the folders. The names of partitions do not become columns."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, dictionary: bool = True
+) -> None:
     """Write a new folder. Nobody learns its name before that is done, so it needs no marker."""
     options = {
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         "parquet.enable.dictionary": dictionary,
     }
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 
 class OwnFolder:

@@ -15,13 +15,15 @@ from starmill.runtime.files import write_parquet
 PATIENCE_SECONDS = 60.0
 
 
-def write_measured(rows: DataFrame, folder: str, aggregates: Sequence[str]) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, folder: str, aggregates: Sequence[str], partition_by: Sequence[str] = ()
+) -> dict[str, Any]:
     """Write a new folder and return the named SQL `aggregates` of its rows.
 
     If the observed values do not arrive, they are computed from the written files.
     """
     observation, values = Observation(), {}
-    write_parquet(rows.observe(observation, *map(F.expr, aggregates)), folder)
+    write_parquet(rows.observe(observation, *map(F.expr, aggregates)), folder, partition_by)
     waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
     waiting.start()
     waiting.join(PATIENCE_SECONDS)

@@ -1,39 +1,41 @@
 """A warehouse folder: Parquet tables that are published together, one load at a time.
 
     <root>/<layer>/<table>/<load>-<random>/    what one load wrote; never changed afterwards
+        _closed=false/[_slice=<n>/]            rows that it added or carried over
+        _closed=true/[_slice=<n>/]             rows that it closed: the history
     <root>/_published/<load>.json              which of those folders make up each table
 
 A load writes new folders and then its list. Readers start from the newest list, so they never see
 a load that is running or has stopped, and every earlier load stays readable.
 
-Tables with a key are written as change sets (see `operators.merge`). A row is live unless a later
-load closed its key, so a day's load writes that day's changes and not the table.
+Large tables are partitioned into slices. A merge overwrites the slices that it touches and no
+others, so reading the live rows is always a plain scan.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.model.table import Table
-from starmill.operators.constraints import breaches_per_rule
+from starmill.operators.constraints import breaches_per_rule, longest_per_rule
 from starmill.operators.frames import no_rows, shaped_like
-from starmill.operators.merge import CLOSED
+from starmill.operators.joins import lookup
+from starmill.operators.merge import CLOSED, additions
 from starmill.runtime import files
 from starmill.runtime.measuring import write_measured
 
-Narrowing = Callable[[DataFrame], DataFrame]
+_LOAD, _SLICE = "_load", "_slice"
+_OPEN_ROWS, _CLOSED_ROWS = f"{CLOSED}=false", f"{CLOSED}=true"
 
-_LOAD = "_load"
-
-# Parts are rewritten into fewer once readers would have to combine more than this.
-MAX_LIVE_PARTS = 16
+# A slice that has been appended to this often is overwritten too, so small files do not pile up.
+MAX_APPENDS = 16
 
 
 class NotLoaded(LookupError):
@@ -46,10 +48,10 @@ class ConcurrentLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of one table, relative to the root, and what was observed while it was written.
+    """What one load wrote to a table: its folder below the root, and what was observed on the way.
 
-    `breaches` counts the added rows that break each of the table's `constraints.rules`. An appended
-    part may have a `label`. A `compacted` part repeats the live rows of those before it.
+    For each of the table's `constraints.rules`, `breaches` counts the added rows that break it and
+    `longest` is their greatest length. An appended part may have a `label`.
     """
 
     folder: str
@@ -57,17 +59,20 @@ class Part:
     added: int
     closed: int
     breaches: list[int]
+    longest: list[int | None]
     last_key: int | None
+    slices: list[str]
     label: str | None = None
-    compacted: bool = False
 
 
 @dataclass(frozen=True)
 class Stored:
-    """The schema that a table was created with, and its parts from oldest to newest."""
+    """A table's schema, its parts from oldest to newest, and each folder's `live` slices."""
 
     schema: str
     parts: tuple[Part, ...] = ()
+    live: Mapping[str, list[str]] = field(default_factory=dict)
+    last_key: int = 0
 
 
 @dataclass
@@ -91,76 +96,86 @@ class State:
         return table.path in self.tables
 
     def parts(self, table: Table, since: int = 0) -> list[Part]:
-        """What the loads after `since` wrote to the table, apart from compactions."""
-        return [
-            part for part in self._stored(table).parts if part.load > since and not part.compacted
-        ]
+        """What the loads after `since` wrote. A table without history may list only the last."""
+        return [part for part in self._stored(table).parts if part.load > since]
 
     def last_load(self, table: Table) -> int:
         """The load that last wrote to the table; 0 if none has since it was created or reset."""
         return max((part.load for part in self.parts(table)), default=0)
 
     def last_key(self, table: Table) -> int:
-        """The greatest stored surrogate key; 0 if there is none."""
-        return max((part.last_key or 0 for part in self.parts(table)), default=0)
+        """The greatest surrogate key given out so far; 0 if there is none."""
+        return self._stored(table).last_key
+
+    def locations(self, table: Table) -> list[str]:
+        """The folders that hold all rows, closed versions included if the table keeps history."""
+        history = self._closed(table) if table.flag else []
+        return self._live(table) + history
 
     def read(self, table: Table) -> DataFrame:
         """All rows, closed versions included if the table keeps history."""
-        closing = [part for part in self.parts(table) if part.closed and table.flag]
-        if not closing:
-            return self.live(table)
-        return self.live(table).union(self._scan(table, closing).where(CLOSED).drop(CLOSED, _LOAD))
+        return self._scan(table, self.locations(table)).drop(_LOAD)
 
-    def live(self, table: Table, *, since: int = 0, narrow: Narrowing | None = None) -> DataFrame:
-        """The rows that no load has closed.
+    def live(self, table: Table, *, since: int = 0) -> DataFrame:
+        """The rows that no load has closed. `since` keeps those added after that load."""
+        rows = self._scan(table, self._live(table))
+        return (rows.where(f"{_LOAD} > {since}") if since else rows).drop(_LOAD)
 
-        `since` keeps those written after that load. `narrow` is a filter, such as a semi join, to
-        apply straight after the scan and so before anything is shuffled.
-        """
-        parts = self.parts(table, since) if since else self._live_parts(table)
-        rows = self._scan(table, parts).where(f"NOT {CLOSED}")
-        if narrow and parts:
-            rows = narrow(rows)
-        if closing := [part for part in parts[1:] if part.closed]:
-            identity = f"struct({', '.join(table.key)}, {_LOAD}) AS gone"
-            gone = self._scan(table, closing).where(CLOSED).selectExpr(identity)
-            same_key = " AND ".join(f"{name} = gone.{name}" for name in table.key)
-            rows = rows.join(gone, F.expr(f"{same_key} AND {_LOAD} < gone.{_LOAD}"), "anti")
-        return rows.drop(CLOSED, _LOAD)
-
-    def current(
-        self, table: Table, *, since: int = 0, narrow: Narrowing | None = None
-    ) -> DataFrame:
+    def current(self, table: Table, *, since: int = 0) -> DataFrame:
         """The live rows without a dimension's unknown member, which is no version of anything."""
-        rows = self.live(table, since=since, narrow=narrow)
+        rows = self.live(table, since=since)
         return rows.where(table.flag) if table.flag else rows
 
-    def changes(self, table: Table, since: int = 0) -> DataFrame:
-        """The change sets of the loads after `since`."""
-        return self._scan(table, self.parts(table, since)).drop(_LOAD)
+    def among(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The live rows that equal some row of `keys` in all its columns, nulls included.
+
+        Only the slices that those keys fall in are read.
+        """
+        slices = None
+        if table.slicing and self._live(table):
+            slices = {name for (name,) in keys.selectExpr(table.slicing).distinct().collect()}
+        rows = self._scan(table, self._live(table, slices)).drop(_LOAD)
+        return lookup(rows, keys.distinct(), keys.columns, "semi", null_safe=True)
 
     def added(self, table: Table, since: int = 0) -> DataFrame:
-        """The rows that the loads after `since` added, as they were then."""
-        return self.changes(table, since).where(f"NOT {CLOSED}").drop(CLOSED)
+        """The rows that the `parts` after load `since` added, as they were then."""
+        parts = self.parts(table, since)
+        folders = [f"{self.root}/{part.folder}/{_OPEN_ROWS}" for part in parts if part.added]
+        return self._scan(table, folders).drop(_LOAD)
+
+    def changes(self, table: Table, since: int = 0) -> DataFrame:
+        """The change sets of the `parts` after load `since`."""
+        closed = self._scan(table, self._closed(table, since)).drop(_LOAD)
+        return additions(self.added(table, since)).union(closed.selectExpr("*", "true"))
 
     def _stored(self, table: Table) -> Stored:
         if not self.has(table):
             raise NotLoaded(f"{table.path} has not been created in {self.root}")
         return self.tables[table.path]
 
-    def _live_parts(self, table: Table) -> Sequence[Part]:
-        parts = self._stored(table).parts
-        return parts[max((n for n, part in enumerate(parts) if part.compacted), default=0) :]
+    def _live(self, table: Table, slices: Collection[str] | None = None) -> list[str]:
+        return self._locate(self._stored(table).live, slices)
 
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def _locate(self, live: Mapping[str, list[str]], slices: Collection[str] | None) -> list[str]:
+        return [
+            f"{self.root}/{folder}/{_OPEN_ROWS}" + (f"/{_SLICE}={name}" if name else "")
+            for folder, names in live.items()
+            for name in names
+            if slices is None or name in slices
+        ]
+
+    def _closed(self, table: Table, since: int = 0) -> list[str]:
+        parts = self.parts(table, since)
+        return [f"{self.root}/{part.folder}/{_CLOSED_ROWS}" for part in parts if part.closed]
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """Folders never change, so each combination of them is listed only once."""
-        folders = [f"{self.root}/{part.folder}" for part in parts if part.added or part.closed]
         if not folders:
-            return no_rows(self.spark, table).selectExpr("*", f"false {CLOSED}", f"0 {_LOAD}")
-        schema = f"{table.ddl}, {CLOSED} boolean, {_LOAD} int"
+            return no_rows(self.spark, table).selectExpr("*", f"0 {_LOAD}")
+        schema = f"{table.ddl}, {_LOAD} int"
         identity = (schema, *folders)
         if identity not in self._scans:
-            self._scans[identity] = self.spark.read.schema(schema).parquet(*folders)
+            self._scans[identity] = files.read_parquet(self.spark, schema, folders)
         return self._scans[identity]
 
 
@@ -178,23 +193,29 @@ class Draft(State):
         """Create the tables anew: empty, with their declared schemas."""
         self.tables.update({table.path: Stored(table.ddl) for table in tables})
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._set_parts(table, [self._write(table, rows, self.load)])
+    def replace(self, table: Table, rows: DataFrame, checked: str = "true") -> None:
+        """Make `rows` the table's whole content. Breaches count where the SQL `checked` holds."""
+        part = self._write(table, rows, checked=checked)
+        self.reset([table])
+        self._add(table, part, {})
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key, in place of any added under the same `label`."""
-        self._gather_small_parts(table)
-        others = [old for old in self._stored(table).parts if label is None or old.label != label]
-        self._set_parts(table, [*others, self._write(table, rows, self.load, label=label)])
+        labels = {part.folder: part.label for part in self.parts(table) if part.label}
+        live = self._stored(table).live
+        loose = {folder: names for folder, names in live.items() if folder not in labels}
+        appends = Counter(name for names in loose.values() for name in names)
+        crowded = [name for name, count in appends.items() if count >= MAX_APPENDS]
+        others = {folder: live[folder] for folder in labels if labels[folder] != label}
+        part = self._write(table, rows, label=label)
+        self._add(table, part, others | self._overwrite(table, loose, crowded, part))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply a change set to a table with a key, at most once per load."""
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
-        self._compact_if_due(table)
-        part = self._write(table, changes, self.load, closed=CLOSED)
-        self._set_parts(table, [*self._stored(table).parts, part])
+        part = self._write(table, changes, closed=CLOSED)
+        self._add(table, part, self._overwrite(table, self._stored(table).live, part.slices, part))
 
     def written(self, table: Table) -> DataFrame:
         """The change set that this load wrote to the table."""
@@ -213,40 +234,71 @@ class Draft(State):
             raise ConcurrentLoad(f"load {self.load} of {self.root} is already published") from error
         return Warehouse(self.spark, self.root).at(self.load)
 
-    def _set_parts(self, table: Table, parts: Iterable[Part]) -> None:
-        self.tables[table.path] = Stored(table.ddl, tuple(parts))
-
-    def _compact_if_due(self, table: Table) -> None:
-        """Rewrite the live rows as one part. Older parts stay listed only if they hold history."""
-        if len(self._live_parts(table)) < MAX_LIVE_PARTS:
-            return
-        history = self.parts(table) if table.flag else []
-        whole = self._write(table, self.live(table), self.last_load(table), compacted=bool(history))
-        self._set_parts(table, [*history, whole])
-
-    def _gather_small_parts(self, table: Table) -> None:
-        """Keep frequent appends from piling up, without rewriting the large parts each time."""
-        parts = self.parts(table)
-        loose = [part for part in parts if part.label is None and part.load < self.load]
-        if len(loose) < MAX_LIVE_PARTS:
-            return
-        small = sorted(loose, key=lambda part: part.added)[: len(loose) // 2 + 1]
-        gathered = self._write(table, self._scan(table, small), max(part.load for part in small))
-        self._set_parts(table, [*(part for part in parts if part not in small), gathered])
+    def _add(self, table: Table, part: Part, live: dict[str, list[str]]) -> None:
+        """Earlier parts stay listed if they hold history or numbered rows, or have a label."""
+        keeps_all = table.flag or table.surrogate in table.key
+        parts = [p for p in self.parts(table) if keeps_all or p.label not in (None, part.label)]
+        last_key = max(self.last_key(table), part.last_key or 0)
+        live = live | {part.folder: self._open_slices(table, part.folder) if part.added else []}
+        self.tables[table.path] = Stored(table.ddl, (*parts, part), live, last_key)
+
+    def _overwrite(
+        self, table: Table, live: Mapping[str, list[str]], slices: Collection[str], part: Part
+    ) -> dict[str, list[str]]:
+        """`live` after some slices have moved to a new folder, less the rows that `part` closed."""
+        staying = {f: [name for name in names if name not in slices] for f, names in live.items()}
+        if moving := self._locate(live, slices):
+            rows = self._scan(table, moving)
+            if part.closed:
+                closed = self._scan(table, [f"{self.root}/{part.folder}/{_CLOSED_ROWS}"])
+                rows = lookup(rows, closed.select(*table.key), table.key, "anti", null_safe=True)
+            folder = self._new_folder(table)
+            rows, columns = _sliced(rows, table)
+            files.write_parquet(rows, f"{self.root}/{folder}/{_OPEN_ROWS}", columns)
+            staying[folder] = self._open_slices(table, folder)
+        return {folder: names for folder, names in staying.items() if names}
+
+    def _open_slices(self, table: Table, folder: str) -> list[str]:
+        if not table.slicing:
+            return [""]
+        found = files.matching(self.spark, f"{self.root}/{folder}/{_OPEN_ROWS}/{_SLICE}=*")
+        return [location.rpartition("=")[2] for location in found]
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.path}/{self.load:06d}-{uuid4().hex}"
 
     def _write(
-        self, table: Table, rows: DataFrame, load: int, closed: str = "false", **traits: object
+        self,
+        table: Table,
+        rows: DataFrame,
+        closed: str = "false",
+        checked: str = "true",
+        label: str | None = None,
     ) -> Part:
-        folder = f"{table.path}/{load:06d}-{uuid4().hex}"
-        stamped = shaped_like(rows, table, extra=[f"{closed} AS {CLOSED}", f"{load} AS {_LOAD}"])
+        stamps = [f"{closed} AS {CLOSED}", f"{self.load} AS {_LOAD}"]
+        rows, columns = _sliced(shaped_like(rows, table, extra=stamps), table)
+        is_checked = f"NOT {CLOSED} AND {checked}"
         measures = (
             f"count_if(NOT {CLOSED}) AS added",
             f"count_if({CLOSED}) AS closed",
-            f"{breaches_per_rule(table, among=f'NOT {CLOSED}')} AS breaches",
+            f"{breaches_per_rule(table, is_checked)} AS breaches",
+            f"{longest_per_rule(table, is_checked)} AS longest",
             f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
+            f"sort_array(collect_set({_SLICE if table.slicing else repr('')})) AS slices",
         )
-        observed = write_measured(stamped, f"{self.root}/{folder}", measures)
-        return Part(folder, load, **observed, **traits)
+        folder = self._new_folder(table)
+        observed = write_measured(rows, f"{self.root}/{folder}", measures, [CLOSED, *columns])
+        return Part(folder, self.load, **observed, label=label)
+
+
+def _sliced(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
+    """The rows, gathered so that a task writes few slices, and the columns to partition them by.
+
+    Rebalancing splits a slice that is too large for one task, such as that of a huge order.
+    """
+    if not table.slicing:
+        return rows, []
+    return rows.selectExpr("*", f"{table.slicing} AS {_SLICE}").hint("rebalance", _SLICE), [_SLICE]
 
 
 class Warehouse:
@@ -268,7 +320,7 @@ class Warehouse:
             raise NotLoaded(f"{self.root} has no load {load}")
         listing = json.loads(files.read_text(self.spark, _listing(self.root, load)))
         tables = {
-            path: Stored(stored["schema"], tuple(Part(**part) for part in stored["parts"]))
+            path: Stored(**stored | {"parts": tuple(Part(**part) for part in stored["parts"])})
             for path, stored in listing["tables"].items()
         }
         run_date = listing["run_date"] and date.fromisoformat(listing["run_date"])
@@ -282,14 +334,14 @@ class Warehouse:
     def unused_folders(self, keep_loads: int = 1) -> list[str]:
         """The folders that none of the last `keep_loads` loads needs, for retention to remove.
 
-        They are left by stopped runs, replaced tables and compaction. The library never deletes
+        They are left by stopped runs and overwritten tables or slices. The library never deletes
         them, since a reader may still hold an older load. Those of a running load are listed too.
         """
         last = self._last_published()
         kept = (self.at(load) for load in range(max(last - keep_loads, 0) + 1, last + 1))
-        needed = {
-            part.folder for state in kept for table in state.tables.values() for part in table.parts
-        }
+        tables = [stored for state in kept for stored in state.tables.values()]
+        needed = {part.folder for stored in tables for part in stored.parts}
+        needed.update(*(stored.live for stored in tables))
         found = files.matching(self.spark, f"{self.root}/[a-z]*/*/[0-9]*-*")
         return sorted(folder for folder in found if "/".join(folder.split("/")[-3:]) not in needed)
 

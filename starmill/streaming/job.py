@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +24,8 @@ class Batch:
     """The newly arrived rows of each entity, the day it is now, and that of the batch before."""
 
     rows: Mapping[Entity, DataFrame]
-    day: date
-    previous_day: date
+    day: date | None
+    previous_day: date | None
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self.rows[entity]
@@ -41,11 +40,11 @@ class StreamJob(ABC):
     warehouse has one writer, so each job that runs continuously needs a folder of its own.
     """
 
-    name: ClassVar[str]
-    reads: ClassVar[Mapping[Entity, Sequence[str]]]
-    tables: ClassVar[tuple[Table, ...]]
+    name: str
+    reads: Mapping[Entity, Sequence[str]]
+    tables: tuple[Table, ...]
 
-    def __init__(self, warehouse: Warehouse, today: Callable[[], date]) -> None:
+    def __init__(self, warehouse: Warehouse, today: Callable[[], date] | None) -> None:
         """`today` is asked once per batch, so a job that runs for days keeps up with the date."""
         self.warehouse = warehouse
         self._today = today
@@ -78,7 +77,7 @@ class StreamJob(ABC):
         draft = self.warehouse.begin()
         if draft.batches.get(self.name, -1) >= batch_id:
             return
-        day = max(self._today(), draft.run_date or date.min)
+        day = max(self._today(), draft.run_date or date.min) if self._today else draft.run_date
         with staging_scope(draft.spark):
             staged = stage(with_row_ids(rows), reader=draft.spark)
             arrived = {

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from starmill.model.entities import BRONZE_ROW, Entity
+from starmill.operators.frames import shaped_like
+from starmill.operators.numbering import assign_keys
+from starmill.plans.bronze import stream_name
+from starmill.sources.warehouse import Draft, Warehouse
+from starmill.streaming.job import Batch, StreamJob
 
-from starmill.model.entities import Entity
-from starmill.streaming.inbox import Inbox, trigger
 
+class Landing(StreamJob):
+    """Appends every arriving row of one source, unchanged, to the bronze table that loads read.
 
-class Landing:
-    """Appends every arriving row of one source, unchanged, to a Parquet table under `folder`.
-
-    Spark's file sink lists the files of each finished batch, and readers go by that list. A stop
-    at any moment therefore loses nothing, and the restart repeats nothing.
+    Landing is no run, and leaves the warehouse's date alone. Order lines get their order's date
+    when silver is loaded. Reset bronze after that load, to start on the next extract.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, entity: Entity) -> None:
-        self._spark = spark
-        self._entity = entity
-        self._table = f"{folder}/{entity.bronze.path}"
-        self._progress = f"{folder}/_progress/{entity.bronze.path}"
-
-    @property
-    def entities(self) -> tuple[Entity, ...]:
-        return (self._entity,)
-
-    def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-        """Start from the saved progress. Without an interval, stop once the inbox is drained."""
-        writer = inbox.stream(self._entity).writeStream.option("checkpointLocation", self._progress)
-        return writer.trigger(**trigger(every)).start(self._table, format="parquet")
+    def __init__(self, warehouse: Warehouse, entity: Entity) -> None:
+        super().__init__(warehouse, today=None)
+        self.name, self.tables = stream_name(entity), (entity.bronze,)
+        self.reads = {entity: entity.source.columns}
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self._entity.source.ddl).parquet(self._table)
+    def update(self, draft: Draft, batch: Batch) -> None:
+        (entity,) = self.entities
+        arrived = batch[entity].drop(BRONZE_ROW.name)
+        numbered = assign_keys(arrived, BRONZE_ROW.name, draft.last_key(entity.bronze))
+        draft.append(entity.bronze, shaped_like(numbered, entity.bronze, fill=True))

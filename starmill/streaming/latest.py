@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from starmill.model.entities import Entity
 from starmill.model.table import Table
-from starmill.operators.joins import among
 from starmill.operators.merge import keep_greatest
 from starmill.operators.survivors import survivors
 from starmill.sources.warehouse import Draft
@@ -19,13 +18,14 @@ def survivor_table(name: str, entity: Entity, through: str | None = None) -> Tab
     """
     ranking = entity.ranking
     kept = ranking[: ranking.index(through) + 1] if through else ranking
-    return Table("live", name, entity.source.pick(*entity.key, *kept), entity.key)
+    fields = entity.source.pick(*entity.key, *kept)
+    return Table("live", name, fields, entity.key, slicing=entity.silver.slicing)
 
 
 def merge_survivors(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Merge arriving rows into a survivor table, and return the change set that was written."""
     ranking = table.columns[len(table.key) :]
-    stored = draft.live(table, narrow=among(rows.select(*table.key)))
+    stored = draft.among(table, rows.select(*table.key))
     arrived = survivors(rows, table.key, ranking)
     draft.merge(table, keep_greatest(stored, arrived, table.key, ranking))
     return draft.written(table)

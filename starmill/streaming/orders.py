@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starmill.functions.status import UNCOMPLETED_ORDER, screening_reason
 from starmill.model.entities import BRONZE_ROW, ORDERS, RECEIVED_DATE
 from starmill.model.run import Run
-from starmill.model.table import Field, Table
-from starmill.operators.joins import among, lookup
+from starmill.model.table import BY_ORDER, Field, Table
+from starmill.operators.joins import lookup
 from starmill.operators.survivors import mark_duplicates
 from starmill.plans import silver
 from starmill.runtime.parallel import in_parallel
@@ -30,9 +30,10 @@ SCREENED_ORDERS = Table(
     "live",
     "screened_orders",
     (*ORDERS.source.fields, Field("fingerprint", "binary"), Field("outcome")),
+    slicing=BY_ORDER,
 )
-PASSED_ORDERS = Table("live", "passed_orders", ORDERS.source.fields)
-REJECTED_ORDERS = Table("live", "rejected_orders", ORDERS.rejects.fields)
+PASSED_ORDERS = Table("live", "passed_orders", ORDERS.source.fields, slicing=BY_ORDER)
+REJECTED_ORDERS = Table("live", "rejected_orders", ORDERS.rejects.fields, slicing=BY_ORDER)
 
 ORDER_SURVIVORS = survivor_table("order_survivors", ORDERS)
 
@@ -52,8 +53,8 @@ class OrderScreening(StreamJob):
         rows = batch[ORDERS]
         outcome, ordered = F.col("outcome"), F.col("order_date")
 
-        originals = draft.read(SCREENED_ORDERS).where(outcome != ORDERS.duplicate_reason)
-        seen = originals.transform(among(rows.select("order_id")))
+        earlier = draft.among(SCREENED_ORDERS, rows.select("order_id"))
+        seen = earlier.where(outcome != ORDERS.duplicate_reason)
         marked = lookup(
             mark_duplicates(rows, ["fingerprint"], [RECEIVED_DATE.name], BRONZE_ROW.name),
             seen.selectExpr("fingerprint", "true AS seen_before"),

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from starmill.analytics.history import daily_states
 from starmill.model.entities import PRODUCTS
-from starmill.model.table import Table, validity
+from starmill.model.table import Table, id_ranges, validity
 from starmill.operators.history import chain_versions
-from starmill.operators.joins import among
 from starmill.operators.merge import difference
 from starmill.sources.warehouse import Draft
 from starmill.streaming.job import Batch, StreamJob
 
 # The source's own dates are stored too: a later row for the same day is ranked against them.
 PRODUCT_HISTORY = Table(
-    "live", "product_history", (*PRODUCTS.source.fields, *validity()), ("product_id", "valid_from")
+    "live",
+    "product_history",
+    (*PRODUCTS.source.fields, *validity()),
+    key=("product_id", "valid_from"),
+    slicing=id_ranges("product_id"),
 )
 
 
@@ -26,7 +29,7 @@ class ProductHistory(StreamJob):
 
     def update(self, draft: Draft, batch: Batch) -> None:
         arrived = batch[PRODUCTS].select(*PRODUCTS.source.columns)
-        stored = draft.live(PRODUCT_HISTORY, narrow=among(arrived.select(*PRODUCTS.key)))
+        stored = draft.among(PRODUCT_HISTORY, arrived.select(*PRODUCTS.key))
         known = stored.select(*arrived.columns).union(arrived)
         versions = chain_versions(daily_states(known, PRODUCTS), PRODUCTS.key)
         draft.merge(PRODUCT_HISTORY, difference(stored, versions))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from starmill.functions.money import line_revenue, total_or_zero
 from starmill.functions.status import churn_label
 from starmill.model.entities import ORDER_DETAILS, ORDERS
-from starmill.model.table import TOTAL, Field, Table
-from starmill.operators.joins import among
-from starmill.operators.merge import difference, signed
+from starmill.model.table import BY_ORDER, TOTAL, Field, Table
+from starmill.operators.joins import lookup
+from starmill.operators.merge import additions, difference, signed
+from starmill.operators.totals import carry_totals
 from starmill.plans.silver import cleanse
 from starmill.sources.warehouse import Draft, State, Warehouse
 from starmill.streaming.job import Batch, StreamJob
@@ -27,6 +28,7 @@ ORDER_TOTALS = Table(
     "order_totals",
     (*ORDERS.source.pick("order_id", "order_date"), *_LINE_TOTALS),
     key=ORDERS.key,
+    slicing=BY_ORDER,
 )
 DAILY_REVENUE = Table(
     "live",
@@ -46,6 +48,7 @@ CUSTOMER_ACTIVITY = Table(
         Field("churn_status"),
     ),
     key=("customer_id",),
+    slicing="string(pmod(hash(customer_id), 32))",
 )
 
 
@@ -68,7 +71,7 @@ class DailyRevenue(StreamJob):
         ).unionByName(batch[ORDERS].select("order_id", "order_date"), allowMissingColumns=True)
 
         # An order's survivor is the row with the greatest date, so that date is all it takes.
-        stored = draft.live(ORDER_TOTALS, narrow=among(news.select("order_id")))
+        stored = draft.among(ORDER_TOTALS, news.select("order_id"))
         totals = (
             stored.unionByName(news)
             .groupBy("order_id")
@@ -100,9 +103,9 @@ def revenue_until(state: State, as_of: date) -> DataFrame:
 class CustomerActivity(StreamJob):
     """Keeps each known customer's number of orders, last order and churn status.
 
-    `customers` has one row per `customer_id`, with `company_name`. Only customers who gained or
-    lost an order in a batch are counted again, except in the first batch of a day, when anyone may
-    churn.
+    `customers` has one row per `customer_id`, with `company_name`. A customer's figures move by the
+    orders that a batch gives or takes. Only the first batch of a day counts everyone again, because
+    then anyone may churn, a future order may fall due, or a new customer may have become known.
     """
 
     name = "customer_activity"
@@ -116,16 +119,22 @@ class CustomerActivity(StreamJob):
         self.customers = customers
 
     def update(self, draft: Draft, batch: Batch) -> None:
-        changes = merge_survivors(draft, ORDER_OWNERS, batch[ORDERS])
-        touched = among(changes.select("customer_id")) if batch.day == batch.previous_day else None
-        counts = (
-            draft.live(ORDER_OWNERS, narrow=touched)
-            .where(F.col("order_date") <= batch.day)
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("order_count"), F.max("order_date").alias("last_order"))
+        def due(rows: DataFrame) -> DataFrame:
+            dated = rows.withColumnRenamed("order_date", "last_order")
+            return dated.where(F.col("last_order") <= batch.day)
+
+        changes = due(merge_survivors(draft, ORDER_OWNERS, batch[ORDERS]))
+        orders = due(draft.live(ORDER_OWNERS))
+        if batch.day == batch.previous_day:
+            carried = stored = draft.among(CUSTOMER_ACTIVITY, changes.select("customer_id"))
+        else:
+            stored = draft.live(CUSTOMER_ACTIVITY)
+            carried, changes = stored.limit(0), additions(orders)
+        known = lookup(changes, self.customers, "customer_id", "semi")
+        counts = carry_totals(
+            carried, known, orders, key="customer_id", latest="last_order", count="order_count"
         )
         activity = counts.join(self.customers, "customer_id").withColumn(
             "churn_status", churn_label(F.col("last_order"), batch.day)
         )
-        stored = draft.live(CUSTOMER_ACTIVITY, narrow=touched)
         draft.merge(CUSTOMER_ACTIVITY, difference(stored, activity))

@@ -102,4 +102,4 @@ def test_streams(spark, run, two_orders, warehouse, tmp_path):
         f"show live/customer_activity --warehouse {warehouse.root}"
     )
     run(f"land orders --inbox {tmp_path}/inbox --warehouse {tmp_path}/landed")
-    assert spark.read.parquet(f"{tmp_path}/landed/bronze/orders").count() == 2
+    assert "|bronze|orders|2|2|" in run(f"audit counts --warehouse {tmp_path}/landed")

@@ -172,9 +172,10 @@ def test_later_runs_get_higher_keys(loaded):
 
 def test_breaches_are_loaded_and_reported(loaded):
     assert listed(loaded.read(BREACHES)) == [
-        ("2024-03-16", "bronze", "customers", "city", "at most 15 characters", 1),
-        ("2024-03-16", "gold", "customers_dim", "city", "at most 15 characters", 1),
-        ("2024-03-16", "gold", "customers_dim", "customer_name", "not null", 1),
+        ("2024-03-16", "bronze", "customers", "city", "at most 15 characters", 1, 16),
+        ("2024-03-16", "gold", "customers_dim", "city", "at most 15 characters", 1, 16),
+        ("2024-03-16", "gold", "customers_dim", "customer_name", "not null", 1, None),
+        ("2024-03-16", "silver", "customers", "city", "at most 15 characters", 1, 16),
     ]
 
 

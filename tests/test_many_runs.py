@@ -1,13 +1,14 @@
-"""A longer life of a warehouse, with uneven extracts and frequent compaction, against SQL."""
+"""A longer life of a warehouse, with uneven extracts, against SQL."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmill.audits.counts import table_counts
-from starmill.model.star import ORDERS_FACT
+from starmill.audits.counts import growth, table_counts
+from starmill.model.star import CUSTOMER_TOTALS, ORDERS_FACT
 from starmill.operators.frames import labelled, union_all
-from starmill.plans import fact, jobs, marts, silver
+from starmill.plans import fact, jobs, marts
 from starmill.queries import sql
 from starmill.runtime.staging import new_folder
 from starmill.sources import warehouse as store
@@ -36,14 +37,11 @@ def folder(spark, tmp_path_factory):
 def states(spark, folder):
     sources = Sources.from_folder(spark, folder)
     warehouse = store.Warehouse(spark, new_folder(spark, "warehouse"))
-    with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(store, "MAX_LIVE_PARTS", 2)
-        patched.setattr(silver, "SMALL_TABLE_ROWS", 0)
-        jobs.run_initial_load(sources.received_before(day(INITIAL)), warehouse, day(INITIAL))
-        after_each = [marts.refresh_monthly_revenue(warehouse)]
-        for run_date, since in LATER.items():
-            jobs.run_daily_load(sources, warehouse, day(run_date), since=day(since))
-            after_each.append(marts.refresh_monthly_revenue(warehouse))
+    jobs.run_initial_load(sources.received_before(day(INITIAL)), warehouse, day(INITIAL))
+    after_each = [marts.refresh_monthly_revenue(warehouse)]
+    for run_date, since in LATER.items():
+        jobs.run_daily_load(sources, warehouse, day(run_date), since=day(since))
+        after_each.append(marts.refresh_monthly_revenue(warehouse))
     return after_each
 
 
@@ -72,3 +70,14 @@ def test_every_version_of_the_fact(states, folder):
 def test_the_monthly_summary_follows_the_fact(states, folder):
     summaries = union_all(state.read(marts.MONTHLY_REVENUE) for state in states)
     assert_matches(summaries, folder, "monthly_revenue_refresh")
+
+
+def test_the_rows_that_each_run_added_and_closed(states, folder):
+    assert_matches(growth(states), folder, "warehouse_month_of_daily_loads")
+
+
+def test_the_customer_totals_follow_the_fact(states):
+    for state in states:
+        by_customer = state.current(ORDERS_FACT).groupBy("customer_id")
+        expected = by_customer.agg(F.max("order_date"), F.count("*"), F.sum("revenue"))
+        assert listed(state.read(CUSTOMER_TOTALS)) == listed(expected)

@@ -12,7 +12,7 @@ from starmill.analytics.sales import SourceSales
 from starmill.catalogue import ANALYSES
 from starmill.model.entities import ORDER_DETAILS, ORDERS, PRODUCTS
 from starmill.model.run import Run
-from starmill.operators.joins import among, lookup
+from starmill.operators.joins import lookup
 from starmill.operators.skew import KeySpread
 from starmill.operators.survivors import mark_duplicates, survivors
 from starmill.plans import bronze
@@ -113,12 +113,9 @@ def test_the_daily_window_reaches_the_scan(sources, plan, entity, column):
     assert "LessThan(received_date,2025-07-31)" in explained
 
 
-def test_the_smallest_key_of_a_batch_reaches_the_scan_of_the_stored_table(sources, plan):
-    stored = sources[ORDER_DETAILS]
-    batch = bronze.extract(sources, ORDERS, Run.daily(TODAY)).select("order_id")
-    narrowed = stored.transform(among(batch))
-    assert listed(narrowed) == listed(stored.join(batch, "order_id", "semi"))
-    assert "GreaterThanOrEqual(order_id,ScalarSubquery" in plan(narrowed)
+def test_the_smallest_order_of_a_day_reaches_the_scan_of_the_lines(sources, plan):
+    lines = bronze.extract(sources, ORDER_DETAILS, Run.daily(TODAY))
+    assert "GreaterThanOrEqual(order_id,ScalarSubquery" in plan(lines)
 
 
 def test_a_kpi_reads_only_the_tables_and_columns_that_it_needs(sources, plan):
@@ -136,7 +133,7 @@ def test_analyses_stay_in_the_jvm_and_have_no_product_joins(sources, plan, name)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", explained)
 
 
-def test_a_daily_load_writes_only_its_changes(sources):
+def test_a_daily_change_set_holds_only_its_changes(sources):
     *_, state = three_runs(sources, Scope([ORDER_DETAILS], gold=()))
     initial, *daily = state.parts(ORDER_DETAILS.silver)
     assert all(0 < part.added + part.closed < initial.added / 50 for part in daily)

@@ -8,8 +8,10 @@ from random import Random
 import pytest
 
 from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
+from starmill.model.run import Run
+from starmill.plans import jobs
 from starmill.queries import sql
-from starmill.queries.scenario import TODAY
+from starmill.queries.scenario import TODAY, full_load
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft
 from starmill.streaming import orders, products, summaries
@@ -17,7 +19,7 @@ from starmill.streaming.inbox import Inbox
 from starmill.streaming.landing import Landing
 from tests.support.comparison import assert_same_rows, connect
 from tests.support.messy import messy_rows
-from tests.support.rows import customer, frame, line, listed, order, write_sources
+from tests.support.rows import customer, frame, line, listed, order, sources_of, write_sources
 
 ROWS = messy_rows(seed=7)
 
@@ -130,10 +132,22 @@ def test_a_batch_that_crashes_counts_once_after_the_restart(
     ]
 
 
-def test_landing_keeps_repeated_rows_and_restarts_add_none(spark, inbox, tmp_path):
-    job = Landing(spark, str(tmp_path / "landing"), ORDER_DETAILS)
-    for arriving in ([line(1), line(1)], [line(1), line(2)]):
-        deliver(inbox, ORDER_DETAILS, arriving)
-        job.start(inbox).awaitTermination()
-    job.start(inbox).awaitTermination()
-    assert listed(job.read(), "order_id") == [(1,), (1,), (1,), (2,)]
+def test_landed_rows_load_like_a_batch_and_restarts_add_none(spark, warehouse, inbox):
+    arrivals = [
+        (ORDER_DETAILS, [line(1), line(1)]),
+        (ORDERS, [order(1), order(1, order_date="2024-03-05")]),
+        (ORDER_DETAILS, [line(1), line(2)]),
+        (ORDER_DETAILS, []),
+    ]
+    for entity, arriving in arrivals:
+        if arriving:
+            deliver(inbox, entity, arriving)
+        Landing(warehouse, entity).start(inbox).awaitTermination()
+    both = [ORDERS, ORDER_DETAILS]
+    streamed = jobs.load_silver(warehouse, Run(TODAY), both)
+
+    rows = {e.name: [row for sent, some in arrivals if sent is e for row in some] for e in both}
+    batch = full_load(sources_of(spark, **rows), jobs.Scope(both, gold=()))
+    assert listed(streamed.read(ORDER_DETAILS.bronze), "order_id") == [(1,), (1,), (1,), (2,)]
+    for table in (table for entity in both for table in (entity.silver, entity.rejects)):
+        assert listed(streamed.read(table)) == listed(batch.read(table))

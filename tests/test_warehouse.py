@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmill.audits.counts import table_counts
-from starmill.model.table import Field, Table, validity
+from starmill.model.table import Field, Table, id_ranges, validity
 from starmill.operators.merge import difference, version_by_effective_date
 from starmill.sources import warehouse as store
 from tests.support.rows import frame, listed
@@ -13,6 +13,7 @@ from tests.support.rows import frame, listed
 FIELDS = (Field("k", "int"), Field("v", "int"))
 LOG = Table("test", "log", FIELDS)
 LATEST = Table("test", "latest", FIELDS, ("k",))
+SLICED = Table("test", "sliced", FIELDS, ("k",), slicing=id_ranges("k"))
 HISTORY = Table("test", "history", (*FIELDS, *validity()), ("k",), "valid_flag")
 
 
@@ -57,8 +58,8 @@ def test_appending_under_a_label_replaces_only_that_label(spark, warehouse):
     assert listed(draft.read(LOG), "v") == [(1,), (2,), (3,), (4,)]
 
 
-def test_frequent_appends_are_gathered_into_few_parts(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_PARTS", 3)
+def test_frequent_appends_are_gathered_into_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
     for value in range(8):
         draft = warehouse.begin()
         draft.create([LOG])
@@ -66,7 +67,7 @@ def test_frequent_appends_are_gathered_into_few_parts(spark, warehouse, monkeypa
         assert listed(draft.written(LOG), "v") == [(value,)]
         state = draft.publish()
     assert (
-        len(state.parts(LOG)) <= 3
+        len(state.locations(LOG)) <= 3
         and listed(state.read(LOG), "v") == [(value,) for value in range(8)]
     )
 
@@ -92,9 +93,7 @@ def test_folders_of_replaced_tables_and_stopped_loads_are_listed_as_unused(spark
     assert loads == [["000001", "000003"], ["000003"]]
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
-def test_a_key_can_be_removed_and_come_back(spark, warehouse, monkeypatch, max_parts):
-    monkeypatch.setattr(store, "MAX_LIVE_PARTS", max_parts)
+def test_a_key_can_be_removed_and_come_back(spark, warehouse):
     for wanted in ([(1, 1), (2, 1)], [(2, 2)], [(1, 1), (2, 2)], [(1, 1), (2, 2)], []):
         draft = warehouse.begin()
         draft.create([LATEST])
@@ -104,8 +103,7 @@ def test_a_key_can_be_removed_and_come_back(spark, warehouse, monkeypatch, max_p
         assert listed(table_counts(state, [LATEST]), "row_count") == [(len(wanted),)]
 
 
-def test_compaction_changes_neither_rows_nor_history_nor_changes(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_PARTS", 2)
+def test_overwriting_changes_neither_rows_nor_history_nor_changes(spark, warehouse):
     for load in range(1, 7):
         draft = warehouse.begin()
         draft.create([HISTORY])
@@ -124,3 +122,25 @@ def test_compaction_changes_neither_rows_nor_history_nor_changes(spark, warehous
     ]
     assert listed(state.current(HISTORY, since=4), "k", "v") == [(0, 6), (5, 5), (6, 6)]
     assert listed(table_counts(state, [HISTORY]), "row_count", "current_rows") == [(12, 7)]
+
+
+def test_an_old_correction_reads_and_overwrites_only_its_own_slice(spark, warehouse):
+    def merge(rows):
+        draft, batch = warehouse.begin(), frame(spark, SLICED.ddl, rows)
+        draft.create([SLICED])
+        stored = draft.among(SLICED, batch.select("k"))
+        draft.merge(SLICED, difference(stored, batch))
+        return stored.inputFiles(), draft.publish().read(SLICED)
+
+    _, before = merge([(k, 0) for k in (None, -5, 1, 40_000, 40_001, 2_000_000_000)])
+    read, after = merge([(40_000, 1)])
+    touched = {*read, *(set(before.inputFiles()) ^ set(after.inputFiles()))}
+    assert read and all("/_slice=32768/" in name for name in touched)
+    assert listed(merge([(None, 2), (-5, 3)])[1]) == [
+        (None, 2), (-5, 3), (1, 0), (40_000, 1), (40_001, 0), (2_000_000_000, 0),
+    ]
+
+
+def test_sparse_ids_fall_into_a_bounded_number_of_slices(spark):
+    ids = spark.range(200_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS k")
+    assert 1000 < ids.selectExpr(id_ranges("k")).distinct().count() < 6000
