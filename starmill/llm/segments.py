@@ -12,8 +12,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 8 << 20
-REMEMBERED_SEGMENTS = 1_000_000
+CHUNK_BYTES = 3 << 20
+REMEMBERED_SEGMENTS = 400_000
 _NEW_AT_ONCE = 20_000
 
 
