@@ -18,7 +18,9 @@ BLOCK_TAGS = HEADINGS | LAYOUT_TAGS | FURNITURE_TAGS | frozenset(
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTROL_TAGS = frozenset("audio button canvas label object select svg template video".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 IGNORED_TAGS = frozenset("body head html".split())
 
 # The open elements that a start tag ends, besides the paragraph that every block ends.

@@ -38,7 +38,7 @@ def extract_main_text(
 
     A path is content if it scores at least `threshold` times the page's best, so tied paths are all
     kept. Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by a line break in page order; `<br>` ends a block. A null page, like one with no article,
+    joined by a line break in page order; `<br>` ends a block. A null page, or one with no article,
     gives an empty text. Every row is handled alone, so repeated rows and null ids need no rule.
     """
     extract = per_text(pages.sparkSession, partial(main_text, threshold=threshold), "string")

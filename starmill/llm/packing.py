@@ -119,7 +119,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: its `ids`, padded to the context size, and the `lengths` of its pieces."""
+    """A row per sequence: its `ids`, padded to the context size, and its pieces' `lengths`."""
     gathered = pieces.groupBy("step_id", "sequence_id", "context_size").agg(
         F.sort_array(F.collect_list(F.struct("offset", "length")))["length"].alias("lengths"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),

@@ -98,7 +98,8 @@ def top_inner_products(
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
     named = rows.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
+        F.col(id_col).cast("long").alias("id"),
+        F.col(vector_col).cast("array<long>").alias("vector"),
     )
     return (
         named.where(F.col("id").isNotNull() & (length <= MAX_LENGTH))
@@ -183,7 +184,8 @@ def _search_shard(
         bucket = _Vectors(shard.slice(start, bucket_rows), width)
         for rows, columns in _candidates(queries, bucket, leaders.bar_scores):
             # Doubles multiply fastest, and are exact as long as no partial sum passes 2**53.
-            kind = np.float64 if queries.lengths[rows].max() * bucket.lengths[0] < 2**52 else np.int64
+            bound = queries.lengths[rows].max() * bucket.lengths.max()
+            kind = np.float64 if bound < 2**52 else np.int64
             products = queries.values[rows].astype(kind) @ bucket.values[columns].astype(kind).T
             scores = products.astype(np.int64)
             if skip_own:

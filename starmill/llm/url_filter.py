@@ -79,7 +79,7 @@ class UrlVocabulary:
 
     def _whole_terms(self, url: str) -> Iterator[tuple[str, float | None]]:
         """Matches that fill a run of letters, alone or with others: `freebets`, but not `essex`."""
-        matches = [(last + 1 - len(hit[0]), last + 1, hit) for last, hit in self._automaton.iter(url)]
+        matches = [(at + 1 - len(hit[0]), at + 1, hit) for at, hit in self._automaton.iter(url)]
         opened = {start for start, _, _ in matches if not url[start - 1 : start].isalpha()}
         closed = {end for _, end, _ in matches if not url[end : end + 1].isalpha()}
         for start, end, _ in matches:

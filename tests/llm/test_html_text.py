@@ -13,21 +13,22 @@ from starmill.llm import queries
 from starmill.llm.html_text import extract_main_text, main_text
 from tests.llm.support import plan_of, table
 
-FIRST = "The river rose overnight, and by morning, to nobody's surprise, the low road was shut. " * 3
+FIRST = "The river rose overnight, and by morning, to nobody's surprise, the road was shut. " * 3
 SECOND = "Ferries ran all day; the last one, late as ever, left at ten. Nobody was hurt. " * 3
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Boats</h2><p>{SECOND}<p>Ok<ul><li>oars<li>ropes</ul>"
 ARTICLE = "\n".join(["Flood", FIRST.strip(), "Boats", SECOND.strip(), "Ok", "oars", "ropes"])
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">All the news, every day.</a></ul>'
 CHATTER = f"<p>{'Well, I for one, having read this twice, cannot agree. ' * 30}</p>"
 NOTE = "We use cookies, as everybody does. Carry on to accept them."
+SCRAPS = [*"<>/=\"' &#;x\n", "<p>", "</p>", "<td>", "<nav>", "<!--", "<a "]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}"
     f"<footer>{NOTE}</footer></article><aside>{CHATTER}</aside></main><footer>{NOTE}</footer>",
     "classes": f'<div id="header">Site</div><div class="page has-sidebar"><div class="post">{BODY}'
     f'<div class="ad-slot">{NOTE}</div></div><div id="comments"><article>{CHATTER}</article></div>',
-    "no hints": f'<div class="a">{LINKS}</div><div class="b">{NOTE}</div><div class="c">{BODY}</div>'
-    f'<div class="d"><h3>More</h3><p>{NOTE}</p></div>',
+    "no hints": f'<div class="a">{LINKS}</div><div class="b">{NOTE}</div>'
+    f'<div class="c">{BODY}</div><div class="d"><h3>More</h3><p>{NOTE}</p></div>',
     "bare wrappers": f"<div>{LINKS}</div><div>{BODY}</div><div><p>{NOTE}</p></div>",
     "unmarked comments": f'<div class="x">{BODY}</div><div class="y">{CHATTER * 2}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><p>{NOTE}</table>",
@@ -65,7 +66,7 @@ def test_markup_is_read_as_a_browser_would(html, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;x\n", "<p>", "</p>", "<td>", "<nav>", "<!--", "<a "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -51,7 +51,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = settle(apply(spark, docs, str(tmp_path)))
         survivors.append(sorted(row.doc_id for row in docs.collect()))
-    assert survivors == [[3, 4, 5, 6, 7, 8, 9], [3, 4, 6, 7, 8, 9], [3, 4, 6, 8, 9], [3, 4, 6, 8, 9]]
+    assert survivors == [
+        [3, 4, 5, 6, 7, 8, 9], [3, 4, 6, 7, 8, 9], [3, 4, 6, 8, 9], [3, 4, 6, 8, 9],
+    ]
     left = {3: texts[3], 4: lines[4], 6: story, 8: passage, 9: lines[5]}
     assert sorted(docs.collect()) == [(n, text, "en", "web", len(text)) for n, text in left.items()]
 

@@ -17,7 +17,8 @@ def brute_force(text: str | None) -> dict:
     copies = [line for at, line in enumerate(lines) if words_of(line) and line in lines[:at]]
 
     def share(starts, n):
-        return sum(len(words[at]) for at in {s + k for s in starts for k in range(n)}) / (total or 1)
+        covered = {start + k for start in starts for k in range(n)}
+        return sum(len(words[at]) for at in covered) / (total or 1)
 
     expected = {
         "n_words": len(words),
@@ -78,7 +79,8 @@ def test_each_rule_rejects_its_own_kind_of_repetition(spark):
 
 
 def test_the_query_equals_brute_force_in_one_pass_without_a_shuffle(spark, data_dir):
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, data_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     verdicts = queries.repetition_verdicts(spark, data_dir)
     assert plan_of(verdicts).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(verdicts)
     rows = verdicts.collect()

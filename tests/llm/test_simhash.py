@@ -49,7 +49,9 @@ def clustered(seed: int, count: int) -> list[int]:
     return sorted({(value ^ chance.choice([0, *bits[:3]])) - 2**63 for value in values})
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "A b A b a B", " ".join(prose(1, 70_000))], ids=len)
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS[1:], "A b A b a B", " ".join(prose(1, 70_000))], ids=len
+)
 def test_fingerprints_equal_a_plain_vote(text):
     assert fingerprint(text) % 2**64 == plain_fingerprint(text)
 

@@ -38,7 +38,8 @@ def samples(kind: str) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "kind", ["uneven lengths", "tight clusters", "ties and zeros", "opposed to all", "beyond doubles"]
+    "kind",
+    ["uneven lengths", "tight clusters", "ties and zeros", "opposed to all", "beyond doubles"],
 )
 def test_pruning_keeps_the_exact_result(spark, kind):
     rows = list(enumerate(samples(kind).tolist()))

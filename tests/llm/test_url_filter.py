@@ -74,5 +74,6 @@ def test_the_query_judges_every_page_without_reading_its_html(spark, data_dir):
     for row in rows:
         labels = row.host.split(".")
         domains = {".".join(labels[at:]) for at in range(len(labels))}
-        fitting = [r for r in queries.URL_RULES if r.host in domains and row.path.startswith(r.path)]
+        of_host = [rule for rule in queries.URL_RULES if rule.host in domains]
+        fitting = [rule for rule in of_host if row.path.startswith(rule.path)]
         assert row.rule == max((rule.host + rule.path for rule in fitting), key=len, default=None)
