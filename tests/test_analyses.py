@@ -26,7 +26,7 @@ def folder(spark, tmp_path_factory):
                 1, order_date="2023-01-30", required_date="2023-01-31", shipped_date="2023-02-02"
             ),
             order(2, order_date="2023-03-31", ship_country=None),
-            order(3, order_date="2023-01-31", shipped_date="2023-02-01"),
+            order(3, customer_id="C2", order_date="2023-01-31", shipped_date="2023-02-01"),
             order(
                 4, order_date="2024-05-01", required_date="2025-07-30", shipped_date=None, **LATE
             ),

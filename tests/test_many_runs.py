@@ -15,7 +15,7 @@ from starmill.sources import warehouse as store
 from starmill.sources.raw import Sources
 from tests.support.comparison import assert_same_rows, connect
 from tests.support.messy import messy_rows, with_huge_order
-from tests.support.rows import day, write_sources
+from tests.support.rows import day, listed, write_sources
 
 INITIAL = "2025-01-31"
 
