@@ -42,6 +42,11 @@ class PassageRule:
         """The shingles in a passage."""
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def crowded_hashes(self) -> int:
+        """A passage that is not the first with this many of its min-hashes cannot be a source."""
+        return self.hashes - self.enough_hashes + 1
+
     def shingles(self, text: str) -> np.ndarray:
         return rolling_hashes(word_hashes(text), self.shingle_words)
 
@@ -87,7 +92,8 @@ def compact_windows(texts: Sequence[str], rule: PassageRule) -> Iterator[Windows
 
         owner = np.searchsorted(ends, centre, "right")
         shape = (owner << 16 | last - first).view(np.uint64)
-        needed = _occurrence((passages[first] * BASE + passages[last]) * BASE + shape) < 2
+        twin = previous_equal(((passages[first] * BASE + passages[last]) * BASE + shape) * BASE)
+        needed = (twin < 0) | (twin[twin] < 0)
         start = (ends - sizes)[owner]
         columns = (owner, hashed[centre], first - start, centre - start, last - start)
         yield Windows(*(values[needed] for values in columns))
@@ -121,14 +127,6 @@ def _subtree_bounds(nodes: np.ndarray, ranks: np.ndarray, length: int) -> tuple[
     return fenced[left] + 1, fenced[right] - 1
 
 
-def _occurrence(values: np.ndarray) -> np.ndarray:
-    """How many equal values precede each one."""
-    order = np.argsort(values, kind="stable")
-    numbers = np.empty(len(values), np.int64)
-    numbers[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
-    return numbers
-
-
 def overlaps(first: np.ndarray, last: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted ranges that cover exactly the positions inside `depth` or more of the given ones."""
     opening = np.sort(first)[depth - 1 :]
@@ -148,11 +146,11 @@ def compare(
     equal = np.flatnonzero(differing[rule.span :] == differing[: -rule.span])
     if not differing[-1]:
         return equal, equal + rule.passage_words, equal
+    ordered = np.sort(theirs)
+    shared = np.flatnonzero(ordered.take(np.searchsorted(ordered, own), mode="clip") == own)
     union = _distinct_counts(np.column_stack([own, theirs]).ravel(), 2 * rule.span)[::2]
     common = _distinct_counts(own, rule.span) + _distinct_counts(theirs, rule.span) - union
     similar = np.flatnonzero(common / union >= rule.similarity)
-    ordered = np.sort(theirs)
-    shared = np.flatnonzero(ordered.take(np.searchsorted(ordered, own), mode="clip") == own)
     starts = shared[np.searchsorted(shared, similar)]
     ends = shared[np.searchsorted(shared, similar + rule.span) - 1] + rule.shingle_words
     return starts, ends, equal
@@ -165,10 +163,16 @@ def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     return cover_counts(counted_from, positions + 1, len(values) - width + 1)
 
 
-def previous_equal(values: np.ndarray) -> np.ndarray:
-    """The position of the nearest equal value before each one, or -1."""
-    order = np.argsort(values, kind="stable")
-    repeats = values[order[1:]] == values[order[:-1]]
-    previous = np.full(len(values), -1)
-    previous[order[1:][repeats]] = order[:-1][repeats]
+def previous_equal(hashes: np.ndarray) -> np.ndarray:
+    """The position of the nearest equal hash before each one, or -1.
+
+    Positions ride in the low bits, because sorting values is far quicker than sorting indices.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes * BASE & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(tagged) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
+    previous = np.full(len(hashes), -1)
+    previous[order[repeats + 1]] = order[repeats]
     return previous

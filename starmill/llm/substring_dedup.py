@@ -118,11 +118,12 @@ def _later(rows: DataFrame, key: str, position: str) -> DataFrame:
 
 def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, the `candidates` to compare it with, and its `crowded` ranges of passages."""
-    collision = F.struct("place", "original.doc", "original.variant", F.expr("original.place AS at"))
+    collision = F.expr("struct(place, original.doc, original.variant, original.place AS theirs)")
     collisions = (
         _later(windows, "min_hash", "place")
         .groupBy(*_KEY)
         .agg(F.collect_set(collision).alias("collisions"))
+        .where(F.size("collisions") >= min(rule.enough_hashes, rule.crowded_hashes))
     )
     joined = _per_document(
         partial(_join_intervals, rule=rule),
@@ -149,7 +150,7 @@ def _join_intervals(collisions: pa.ListScalar, rule: PassageRule) -> dict[str, A
     depth = cover_counts(first, last + 1, last.max() + 1)
     return {
         "candidates": sorted(set(_tuples(*(values[meets] for values in columns)))),
-        "crowded": _tuples(*true_runs(depth > rule.hashes - rule.enough_hashes)),
+        "crowded": _tuples(*true_runs(depth >= rule.crowded_hashes)),
     }
 
 
@@ -210,6 +211,8 @@ def _verify(
             # Overlapping passages of one text are alike without repeating anything.
             if high - low < rule.span or (source["is_own"] and shift < rule.passage_words):
                 continue
+            if is_exact[low : high - rule.span + 1].all():
+                continue
             facing = theirs[low - offset : high - offset]
             starts, ends, equal = compare(shingles[low:high], facing, rule)
             words = is_repeat[low : high + rule.shingle_words - 1]
