@@ -24,7 +24,7 @@ def test_blank_text_is_not_null(spark):
 def test_a_row_is_bad_once_however_many_rules_it_breaks(spark):
     table = Table("test", "t", (Field("a", required=True), Field("b", width=1)))
     rows = frame(spark, table.ddl, [(None, "xx"), ("a", None), ("a", "xx")])
-    assert tuple(constraints.breach_counts(rows, table).first()) == (3, 2, [1, 2])
+    assert tuple(constraints.breach_counts(rows, table).first()) == (3, 2, [1, 2], [None, 2])
 
 
 def test_keys_with_a_null_part_are_not_repeats(spark):
