@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from itertools import count
 
@@ -14,21 +15,27 @@ from starmill.runtime.staging import stage, staging_scope
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as it has ended."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Stage `rows` in the shared folder, and let Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return stage(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def settle_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Settle the result of `compute`, and remove the tables that it staged on the way."""
+    """Settle the result of `compute`, and remove what it staged and shuffled on the way."""
     outside = copy_context()
-    with staging_scope(spark):
+    with staging_scope(spark), releasing_shuffles(spark):
         return outside.run(settle, compute())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starmill.llm.frames import settle, with_fields
+from starmill.llm.frames import settle, settle_only, with_fields
 from starmill.llm.workers import per_text
 from starmill.operators.graph import find_roots
 from starmill.operators.joins import lookup
@@ -61,21 +61,32 @@ def link_replies(
         F.col(role_col).cast("string").alias("role"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
+    parsed = settle_only(messages.sparkSession, lambda: _parsed(named))
+    links = settle(_links(parsed)).hint("merge")
+    return parsed.join(links, "message_id").select(
+        "conv_id", "turn", "role", "text", "message_id", "parent_id", "parent_turn", "quote_level"
+    )
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
     order = ["conv_id", "turn", "role", F.xxhash64("text")]
-    numbered = assign_keys(named.distinct(), "message_id", order=order)
+    numbered = assign_keys(messages.distinct(), "message_id", order=order)
     parse = per_text(messages.sparkSession, parse_message, _PARSED)
-    parsed = settle(with_fields(numbered, parse(F.col("text"))))
+    return with_fields(numbered, parse(F.col("text")))
+
 
+def _links(parsed: DataFrame) -> DataFrame:
+    """What each message answers. Only numbers and hashes take part, and no text."""
     # As a struct, a null thread equals itself.
     threaded = parsed.withColumn("thread", F.struct("conv_id"))
-    answers = parsed.join(_quoted_parents(threaded), "message_id", "left").withColumns(
-        {"thread": F.struct("conv_id"), "answered": F.expr("coalesce(original, message_id - 1)")}
+    answers = threaded.join(_quoted_parents(threaded), "message_id", "left").withColumn(
+        "answered", F.expr("coalesce(original, message_id - 1)")
     )
     parents = threaded.selectExpr(
         "thread", "message_id AS answered", "message_id AS parent_id", "turn AS parent_turn"
     )
     return lookup(answers, parents, ["answered", "thread"], "left").select(
-        "conv_id", "turn", "role", "text", "message_id", "parent_id", "parent_turn", "quote_level"
+        "message_id", "parent_id", "parent_turn", "quote_level"
     )
 
 
@@ -107,18 +118,7 @@ def build_dialogues(replies: DataFrame, part_messages: int = 256) -> DataFrame:
     `text`, and `is_context` for the copy) and their `text` in ChatML. A null role reads `unknown`.
     """
     replies = settle(replies)
-    first_answers = (
-        replies.where("parent_id IS NOT NULL")
-        .groupBy(F.col("parent_id").alias("parent"))
-        .agg(F.min("message_id").alias("node"))
-    )
-    nodes = replies.selectExpr("message_id AS node").join(first_answers, "node", "left")
-    places = find_roots(nodes).selectExpr("node", "root", "depth")
-    contexts = nodes.where("parent IS NULL").join(
-        replies.where("parent_id IS NOT NULL").selectExpr("message_id AS node", "parent_id"), "node"
-    )
-    places = places.union(contexts.selectExpr("parent_id", "node", "-1"))
-
+    places = settle_only(replies.sparkSession, lambda: _places(replies))
     entry = F.expr("struct(depth, struct(turn, role, text, depth < 0 AS is_context) AS message)")
     parts = (
         lookup(places, replies, {"node": "message_id"})
@@ -142,6 +142,20 @@ def build_dialogues(replies: DataFrame, part_messages: int = 256) -> DataFrame:
     return parts.withColumn("text", F.array_join(lines, ""))
 
 
+def _places(replies: DataFrame) -> DataFrame:
+    """Where each `node` stands: the `root` that opens its dialogue, and its `depth` below that."""
+    first_answers = (
+        replies.where("parent_id IS NOT NULL")
+        .groupBy(F.col("parent_id").alias("parent"))
+        .agg(F.min("message_id").alias("node"))
+    )
+    messages = replies.selectExpr("message_id AS node", "parent_id")
+    nodes = settle(messages.join(first_answers, "node", "left"))
+    branches = nodes.where("parent IS NULL AND parent_id IS NOT NULL")
+    places = find_roots(nodes).selectExpr("node", "root", "depth")
+    return places.union(branches.selectExpr("parent_id", "node", "-1"))
+
+
 def parse_message(text: str) -> dict[str, Any]:
     """A message's own `text`, and hashes of the passages that it has `written` and `quoted`."""
     lines = _levelled_lines(text)
