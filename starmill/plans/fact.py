@@ -161,7 +161,7 @@ def _rows_to_compare(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
         ],
     )
     headed = touched.union(lines.select("order_id")).distinct()
-    return lookup(orders, headed, "order_id", "semi"), lines, stored
+    return orders.join(headed, "order_id", "semi"), lines, stored
 
 
 def load(draft: Draft, as_of: date) -> None:

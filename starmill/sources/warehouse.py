@@ -8,8 +8,8 @@
 A load writes new folders and then its list. Readers start from the newest list, so they never see
 a load that is running or has stopped, and every earlier load stays readable.
 
-Large tables are partitioned into slices. A merge overwrites the slices that it touches and no
-others, so reading the live rows is always a plain scan.
+Large tables are partitioned into slices. A merge overwrites the slices in which it closes rows and
+appends to the others, so reading the live rows is always a plain scan.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _OPEN_ROWS, _CLOSED_ROWS = f"{CLOSED}=false", f"{CLOSED}=true"
 # A slice that has been appended to this often is overwritten too, so small files do not pile up.
 MAX_APPENDS = 16
 
+# Closed keys up to this measured size are broadcast, and their slices copied without a shuffle.
+MAX_BROADCAST_KEY_BYTES = 8 << 20
+
 
 class NotLoaded(LookupError):
     """The warehouse lacks a table or a load that was asked for."""
@@ -51,7 +54,8 @@ class Part:
     """What one load wrote to a table: its folder below the root, and what was observed on the way.
 
     For each of the table's `constraints.rules`, `breaches` counts the added rows that break it and
-    `longest` is their greatest length. An appended part may have a `label`.
+    `longest` is their greatest length. `slices` are those in which it closed rows, and `key_bytes`
+    is the size of those rows' keys. An appended part may have a `label`.
     """
 
     folder: str
@@ -62,6 +66,7 @@ class Part:
     longest: list[int | None]
     last_key: int | None
     slices: list[str]
+    key_bytes: int = 0
     label: str | None = None
 
 
@@ -204,18 +209,16 @@ class Draft(State):
         labels = {part.folder: part.label for part in self.parts(table) if part.label}
         live = self._stored(table).live
         loose = {folder: names for folder, names in live.items() if folder not in labels}
-        appends = Counter(name for names in loose.values() for name in names)
-        crowded = [name for name, count in appends.items() if count >= MAX_APPENDS]
         others = {folder: live[folder] for folder in labels if labels[folder] != label}
         part = self._write(table, rows, label=label)
-        self._add(table, part, others | self._overwrite(table, loose, crowded, part))
+        self._add(table, part, others | self._overwrite(table, loose, part))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply a change set to a table with a key, at most once per load."""
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
         part = self._write(table, changes, closed=CLOSED)
-        self._add(table, part, self._overwrite(table, self._stored(table).live, part.slices, part))
+        self._add(table, part, self._overwrite(table, self._stored(table).live, part))
 
     def written(self, table: Table) -> DataFrame:
         """The change set that this load wrote to the table."""
@@ -243,17 +246,20 @@ class Draft(State):
         self.tables[table.path] = Stored(table.ddl, (*parts, part), live, last_key)
 
     def _overwrite(
-        self, table: Table, live: Mapping[str, list[str]], slices: Collection[str], part: Part
+        self, table: Table, live: Mapping[str, list[str]], part: Part
     ) -> dict[str, list[str]]:
-        """`live` after some slices have moved to a new folder, less the rows that `part` closed."""
+        """`live` less the rows that `part` closed. Their slices move, and so do crowded ones."""
+        appends = Counter(name for names in live.values() for name in names)
+        slices = {*part.slices, *(name for name, count in appends.items() if count >= MAX_APPENDS)}
         staying = {f: [name for name in names if name not in slices] for f, names in live.items()}
         if moving := self._locate(live, slices):
-            rows = self._scan(table, moving)
+            rows, few_closed = self._scan(table, moving), part.key_bytes <= MAX_BROADCAST_KEY_BYTES
             if part.closed:
                 closed = self._scan(table, [f"{self.root}/{part.folder}/{_CLOSED_ROWS}"])
-                rows = lookup(rows, closed.select(*table.key), table.key, "anti", null_safe=True)
+                keys = closed.select(*table.key).hint("broadcast" if few_closed else "merge")
+                rows = lookup(rows, keys, table.key, "anti", null_safe=True)
             folder = self._new_folder(table)
-            rows, columns = _sliced(rows, table)
+            rows, columns = _sliced(rows, table, gather=not (part.closed and few_closed))
             files.write_parquet(rows, f"{self.root}/{folder}/{_OPEN_ROWS}", columns)
             staying[folder] = self._open_slices(table, folder)
         return {folder: names for folder, names in staying.items() if names}
@@ -278,27 +284,36 @@ class Draft(State):
         stamps = [f"{closed} AS {CLOSED}", f"{self.load} AS {_LOAD}"]
         rows, columns = _sliced(shaped_like(rows, table, extra=stamps), table)
         is_checked = f"NOT {CLOSED} AND {checked}"
+        slice_name = _SLICE if table.slicing else "''"
         measures = (
             f"count_if(NOT {CLOSED}) AS added",
             f"count_if({CLOSED}) AS closed",
             f"{breaches_per_rule(table, is_checked)} AS breaches",
             f"{longest_per_rule(table, is_checked)} AS longest",
             f"max(bigint({table.surrogate or 'NULL'})) AS last_key",
-            f"sort_array(collect_set({_SLICE if table.slicing else repr('')})) AS slices",
+            f"sort_array(collect_set(if({CLOSED}, {slice_name}, NULL))) AS slices",
+            f"coalesce(sum(if({CLOSED}, {_key_bytes(table)}, 0)), 0) AS key_bytes",
         )
         folder = self._new_folder(table)
         observed = write_measured(rows, f"{self.root}/{folder}", measures, [CLOSED, *columns])
         return Part(folder, self.load, **observed, label=label)
 
 
-def _sliced(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
-    """The rows, gathered so that a task writes few slices, and the columns to partition them by.
+def _key_bytes(table: Table) -> str:
+    """SQL for the size of a row's key: a word per column, and the bytes of its texts."""
+    texts = (field.name for field in table.pick(*table.key) if field.type in ("string", "binary"))
+    return " + ".join([str(8 * len(table.key)), *(f"zeroifnull(octet_length({t}))" for t in texts)])
+
+
+def _sliced(rows: DataFrame, table: Table, *, gather: bool = True) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns to partition them by. `gather` makes a task write few slices.
 
     Rebalancing splits a slice that is too large for one task, such as that of a huge order.
     """
     if not table.slicing:
         return rows, []
-    return rows.selectExpr("*", f"{table.slicing} AS {_SLICE}").hint("rebalance", _SLICE), [_SLICE]
+    rows = rows.selectExpr("*", f"{table.slicing} AS {_SLICE}")
+    return rows.hint("rebalance", _SLICE) if gather else rows, [_SLICE]
 
 
 class Warehouse:

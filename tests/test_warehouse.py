@@ -6,7 +6,7 @@ import pytest
 
 from starmill.audits.counts import table_counts
 from starmill.model.table import Field, Table, id_ranges, validity
-from starmill.operators.merge import difference, version_by_effective_date
+from starmill.operators.merge import additions, difference, version_by_effective_date
 from starmill.sources import warehouse as store
 from tests.support.rows import frame, listed
 
@@ -141,6 +141,45 @@ def test_an_old_correction_reads_and_overwrites_only_its_own_slice(spark, wareho
     ]
 
 
+def test_a_merge_that_only_adds_keeps_the_stored_files_until_they_are_many(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
+    folders = []
+    for k in range(4):
+        draft = warehouse.begin()
+        draft.create([SLICED])
+        draft.merge(SLICED, additions(frame(spark, SLICED.ddl, [(k, 0)])))
+        folders.append(set(draft.publish().locations(SLICED)))
+    assert folders[0] < folders[1] < folders[2] and len(folders[3]) == 2
+    assert listed(warehouse.latest().read(SLICED)) == [(k, 0) for k in range(4)]
+
+
+@pytest.mark.parametrize(("key", "shuffles"), [("short", False), ("long" * 50, True)])
+def test_slices_are_copied_without_a_shuffle_unless_the_closed_keys_are_large(
+    spark, warehouse, monkeypatch, key, shuffles
+):
+    named = Table("test", "named", (Field("k"), Field("v", "int")), ("k",), slicing="'0'")
+    draft = warehouse.begin()
+    draft.replace(named, frame(spark, named.ddl, [(key, 0), (None, 0), ("other", 0)]))
+    draft.publish()
+
+    plans, write = [], store.files.write_parquet
+
+    def recorded(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *arguments)
+
+    monkeypatch.setattr(store, "MAX_BROADCAST_KEY_BYTES", 100)
+    monkeypatch.setattr(store.files, "write_parquet", recorded)
+    wanted = frame(spark, named.ddl, [(key, 1), (None, 1), ("other", 0)])
+    draft = warehouse.begin()
+    draft.merge(named, difference(draft.live(named), wanted))
+    assert listed(draft.publish().read(named)) == listed(wanted)
+    (plan,) = plans
+    assert ("Exchange hashpartitioning" in plan, "Broadcast" in plan) == (shuffles, not shuffles)
+
+
 def test_sparse_ids_fall_into_a_bounded_number_of_slices(spark):
     ids = spark.range(200_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS k")
     assert 1000 < ids.selectExpr(id_ranges("k")).distinct().count() < 6000
