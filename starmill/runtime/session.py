@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load runs several hundred distinct stages, more than the default cache of compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, each class name that the compiler tries is first requested over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
