@@ -8,6 +8,7 @@ and chains of replies are followed by doubling, so a thread may hold a large sha
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import groupby
 from typing import Any
 
@@ -27,6 +28,11 @@ _FENCE = re.compile(r" {0,3}(?:```[^`]*|~~~.*)$")
 _ATTRIBUTION = re.compile(r"(?:\b(?:wrote|writes|a écrit|escribió) ?|\bschrieb\b.{0,200}):\s*$")
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
 _WORD = re.compile(r"\w+")
+# For ASCII: each word character in lower case, and a space for any other.
+_ASCII_WORDS = bytes(ord(c.lower() if _WORD.match(c) else " ") for c in map(chr, range(256)))
+
+# Messages are parsed in thread order, so a paragraph is mostly quoted soon after it was hashed.
+_REMEMBERED_PARAGRAPHS, _REMEMBERED_CHARS = 512, 8192
 
 _PARSED = (
     "text string, written array<long>, quoted array<struct<passage: long, level: int, chars: int>>"
@@ -162,12 +168,12 @@ def parse_message(text: str) -> dict[str, Any]:
     written, quoted = set(), set()
     for (level, is_blank), paragraph in groupby(lines, lambda line: (line[0], not line[1].strip())):
         if not is_blank:
-            for passage in _passages([line for _, line in paragraph]):
-                hashed = xxh3_64_intdigest(passage.encode()) - 2**63
-                if level:
-                    quoted.add((hashed, level, len(passage)))
-                else:
-                    written.add(hashed)
+            whole = "\n".join(line for _, line in paragraph)
+            passages = (_recent_passages if len(whole) <= _REMEMBERED_CHARS else _passages)(whole)
+            if level:
+                quoted.update((hashed, level, chars) for hashed, chars in passages)
+            else:
+                written.update(hashed for hashed, _ in passages)
     stretches = (
         "\n".join(line for _, line in stretch).strip("\n")
         for is_quote, stretch in groupby(lines, lambda line: line[0] > 0)
@@ -181,7 +187,7 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     """Each line with its quote level, without attributions. Fenced code is never a quotation."""
     lines: list[tuple[int, str]] = []
     in_code, last_filled = False, None
-    for line in re.split(r"\r?\n", text):
+    for line in text.replace("\r\n", "\n").split("\n"):
         in_code ^= bool(_FENCE.match(line))
         marks = None if in_code else _QUOTE_MARKS.match(line)
         level, content = (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
@@ -195,10 +201,21 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def _passages(paragraph: list[str]) -> set[str]:
-    """Its lines and its sentences, as lower-case words.
+def _passages(paragraph: str) -> tuple[tuple[int, int], ...]:
+    """The hash and length of each of its lines and sentences, read as lower-case words.
 
     Lines match a quotation that was cut short, and sentences one that was wrapped anew.
     """
-    parts = {*paragraph, *_SENTENCE_END.split(" ".join(paragraph))}
-    return {" ".join(_WORD.findall(part.casefold())) for part in parts} - {""}
+    parts = {*paragraph.split("\n"), *_SENTENCE_END.split(paragraph.replace("\n", " "))}
+    passages = set(map(normalise, parts)) - {""}
+    return tuple((xxh3_64_intdigest(words.encode()) - 2**63, len(words)) for words in passages)
+
+
+_recent_passages = lru_cache(_REMEMBERED_PARAGRAPHS)(_passages)
+
+
+def normalise(passage: str) -> str:
+    """Its words in folded case, joined by single spaces."""
+    if passage.isascii():
+        return b" ".join(passage.encode().translate(_ASCII_WORDS).split()).decode()
+    return " ".join(_WORD.findall(passage.casefold()))

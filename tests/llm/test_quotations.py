@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starmill.llm import queries
-from starmill.llm.quotations import build_dialogues, link_replies, parse_message
+from starmill.llm.quotations import build_dialogues, link_replies, normalise, parse_message
 from tests.llm.support import prose, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -34,6 +38,19 @@ def test_quotes_and_their_attributions_are_removed(text, own):
     assert parse_message(text)["text"] == own
 
 
+@settings(max_examples=300)
+@given(st.text(st.characters(codec="ascii")) | st.text())
+def test_a_passage_is_reduced_to_its_words_in_any_alphabet(passage):
+    assert normalise(passage) == " ".join(re.findall(r"\w+", passage.casefold()))
+
+
+@pytest.mark.parametrize("sentences", [1, 2000])
+def test_a_quotation_has_the_hashes_of_its_original_at_any_length(sentences):
+    text = " ".join(f"Café number {n} is open." for n in range(sentences))
+    quoted = parse_message(f"> > {text.upper()}")["quoted"]
+    assert [passage[:2] for passage in quoted] == [(h, 2) for h in parse_message(text)["written"]]
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, turn, *message) for turn, message in enumerate(THREAD)]
     replies = link_replies(table(spark, [*rows, (2, 0, "user", "> Too early!\nHello.")], SCHEMA))
