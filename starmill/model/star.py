@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from starmill.model.table import BY_ORDER, FRACTION, PRICE, REVENUE, TOTAL, Field, Table, validity
+from starmill.model.table import (
+    BY_ORDER,
+    FRACTION,
+    PRICE,
+    REVENUE,
+    TOTAL,
+    Field,
+    Slicing,
+    Table,
+    validity,
+)
 
 # The surrogate key and natural id of a dimension's unknown member.
 UNKNOWN = 0
@@ -17,7 +27,11 @@ def _plain(name: str, surrogate: str, *fields: Field, key_type: str = "bigint")
 
 
 def _versioned(
-    name: str, surrogate: str, *fields: Field, flag: str = "valid_flag", slicing: str | None = None
+    name: str,
+    surrogate: str,
+    *fields: Field,
+    flag: str = "valid_flag",
+    slicing: Slicing | None = None,
 ) -> Table:
     return replace(_plain(name, surrogate, *fields, *validity(flag)), flag=flag, slicing=slicing)
 

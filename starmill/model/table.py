@@ -20,13 +20,27 @@ class Field:
     required: bool = False
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How a table is partitioned: SQL for the `name` of a row's slice.
+
+    The name may depend on `{origin}`, which the SQL aggregate `origin` takes from the first rows.
+    """
+
+    name: str
+    origin: str | None = None
+
+    def counted_from(self, origin: int | None) -> str:
+        return self.name.format(origin=origin or 0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table of one layer.
 
     `key` identifies a live row in tables whose rows can be superseded. `flag` names the validity
     flag of tables that keep their superseded rows as history. `surrogate` names a generated key.
-    `slicing` is SQL for the name of a row's partition, in tables large enough to have any.
+    Only tables large enough to be partitioned have a `slicing`.
     """
 
     layer: str
@@ -35,7 +49,7 @@ class Table:
     key: tuple[str, ...] = ()
     flag: str | None = None
     surrogate: str | None = None
-    slicing: str | None = None
+    slicing: Slicing | None = None
 
     @property
     def path(self) -> str:
@@ -63,15 +77,22 @@ class Table:
         return tuple(by_name[name] for name in names)
 
 
-def id_ranges(column: str) -> str:
+def id_ranges(column: str, block_bits: int = 14) -> Slicing:
     """Slicing by ranges of an integer id, each named by its first. Ids grow with time, so a day's
     work falls in few of them.
 
-    A range holds 32,768 ids or about 1 % of those below it, whichever is more. Their number thus
-    stays in the thousands however many ids there are, and however sparse.
+    A range holds one block of ids, or about 1 % of those between it and the origin if that is more.
+    Their number thus stays in the thousands however many ids there are, and however sparse. The
+    origin is where the ids begin, a few strays aside, so it does not matter how high that is.
     """
-    dropped_bits = f"greatest(15, int(log2(abs(double({column})) + 1)) - 6)"
-    return f"string(coalesce(shiftleft(shiftright({column}, {dropped_bits}), {dropped_bits}), 0))"
+    block = f"shiftright(bigint({column}), {block_bits})"
+    distance = f"({block} - ({{origin}}))"
+    dropped_bits = f"greatest(0, int(log2(abs({distance}) + 1)) - 6)"
+    first_block = f"shiftleft(shiftright({distance}, {dropped_bits}), {dropped_bits}) + {{origin}}"
+    return Slicing(
+        name=f"string(coalesce(shiftleft({first_block}, {block_bits}), 0))",
+        origin=f"approx_percentile({block}, 0.02, 100)",
+    )
 
 
 BY_ORDER = id_ranges("order_id")

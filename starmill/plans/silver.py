@@ -122,6 +122,7 @@ def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
         draft.replace(entity.silver, upsert(draft.read(entity.silver), batch, entity.key))
         return
     dated = batch.withColumn("valid_from", effective_date(entity))
+    draft.align_slices(entity.silver, bronze)
     current = draft.among(entity.silver, bronze.select(*entity.key))
     versions = dated.drop("last_update", RECEIVED_DATE.name)
     draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -72,12 +72,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table's schema, its parts from oldest to newest, and each folder's `live` slices."""
+    """A table's schema, its parts from oldest to newest, and each folder's `live` slices.
+
+    `origin` is that of the table's slicing. Once set, it stays until the table is reset.
+    """
 
     schema: str
     parts: tuple[Part, ...] = ()
     live: Mapping[str, list[str]] = field(default_factory=dict)
     last_key: int = 0
+    origin: int | None = None
 
 
 @dataclass
@@ -138,7 +142,8 @@ class State:
         """
         slices = None
         if table.slicing and self._live(table):
-            slices = {name for (name,) in keys.selectExpr(table.slicing).distinct().collect()}
+            names = keys.selectExpr(self._slice_name(table)).distinct()
+            slices = {name for (name,) in names.collect()}
         rows = self._scan(table, self._live(table, slices)).drop(_LOAD)
         return lookup(rows, keys.distinct(), keys.columns, "semi", null_safe=True)
 
@@ -158,6 +163,9 @@ class State:
             raise NotLoaded(f"{table.path} has not been created in {self.root}")
         return self.tables[table.path]
 
+    def _slice_name(self, table: Table) -> str | None:
+        return table.slicing and table.slicing.counted_from(self._stored(table).origin)
+
     def _live(self, table: Table, slices: Collection[str] | None = None) -> list[str]:
         return self._locate(self._stored(table).live, slices)
 
@@ -198,11 +206,19 @@ class Draft(State):
         """Create the tables anew: empty, with their declared schemas."""
         self.tables.update({table.path: Stored(table.ddl) for table in tables})
 
+    def align_slices(self, table: Table, rows: DataFrame) -> None:
+        """Take the origin of the table's slices from `rows`, unless it has one.
+
+        Every write does so. Calling this first, with stored rows, spares computing others twice.
+        """
+        if table.slicing and table.slicing.origin and self._stored(table).origin is None:
+            (origin,) = rows.selectExpr(table.slicing.origin).first()
+            self.tables[table.path] = replace(self._stored(table), origin=origin)
+
     def replace(self, table: Table, rows: DataFrame, checked: str = "true") -> None:
         """Make `rows` the table's whole content. Breaches count where the SQL `checked` holds."""
-        part = self._write(table, rows, checked=checked)
         self.reset([table])
-        self._add(table, part, {})
+        self._add(table, self._write(table, rows, checked=checked), {})
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key, in place of any added under the same `label`."""
@@ -243,7 +259,8 @@ class Draft(State):
         parts = [p for p in self.parts(table) if keeps_all or p.label not in (None, part.label)]
         last_key = max(self.last_key(table), part.last_key or 0)
         live = live | {part.folder: self._open_slices(table, part.folder) if part.added else []}
-        self.tables[table.path] = Stored(table.ddl, (*parts, part), live, last_key)
+        origin = self._stored(table).origin
+        self.tables[table.path] = Stored(table.ddl, (*parts, part), live, last_key, origin)
 
     def _overwrite(
         self, table: Table, live: Mapping[str, list[str]], part: Part
@@ -258,8 +275,8 @@ class Draft(State):
                 closed = self._scan(table, [f"{self.root}/{part.folder}/{_CLOSED_ROWS}"])
                 keys = closed.select(*table.key).hint("broadcast" if few_closed else "merge")
                 rows = lookup(rows, keys, table.key, "anti", null_safe=True)
-            folder = self._new_folder(table)
-            rows, columns = _sliced(rows, table, gather=not (part.closed and few_closed))
+            folder, in_place = self._new_folder(table), part.closed and few_closed
+            rows, columns = _sliced(rows, self._slice_name(table), gather=not in_place)
             files.write_parquet(rows, f"{self.root}/{folder}/{_OPEN_ROWS}", columns)
             staying[folder] = self._open_slices(table, folder)
         return {folder: names for folder, names in staying.items() if names}
@@ -282,7 +299,8 @@ class Draft(State):
         label: str | None = None,
     ) -> Part:
         stamps = [f"{closed} AS {CLOSED}", f"{self.load} AS {_LOAD}"]
-        rows, columns = _sliced(shaped_like(rows, table, extra=stamps), table)
+        self.align_slices(table, rows)
+        rows, columns = _sliced(shaped_like(rows, table, extra=stamps), self._slice_name(table))
         is_checked = f"NOT {CLOSED} AND {checked}"
         slice_name = _SLICE if table.slicing else "''"
         measures = (
@@ -305,14 +323,14 @@ def _key_bytes(table: Table) -> str:
     return " + ".join([str(8 * len(table.key)), *(f"zeroifnull(octet_length({t}))" for t in texts)])
 
 
-def _sliced(rows: DataFrame, table: Table, *, gather: bool = True) -> tuple[DataFrame, list[str]]:
+def _sliced(rows: DataFrame, name: str | None, gather: bool = True) -> tuple[DataFrame, list[str]]:
     """The rows and the columns to partition them by. `gather` makes a task write few slices.
 
     Rebalancing splits a slice that is too large for one task, such as that of a huge order.
     """
-    if not table.slicing:
+    if not name:
         return rows, []
-    rows = rows.selectExpr("*", f"{table.slicing} AS {_SLICE}")
+    rows = rows.selectExpr("*", f"{name} AS {_SLICE}")
     return rows.hint("rebalance", _SLICE) if gather else rows, [_SLICE]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmill.functions.money import line_revenue, total_or_zero
 from starmill.functions.status import churn_label
 from starmill.model.entities import ORDER_DETAILS, ORDERS
-from starmill.model.table import BY_ORDER, TOTAL, Field, Table
+from starmill.model.table import BY_ORDER, TOTAL, Field, Slicing, Table
 from starmill.operators.joins import lookup
 from starmill.operators.merge import additions, difference, signed
 from starmill.operators.totals import carry_totals
@@ -48,7 +48,7 @@ CUSTOMER_ACTIVITY = Table(
         Field("churn_status"),
     ),
     key=("customer_id",),
-    slicing="string(pmod(hash(customer_id), 32))",
+    slicing=Slicing("string(pmod(hash(customer_id), 32))"),
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmill.audits.counts import table_counts
-from starmill.model.table import Field, Table, id_ranges, validity
+from starmill.model.table import Field, Slicing, Table, id_ranges, validity
 from starmill.operators.merge import additions, difference, version_by_effective_date
 from starmill.sources import warehouse as store
 from tests.support.rows import frame, listed
@@ -159,7 +159,7 @@ def test_a_merge_that_only_adds_keeps_the_stored_files_until_they_are_many(
 def test_slices_are_copied_without_a_shuffle_unless_the_closed_keys_are_large(
     spark, warehouse, monkeypatch, key, shuffles
 ):
-    named = Table("test", "named", (Field("k"), Field("v", "int")), ("k",), slicing="'0'")
+    named = Table("test", "named", (Field("k"), Field("v", "int")), ("k",), slicing=Slicing("'0'"))
     draft = warehouse.begin()
     draft.replace(named, frame(spark, named.ddl, [(key, 0), (None, 0), ("other", 0)]))
     draft.publish()
@@ -180,6 +180,31 @@ def test_slices_are_copied_without_a_shuffle_unless_the_closed_keys_are_large(
     assert ("Exchange hashpartitioning" in plan, "Broadcast" in plan) == (shuffles, not shuffles)
 
 
-def test_sparse_ids_fall_into_a_bounded_number_of_slices(spark):
+@pytest.mark.parametrize("origin", [0, 300_000, -7])
+def test_sparse_ids_fall_into_a_bounded_number_of_slices(spark, origin):
     ids = spark.range(200_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS k")
-    assert 1000 < ids.selectExpr(id_ranges("k")).distinct().count() < 6000
+    assert 1000 < ids.selectExpr(id_ranges("k").counted_from(origin)).distinct().count() < 6000
+
+
+@pytest.mark.parametrize("first", [0, 5 << 30, -(2**63), 2**63 - 2**17])
+def test_slices_are_as_fine_wherever_the_ids_begin(spark, warehouse, first):
+    fields = (Field("k", "bigint"), Field("v", "int"))
+    table = Table("test", "high", fields, ("k",), slicing=id_ranges("k"))
+
+    def merge(rows):
+        draft, batch = warehouse.begin(), frame(spark, table.ddl, rows)
+        draft.create([table])
+        stored = draft.among(table, batch.select("k"))
+        draft.merge(table, difference(stored, batch))
+        return stored.inputFiles(), draft.publish()
+
+    merge([(None, 0)])
+    rows = [(-1, 0), *((first + offset, 0) for offset in range(0, 2**17, 2**8))]
+    assert len(merge(rows)[1].locations(table)) == 10
+    read, state = merge([(first + 2**16, 1)])
+    assert spark.read.parquet(*read).count() == 64
+    assert state.read(table).count() == len(rows) + 1
+    assert listed(merge([(None, 2)])[1].read(table).where("v > 0 OR k IS NULL")) == [
+        (None, 2),
+        (first + 2**16, 1),
+    ]
