@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from starmill.runtime.staging import stage
 def carry_totals(
     totals: DataFrame,
     changes: DataFrame,
-    live: DataFrame,
+    live: Callable[[], DataFrame],
     *,
     key: str,
     latest: str,
@@ -25,7 +25,7 @@ def carry_totals(
     """Each key's greatest `latest`, `count` of rows and sums of `amounts`, after `changes`.
 
     Counts and sums move by the signed changes. A maximum cannot be taken back that way, so `live`,
-    the table after the changes, is read if and where a key has lost rows at its maximum.
+    which gives the table after the changes, is called if a key has lost rows at its maximum.
     """
     sums = [F.sum(name).alias(name) for name in (count, *amounts)]
     moved = changes.groupBy(key, latest).agg(
@@ -46,5 +46,5 @@ def carry_totals(
     sure, doubtful = (carried.where(test).drop("_withdrawn") for test in (~in_doubt, in_doubt))
     if doubtful.isEmpty():
         return sure
-    found = lookup(live, doubtful, key, "semi").groupBy(key).agg(F.max(latest).alias(latest))
+    found = lookup(live(), doubtful, key, "semi").groupBy(key).agg(F.max(latest).alias(latest))
     return sure.unionByName(doubtful.drop(latest).join(found, key))

@@ -190,7 +190,7 @@ def load_customer_totals(draft: Draft) -> None:
     totals = carry_totals(
         draft.read(CUSTOMER_TOTALS),
         draft.written(ORDERS_FACT),
-        draft.current(ORDERS_FACT),
+        partial(draft.current, ORDERS_FACT),
         key="customer_id",
         latest="order_date",
         count="fact_rows",

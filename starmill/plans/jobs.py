@@ -212,4 +212,6 @@ def _run(draft: Draft, run: Run, steps: list[Step], strict: bool = False) -> Non
             after = [*LAYERS[layer], *(report.makes for report in reports)]
             report = partial(gates.report_breaches, draft, run, layer, strict)
             reports.append(Step(layer, report, after))
-    run_steps(draft.spark, steps + reports)
+    written = [step.makes for step in steps if step.makes in _TABLES]
+    overwrites = [Step((table, "live"), partial(draft.apply, table), [table]) for table in written]
+    run_steps(draft.spark, steps + overwrites + reports)

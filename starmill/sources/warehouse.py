@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,8 @@ class State:
 
     def live(self, table: Table, *, since: int = 0) -> DataFrame:
         """The rows that no load has closed. `since` keeps those added after that load."""
+        if since and table.flag and len(self.parts(table, since)) <= 1:
+            return self.added(table, since)
         rows = self._scan(table, self._live(table))
         return (rows.where(f"{_LOAD} > {since}") if since else rows).drop(_LOAD)
 
@@ -192,19 +195,24 @@ class State:
         return self._scans[identity]
 
 
+@dataclass
 class Draft(State):
     """A load in progress. It reads its own writes, which nobody else sees until `publish`.
 
     Different tables may be written from different threads.
     """
 
+    _unapplied: dict[Table, Lock] = field(default_factory=dict, repr=False, compare=False)
+
     def create(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that do not exist yet."""
         self.reset([table for table in tables if not self.has(table)])
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Create the tables anew: empty, with their declared schemas."""
-        self.tables.update({table.path: Stored(table.ddl) for table in tables})
+        for table in tables:
+            self._unapplied.pop(table, None)
+            self.tables[table.path] = Stored(table.ddl)
 
     def align_slices(self, table: Table, rows: DataFrame) -> None:
         """Take the origin of the table's slices from `rows`, unless it has one.
@@ -230,11 +238,26 @@ class Draft(State):
         self._add(table, part, others | self._overwrite(table, loose, part))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
-        """Apply a change set to a table with a key, at most once per load."""
+        """Write a change set to a table with a key, at most once per load.
+
+        Work that needs only the changes can start at once. Reading the live rows waits for `apply`.
+        """
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
         part = self._write(table, changes, closed=CLOSED)
-        self._add(table, part, self._overwrite(table, self._stored(table).live, part))
+        self._add(table, part, self._stored(table).live)
+        self._unapplied[table] = Lock()
+
+    def apply(self, table: Table) -> None:
+        """Overwrite the slices in which this load's merge closed rows, unless that is done."""
+        with self._unapplied.get(table, Lock()):
+            if table in self._unapplied:
+                stored = self._stored(table)
+                older, part = dict(stored.live), stored.parts[-1]
+                own = {part.folder: older.pop(part.folder)}
+                live = self._overwrite(table, older, part) | own
+                self.tables[table.path] = replace(stored, live=live)
+                del self._unapplied[table]
 
     def written(self, table: Table) -> DataFrame:
         """The change set that this load wrote to the table."""
@@ -242,6 +265,8 @@ class Draft(State):
 
     def publish(self) -> State:
         """Show everything that this load wrote to readers, all at once."""
+        for table in list(self._unapplied):
+            self.apply(table)
         listing = {
             "run_date": self.run_date and self.run_date.isoformat(),
             "tables": {path: asdict(stored) for path, stored in sorted(self.tables.items())},
@@ -253,6 +278,10 @@ class Draft(State):
             raise ConcurrentLoad(f"load {self.load} of {self.root} is already published") from error
         return Warehouse(self.spark, self.root).at(self.load)
 
+    def _live(self, table: Table, slices: Collection[str] | None = None) -> list[str]:
+        self.apply(table)
+        return super()._live(table, slices)
+
     def _add(self, table: Table, part: Part, live: dict[str, list[str]]) -> None:
         """Earlier parts stay listed if they hold history or numbered rows, or have a label."""
         keeps_all = table.flag or table.surrogate in table.key

@@ -123,13 +123,15 @@ class CustomerActivity(StreamJob):
             dated = rows.withColumnRenamed("order_date", "last_order")
             return dated.where(F.col("last_order") <= batch.day)
 
+        def orders() -> DataFrame:
+            return due(draft.live(ORDER_OWNERS))
+
         changes = due(merge_survivors(draft, ORDER_OWNERS, batch[ORDERS]))
-        orders = due(draft.live(ORDER_OWNERS))
         if batch.day == batch.previous_day:
             carried = stored = draft.among(CUSTOMER_ACTIVITY, changes.select("customer_id"))
         else:
             stored = draft.live(CUSTOMER_ACTIVITY)
-            carried, changes = stored.limit(0), additions(orders)
+            carried, changes = stored.limit(0), additions(orders())
         known = lookup(changes, self.customers, "customer_id", "semi")
         counts = carry_totals(
             carried, known, orders, key="customer_id", latest="last_order", count="order_count"

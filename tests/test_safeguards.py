@@ -193,5 +193,5 @@ def test_totals_go_back_to_the_table_only_for_a_maximum_that_was_withdrawn(spark
     )
     # Only key 1 may be looked up; the others would find these wrong values.
     live = frame(spark, "k int, at int", [(1, 3), (2, 99), (4, 99), (5, 99)])
-    carried = carry_totals(totals, changes, live, key="k", latest="at", count="n")
+    carried = carry_totals(totals, changes, lambda: live, key="k", latest="at", count="n")
     assert listed(carried) == [(1, 3, 1), (2, 5, 2), (4, 5, 1), (5, 9, 1)]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from starmill.audits.counts import table_counts
 from starmill.model.table import Field, Slicing, Table, id_ranges, validity
 from starmill.operators.merge import additions, difference, version_by_effective_date
+from starmill.runtime.parallel import in_parallel
 from starmill.sources import warehouse as store
 from tests.support.rows import frame, listed
 
@@ -124,6 +127,28 @@ def test_overwriting_changes_neither_rows_nor_history_nor_changes(spark, warehou
     assert listed(table_counts(state, [HISTORY]), "row_count", "current_rows") == [(12, 7)]
 
 
+def test_changes_can_be_read_before_their_slices_are_overwritten_once(
+    spark, warehouse, monkeypatch
+):
+    def merge(rows):
+        draft, batch = warehouse.begin(), frame(spark, "k int, v int, valid_from date", rows)
+        draft.create([HISTORY])
+        draft.merge(HISTORY, version_by_effective_date(draft.live(HISTORY), batch, ["k"]))
+        return draft
+
+    merge([(1, 0, "2024-01-01"), (2, 0, "2024-01-01")]).publish()
+    overwrite = Mock(wraps=store.files.write_parquet)
+    monkeypatch.setattr(store.files, "write_parquet", overwrite)
+    draft = merge([(1, 1, "2024-01-02")])
+    assert listed(draft.current(HISTORY, since=1), "k", "v") == [(1, 1)]
+    assert overwrite.call_count == 0
+
+    seen = in_parallel(spark, [lambda: listed(draft.current(HISTORY), "k", "v")] * 3)
+    assert seen == [[(1, 1), (2, 0)]] * 3
+    assert draft.publish().read(HISTORY).count() == 3
+    assert overwrite.call_count == 1
+
+
 def test_an_old_correction_reads_and_overwrites_only_its_own_slice(spark, warehouse):
     def merge(rows):
         draft, batch = warehouse.begin(), frame(spark, SLICED.ddl, rows)
