@@ -38,6 +38,17 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def with_any(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns has one of its listed values, in one scan.
+
+    Each list is a frame of one column that holds no value twice.
+    """
+    flagged = rows
+    for name, values in listed.items():
+        flagged = lookup(flagged, values.toDF(name).selectExpr("*", f"true _{name}"), name, "left")
+    return flagged.where(" OR ".join(f"_{name}" for name in listed)).select(*rows.columns)
+
+
 def not_below(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Drop the rows that cannot match because `column` lies below all its values in `keys`.
 

@@ -33,10 +33,11 @@ from starmill.model.star import (
 )
 from starmill.model.table import Table
 from starmill.operators.frames import single_row, union_all
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, with_any
 from starmill.operators.merge import additions, unseen_rows, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.periods import days
+from starmill.runtime.staging import stage
 from starmill.sources.warehouse import Draft, State
 
 # The columns whose values make up the list of countries.
@@ -164,14 +165,29 @@ def _employees(state: State, since: int) -> DataFrame:
 
 
 def _products(state: State, since: int) -> DataFrame:
-    """All products, changed or not: a new supplier or a renamed category affects old ones too.
-
-    A supplier counts if it is in its dimension or is entering it now, so the two load side by side.
-    """
+    """A supplier counts if it is in its dimension or entering it, so the two load side by side."""
+    products = stage(touched_products(state, since)) if since else state.current(PRODUCTS.silver)
     entering = state.current(SUPPLIERS.silver).where(has_country())
     suppliers = (rows.select("supplier_id") for rows in (state.added(SUPPLIERS_DIM), entering))
-    admitted = supplied(state.current(PRODUCTS.silver), union_all(suppliers))
-    return with_category(admitted, state.read(CATEGORIES.silver))
+    return with_category(supplied(products, union_all(suppliers)), state.read(CATEGORIES.silver))
+
+
+def touched_products(state: State, since: int) -> DataFrame:
+    """The current silver products whose dimension row the loads after `since` may have changed.
+
+    They or their supplier changed, or the dimension has their category under no or another name.
+    """
+    flattened = state.current(PRODUCTS_DIM).groupBy("category_id").agg(
+        F.collect_set(F.array("category_name")).alias("names")
+    )
+    categories = lookup(state.read(CATEGORIES.silver), flattened, "category_id", "left")
+    changed = {
+        "product_id": state.current(PRODUCTS.silver, since=since),
+        "supplier_id": state.current(SUPPLIERS.silver, since=since),
+        "category_id": categories.where("NOT names <=> array(array(category_name))"),
+    }
+    ids = {name: rows.select(name) for name, rows in changed.items()}
+    return with_any(state.current(PRODUCTS.silver), ids)
 
 
 def _shippers(state: State, since: int) -> DataFrame:
@@ -208,9 +224,11 @@ def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
     """Add a version for each id that is new or has changed. Absent ids stay as they are."""
     table, natural_id = dimension.table, dimension.natural_id
     members = dimension.members(draft, draft.last_load(table))
-    current, tracked = draft.current(table), dimension.tracked
+    # An outer join would shuffle the whole dimension, however few the members.
+    ids = members.select(natural_id)
+    current = lookup(draft.current(table), ids, natural_id, "semi", null_safe=True)
     changes = version_on_change(
-        current, members, [natural_id], tracked, as_of, surrogate=table.surrogate
+        current, members, [natural_id], dimension.tracked, as_of, surrogate=table.surrogate
     )
     keyed = assign_keys(changes, table.surrogate, draft.last_key(table))
     if dimension.unknown_member and not draft.last_load(table):

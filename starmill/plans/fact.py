@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -15,7 +14,7 @@ from starmill.functions.status import delivery_status
 from starmill.model.entities import ORDER_DETAILS, ORDERS
 from starmill.model.star import COUNTRY_DIM, CUSTOMER_TOTALS, ORDERS_FACT, UNKNOWN
 from starmill.operators.frames import union_all
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, with_any
 from starmill.operators.merge import close_versions, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.skew import KeySpread
@@ -122,14 +121,6 @@ def _renewed(state: State, dimension: Dimension, since: int) -> DataFrame:
     return state.current(dimension.table, since=since).select(dimension.natural_id)
 
 
-def _with_any(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows in which any of the named columns has one of its listed values, in one scan."""
-    flagged = rows
-    for name, values in listed.items():
-        flagged = lookup(flagged, values.toDF(name).selectExpr("*", f"true _{name}"), name, "left")
-    return flagged.where(" OR ".join(f"_{name}" for name in listed)).select(*rows.columns)
-
-
 def touched_orders(state: State, since: int) -> DataFrame:
     """The orders of which the loads after `since` may have changed any fact row.
 
@@ -138,7 +129,7 @@ def touched_orders(state: State, since: int) -> DataFrame:
     orders = state.current(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
     parties = {d.natural_id: _renewed(state, d, since) for d in (CUSTOMER, EMPLOYEE, SHIPPER)}
     changed = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
-    touched = (rows.select("order_id") for rows in (*changed, _with_any(orders, parties)))
+    touched = (rows.select("order_id") for rows in (*changed, with_any(orders, parties)))
     return union_all(touched).distinct()
 
 
@@ -156,7 +147,7 @@ def _rows_to_compare(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
     lines, stored = in_parallel(
         state.spark,
         [
-            partial(stage, _with_any(rows, {"order_id": touched, product: products}))
+            partial(stage, with_any(rows, {"order_id": touched, product: products}))
             for rows, product in ((lines, "product_id"), (stored, "source_product_id"))
         ],
     )

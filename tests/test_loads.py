@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from starmill.audits import checks
 from starmill.audits.counts import table_counts
 from starmill.model import star
-from starmill.model.entities import CUSTOMERS, ORDER_DETAILS, SHIPPERS
+from starmill.model.entities import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_DETAILS,
+    PRODUCTS,
+    SHIPPERS,
+    SUPPLIERS,
+)
 from starmill.model.layers import BREACHES, LAYERS
 from starmill.model.run import Run
 from starmill.plans import dimensions, fact, gates, jobs, marts
@@ -126,6 +133,33 @@ def test_products_follow_their_supplier_and_category_and_unknown_ones_stay_apart
     ]
 
 
+def test_only_products_that_a_change_can_reach_are_compared(spark, warehouse):
+    sources = sources_of(
+        spark,
+        suppliers=[supplier(1), supplier(2, **EDITED)],
+        categories=[
+            category(1),
+            category(2),
+            category(2, category_name="Herbs", **ARRIVED),
+            category(3, **ARRIVED),
+        ],
+        products=[
+            product(1),
+            product(2, supplier_id=2),
+            product(3, category_id=2),
+            product(4, category_id=3),
+            product(5, **EDITED),
+            product(6, category_id=None),
+        ],
+    )
+    gold = [star.COUNTRY_DIM, star.SUPPLIERS_DIM, star.PRODUCTS_DIM]
+    scope = jobs.Scope([SUPPLIERS, CATEGORIES, PRODUCTS], gold)
+    first = jobs.run_initial_load(sources.received_before(FIRST), warehouse, FIRST, scope=scope)
+    state = jobs.run_daily_load(sources, warehouse, SECOND, scope=jobs.Scope(scope.entities, ()))
+    touched = dimensions.touched_products(state, first.load)
+    assert listed(touched, "product_id") == [(2,), (3,), (4,), (5,)]
+
+
 def test_a_new_destination_renews_the_order(loaded):
     assert versions(loaded, 7, "country_name") == [("France", False), ("Japan", True)]
 
