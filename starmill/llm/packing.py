@@ -2,15 +2,15 @@
 
 The method follows Yao et al., "Hierarchical Balance Packing" (2025). Texts are tokenized once,
 where they are read, and cut into pieces no longer than the longest context. One shuffle deals the
-pieces by hash into pools of a fixed size, and each pool is packed on its own. Neither a very long
-document nor a dominant source can therefore overfill a task, and a repeated task packs alike.
+pieces by hash into pools of a fixed size, and each pool is packed on its own. No long document,
+dominant source or much repeated row can therefore overfill a task, and a repeated task packs alike.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +83,8 @@ def pack_documents(
     A pool takes about `pool_bytes` of text, and all but one of its sequences are exactly full.
     Sequence and step ids are unique but not consecutive. A null text counts as empty and gives the
     end id alone. Every row is a document, also one with a null or repeated id. Pieces of equal
-    length are taken in the order of their id and start, so partitioning does not change the result.
+    length are taken in the order of their id and start, so partitioning does not change the result,
+    unless rows repeat both id and text: those are dealt out by their place in their partition.
     """
     if not tiers or min(tiers) < 1:
         raise ValueError("tiers must be positive context sizes")
@@ -96,19 +97,20 @@ def pack_documents(
     size = documents.agg(F.sum(F.zeroifnull(F.octet_length(text_col)) + 1)).first()[0] or 1
     texts = documents.select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(F.col(text_col)).alias("text")
-    )
+    ).withColumn("row_hash", F.xxhash64("doc_id", "text"))
     tokenizer = spark.sparkContext.broadcast(definition)
     pieces = texts.mapInArrow(
         partial(_tokenize, tokenizer=tokenizer, end_id=end_id, longest=tiers[-1], id_type=id_type),
-        "doc_id long, doc_tokens long, start long, ids binary",
+        "doc_id long, doc_tokens long, start long, ids binary, salt long",
     )
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, tiers, step_tokens, id_type)
 
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(math.ceil(size / pool_bytes)))
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "salt"), F.lit(math.ceil(size / pool_bytes)))
     return (
         pieces.withColumn("pool", pool)
+        .drop("salt")
         .groupBy("pool")
         .applyInArrow(
             pack,
@@ -135,8 +137,9 @@ def _tokenize(
     longest: int,
     id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
-    encoder = byte_pair_encoder(tokenizer.value)
+    encoder, seen = byte_pair_encoder(tokenizer.value), Counter()
     for batch in batches:
+        salts = pa.array(_salts(batch["row_hash"].to_pylist(), seen), pa.int64())
         for rows in text_chunks(batch["text"], CHUNK_BYTES):
             ids = encoder.encode(batch["text"][rows], end_id)
             totals = ids.value_lengths().to_numpy().astype(np.int64)
@@ -150,10 +153,22 @@ def _tokenize(
                     "doc_tokens": totals[owners],
                     "start": starts,
                     "ids": _binaries(ids.values.to_numpy().astype(id_type), lengths),
+                    "salt": salts[rows].take(owners),
                 }
             )
 
 
+def _salts(row_hashes: Sequence[int], seen: Counter[int]) -> Iterator[int | None]:
+    """Nothing for the first of a partition's equal rows, and a number of its own for each other.
+
+    Equal rows are interchangeable, so a repeated task deals alike in whatever order it reads them.
+    """
+    partition = TaskContext.get().partitionId()
+    for row_hash in row_hashes:
+        yield partition << _PLACE_BITS | seen[row_hash] if row_hash in seen else None
+        seen[row_hash] += 1
+
+
 def _binaries(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = (np.concatenate([[0], np.cumsum(lengths)]) * ids.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]

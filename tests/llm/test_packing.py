@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 from zlib import crc32
 
@@ -15,7 +15,7 @@ from starmill.llm import queries, stages
 from starmill.llm.byte_pairs import byte_pair_encoder
 from starmill.llm.packing import assemble_sequences, balance_steps, pack_documents, plan_windows
 from starmill.llm.segments import tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, prose, table
 
 FILE = tokenizer_file(stages.TOKENIZER)
 DEFINITION = Path(FILE).read_text("utf-8")
@@ -106,6 +106,18 @@ def test_pieces_and_sequences_hold_the_documents_whatever_the_partitioning(spark
         assert sequence.ids == b"".join(piece.ids for piece in pieces) + padding
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_of_one_row_are_spread_over_the_pools(spark, doc_id):
+    text = " ".join(prose(0, 20))
+    copies = table(spark, [(doc_id, text)] * 3000, "doc_id long, text string")
+    pieces = pack_documents(copies, FILE, 1, pool_bytes=50_000).collect()
+    pools = Counter()
+    for piece in pieces:
+        pools[piece.sequence_id >> 32] += piece.length
+    assert pools.total() == 3000 * len(ids_of(text))
+    assert len(pools) >= 9 and max(pools.values()) < 1.5 * min(pools.values())
+
+
 def test_the_query_packs_every_id_with_hardly_any_padding(spark, data_dir):
     rows = queries.packed_pieces(spark, data_dir).collect()
     by_document = grouped(rows, "doc_id", "start")
