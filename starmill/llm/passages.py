@@ -42,11 +42,6 @@ class PassageRule:
         """The shingles in a passage."""
         return self.passage_words - self.shingle_words + 1
 
-    @property
-    def crowded_hashes(self) -> int:
-        """A passage that is not the first with this many of its min-hashes cannot be a source."""
-        return self.hashes - self.enough_hashes + 1
-
     def shingles(self, text: str) -> np.ndarray:
         return rolling_hashes(word_hashes(text), self.shingle_words)
 
@@ -136,16 +131,16 @@ def overlaps(first: np.ndarray, last: np.ndarray, depth: int) -> tuple[np.ndarra
 
 def compare(
     own: np.ndarray, theirs: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
     """Compare each passage with the one facing it, given two equally long runs of shingles.
 
-    Returns where the near duplicates start and end, in words and without unshared words at either
-    end, and which passages are equal word for word.
+    Returns which passages are near duplicates; where those start and end, in words and without
+    unshared words at either end; and which passages are equal word for word.
     """
     differing = np.concatenate([[0], np.cumsum(own != theirs)])
     equal = np.flatnonzero(differing[rule.span :] == differing[: -rule.span])
     if not differing[-1]:
-        return equal, equal + rule.passage_words, equal
+        return equal, (equal, equal + rule.passage_words), equal
     ordered = np.sort(theirs)
     shared = np.flatnonzero(ordered.take(np.searchsorted(ordered, own), mode="clip") == own)
     union = _distinct_counts(np.column_stack([own, theirs]).ravel(), 2 * rule.span)[::2]
@@ -153,7 +148,7 @@ def compare(
     similar = np.flatnonzero(common / union >= rule.similarity)
     starts = shared[np.searchsorted(shared, similar)]
     ends = shared[np.searchsorted(shared, similar + rule.span) - 1] + rule.shingle_words
-    return starts, ends, equal
+    return similar, (starts, ends), equal
 
 
 def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:

@@ -7,16 +7,16 @@ The index is that of Peng et al., "Near-Duplicate Sequence Search at Scale" (202
    each other, so a passage in a third of all documents costs a few rows for each.
 3. An interval join keeps the collisions that overlap, for one source, under enough hash functions.
 4. Those passages are compared with an excerpt of the source by their exact Jaccard similarity.
-5. The earliest window may hold the min-hash by chance and hide the true source. That source then
-   collides under most hash functions itself, so all such passages that are not yet known as exact
-   repeats are matched by a hash of their words. No exact repeat can be missed.
+5. The earliest window may hide the true source, as an older version or a stock line does. That
+   source and its repeat are then both crowded: not the first with one of their min-hashes. Crowded
+   passages go through an exact similarity join, so no earlier text can hide a source.
 
 Whatever is gathered in one row belongs to one document and is bounded by its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import Any
 
@@ -24,19 +24,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from starmill.llm.frames import identified, settle, settle_only, with_findings
+from starmill.llm.passage_join import WINDOWS, rare_windows, similar_to_earlier
 from starmill.llm.passages import PassageRule, compact_windows, compare, overlaps, previous_equal
 from starmill.llm.words import WORD_PATTERN, cover_counts, rolling_hashes, true_runs, word_bounds
-from starmill.llm.workers import ship_library, text_chunks, text_or_empty
+from starmill.llm.workers import per_row, ship_library, text_chunks, text_or_empty
 from starmill.operators.joins import lookup
 
 # Sources are fetched in blocks of this many words, with a passage's length added on both sides.
 BLOCK_WORDS = 256
-_ROWS_AT_ONCE = 256
 _KEY, _SOURCE = ["doc", "variant"], ["source", "source_variant"]
+_RANGES = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_passages(
@@ -49,8 +48,9 @@ def remove_repeated_passages(
     """Cut out each stretch of `passage_words` or more words made of repeats of earlier passages.
 
     Earlier means in a document with a smaller integer id, or sooner in the same one. White space
-    between words is ignored; case is not. Every exact repeat is cut. A near duplicate is cut if its
-    min-hashes lead to its source, which more `hashes` make likelier; nothing is cut unverified.
+    between words is ignored; case is not. Every exact repeat is cut. A near duplicate is cut if it
+    shares `enough_hashes` min-hashes with a source, whatever other texts hold them; more `hashes`
+    make that likelier. Words at its ends that the source lacks stay; nothing is cut unverified.
 
     Every row is returned, with the rest of its text, `removed_spans` (code point ranges of the
     original, from 0, end excluded) and `n_removed_words`. A text that is all repeats becomes empty.
@@ -64,15 +64,16 @@ def remove_repeated_passages(
     checked = settle(_checked(texts, suspects, rule))
     verified = checked.select(*_KEY, F.inline("repeats"))
     repeats = (
-        verified.unionByName(_hidden_repeats(checked, rule))
+        verified.unionByName(settle_only(spark, lambda: _hidden_repeats(checked, rule)))
         .groupBy(*_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
 
     def shortened(found: Column) -> Column:
         text = F.col(text_col).cast("string")
-        cut = _per_document(
-            _cut, "text string, spans array<struct<start: long, end: long>>, words long"
+        cut = per_row(
+            partial(_cut, rule=rule),
+            "text string, spans array<struct<start: long, end: long>>, words long",
         )(text=F.when(found.isNotNull(), text_or_empty(text)), repeats=found["repeats"])
         return F.struct(
             F.coalesce(cut["text"], text).alias(text_col),
@@ -123,12 +124,11 @@ def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
         _later(windows, "min_hash", "place")
         .groupBy(*_KEY)
         .agg(F.collect_set(collision).alias("collisions"))
-        .where(F.size("collisions") >= min(rule.enough_hashes, rule.crowded_hashes))
     )
-    joined = _per_document(
+    joined = per_row(
         partial(_join_intervals, rule=rule),
         "candidates array<struct<source: long, source_variant: int, block: int, shift: int>>, "
-        "crowded array<struct<start: int, end: int>>",
+        f"crowded {_RANGES}",
     )(collisions=F.col("collisions"))
     return collisions.select(*_KEY, joined.alias("joined")).select(*_KEY, "joined.*")
 
@@ -150,12 +150,16 @@ def _join_intervals(collisions: pa.ListScalar, rule: PassageRule) -> dict[str, A
     depth = cover_counts(first, last + 1, last.max() + 1)
     return {
         "candidates": sorted(set(_tuples(*(values[meets] for values in columns)))),
-        "crowded": _tuples(*true_runs(depth >= rule.crowded_hashes)),
+        "crowded": _tuples(*true_runs(depth > 0)),
     }
 
 
 def _checked(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per suspect, its verified `repeats` and the passages that remain `unexplained`."""
+    """Per suspect, its verified `repeats` and the crowded passages that remain `unexplained`.
+
+    Those are not known as exact repeats, and come with their `shingles`. The `uncut` among them are
+    not cut as near duplicates either.
+    """
     block = [*_SOURCE, "block"]
     candidates = suspects.select(*_KEY, F.inline("candidates"))
     comparisons = candidates.groupBy(*_KEY, *block).agg(F.collect_list("shift").alias("shifts"))
@@ -165,11 +169,10 @@ def _checked(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFr
         .groupBy(*_KEY)
         .agg(F.collect_list(F.struct("excerpt", "start", "shifts", is_own)).alias("evidence"))
     )
-    cases = suspects.where("size(candidates) + size(crowded) > 0").select(*_KEY, "crowded")
-    verdict = _per_document(
+    cases = suspects.select(*_KEY, "crowded")
+    verdict = per_row(
         partial(_verify, rule=rule),
-        "repeats array<struct<start: int, end: int>>, "
-        "unexplained array<struct<words_hash: long, start: int>>",
+        f"repeats {_RANGES}, unexplained {_RANGES}, uncut {_RANGES}, shingles array<long>",
     )(text=F.col("text"), evidence=F.col("evidence"), crowded=F.col("crowded"))
     examined = lookup(texts, cases.join(evidence, _KEY, "left"), _KEY)
     return examined.select(*_KEY, verdict.alias("verdict")).select(*_KEY, "verdict.*")
@@ -202,6 +205,8 @@ def _verify(
     again = np.flatnonzero(is_exact)
     length = len(shingles) + rule.shingle_words - 1
     is_repeat = cover_counts(again, again + rule.passage_words, length) > 0
+    # For each near duplicate, a word of the part that it repeats.
+    repeated_word = np.full(len(passages), length)
 
     for source in evidence.as_py() or ():
         theirs = rule.shingles(source["excerpt"])
@@ -214,34 +219,100 @@ def _verify(
             if is_exact[low : high - rule.span + 1].all():
                 continue
             facing = theirs[low - offset : high - offset]
-            starts, ends, equal = compare(shingles[low:high], facing, rule)
+            similar, (starts, ends), equal = compare(shingles[low:high], facing, rule)
+            repeated_word[low + similar] = low + starts
             words = is_repeat[low : high + rule.shingle_words - 1]
             words |= cover_counts(starts, ends, len(words)) > 0
             is_exact[low + equal] = True
 
-    starts, ends = true_runs(is_repeat)
-    long = ends - starts >= rule.passage_words
-    unexplained = np.flatnonzero((cover_counts(*_fields(crowded), len(passages)) > 0) & ~is_exact)
+    is_cut = cover_counts(*_long_runs(is_repeat, rule), length + 1) > 0
+    is_unexplained = (cover_counts(*_fields(crowded), len(passages)) > 0) & ~is_exact
+    unexplained = true_runs(is_unexplained)
     return {
-        "repeats": _tuples(starts[long], ends[long]),
-        "unexplained": _tuples(passages[unexplained].view(np.int64), unexplained),
+        "repeats": _tuples(*true_runs(is_repeat)),
+        "unexplained": _tuples(*unexplained),
+        "uncut": _tuples(*true_runs(is_unexplained & ~is_cut[repeated_word])),
+        "shingles": shingles[_shingles_in(*unexplained, rule)].view(np.int64),
     }
 
 
+def _long_runs(is_repeat: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = true_runs(is_repeat)
+    long = ends - starts >= rule.passage_words
+    return starts[long], ends[long]
+
+
+def _shingles_in(starts: np.ndarray, ends: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The positions of the shingles that these ranges of passages hold."""
+    after = ends + rule.span - 1
+    return np.flatnonzero(cover_counts(starts, after, after.max(initial=0)))
+
+
 def _hidden_repeats(checked: DataFrame, rule: PassageRule) -> DataFrame:
-    passages = checked.select(*_KEY, F.inline("unexplained"))
-    return _later(passages, "words_hash", "start").selectExpr(
-        *_KEY, "start", f"start + {rule.passage_words} AS end"
+    """What the unexplained passages repeat, exactly or nearly, of each other."""
+    cases = settle(checked.where("size(unexplained) > 0").drop("repeats").dropDuplicates(_KEY))
+    shingles = cases.select(*_KEY, F.posexplode("shingles").alias("at", "shingle"))
+    shared = (
+        lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+        .groupBy(*_KEY)
+        .agg(F.collect_list(F.struct("at", "count")).alias("shared"))
+        .where(F.size("shared") / rule.span >= rule.similarity)
+    )
+    indexed = per_row(
+        partial(_index_unexplained, rule=rule),
+        f"shingles array<long>, windows {WINDOWS}, "
+        "familiar array<struct<words_hash: long, start: int>>",
+    )(**{name: F.col(name) for name in ("shingles", "shared", "unexplained", "uncut")})
+    documents = lookup(cases, shared, _KEY).select(*_KEY, indexed.alias("indexed"))
+    documents = settle(documents.select(*_KEY, "indexed.*"))
+    exact = _later(documents.select(*_KEY, F.inline("familiar")), "words_hash", "start")
+    return similar_to_earlier(documents, rule).unionByName(
+        exact.selectExpr(*_KEY, "start", f"start + {rule.passage_words} AS end")
     )
 
 
-def _cut(text: pa.StringScalar, repeats: pa.ListScalar) -> dict[str, Any]:
-    """Cut each run of repeated words with the white space after it, or before it at the end."""
+def _index_unexplained(
+    shingles: pa.ListScalar,
+    shared: pa.ListScalar,
+    unexplained: pa.ListScalar,
+    uncut: pa.ListScalar,
+    rule: PassageRule,
+) -> dict[str, Any]:
+    """Blank the shingles that occur only once, and index the passages with enough others.
+
+    Only the `familiar` passages, which have no blank, can be equal to another.
+    """
+    places, found = _fields(shared)
+    counts = np.zeros(len(shingles), np.int64)
+    counts[places] = found
+    before = np.append(0, np.cumsum(counts > 0))
+    share = (before[rule.span :] - before[: -rule.span]) / rule.span
+    if share.max() < rule.similarity:
+        return {"shingles": [], "windows": [], "familiar": []}
+
+    starts = _shingles_in(*_fields(unexplained), rule)[: len(share)]
+    is_unexplained, is_uncut = (
+        cover_counts(*_fields(ranges), starts[-1] + 1)[starts] > 0
+        for ranges in (unexplained, uncut)
+    )
+    blanked = shingles.values.to_numpy() * (counts > 0)
+    hashes = rolling_hashes(blanked.view(np.uint64), rule.span).view(np.int64)
+    passages = np.flatnonzero(is_unexplained & (share >= rule.similarity))
+    familiar = passages[share[passages] == 1]
+    return {
+        "shingles": blanked,
+        "windows": rare_windows(blanked, counts, starts, passages, is_uncut, rule),
+        "familiar": _tuples(hashes[familiar], starts[familiar]),
+    }
+
+
+def _cut(text: pa.StringScalar, repeats: pa.ListScalar, rule: PassageRule) -> dict[str, Any]:
+    """Cut each long run of repeated words with the white space after it, or before it at the end."""
     if not repeats.is_valid:
         return {"text": None, "spans": [], "words": 0}
     whole = text.as_py()
     starts, ends = word_bounds(whole)
-    first, after = true_runs(cover_counts(*_fields(repeats), len(starts)) > 0)
+    first, after = _long_runs(cover_counts(*_fields(repeats), len(starts)) > 0, rule)
     opening = np.where(after < len(starts), starts[first], np.append(0, ends)[first])
     closing = np.append(starts, len(whole))[after]
     kept = zip([0, *closing], [*opening, len(whole)])
@@ -252,20 +323,6 @@ def _cut(text: pa.StringScalar, repeats: pa.ListScalar) -> dict[str, Any]:
     }
 
 
-def _per_document(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """A column function that passes each row's values to `function` as Arrow scalars, by name."""
-    result_type = to_arrow_type(DataType.fromDDL(returns))
-
-    @F.arrow_udf(returns)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch[start : start + _ROWS_AT_ONCE]
-                yield pa.array([function(**row) for row in rows], result_type)
-
-    return lambda **columns: apply(F.struct(*(c.alias(name) for name, c in columns.items())))
-
-
 def _fields(structs: pa.ListScalar) -> list[np.ndarray]:
     return [field.to_numpy() for field in structs.values.flatten()]
 

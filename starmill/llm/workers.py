@@ -23,6 +23,7 @@ from starmill.runtime.files import create_file
 from starmill.runtime.staging import new_folder
 
 CHUNK_BYTES = 1 << 20
+_ROWS_AT_ONCE = 256
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -79,6 +80,20 @@ def per_text(
     return lambda text: apply(text_or_empty(text))
 
 
+def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """A column function that passes each row's values to `function` as Arrow scalars, by name."""
+    result_type = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch[start : start + _ROWS_AT_ONCE]
+                yield pa.array([function(**row) for row in rows], result_type)
+
+    return lambda **columns: apply(F.struct(*(c.alias(name) for name, c in columns.items())))
+
+
 def text_or_empty(text: Column) -> Column:
     """Text that Python can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))

@@ -29,6 +29,26 @@ def exact_repeats(texts, width):
         yield repeated
 
 
+def near_repeats(texts):
+    """For each text, the words to cut when every passage is compared with every earlier one."""
+    seen = []
+    for number, words in enumerate(map(words_of, texts)):
+        shingles, repeated = list(zip(*(words[offset:] for offset in range(5)))), set()
+        for start in range(len(words) - 49):
+            own = set(shingles[start : start + 46])
+            for place, theirs in seen:
+                if place <= (number, start - 50) and len(own & theirs) / len(own | theirs) >= 0.8:
+                    shared = [at for at in range(start, start + 46) if shingles[at] in theirs]
+                    repeated.update(range(shared[0], shared[-1] + 5))
+            seen.append(((number, start), own))
+        long = (range(at, at + 50) for at in repeated if repeated.issuperset(range(at, at + 50)))
+        yield set().union(*long)
+
+
+def changed_at(words, at):
+    return [*words[:at], words[at].upper(), *words[at + 1 :]]
+
+
 def removed_positions(text, row) -> set[int]:
     spans = ((len(words_of(text[:a])), len(words_of(text[:b]))) for a, b in row.removed_spans)
     return {position for span in spans for position in range(*span)}
@@ -98,6 +118,34 @@ def test_a_source_is_found_although_earlier_texts_hold_all_its_shingles(spark):
     assert [row.text for row in run(spark, texts)] == [*texts[:-1], ""]
 
 
+def edit_chain(seed):
+    first = prose(seed, 60)
+    second = changed_at(changed_at(first, 12), 20)
+    third = changed_at(second, 40)
+    return [first, second, third, changed_at(third, 30)]
+
+
+def stock_lines(seed):
+    lines = [prose(seed + at, 20) for at in range(3)]
+    holders = [[*prose(seed + 3 + at, 35), *line] for at, line in enumerate(lines)]
+    source = [word for line in lines for word in line]
+    return [*holders, source, changed_at(source, 30), changed_at(changed_at(source, 15), 45)]
+
+
+def edits_in_one_text(seed):
+    first, second, third, _ = edit_chain(seed)
+    return [first, [*second, *prose(seed + 1, 10), *third]]
+
+
+@pytest.mark.parametrize("family", [edit_chain, stock_lines, edits_in_one_text])
+def test_near_duplicates_are_cut_although_earlier_texts_hold_their_min_hashes(spark, family):
+    families = [[" ".join(words) for words in family(seed)] for seed in range(0, 400, 10)]
+    texts = [text for members in families for text in members]
+    expected = [positions for members in families for positions in near_repeats(members)]
+    assert sum(map(bool, expected)) >= len(families)
+    assert list(map(removed_positions, texts, run(spark, texts))) == expected
+
+
 @pytest.mark.parametrize("enough_hashes", [1, 3])
 def test_no_exact_repeat_is_missed_among_very_few_different_words(spark, enough_hashes):
     chance = random.Random(enough_hashes)
