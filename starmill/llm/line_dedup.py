@@ -9,6 +9,8 @@ of all documents share thus costs one row for each of them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,30 @@ def remove_repeated_lines(
     """
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must lie between 1 and min_run")
+    return _remove_runs(documents, [(min_run, gram_lines)], id_col, text_col)
+
+
+def remove_all_repeated_lines(
+    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Delete every line that occurs earlier in the corpus, alone or in a run of any length.
+
+    A blank line goes if the lines around it also follow each other earlier. All else is as in
+    `remove_repeated_lines`, which suits texts whose short lines must stay, such as source code.
+    """
+    return _remove_runs(documents, [(1, 1), (2, 1)], id_col, text_col)
+
+
+def _remove_runs(
+    documents: DataFrame, searches: list[tuple[int, int]], id_col: str, text_col: str
+) -> DataFrame:
+    """Delete what any of the `searches`, each a `min_run` and its `gram_lines`, finds.
+
+    Their runs may differ in length by one line at most, so that none lies strictly inside another.
+    """
     lines = settle(_hashed_lines(identified(documents, id_col, text_col)))
-    positions = _winnow(lines, min_run, gram_lines)
-    runs = _later_runs(_extend(_matched(positions), min_run))
+    extended = (_extend(_matched(_winnow(lines, run, gram)), run) for run, gram in searches)
+    runs = _later_runs(reduce(DataFrame.union, extended))
 
     def shortened(found: Column) -> Column:
         text = F.col(text_col).cast("string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import stages
 from starmill.llm.html_text import extract_main_text
-from starmill.llm.line_dedup import remove_repeated_lines
+from starmill.llm.line_dedup import remove_all_repeated_lines
 from starmill.llm.quotations import build_dialogues, link_replies
 from starmill.llm.repetition import RepetitionLimits, judge_repetition
 from starmill.llm.segments import tokenizer_file
@@ -35,8 +35,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occur earlier in the corpus."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    """Every document without the lines, single or in runs, that occur earlier in the corpus."""
+    return remove_all_repeated_lines(_texts(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.line_dedup import remove_repeated_lines
+from starmill.llm.line_dedup import remove_all_repeated_lines
 from starmill.llm.packing import pack_documents
 from starmill.llm.repetition import drop_repetitive
 from starmill.llm.segments import tokenizer_file
@@ -30,8 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete repeated runs of three or more lines, and the documents that have nothing else."""
-    return _shorten(docs, remove_repeated_lines, "n_removed_lines")
+    """Delete all lines that occur earlier, and the documents that have nothing else."""
+    return _shorten(docs, remove_all_repeated_lines, "n_removed_lines")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

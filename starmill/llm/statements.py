@@ -7,14 +7,17 @@ WITH lines AS (
 ), trimmed AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS line
     FROM lines
-), triples AS (
-    SELECT doc_id, number AS opening, lead(number, 2) OVER onward AS closing,
-           [line, lead(line) OVER onward, lead(line, 2) OVER onward] AS content
+), pairs AS (
+    SELECT doc_id, number AS opening, lead(number) OVER onward AS closing,
+           line, lead(line) OVER onward AS next_line
     FROM trimmed WHERE line <> ''
     WINDOW onward AS (PARTITION BY doc_id ORDER BY number)
 ), repeats AS (
-    SELECT * FROM triples WHERE closing IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, opening) > 1
+    SELECT doc_id, opening, opening AS closing FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, opening) > 1
+    UNION ALL
+    SELECT doc_id, opening, closing FROM pairs WHERE closing IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, opening) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(opening, closing))::INTEGER AS number
     FROM repeats

@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from starmill.llm import queries, statements
+from starmill.llm import queries, stages, statements
 from starmill.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import ODD_TEXTS, documents, table
 from tests.support.comparison import assert_same_rows
@@ -48,6 +48,17 @@ def test_winnowing_misses_no_run(spark, min_run, gram_lines):
     assert actual == list(brute_force(texts, min_run))
 
 
+def test_the_query_and_the_stage_delete_repeats_of_one_and_two_lines(spark, tmp_path):
+    texts = ["a\nb\nc", "x\n b\r\ny", "a\n\nb", "c", "z\n\nz\nw", "p\nc\n\na\nq", "a\n\nb\n\nc"]
+    left = [texts[0], "x\ny", "", "", "z\n\nw", "p\n\nq", ""]
+    docs = documents(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    queried = queries.without_repeated_lines(spark, str(tmp_path))
+    assert [row.text for row in queried.orderBy("doc_id").collect()] == left
+    staged = stages.line_dedup(spark, docs, str(tmp_path))
+    assert sorted(staged.collect()) == [(at, text) for at, text in enumerate(left) if text]
+
+
 def test_null_and_repeated_ids(spark):
     text = "a\nb\nc"
     rows = [(None, text), (1, text), (1, text), (2, text), (2, text), (2, "p\nq\nr")]
