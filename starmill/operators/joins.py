@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A row of one or two ids takes about 32 bytes, so this many hold 64 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +41,14 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def counted_ids(ids: DataFrame, at_most: int) -> DataFrame:
+    """A frame of one or two id columns, to be broadcast if its known number of rows allows.
+
+    Spark alone goes by the size of the files behind it, and shuffles the other side needlessly.
+    """
+    return ids.hint("broadcast") if at_most <= MAX_BROADCAST_IDS else ids
+
+
 def with_any(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     """The rows in which any of the named columns has one of its listed values, in one scan.
 

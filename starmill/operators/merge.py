@@ -108,13 +108,16 @@ def version_on_change(
     *,
     surrogate: str,
     flag: str = "valid_flag",
+    mixed: bool = False,
 ) -> DataFrame:
     """The change set in which a key gets a new version only if a `tracked` column differs.
 
     An unseen key starts on the snapshot's `valid_from`. A changed one ends the day before `as_of`
     and starts again on that day. Added rows have a null `surrogate`, for `assign_keys` to fill.
+    A `mixed` snapshot also holds the `packed` current rows. If it is partitioned by any of the
+    keys, the two meet without a further shuffle.
     """
-    paired = _beside_stored(snapshot, current, keys)
+    paired = _paired_up(snapshot, keys) if mixed else _beside_stored(snapshot, current, keys)
     return _change_set(
         paired.where(F.expr(_IS_NEW) | differs_from("_old", tracked)),
         current.columns,
@@ -128,6 +131,11 @@ def version_on_change(
     )
 
 
+def packed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows in a form in which they can travel among those of a batch."""
+    return stored.selectExpr(*keys, "struct(*) AS _old")
+
+
 def close_versions(current: DataFrame, as_of: date, flag: str = "valid_flag") -> DataFrame:
     """The change set that ends these versions the day before `as_of`, without successors."""
     ending = {**_ending_before(as_of, flag), CLOSED: "true"}
@@ -146,6 +154,13 @@ def _beside_stored(
     return batch.join(stored.selectExpr("struct(*) AS _old"), F.expr(matches), how)
 
 
+def _paired_up(mixed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `_beside_stored`, from one frame with the batch and the `packed` stored rows."""
+    found = f"first(_old, true) OVER (PARTITION BY {', '.join(keys)}) AS _found"
+    batch = mixed.selectExpr("*", found).where("_old IS NULL").drop("_old")
+    return batch.withColumnRenamed("_found", "_old")
+
+
 def _change_set(
     paired: DataFrame,
     columns: Sequence[str],

@@ -34,7 +34,7 @@ def assign_keys(
 
     # The counter moves only where it is evaluated, so positions are dense among unkeyed rows.
     slot = f"if({key} IS NULL, monotonically_increasing_id(), NULL) AS _slot"
-    staged = stage(rows.selectExpr("*", slot)).selectExpr(
+    staged = stage(rows.selectExpr("*", slot), compact=True).selectExpr(
         "*", f"int(shiftright(_slot, {_POSITION_BITS})) AS _slice"
     )
     before = _totals_before(staged.where("_slot IS NOT NULL"), {key: F.lit(1)})[key]

@@ -14,6 +14,13 @@ _MIN_COUNTERS = 256
 _HOT_FACTOR = 4
 _MIN_HOT_ROWS = 1000
 
+# From this many rows on, sparing them a shuffle is worth a further pass over their keys.
+MANY_ROWS = 100_000
+
+
+def are_many(row_count: int) -> bool:
+    return row_count >= MANY_ROWS
+
 
 class KeySpread:
     """How rows are spread over a key, as measured by one pass over that column.
@@ -29,7 +36,8 @@ class KeySpread:
         self._counter = f"pmod(hash({key}), {counters})"
 
         counts = dict(rows.groupBy(F.expr(self._counter)).count().collect())
-        limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * sum(counts.values()) // counters)
+        self._row_count = sum(counts.values())
+        limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * self._row_count // counters)
         self._pieces = {
             number: 1 + count // limit for number, count in counts.items() if count > limit
         }
@@ -38,6 +46,11 @@ class KeySpread:
     def is_even(self) -> bool:
         return not self._pieces
 
+    @property
+    def suits_ranges(self) -> bool:
+        """Whether `join_in_order` is both safe for these rows and worth its sampling pass."""
+        return self.is_even and are_many(self._row_count)
+
     def apply(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply work that treats each key on its own. If `is_even`, the result is split by key.
 
@@ -63,3 +76,30 @@ class KeySpread:
         salted = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {pieces}) AS _salt")
         repeated = members.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
         return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")
+
+
+def join_in_order(
+    rows: DataFrame, members: DataFrame, key: str, how: str, passing: DataFrame | None = None
+) -> DataFrame:
+    """A left or right join of evenly spread `rows` to `members`, which hold each key once.
+
+    Both sides share one shuffle by ranges of the key. The result is thus sorted by it, compresses
+    well, and can be written to a table that is partitioned by such ranges without another shuffle.
+    Any `passing` rows take no part in the join, but share its shuffle and are added to its result.
+    """
+    attributes = [name for name in members.columns if name != key]
+    packed = members.select(key, F.struct(*attributes).alias("_own"))
+    rows = rows.selectExpr("*", "true AS _joins")
+    if passing is not None:
+        rows = rows.unionByName(passing, allowMissingColumns=True)
+    both = rows.unionByName(packed, allowMissingColumns=True).repartitionByRange(key)
+    paired = both.selectExpr(
+        "*",
+        f"if({key} IS NULL, _own, first(_own, true) OVER (PARTITION BY {key})) AS _member",
+        f"{key} IS NULL OR count(_joins) OVER (PARTITION BY {key}) = 0 AS _alone",
+    )
+    kept = {
+        "left": "_own IS NULL",
+        "right": "if(_own IS NULL, _joins IS NULL OR _member IS NOT NULL, _alone)",
+    }
+    return paired.where(kept[how]).select(*rows.columns, "_member.*").drop("_joins")

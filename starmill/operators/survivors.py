@@ -7,13 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.bitmaps import BROADCAST_RANGE, bitmap_of, mark_listed, runs_up_to
 from starmill.operators.joins import lookup
+from starmill.runtime.staging import stage
+
+_BITS_PER_ROW = 4
 
 
 def _greatest(ranking: Sequence[str]) -> Column:
     return F.expr(f"max(struct({', '.join(ranking)})) AS kept")
 
 
+def split_by_repeats(
+    rows: DataFrame, keys: Sequence[str], row_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Stored rows in two parts: those that are surely alone with their key, and all others.
+
+    Only the keys are shuffled. Those that repeat are noted by their hash in a bitmap of bounded
+    size, so the second part has every row of such a key, and a few single ones that share a hash.
+    """
+    bits = min(_BITS_PER_ROW * row_count + 1, BROADCAST_RANGE)
+    place = f"pmod(xxhash64({', '.join(keys)}), {bits})"
+    repeated = rows.groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    bitmap = stage(bitmap_of(repeated, place))
+    marked = mark_listed(rows, place, bitmap, runs_up_to(bits), "_suspect")
+    return marked.where("NOT _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
+
+
 def survivors(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,19 +54,24 @@ def survivors(
 
 
 def mark_duplicates(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], row_id: str
+    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], row_id: str, *, even: bool = False
 ) -> DataFrame:
     """Every row, plus `is_duplicate`, and in `kept` the survivor's values if its key repeats.
 
     `row_id` must be unique and stored with the rows; it picks one of several exact copies. Rows
     meet their survivor in a join and not in a window, so a huge group of copies is spread out.
+    Keys that are known to be `even` do take a window, which shuffles once and not three times.
     """
+    is_duplicate = f"kept IS NOT NULL AND {row_id} != kept.{row_id} AS is_duplicate"
+    if even:
+        per_key = f"OVER (PARTITION BY {', '.join(keys)})"
+        greatest = f"max(struct({', '.join([*ranking, row_id])})) {per_key}"
+        kept = f"if(count(*) {per_key} > 1, {greatest}, NULL) AS kept"
+        return rows.repartition(*keys).selectExpr("*", kept).selectExpr("*", is_duplicate)
     contested = (
         rows.groupBy(*keys)
         .agg(_greatest([*ranking, row_id]), F.expr("count(*) AS copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    return lookup(rows, contested, keys, "left", null_safe=True).selectExpr(
-        "*", f"kept IS NOT NULL AND {row_id} != kept.{row_id} AS is_duplicate"
-    )
+    return lookup(rows, contested, keys, "left", null_safe=True).selectExpr("*", is_duplicate)

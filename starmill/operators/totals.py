@@ -21,16 +21,21 @@ def carry_totals(
     latest: str,
     count: str,
     amounts: Sequence[str] = (),
+    only_added: bool = False,
 ) -> DataFrame:
     """Each key's greatest `latest`, `count` of rows and sums of `amounts`, after `changes`.
 
     Counts and sums move by the signed changes. A maximum cannot be taken back that way, so `live`,
     which gives the table after the changes, is called if a key has lost rows at its maximum.
+    Changes that are `only_added` rows cannot cancel each other, which spares them a shuffle.
     """
     sums = [F.sum(name).alias(name) for name in (count, *amounts)]
-    moved = changes.groupBy(key, latest).agg(
-        F.sum(signed(F.lit(1))).alias(count), *(F.sum(signed(F.col(a))).alias(a) for a in amounts)
-    )
+    if only_added:
+        moved = changes.select(key, latest, F.lit(1).alias(count), *amounts)
+    else:
+        values = {count: F.lit(1), **{name: F.col(name) for name in amounts}}
+        netted = (F.sum(signed(value)).alias(name) for name, value in values.items())
+        moved = changes.groupBy(key, latest).agg(*netted)
     carried = stage(
         totals.select(*moved.columns)
         .union(moved)

@@ -14,7 +14,7 @@ from starmill.model.run import Run
 from starmill.model.table import Table
 from starmill.operators.constraints import breach_counts
 from starmill.operators.joins import lookup, not_below
-from starmill.operators.skew import KeySpread
+from starmill.operators.skew import KeySpread, join_in_order
 from starmill.runtime.parallel import Step
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Draft
@@ -27,7 +27,10 @@ def order_dates(orders: DataFrame) -> DataFrame:
 
 def with_order_dates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every line once, with its order's date, or null. Lines carry no date to be extracted by."""
-    return KeySpread(lines, "order_id").join(lines, order_dates(orders), "left")
+    spread = KeySpread(lines, "order_id")
+    if spread.suits_ranges:
+        return join_in_order(lines, order_dates(orders), "order_id", "left")
+    return spread.join(lines, order_dates(orders), "left")
 
 
 def change_date(entity: Entity) -> Column:

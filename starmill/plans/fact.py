@@ -14,10 +14,10 @@ from starmill.functions.status import delivery_status
 from starmill.model.entities import ORDER_DETAILS, ORDERS
 from starmill.model.star import COUNTRY_DIM, CUSTOMER_TOTALS, ORDERS_FACT, UNKNOWN
 from starmill.operators.frames import union_all
-from starmill.operators.joins import lookup, with_any
-from starmill.operators.merge import close_versions, version_on_change
+from starmill.operators.joins import counted_ids, lookup, with_any
+from starmill.operators.merge import close_versions, packed, version_on_change
 from starmill.operators.numbering import assign_keys
-from starmill.operators.skew import KeySpread
+from starmill.operators.skew import KeySpread, are_many, join_in_order
 from starmill.operators.totals import carry_totals
 from starmill.plans.dimensions import (
     CUSTOMER,
@@ -76,9 +76,16 @@ def priced_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_lines(headers: DataFrame, lines: DataFrame, spread: KeySpread) -> DataFrame:
-    """Each order with each of its priced lines, or with one row of zeros if it has none."""
-    if spread.is_even:
+def with_lines(
+    headers: DataFrame, lines: DataFrame, spread: KeySpread, passing: DataFrame | None = None
+) -> DataFrame:
+    """Each order with each of its priced lines, or with one row of zeros if it has none.
+
+    Any `passing` rows are mixed in by `join_in_order`, which needs a spread that `suits_ranges`.
+    """
+    if passing is not None:
+        rows = join_in_order(lines, headers, "order_id", "right", passing)
+    elif spread.is_even:
         rows = headers.join(lines, "order_id", "left")
     else:
         # A huge order cannot be split on the optional side of an outer join.
@@ -91,11 +98,17 @@ def with_lines(headers: DataFrame, lines: DataFrame, spread: KeySpread) -> DataF
     return rows.withColumns(zeros)
 
 
-def snapshot(state: State, orders: DataFrame, lines: DataFrame, spread: KeySpread) -> DataFrame:
+def snapshot(
+    state: State,
+    orders: DataFrame,
+    lines: DataFrame,
+    spread: KeySpread,
+    passing: DataFrame | None = None,
+) -> DataFrame:
     """The fact rows that some current silver orders and lines call for.
 
     An order is left out if its customer or shipper is not current in the dimension. An employee or
-    product that is not becomes the unknown member.
+    product that is not becomes the unknown member. `passing` is as in `with_lines`.
     """
     headers = with_country_id(order_headers(orders), "ship_country", state)
     for dimension in (CUSTOMER, SHIPPER, EMPLOYEE):
@@ -103,22 +116,33 @@ def snapshot(state: State, orders: DataFrame, lines: DataFrame, spread: KeySprea
     headers = headers.withColumns(
         {"valid_from": F.col("order_date"), **{name: date_key(F.col(name)) for name in DATES}}
     )
+    stored_columns = (name for name in ORDERS_FACT.columns if name in headers.columns)
+    headers = headers.select(*stored_columns).drop("valid_to")
     priced = priced_lines(lines).selectExpr("*", "source_product_id AS product_id")
-    rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), spread)
-    return rows.fillna({"product_id": UNKNOWN})
+    rows = with_lines(headers, _with_surrogate(priced, state, PRODUCT), spread, passing)
+    # Worked out after the joins, the revenue need not travel through their shuffles.
+    revenue = line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount"))
+    return rows.withColumn("revenue", revenue).fillna({"product_id": UNKNOWN})
 
 
 def _with_surrogate(rows: DataFrame, state: State, dimension: Dimension) -> DataFrame:
     """Replace a natural id by the key of its current version."""
     name, key = dimension.natural_id, dimension.table.surrogate
-    versions = state.current(dimension.table).select(name, key)
+    versions = _keys_of(state.current(dimension.table), state, dimension)
     matched = lookup(rows, versions, name, "left" if dimension.unknown_member else "inner")
     return matched.withColumn(name, F.expr(f"coalesce({key}, {UNKNOWN})")).drop(key)
 
 
+def _keys_of(versions: DataFrame, state: State, dimension: Dimension) -> DataFrame:
+    """The natural id and the surrogate key of some versions of a dimension."""
+    ids = versions.select(dimension.natural_id, dimension.table.surrogate)
+    return counted_ids(ids, state.added_rows(dimension.table))
+
+
 def _renewed(state: State, dimension: Dimension, since: int) -> DataFrame:
     """The natural ids whose current version was added after load `since`."""
-    return state.current(dimension.table, since=since).select(dimension.natural_id)
+    ids = state.current(dimension.table, since=since).select(dimension.natural_id)
+    return counted_ids(ids, state.added_rows(dimension.table, since))
 
 
 def touched_orders(state: State, since: int) -> DataFrame:
@@ -163,8 +187,12 @@ def load(draft: Draft, as_of: date) -> None:
         draft.reset([CUSTOMER_TOTALS])
 
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
-    due = snapshot(draft, orders, lines, spread)
-    changes = version_on_change(stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag)
+    # Many rows are joined, compared and dealt to their slices by one shuffle on ranges of orders.
+    in_order = spread.suits_ranges
+    due = snapshot(draft, orders, lines, spread, packed(stored, GRAIN) if in_order else None)
+    changes = version_on_change(
+        stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag, mixed=in_order
+    )
     keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
 
     # The row of zeros that stood for an order ends when the order's first lines enter. Only new
@@ -173,7 +201,9 @@ def load(draft: Draft, as_of: date) -> None:
     new_lines = keyed.where(is_new & F.col(flag) & F.col("source_product_id").isNotNull())
     filled = new_lines.select("order_id").distinct()
     outdated = stored.where("source_product_id IS NULL").join(filled, "order_id")
-    draft.merge(ORDERS_FACT, keyed.unionByName(close_versions(outdated, as_of, flag)))
+    ended = close_versions(outdated, as_of, flag)
+    merged = keyed.unionByName(draft.gather(ORDERS_FACT, ended) if in_order else ended)
+    draft.merge(ORDERS_FACT, merged, gathered=in_order)
 
 
 def load_customer_totals(draft: Draft) -> None:
@@ -186,6 +216,7 @@ def load_customer_totals(draft: Draft) -> None:
         latest="order_date",
         count="fact_rows",
         amounts=["revenue"],
+        only_added=not any(part.closed for part in draft.parts(ORDERS_FACT, draft.load - 1)),
     )
     draft.replace(CUSTOMER_TOTALS, totals)
 
@@ -196,7 +227,7 @@ def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
     for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
         name, key = dimension.natural_id, dimension.table.surrogate
         if name in present:
-            versions = state.added(dimension.table).select(key, name)
+            versions = _keys_of(state.added(dimension.table), state, dimension)
             rows = lookup(rows.withColumnRenamed(name, key), versions, key, "left").drop(key)
     if "country_id" in present:
         rows = with_country_name(rows, state).drop("country_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from starmill.model.entities import (
 )
 from starmill.model.run import Run
 from starmill.operators.merge import differs_from, upsert, version_by_effective_date
-from starmill.operators.survivors import mark_duplicates, survivors
+from starmill.operators.skew import KeySpread, are_many
+from starmill.operators.survivors import mark_duplicates, split_by_repeats, survivors
 from starmill.runtime.parallel import Step
 from starmill.sources.warehouse import Draft
 
@@ -83,7 +84,14 @@ def accepted_rows(
 
 def rejected_rows(bronze: DataFrame, entity: Entity, run: Run) -> DataFrame:
     """The log entries of an extract: all rows but the survivors, and future or unshipped orders."""
-    marked = mark_duplicates(bronze, entity.key, entity.ranking, BRONZE_ROW.name)
+    return _logged(_marked(bronze, entity), entity, run)
+
+
+def _marked(bronze: DataFrame, entity: Entity, even: bool = False) -> DataFrame:
+    return mark_duplicates(bronze, entity.key, entity.ranking, BRONZE_ROW.name, even=even)
+
+
+def _logged(marked: DataFrame, entity: Entity, run: Run) -> DataFrame:
     duplicate = F.col("is_duplicate")
     reason = F.when(duplicate, entity.duplicate_reason)
     if entity is ORDERS:
@@ -109,32 +117,74 @@ def log_entries(rows: DataFrame, reason: Column, conflicts: Column, run: Run) ->
     )
 
 
-def log_rejects(draft: Draft, run: Run, entity: Entity) -> None:
-    """Add the rejects of the entity's bronze extract to its log, once per run."""
-    draft.append(entity.rejects, rejected_rows(draft.read(entity.bronze), entity, run), run.label)
+class Extract:
+    """An entity's bronze table on its way to silver and to its log.
 
+    Of a large extract, only the rows whose key may repeat are shuffled to be de-duplicated.
+    """
 
-def merge_extract(draft: Draft, run: Run, entity: Entity) -> None:
-    """Merge the entity's bronze extract into its silver table."""
-    bronze = draft.read(entity.bronze)
-    batch = accepted_rows(bronze, entity, run.day)
-    if not entity.versioned:
-        draft.replace(entity.silver, upsert(draft.read(entity.silver), batch, entity.key))
-        return
-    dated = batch.withColumn("valid_from", effective_date(entity))
-    draft.align_slices(entity.silver, bronze)
-    current = draft.among(entity.silver, bronze.select(*entity.key))
-    versions = dated.drop("last_update", RECEIVED_DATE.name)
-    draft.merge(entity.silver, version_by_effective_date(current, versions, entity.key))
+    def __init__(self, draft: Draft, run: Run, entity: Entity) -> None:
+        self._draft, self._run, self._entity = draft, run, entity
+
+    def merge_step(self) -> Step:
+        return Step(self._entity.silver, self._merge, [self._entity.bronze])
+
+    def log_step(self) -> Step:
+        """Nothing waits for a log, so it yields to the merge, if that is planned."""
+        return Step(self._entity.rejects, self._log, [self._entity.bronze, self._entity.silver])
+
+    @cached_property
+    def _split(self) -> tuple[DataFrame, DataFrame] | None:
+        draft, table = self._draft, self._entity.bronze
+        rows, is_appended = draft.read(table), len(draft.locations(table)) > 1
+        row_count = rows.count() if is_appended else draft.added_rows(table)
+        return split_by_repeats(rows, self._entity.key, row_count) if are_many(row_count) else None
+
+    def _log(self) -> None:
+        """Add the extract's rejects to the entity's log, once per run."""
+        draft, run, entity = self._draft, self._run, self._entity
+        if self._split:
+            single, others = self._split
+            marked = _marked(others, entity, KeySpread(others, entity.key[0]).is_even)
+            unmarked = single.selectExpr("*", "false AS is_duplicate")
+            entries = _logged(marked.unionByName(unmarked, allowMissingColumns=True), entity, run)
+        else:
+            entries = rejected_rows(draft.read(entity.bronze), entity, run)
+        draft.append(entity.rejects, entries, run.label)
+
+    def _merge(self) -> None:
+        """Merge the extract into the entity's silver table."""
+        draft, entity, table = self._draft, self._entity, self._entity.silver
+        bronze = draft.read(entity.bronze)
+        if not entity.versioned:
+            draft.replace(table, upsert(draft.read(table), self._accepted(), entity.key))
+            return
+        draft.align_slices(table, bronze)
+        # A join with stored versions would scatter the rows again.
+        is_first = bool(self._split) and not draft.added_rows(table)
+        gathered = is_first and draft.is_gathered(table, bronze)
+        dated = self._accepted(gathered).withColumn("valid_from", effective_date(entity))
+        current = draft.among(table, bronze.select(*entity.key))
+        versions = dated.drop("last_update", RECEIVED_DATE.name)
+        changes = version_by_effective_date(current, versions, entity.key)
+        draft.merge(table, changes, gathered=gathered)
+
+    def _accepted(self, gathered: bool = False) -> DataFrame:
+        draft, day, entity = self._draft, self._run.day, self._entity
+        if not self._split:
+            return accepted_rows(draft.read(entity.bronze), entity, day)
+        single, others = self._split
+        chosen = accepted_rows(others, entity, day)
+        passed = cleanse(screen(single, entity, day), entity).select(*chosen.columns)
+        return passed.union(draft.gather(entity.silver, chosen) if gathered else chosen)
 
 
 def steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
     """Merge each entity's extract, and log the rows that were set aside."""
-    merges = [Step(e.silver, partial(merge_extract, draft, run, e), [e.bronze]) for e in entities]
-    return merges + log_steps(draft, run, entities)
+    extracts = [Extract(draft, run, entity) for entity in entities]
+    return [*map(Extract.merge_step, extracts), *map(Extract.log_step, extracts)]
 
 
 def log_steps(draft: Draft, run: Run, entities: Sequence[Entity]) -> list[Step]:
-    """Nothing waits for a log, so each yields to the merge of its entity, if that is planned."""
-    log = partial(log_rejects, draft, run)
-    return [Step(e.rejects, partial(log, e), [e.bronze, e.silver]) for e in entities]
+    """Log the rows that each entity's extract sets aside, without merging it."""
+    return [Extract(draft, run, entity).log_step() for entity in entities]

@@ -7,6 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Only columns with few values get a dictionary. The second version of the format stores the others
+# as differences, which for rising ids take next to nothing.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.dictionary.page.size": 24 << 10,
+}
+_PLAIN = {"parquet.enable.dictionary": False}
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -56,12 +65,12 @@ def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> Da
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, dictionary: bool = True
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, compact: bool = True
 ) -> None:
     """Write a new folder. Nobody learns its name before that is done, so it needs no marker."""
     options = {
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-        "parquet.enable.dictionary": dictionary,
+        **(_COMPACT if compact else _PLAIN),
     }
     rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 

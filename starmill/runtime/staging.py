@@ -36,14 +36,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_root(spark), purpose).location
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, reader: SparkSession | None = None, *, compact: bool = False
+) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and read them back.
 
-    They are read by their own session unless another `reader` is given.
+    They are read by their own session unless another `reader` is given. `compact` files are much
+    smaller but do understate their size, by a factor of two or three.
     """
     spark, scope = reader or rows.sparkSession, _scope.get()
     folder = OwnFolder(spark, scope.location if scope else shared_root(spark), "stage").location
-    write_parquet(rows, folder, dictionary=False)
+    write_parquet(rows, folder, compact=compact)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -41,6 +41,9 @@ MAX_APPENDS = 16
 # Closed keys up to this measured size are broadcast, and their slices copied without a shuffle.
 MAX_BROADCAST_KEY_BYTES = 8 << 20
 
+# Rows are written where they lie if that makes at most this many times the files of sorted rows.
+_MAX_SCATTER = 4
+
 
 class NotLoaded(LookupError):
     """The warehouse lacks a table or a load that was asked for."""
@@ -117,6 +120,10 @@ class State:
         """The greatest surrogate key given out so far; 0 if there is none."""
         return self._stored(table).last_key
 
+    def added_rows(self, table: Table, since: int = 0) -> int:
+        """How many rows the `parts` after load `since` added."""
+        return sum(part.added for part in self.parts(table, since))
+
     def locations(self, table: Table) -> list[str]:
         """The folders that hold all rows, closed versions included if the table keeps history."""
         history = self._closed(table) if table.flag else []
@@ -223,6 +230,18 @@ class Draft(State):
             (origin,) = rows.selectExpr(table.slicing.origin).first()
             self.tables[table.path] = replace(self._stored(table), origin=origin)
 
+    def is_gathered(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the table has slices, and each task that reads the stored `rows` meets few."""
+        if not table.slicing:
+            return False
+        met = rows.selectExpr("spark_partition_id() AS task", f"{self._slice_name(table)} AS name")
+        few = f"count(*) <= {_MAX_SCATTER} * (size(collect_set(task)) + size(collect_set(name)))"
+        return met.distinct().selectExpr(few).first()[0]
+
+    def gather(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that each task holds few of the table's slices."""
+        return _sliced(rows, self._slice_name(table))[0].drop(_SLICE)
+
     def replace(self, table: Table, rows: DataFrame, checked: str = "true") -> None:
         """Make `rows` the table's whole content. Breaches count where the SQL `checked` holds."""
         self.reset([table])
@@ -237,14 +256,15 @@ class Draft(State):
         part = self._write(table, rows, label=label)
         self._add(table, part, others | self._overwrite(table, loose, part))
 
-    def merge(self, table: Table, changes: DataFrame) -> None:
+    def merge(self, table: Table, changes: DataFrame, *, gathered: bool = False) -> None:
         """Write a change set to a table with a key, at most once per load.
 
         Work that needs only the changes can start at once. Reading the live rows waits for `apply`.
+        Changes that are already `gathered`, with few slices in each task, are not shuffled again.
         """
         if self.last_load(table) == self.load:
             raise ValueError(f"{table.path} has already been written by this load")
-        part = self._write(table, changes, closed=CLOSED)
+        part = self._write(table, changes, closed=CLOSED, gather=not gathered)
         self._add(table, part, self._stored(table).live)
         self._unapplied[table] = Lock()
 
@@ -299,17 +319,22 @@ class Draft(State):
         slices = {*part.slices, *(name for name, count in appends.items() if count >= MAX_APPENDS)}
         staying = {f: [name for name in names if name not in slices] for f, names in live.items()}
         if moving := self._locate(live, slices):
-            rows, few_closed = self._scan(table, moving), part.key_bytes <= MAX_BROADCAST_KEY_BYTES
+            rows, in_place = self._scan(table, moving), False
             if part.closed:
-                closed = self._scan(table, [f"{self.root}/{part.folder}/{_CLOSED_ROWS}"])
-                keys = closed.select(*table.key).hint("broadcast" if few_closed else "merge")
-                rows = lookup(rows, keys, table.key, "anti", null_safe=True)
-            folder, in_place = self._new_folder(table), part.closed and few_closed
+                rows, in_place = self._still_open(table, rows, part)
+            folder = self._new_folder(table)
             rows, columns = _sliced(rows, self._slice_name(table), gather=not in_place)
             files.write_parquet(rows, f"{self.root}/{folder}/{_OPEN_ROWS}", columns)
             staying[folder] = self._open_slices(table, folder)
         return {folder: names for folder, names in staying.items() if names}
 
+    def _still_open(self, table: Table, rows: DataFrame, part: Part) -> tuple[DataFrame, bool]:
+        """`rows` less those that `part` closed, and whether they stay in the tasks that read them."""
+        closed = self._scan(table, [f"{self.root}/{part.folder}/{_CLOSED_ROWS}"])
+        few_closed = part.key_bytes <= MAX_BROADCAST_KEY_BYTES
+        keys = closed.select(*table.key).hint("broadcast" if few_closed else "merge")
+        return lookup(rows, keys, table.key, "anti", null_safe=True), few_closed
+
     def _open_slices(self, table: Table, folder: str) -> list[str]:
         if not table.slicing:
             return [""]
@@ -326,10 +351,12 @@ class Draft(State):
         closed: str = "false",
         checked: str = "true",
         label: str | None = None,
+        gather: bool = True,
     ) -> Part:
         stamps = [f"{closed} AS {CLOSED}", f"{self.load} AS {_LOAD}"]
         self.align_slices(table, rows)
-        rows, columns = _sliced(shaped_like(rows, table, extra=stamps), self._slice_name(table))
+        stamped = shaped_like(rows, table, extra=stamps)
+        rows, columns = _sliced(stamped, self._slice_name(table), gather)
         is_checked = f"NOT {CLOSED} AND {checked}"
         slice_name = _SLICE if table.slicing else "''"
         measures = (
