@@ -8,9 +8,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 from starmill.audits.counts import counts_per_run
 from starmill.model.star import ORDERS_FACT
 from starmill.operators import skew
-from starmill.plans import fact
+from starmill.plans import export, fact
 from starmill.queries import sql
-from starmill.queries.scenario import three_runs
+from starmill.queries.scenario import YESTERDAY, three_runs
 from starmill.sources import warehouse as store
 from starmill.sources.raw import Sources
 from tests.support.comparison import assert_same_rows, connect
@@ -63,3 +63,17 @@ def test_every_version_of_the_fact(states, folder):
     versions = fact.in_natural_values(states[-1].read(ORDERS_FACT), states[-1]).select(*columns)
     statement = sql.statement("orders_fact_merge_without_keys")
     assert_same_rows(connect(folder), versions.toArrow(), statement)
+
+
+def test_the_export_joins_suppliers_to_products_and_not_to_every_sale(states, folder, monkeypatch):
+    joined_to_sales, lookup = [], export.lookup
+
+    def recorded(rows, members, on, how):
+        if "order_id" in rows.columns:
+            joined_to_sales.append(on)
+        return lookup(rows, members, on, how)
+
+    monkeypatch.setattr(export, "lookup", recorded)
+    flat = export.flat_sales(states[-1], YESTERDAY).toArrow()
+    assert joined_to_sales == ["dwh_emp_key", "dwh_pro_key", "dwh_cust_key", "dwh_ship_key"]
+    assert_same_rows(connect(folder), flat, sql.statement("sales_export_as_of"))
