@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.byte_pairs import byte_pair_encoder, check_definition, id_count
 from starmill.llm.segments import CHUNK_BYTES, bytes_of
-from starmill.llm.workers import ship_library, text_chunks, text_or_empty
+from starmill.llm.workers import release_memory, releasing, ship_library, text_chunks, text_or_empty
 
 # A sequence or step is numbered by its pool, followed by this many bits of its place there.
 _PLACE_BITS = 32
@@ -105,7 +105,9 @@ def pack_documents(
     )
 
     def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, tiers, step_tokens, id_type)
+        packed = _pack_pool(pool, tiers, step_tokens, id_type)
+        release_memory()
+        return packed
 
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "salt"), F.lit(math.ceil(size / pool_bytes)))
     return (
@@ -138,7 +140,7 @@ def _tokenize(
     id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
     encoder, seen = byte_pair_encoder(tokenizer.value), Counter()
-    for batch in batches:
+    for batch in releasing(batches):
         salts = pa.array(_salts(batch["row_hash"].to_pylist(), seen), pa.int64())
         for rows in text_chunks(batch["text"], CHUNK_BYTES):
             ids = encoder.encode(batch["text"][rows], end_id)
@@ -156,6 +158,8 @@ def _tokenize(
                     "salt": salts[rows].take(owners),
                 }
             )
+            release_memory()
+        del batch
 
 
 def _salts(row_hashes: Sequence[int], seen: Counter[int]) -> Iterator[int | None]:

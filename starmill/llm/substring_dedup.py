@@ -29,7 +29,7 @@ from starmill.llm.frames import identified, settle, settle_only, with_findings
 from starmill.llm.passage_join import WINDOWS, rare_windows, similar_to_earlier
 from starmill.llm.passages import PassageRule, compact_windows, compare, overlaps, previous_equal
 from starmill.llm.words import WORD_PATTERN, cover_counts, rolling_hashes, true_runs, word_bounds
-from starmill.llm.workers import per_row, ship_library, text_chunks, text_or_empty
+from starmill.llm.workers import per_row, releasing, ship_library, text_chunks, text_or_empty
 from starmill.operators.joins import lookup
 
 # Sources are fetched in blocks of this many words, with a passage's length added on both sides.
@@ -92,7 +92,7 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in text_chunks(batch["text"]):
                 by_function = compact_windows(batch["text"][rows].to_pylist(), rule)
                 for function, (owner, min_hash, first, centre, last) in enumerate(by_function):

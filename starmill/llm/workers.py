@@ -50,6 +50,24 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
             yield f"{prefix}/{entry.name}", entry
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark keeps idle workers alive and uses them in turn. Each would otherwise hold on to the most
+    that it ever needed, and those peaks add up over the stages of a job.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(batches: Iterator[Any]) -> Iterator[Any]:
+    """The batches, with `release_memory` after the work on each."""
+    for batch in batches:
+        yield batch
+        del batch
+        release_memory()
+
+
 def chunks(sizes: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows whose `sizes` add up to at most `limit`; a larger row comes alone."""
     reached = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)])
@@ -73,7 +91,7 @@ def per_text(
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for rows in text_chunks(texts):
                 yield pa.array([function(text) for text in texts[rows].to_pylist()], result_type)
 
@@ -86,7 +104,7 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch[start : start + _ROWS_AT_ONCE]
                 yield pa.array([function(**row) for row in rows], result_type)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmill.llm import queries, stages
+from starmill.llm import packing, queries, stages
 from starmill.llm.byte_pairs import byte_pair_encoder
 from starmill.llm.packing import assemble_sequences, balance_steps, pack_documents, plan_windows
 from starmill.llm.segments import tokenizer_file
@@ -133,3 +135,17 @@ def test_the_query_packs_every_id_with_hardly_any_padding(spark, data_dir):
         assert_gapless(pieces, "offset")
         sizes.append(sum(piece.length for piece in pieces))
     assert max(sizes) == 2048 and sum(size not in (512, 1024, 2048) for size in sizes) <= 1
+
+
+def test_a_worker_gives_freed_memory_back_before_it_goes_idle(monkeypatch):
+    pools = {"default_memory_pool": Mock(), "system_memory_pool": Mock()}
+    for name, pool in pools.items():
+        monkeypatch.setattr(pa, name, Mock(return_value=pool))
+    monkeypatch.setattr(packing.TaskContext, "get", Mock())
+    batch = pa.record_batch({"doc_id": [1], "text": ["one two"], "row_hash": [7]})
+    tokenizer = SimpleNamespace(value=DEFINITION)
+    pieces = packing._tokenize(iter([batch]), tokenizer, 1, 2048, np.dtype("<u2"))
+
+    assert np.frombuffer(next(pieces)["ids"][0].as_py(), "<u2").tolist() == ids_of("one two")
+    assert list(pieces) == []
+    assert all(pool.release_unused.called for pool in pools.values())
