@@ -36,6 +36,7 @@ from starmill.model.run import OutOfOrder
 from starmill.model.star import CUSTOMER_TOTALS, CUSTOMERS_DIM, ORDERS_FACT, PRODUCTS_DIM, UNKNOWN
 from starmill.operators.joins import lookup
 from starmill.operators.skew import KeySpread
+from starmill.operators.survivors import split_by_repeats
 from starmill.plans import dimensions, fact, silver
 from starmill.runtime.parallel import in_parallel
 from starmill.sources.raw import Sources
@@ -98,11 +99,12 @@ class SourceSales(Sales):
     """What one full load of the sources would put in the fact, computed without storing it.
 
     The rules are those of the loads. Keys, history and logs, which no report needs, are skipped.
+    With `split_orders`, a further pass over the order ids spares unrepeated orders a shuffle.
     """
 
-    def __init__(self, sources: Sources, as_of: date) -> None:
+    def __init__(self, sources: Sources, as_of: date, *, split_orders: bool = False) -> None:
         super().__init__(sources.spark, as_of)
-        self._sources = sources
+        self._sources, self._split_orders = sources, split_orders
 
     def orders(self, *columns: str) -> DataFrame:
         if not set(columns) & set(_ORDER_TOTALS):
@@ -126,6 +128,10 @@ class SourceSales(Sales):
             return fact.with_lines(headers, lines, spread).select(*columns)
         return spread.join(lines, headers).select(*columns)
 
+    def all_lines(self) -> DataFrame:
+        """The `order_id` and line columns of every line, whether or not its order is accepted."""
+        return KeySpread(self._sources[ORDER_DETAILS], "order_id").apply(self._priced)
+
     def customers(self) -> DataFrame:
         customers = self._sources.survivors(CUSTOMERS, "country")
         return customers.where(dimensions.has_country()).select("customer_id")
@@ -153,7 +159,13 @@ class SourceSales(Sales):
         needed = ["customer_id", "employee_id", *fact.DATES, "ship_via", "freight"]
         if set(columns) & set(_COUNTRY):
             needed.append("ship_country")
-        return silver.accepted_rows(self._sources[ORDERS], ORDERS, self.as_of, needed)
+        rows = self._sources[ORDERS]
+        if not self._split_orders:
+            return silver.accepted_rows(rows, ORDERS, self.as_of, needed)
+        single, others = split_by_repeats(rows, ORDERS.key, rows.count())
+        chosen = silver.accepted_rows(others, ORDERS, self.as_of, needed)
+        passed = silver.cleanse(silver.screen(single, ORDERS, self.as_of), ORDERS)
+        return passed.select(*chosen.columns).union(chosen)
 
     def _headers(self, columns: Sequence[str]) -> DataFrame:
         located = dimensions.COUNTRY_COLUMNS if "country_name" in columns else ()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.analytics.sales import SourceSales
 from starmill.functions.text import country_identity
+from starmill.model.entities import ORDER_DETAILS, ORDERS, Entity
 from starmill.model.star import ORDERS_FACT, UNKNOWN
-from starmill.operators.joins import lookup
+from starmill.operators.bitmaps import bitmap_of, mark_listed
 from starmill.plans import fact
+from starmill.runtime.staging import stage
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -20,20 +22,80 @@ _COMPARED = [
     "revenue",
     "delivery_status",
 ]
+_OF_LINE = ("product_id", *fact.MEASURES)
+_OF_HEADER = [name for name in _COMPARED if name not in _OF_LINE]
+_OF_SOURCE_HEADER = [name.replace("country_name", "destination") for name in _OF_HEADER]
+
+# Adds `_listed` to rows: whether the named column holds one of a set of ids.
+_Marker = Callable[[DataFrame, str], DataFrame]
 
 
 def fact_drift(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """The lines on which the current fact and a full load of the sources would disagree.
 
     `drift` is 'missing' if a line is only expected, 'surplus' if it is only stored, and 'stale' if
-    both hold it with different natural values, which `changed_columns` names. The two sides meet
-    in one aggregation by line, so a huge order is spread like any other.
+    both hold it with different natural values, which `changed_columns` names.
+
+    Every line of both sides goes into a 56-bit checksum of its order. Only the orders whose
+    checksums disagree are then shuffled and compared column by column.
     """
     state = warehouse.latest()
-    sides = {
-        "stored": fact.in_natural_values(state.current(ORDERS_FACT), state),
-        "expected": _expected(sources, state.run_date),
-    }
+    as_of, stored = state.run_date, state.current(ORDERS_FACT)
+    sales = SourceSales(sources, as_of, split_orders=True)
+    products = _marker(sales.products(), "product_id")
+
+    def natural(rows: DataFrame) -> DataFrame:
+        values = fact.in_natural_values(rows, state)
+        return values.withColumn("country_name", country_identity("country_name"))
+
+    mark_unequal = _marker(_unequal_orders(natural(stored), sales, products), "order_id")
+
+    def drifted(rows: DataFrame) -> DataFrame:
+        return mark_unequal(rows, "order_id").where("_listed OR order_id IS NULL").drop("_listed")
+
+    def read(entity: Entity) -> DataFrame:
+        return drifted(sources[entity]) if entity in (ORDERS, ORDER_DETAILS) else sources[entity]
+
+    return _disagreements(
+        stored=natural(drifted(stored)),
+        expected=_expected(SourceSales(Sources(sources.spark, read), as_of), products),
+    )
+
+
+def _marker(ids: DataFrame, name: str) -> _Marker:
+    bitmap = stage(bitmap_of(ids, name))
+    runs = bitmap.count()
+    return lambda rows, column: mark_listed(rows, column, bitmap, runs, "_listed")
+
+
+def _unequal_orders(stored: DataFrame, sales: SourceSales, products: _Marker) -> DataFrame:
+    """The orders whose checksums differ between the two sides, are missing on one, or overflow.
+
+    Each row adds a hash of its line and one of its header, so the sources need no join by line.
+    """
+    zeros = " AND ".join(f"{name} <=> 0" for name in _OF_LINE)
+    line = f"if(source_product_id IS NULL AND {zeros}, 0, {_hash('source_product_id', *_OF_LINE)})"
+    header = _hash(*_OF_HEADER)
+    held = stored.groupBy("order_id").agg(F.expr(f"try_sum({line} + {header}) AS held"))
+    headers = _as_stored(sales.orders("order_id", *_OF_SOURCE_HEADER))
+    lines = _with_product(sales.all_lines(), products).groupBy("order_id")
+    sums = lines.agg(F.expr(f"try_sum({line}) AS lines"), F.expr("count(*) AS line_count"))
+    due = "if(line_count IS NULL, header, try_add(lines, try_multiply(header, line_count)))"
+    return (
+        headers.selectExpr("order_id", f"{header} AS header")
+        .join(sums, "order_id", "left")
+        .join(held, "order_id", "full")
+        .where(f"coalesce(held != {due}, true)")
+    )
+
+
+def _hash(*columns: str) -> str:
+    """SQL for a hash that leaves room for sums. It would skip nulls if not told where they are."""
+    return f"shiftright(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)}), 8)"
+
+
+def _disagreements(**sides: DataFrame) -> DataFrame:
+    """The two sides meet in one aggregation by line, so a huge order is spread like any other."""
     stored, expected = (
         rows.select(*fact.GRAIN, F.struct(*_COMPARED).alias(side)) for side, rows in sides.items()
     )
@@ -56,16 +118,19 @@ def fact_drift(sources: Sources, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _expected(sources: Sources, as_of: date) -> DataFrame:
-    sales = SourceSales(sources, as_of)
-    own = [name for name in _COMPARED if name != "product_id"]
-    known = sales.products().selectExpr("product_id AS source_product_id", "product_id")
-    lines = sales.lines(*fact.GRAIN, *own, empty_orders=True)
-    return lookup(lines, known, "source_product_id", "left").fillna(
-        {"employee_id": UNKNOWN, "product_id": UNKNOWN}
-    )
+def _expected(sales: SourceSales, products: _Marker) -> DataFrame:
+    lines = sales.lines(*fact.GRAIN, *fact.MEASURES, *_OF_SOURCE_HEADER, empty_orders=True)
+    return _with_product(_as_stored(lines), products)
+
+
+def _as_stored(headers: DataFrame) -> DataFrame:
+    return headers.withColumnRenamed("destination", "country_name").fillna({"employee_id": UNKNOWN})
+
+
+def _with_product(lines: DataFrame, products: _Marker) -> DataFrame:
+    known = F.expr(f"if(_listed, source_product_id, {UNKNOWN})")
+    return products(lines, "source_product_id").withColumn("product_id", known)
 
 
 def _differs(name: str) -> Column:
-    value = country_identity if name == "country_name" else F.col
-    return ~value(f"stored.{name}").eqNullSafe(value(f"expected.{name}"))
+    return ~F.col(f"stored.{name}").eqNullSafe(F.col(f"expected.{name}"))
