@@ -131,6 +131,22 @@ def version_on_change(
     )
 
 
+def renew_versions(
+    current: DataFrame,
+    columns: Sequence[str],
+    changed: Mapping[str, str],
+    as_of: date,
+    flag: str = "valid_flag",
+) -> DataFrame:
+    """The change set that gives each of these versions a successor from `as_of`, without a join.
+
+    `changed` gives SQL for those of the table's `columns` in which the successor differs.
+    """
+    paired = current.selectExpr("*", f"struct({', '.join(columns)}) AS _old")
+    added = {**changed, "valid_from": f"DATE '{as_of}'"}
+    return _change_set(paired, columns, added, _ending_before(as_of, flag))
+
+
 def packed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows in a form in which they can travel among those of a batch."""
     return stored.selectExpr(*keys, "struct(*) AS _old")

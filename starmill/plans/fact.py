@@ -17,7 +17,13 @@ from starmill.model.star import COUNTRY_DIM, CUSTOMER_TOTALS, ORDERS_FACT, UNKNO
 from starmill.operators.bitmaps import bitmap_of, mark_listed
 from starmill.operators.frames import union_all
 from starmill.operators.joins import counted_ids, lookup, with_any
-from starmill.operators.merge import close_versions, packed, version_on_change
+from starmill.operators.merge import (
+    CLOSED,
+    close_versions,
+    packed,
+    renew_versions,
+    version_on_change,
+)
 from starmill.operators.numbering import assign_keys
 from starmill.operators.skew import KeySpread, are_many, join_in_order
 from starmill.operators.totals import carry_totals
@@ -52,6 +58,8 @@ TRACKED = (
     "discount",
 )
 
+_PARTIES = (CUSTOMER, EMPLOYEE, SHIPPER)
+
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """Silver orders that were placed and are due within the calendar, with their status."""
@@ -147,18 +155,60 @@ def _renewed(state: State, dimension: Dimension, since: int) -> DataFrame:
     return counted_ids(ids, state.added_rows(dimension.table, since))
 
 
-def touched_orders(state: State, since: int) -> DataFrame:
+def _successions(state: State, dimension: Dimension, since: int) -> DataFrame:
+    """Each natural id that changed after load `since`: its key `_then`, if any, and `_now`."""
+    key = dimension.table.surrogate
+    was_there = f"count_if({CLOSED}) = count_if(NOT {CLOSED})"
+    per_id = state.changes(dimension.table, since).groupBy(dimension.natural_id)
+    return per_id.agg(
+        F.expr(f"if({was_there}, min({key}), NULL) AS _then"), F.max(key).alias("_now")
+    )
+
+
+def _entered(state: State, dimension: Dimension, since: int) -> DataFrame:
+    """The natural ids whose first version was added after load `since`."""
+    ids = _successions(state, dimension, since).where("_then IS NULL").select(dimension.natural_id)
+    return counted_ids(ids, state.added_rows(dimension.table, since))
+
+
+def touched_orders(
+    state: State, since: int, ids_of: Callable[[State, Dimension, int], DataFrame] = _renewed
+) -> DataFrame:
     """The orders of which the loads after `since` may have changed any fact row.
 
-    Their header or lines changed, or their customer, employee or shipper has a new version.
+    Their header or lines changed, or their customer, employee or shipper is among the `ids_of` its
+    dimension, by default those with a new version.
     """
     orders = state.current(ORDERS.silver).withColumnRenamed("ship_via", "shipper_id")
-    parties = {d.natural_id: _renewed(state, d, since) for d in (CUSTOMER, EMPLOYEE, SHIPPER)}
+    parties = {d.natural_id: ids_of(state, d, since) for d in _PARTIES}
     changed = [state.added(ORDERS.silver, since), state.added(ORDER_DETAILS.silver, since)]
     touched = (rows.select("order_id") for rows in (*changed, with_any(orders, parties)))
     return union_all(touched).distinct()
 
 
+def _lagging_orders(state: State) -> DataFrame:
+    """The corrected orders whose fact rows may still show an earlier version of their header.
+
+    The current version may not enter the fact, or some version was shipped outside the calendar,
+    where a new day can change the status and no tracked column.
+    """
+    versions = state.changes(ORDERS.silver)
+    corrections = sum(part.closed for part in state.parts(ORDERS.silver))
+    if not corrections:
+        return versions.select("order_id").limit(0)
+    corrected = counted_ids(versions.where(CLOSED).select("order_id"), corrections)
+    orders = lookup(state.read(ORDERS.silver), corrected, "order_id", "semi")
+    orders = orders.withColumnRenamed("ship_via", "shipper_id")
+    ordered, required, shipped = (in_calendar(F.col(name)) for name in DATES)
+    enters = ordered & required
+    for dimension in (CUSTOMER, SHIPPER):
+        keys = _keys_of(state.current(dimension.table), state, dimension)
+        orders = lookup(orders, keys, dimension.natural_id, "left")
+        enters &= F.col(dimension.table.surrogate).isNotNull()
+    is_regular = shipped & (enters | ~F.col(ORDERS.silver.flag))
+    return orders.where(~is_regular.eqNullSafe(True)).select("order_id")
+
+
 def _rows_to_compare(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Current silver orders, silver lines and fact rows: all at first, later the touched ones.
 
@@ -170,41 +220,86 @@ def _rows_to_compare(state: State) -> tuple[DataFrame, DataFrame, DataFrame]:
     if not since:
         return orders, lines, stored
     touched, products = stage(touched_orders(state, since)), _renewed(state, PRODUCT, since)
-    mark_touched = _order_marker(state, touched)
+    listed = touched.selectExpr("order_id", "true AS _listed")
 
     def search(rows: DataFrame, product: str) -> DataFrame:
         renewed = products.selectExpr(f"product_id AS {product}", "true AS _renewed")
-        marked = lookup(mark_touched(rows), renewed, product, "left")
+        marked = lookup(lookup(rows, listed, "order_id", "left"), renewed, product, "left")
         return stage(marked.where("_listed OR _renewed").select(*rows.columns), compact=True)
 
     lines, stored = in_parallel(
         state.spark,
         [partial(search, lines, "product_id"), partial(search, stored, "source_product_id")],
     )
-    mark_headed = _order_marker(state, touched.union(lines.select("order_id")).distinct())
-    return mark_headed(orders).where("_listed").drop("_listed"), lines, stored
+    headed = touched.union(lines.select("order_id")).distinct()
+    return lookup(orders, headed, "order_id"), lines, stored
+
+
+def _with_latest_keys(stored: DataFrame, state: State, since: int) -> DataFrame:
+    """Fact rows with `_new_<id>` for each dimension: the key of a later version, or null."""
+    for dimension in _PARTIES:
+        name, added = dimension.natural_id, state.added_rows(dimension.table, since)
+        moves = _successions(state, dimension, since).selectExpr("_then", f"_now AS _new_{name}")
+        stored = lookup(stored, counted_ids(moves, added), {name: "_then"}, "left")
+    products = state.current(PRODUCT.table, since=since).selectExpr(
+        "product_id AS source_product_id", f"{PRODUCT.table.surrogate} AS _new_product_id"
+    )
+    products = counted_ids(products, state.added_rows(PRODUCT.table, since))
+    return lookup(stored, products, "source_product_id", "left")
 
 
-def _order_marker(state: State, ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds `_listed` to rows, true for the orders whose distinct `ids` are given.
+def load(draft: Draft, as_of: date) -> None:
+    """Add new lines, and renew those whose values or dimension versions have changed."""
+    since = draft.last_load(ORDERS_FACT)
+    if not since:
+        draft.reset([CUSTOMER_TOTALS])
+    if since and are_many(draft.added_rows(ORDERS_FACT)):
+        changes, gathered = _changes_among_many(draft, since, as_of), True
+    else:
+        last_key = draft.last_key(ORDERS_FACT)
+        changes, gathered = _compared(draft, *_rows_to_compare(draft), as_of, last_key)
+    draft.merge(ORDERS_FACT, changes, gathered=gathered)
+
+
+def _changes_among_many(draft: Draft, since: int, as_of: date) -> DataFrame:
+    """The change set of a large fact, with few slices in each task.
 
-    Among many orders they are found by a bitmap, so that the searched table is not shuffled.
+    Most rows change only because a dimension has a new version. They are copied with its key where
+    they lie. Only orders that changed themselves, or that waited for a party, are derived from
+    silver again. Those are found by a bitmap, so that no searched table is shuffled.
     """
-    if not are_many(state.added_rows(ORDERS.silver)):
-        listed = ids.selectExpr("order_id", "true AS _listed")
-        return lambda rows: lookup(rows, listed, "order_id", "left")
+    ids = touched_orders(draft, since, _entered).union(_lagging_orders(draft))
     bitmap = stage(bitmap_of(ids, "order_id"))
-    runs = bitmap.count()
-    return lambda rows: mark_listed(rows, "order_id", bitmap, runs, "_listed")
+    runs, last_key = bitmap.count(), draft.last_key(ORDERS_FACT)
+    orders, lines, stored = (
+        mark_listed(draft.current(table), "order_id", bitmap, runs, "_listed")
+        for table in (ORDERS.silver, ORDER_DETAILS.silver, ORDERS_FACT)
+    )
+    orders, lines = (rows.where("_listed").drop("_listed") for rows in (orders, lines))
+
+    pointers = [dimension.natural_id for dimension in (*_PARTIES, PRODUCT)]
+    is_outdated = " OR ".join(f"_new_{name} IS NOT NULL" for name in pointers)
+    found = _with_latest_keys(stored, draft, since).where(f"_listed OR {is_outdated}")
+    found = found.selectExpr("*", "if(_listed, 0L, NULL) AS _new_key")
+    lines, found = in_parallel(
+        draft.spark,
+        [partial(stage, lines, compact=True), partial(assign_keys, found, "_new_key", last_key)],
+    )
 
+    outdated, columns = found.where("NOT _listed"), ORDERS_FACT.columns
+    keys = {name: f"coalesce(_new_{name}, {name})" for name in pointers}
+    keys[ORDERS_FACT.surrogate] = "_new_key"
+    renewed = renew_versions(outdated, columns, keys, as_of, ORDERS_FACT.flag)
+    stored = found.where("_listed").select(*columns)
+    derived, gathered = _compared(draft, orders, lines, stored, as_of, last_key + outdated.count())
+    return renewed.unionByName(derived if gathered else draft.gather(ORDERS_FACT, derived))
 
-def load(draft: Draft, as_of: date) -> None:
-    """Add new lines, and renew those whose values or dimension versions have changed."""
-    orders, lines, stored = _rows_to_compare(draft)
-    spread = KeySpread(lines, "order_id")
-    if not draft.last_load(ORDERS_FACT):
-        draft.reset([CUSTOMER_TOTALS])
 
+def _compared(
+    draft: Draft, orders: DataFrame, lines: DataFrame, stored: DataFrame, as_of: date, last_key: int
+) -> tuple[DataFrame, bool]:
+    """The change set that some silver rows call for, and whether each task has few slices of it."""
+    spread = KeySpread(lines, "order_id")
     surrogate, flag = ORDERS_FACT.surrogate, ORDERS_FACT.flag
     # Many rows are joined, compared and dealt to their slices by one shuffle on ranges of orders.
     in_order = spread.suits_ranges
@@ -212,7 +307,7 @@ def load(draft: Draft, as_of: date) -> None:
     changes = version_on_change(
         stored, due, GRAIN, TRACKED, as_of, surrogate=surrogate, flag=flag, mixed=in_order
     )
-    keyed = assign_keys(changes, surrogate, draft.last_key(ORDERS_FACT))
+    keyed = assign_keys(changes, surrogate, last_key)
 
     # The row of zeros that stood for an order ends when the order's first lines enter. Only new
     # lines start on the order's date, so the many that were merely renewed stay out of the join.
@@ -221,8 +316,7 @@ def load(draft: Draft, as_of: date) -> None:
     filled = new_lines.select("order_id").distinct()
     outdated = stored.where("source_product_id IS NULL").join(filled, "order_id")
     ended = close_versions(outdated, as_of, flag)
-    merged = keyed.unionByName(draft.gather(ORDERS_FACT, ended) if in_order else ended)
-    draft.merge(ORDERS_FACT, merged, gathered=in_order)
+    return keyed.unionByName(draft.gather(ORDERS_FACT, ended) if in_order else ended), in_order
 
 
 def load_customer_totals(draft: Draft) -> None:
