@@ -17,6 +17,9 @@ _MIN_HOT_ROWS = 1000
 # From this many rows on, sparing them a shuffle is worth a further pass over their keys.
 MANY_ROWS = 100_000
 
+# A task can sort this many narrow rows in a few hundred MB, and so need not spill them.
+ROWS_PER_RANGE = 500_000
+
 
 def are_many(row_count: int) -> bool:
     return row_count >= MANY_ROWS
@@ -37,6 +40,7 @@ class KeySpread:
 
         counts = dict(rows.groupBy(F.expr(self._counter)).count().collect())
         self._row_count = sum(counts.values())
+        self._partitions = partitions
         limit = max(_MIN_HOT_ROWS, _HOT_FACTOR * self._row_count // counters)
         self._pieces = {
             number: 1 + count // limit for number, count in counts.items() if count > limit
@@ -51,6 +55,12 @@ class KeySpread:
         """Whether `join_in_order` is both safe for these rows and worth its sampling pass."""
         return self.is_even and are_many(self._row_count)
 
+    @property
+    def ranges(self) -> int | None:
+        """How many ranges `join_in_order` needs, if the session's partitions are too few."""
+        needed = -(-self._row_count // ROWS_PER_RANGE)
+        return needed if needed > self._partitions else None
+
     def apply(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply work that treats each key on its own. If `is_even`, the result is split by key.
 
@@ -79,7 +89,12 @@ class KeySpread:
 
 
 def join_in_order(
-    rows: DataFrame, members: DataFrame, key: str, how: str, passing: DataFrame | None = None
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    how: str,
+    passing: DataFrame | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """A left or right join of evenly spread `rows` to `members`, which hold each key once.
 
@@ -92,7 +107,8 @@ def join_in_order(
     rows = rows.selectExpr("*", "true AS _joins")
     if passing is not None:
         rows = rows.unionByName(passing, allowMissingColumns=True)
-    both = rows.unionByName(packed, allowMissingColumns=True).repartitionByRange(key)
+    both = rows.unionByName(packed, allowMissingColumns=True)
+    both = both.repartitionByRange(ranges, key) if ranges else both.repartitionByRange(key)
     paired = both.selectExpr(
         "*",
         f"if({key} IS NULL, _own, first(_own, true) OVER (PARTITION BY {key})) AS _member",

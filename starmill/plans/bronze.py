@@ -29,7 +29,7 @@ def with_order_dates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every line once, with its order's date, or null. Lines carry no date to be extracted by."""
     spread = KeySpread(lines, "order_id")
     if spread.suits_ranges:
-        return join_in_order(lines, order_dates(orders), "order_id", "left")
+        return join_in_order(lines, order_dates(orders), "order_id", "left", ranges=spread.ranges)
     return spread.join(lines, order_dates(orders), "left")
 
 

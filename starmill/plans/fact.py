@@ -94,7 +94,7 @@ def with_lines(
     Any `passing` rows are mixed in by `join_in_order`, which needs a spread that `suits_ranges`.
     """
     if passing is not None:
-        rows = join_in_order(lines, headers, "order_id", "right", passing)
+        rows = join_in_order(lines, headers, "order_id", "right", passing, spread.ranges)
     elif spread.is_even:
         rows = headers.join(lines, "order_id", "left")
     else:
