@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.merge import signed
+from starmill.operators.merge import CLOSED, signed
 from starmill.runtime.staging import stage
 
 
@@ -21,34 +21,36 @@ def carry_totals(
     latest: str,
     count: str,
     amounts: Sequence[str] = (),
-    only_added: bool = False,
 ) -> DataFrame:
     """Each key's greatest `latest`, `count` of rows and sums of `amounts`, after `changes`.
 
     Counts and sums move by the signed changes. A maximum cannot be taken back that way, so `live`,
     which gives the table after the changes, is called if a key has lost rows at its maximum.
-    Changes that are `only_added` rows cannot cancel each other, which spares them a shuffle.
+    The rows that `changes` add must be live, so one of them at the maximum vouches for it. Each
+    task thus sends on one row per key, however many of its rows were renewed.
     """
-    sums = [F.sum(name).alias(name) for name in (count, *amounts)]
-    if only_added:
-        moved = changes.select(key, latest, F.lit(1).alias(count), *amounts)
-    else:
-        values = {count: F.lit(1), **{name: F.col(name) for name in amounts}}
-        netted = (F.sum(signed(value)).alias(name) for name, value in values.items())
-        moved = changes.groupBy(key, latest).agg(*netted)
+    moved = changes.select(
+        key,
+        F.expr(f"if({CLOSED}, NULL, {latest}) AS _added"),
+        F.expr(f"if({CLOSED}, {latest}, NULL) AS _withdrawn"),
+        signed(F.lit(1)).alias(count),
+        *(signed(F.col(name)).alias(name) for name in amounts),
+    )
+    is_withdrawn = f"max(_withdrawn) >= max({latest})"
+    is_vouched = "coalesce(max(_added) >= max(_withdrawn), false)"
     carried = stage(
-        totals.select(*moved.columns)
-        .union(moved)
+        totals.select(key, latest, count, *amounts)
+        .unionByName(moved, allowMissingColumns=True)
         .groupBy(key)
         .agg(
-            F.expr(f"max(if({count} > 0, {latest}, NULL)) AS {latest}"),
-            *sums,
-            F.expr(f"max(if({count} < 0, {latest}, NULL)) AS _withdrawn"),
+            F.expr(f"coalesce({is_withdrawn} AND NOT {is_vouched}, false) AS _in_doubt"),
+            F.expr(f"greatest(max({latest}), max(_added)) AS {latest}"),
+            *(F.sum(name).alias(name) for name in (count, *amounts)),
         )
         .where(f"{count} > 0")
     )
-    in_doubt = F.expr(f"coalesce(_withdrawn >= {latest}, false)")
-    sure, doubtful = (carried.where(test).drop("_withdrawn") for test in (~in_doubt, in_doubt))
+    in_doubt = F.col("_in_doubt")
+    sure, doubtful = (carried.where(test).drop("_in_doubt") for test in (~in_doubt, in_doubt))
     if doubtful.isEmpty():
         return sure
     found = lookup(live(), doubtful, key, "semi").groupBy(key).agg(F.max(latest).alias(latest))

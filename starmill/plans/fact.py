@@ -345,7 +345,6 @@ def load_customer_totals(draft: Draft) -> None:
         latest="order_date",
         count="fact_rows",
         amounts=["revenue"],
-        only_added=not any(part.closed for part in draft.parts(ORDERS_FACT, draft.load - 1)),
     )
     draft.replace(CUSTOMER_TOTALS, totals)
 
