@@ -19,6 +19,7 @@ from starmill.model.entities import (
     PRODUCTS,
     SHIPPERS,
     SUPPLIERS,
+    Entity,
 )
 from starmill.model.star import (
     COUNTRY_DIM,
@@ -33,11 +34,10 @@ from starmill.model.star import (
 )
 from starmill.model.table import Table
 from starmill.operators.frames import single_row, union_all
-from starmill.operators.joins import counted_ids, lookup, with_any
+from starmill.operators.joins import MAX_BROADCAST_IDS, counted_ids, lookup, with_any
 from starmill.operators.merge import additions, unseen_rows, version_on_change
 from starmill.operators.numbering import assign_keys
 from starmill.operators.periods import days
-from starmill.operators.skew import are_many
 from starmill.runtime.staging import stage
 from starmill.sources.warehouse import Draft, State
 
@@ -182,12 +182,17 @@ def touched_products(state: State, since: int) -> DataFrame:
         F.collect_set(F.array("category_name")).alias("names")
     )
     categories = lookup(state.read(CATEGORIES.silver), flattened, "category_id", "left")
-    changed = {
-        "product_id": state.current(PRODUCTS.silver, since=since),
-        "supplier_id": state.current(SUPPLIERS.silver, since=since),
-        "category_id": categories.where("NOT names <=> array(array(category_name))"),
+    renamed = categories.where("NOT names <=> array(array(category_name))").select("category_id")
+
+    def changed(entity: Entity) -> DataFrame:
+        ids = state.current(entity.silver, since=since).select(*entity.key)
+        return counted_ids(ids, state.added_rows(entity.silver, since))
+
+    ids = {
+        "product_id": changed(PRODUCTS),
+        "supplier_id": changed(SUPPLIERS),
+        "category_id": counted_ids(renamed, state.added_rows(CATEGORIES.silver)),
     }
-    ids = {name: rows.select(name) for name, rows in changed.items()}
     return with_any(state.current(PRODUCTS.silver), ids)
 
 
@@ -197,13 +202,14 @@ def _shippers(state: State, since: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A versioned dimension.
+    """A versioned dimension of one entity.
 
     `members` gives the rows that it should now hold, at least for the ids whose silver row changed
     after a given load. `unknown_member` holds the attributes of the row for missing ids, if any.
     """
 
     table: Table
+    entity: Entity
     natural_id: str
     members: Callable[[State, int], DataFrame]
     unknown_member: Mapping[str, str] = field(default_factory=dict)
@@ -214,11 +220,11 @@ class Dimension:
         return [name for name in self.table.columns if name not in untracked]
 
 
-CUSTOMER = Dimension(CUSTOMERS_DIM, "customer_id", _customers)
-EMPLOYEE = Dimension(EMPLOYEES_DIM, "employee_id", _employees, {"emp_name": "NE"})
-SUPPLIER = Dimension(SUPPLIERS_DIM, "supplier_id", _suppliers)
-PRODUCT = Dimension(PRODUCTS_DIM, "product_id", _products, {"product_name": "NP"})
-SHIPPER = Dimension(SHIPPERS_DIM, "shipper_id", _shippers)
+CUSTOMER = Dimension(CUSTOMERS_DIM, CUSTOMERS, "customer_id", _customers)
+EMPLOYEE = Dimension(EMPLOYEES_DIM, EMPLOYEES, "employee_id", _employees, {"emp_name": "NE"})
+SUPPLIER = Dimension(SUPPLIERS_DIM, SUPPLIERS, "supplier_id", _suppliers)
+PRODUCT = Dimension(PRODUCTS_DIM, PRODUCTS, "product_id", _products, {"product_name": "NP"})
+SHIPPER = Dimension(SHIPPERS_DIM, SHIPPERS, "shipper_id", _shippers)
 
 
 def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
@@ -226,9 +232,10 @@ def load_dimension(draft: Draft, as_of: date, dimension: Dimension) -> None:
     table, natural_id = dimension.table, dimension.natural_id
     members = dimension.members(draft, draft.last_load(table))
     # An outer join would shuffle the whole dimension, however few the members.
-    ids = members.select(natural_id)
-    if are_many(draft.added_rows(table)):
-        ids = counted_ids(ids, ids.count())
+    ids, at_most = members.select(natural_id), draft.added_rows(dimension.entity.silver)
+    if at_most > MAX_BROADCAST_IDS and draft.added_rows(table):
+        at_most = ids.count()
+    ids = counted_ids(ids, at_most)
     current = lookup(draft.current(table), ids, natural_id, "semi", null_safe=True)
     changes = version_on_change(
         current, members, [natural_id], dimension.tracked, as_of, surrogate=table.surrogate
