@@ -13,7 +13,7 @@ from starmill.model.entities import BRONZE_ROW, ORDER_DETAILS, ORDERS, Entity
 from starmill.model.run import Run
 from starmill.model.table import Table
 from starmill.operators.constraints import breach_counts
-from starmill.operators.joins import lookup, not_below
+from starmill.operators.joins import counted_ids, lookup, not_below
 from starmill.operators.skew import KeySpread, join_in_order
 from starmill.runtime.parallel import Step
 from starmill.sources.raw import Sources
@@ -61,8 +61,11 @@ def _extract_lines(lines: DataFrame, orders: DataFrame, run: Run) -> DataFrame:
         return with_order_dates(lines, orders)
     # An order row from before the window cannot be a greatest date inside it, so it is not read.
     ordered = F.col("order_date")
-    in_window = order_dates(orders.where(ordered >= run.since)).where(ordered < run.day)
-    return lookup(not_below(lines, in_window, "order_id"), in_window, "order_id")
+    recent = orders.where(ordered >= run.since)
+    in_window = order_dates(recent).where(ordered < run.day)
+    # One old id in the window voids the bound, and all lines would be shuffled to meet few orders.
+    dates = counted_ids(in_window, recent.where(ordered < run.day).count())
+    return lookup(not_below(lines, in_window, "order_id"), dates, "order_id")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
