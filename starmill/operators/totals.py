@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import counted_ids, lookup
 from starmill.operators.merge import CLOSED, signed
 from starmill.runtime.staging import stage
 
@@ -51,7 +51,8 @@ def carry_totals(
     )
     in_doubt = F.col("_in_doubt")
     sure, doubtful = (carried.where(test).drop("_in_doubt") for test in (~in_doubt, in_doubt))
-    if doubtful.isEmpty():
+    if not (doubts := doubtful.count()):
         return sure
-    found = lookup(live(), doubtful, key, "semi").groupBy(key).agg(F.max(latest).alias(latest))
+    keys = counted_ids(doubtful.select(key), doubts)
+    found = lookup(live(), keys, key, "semi").groupBy(key).agg(F.max(latest).alias(latest))
     return sure.unionByName(doubtful.drop(latest).join(found, key))
