@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starmill.model.entities import BRONZE_ROW, Entity
 from starmill.operators.frames import shaped_like
-from starmill.operators.numbering import assign_keys
 from starmill.plans.bronze import stream_name
 from starmill.sources.warehouse import Draft, Warehouse
 from starmill.streaming.job import Batch, StreamJob
@@ -24,6 +25,7 @@ class Landing(StreamJob):
 
     def update(self, draft: Draft, batch: Batch) -> None:
         (entity,) = self.entities
-        arrived = batch[entity].drop(BRONZE_ROW.name)
-        numbered = assign_keys(arrived, BRONZE_ROW.name, draft.last_key(entity.bronze))
+        # Row ids only tell copies apart. They may have gaps, so the batch need not be staged.
+        row_id = F.monotonically_increasing_id() + (draft.last_key(entity.bronze) + 1)
+        numbered = batch[entity].withColumn(BRONZE_ROW.name, row_id)
         draft.append(entity.bronze, shaped_like(numbered, entity.bronze, fill=True))
