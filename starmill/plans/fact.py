@@ -354,7 +354,11 @@ def in_natural_values(rows: DataFrame, state: State) -> DataFrame:
     present = rows.columns
     for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
         name, key = dimension.natural_id, dimension.table.surrogate
-        if name in present:
+        if dimension is PRODUCT and {name, "source_product_id"} <= set(present):
+            # A row's product is the one that its line named, unless that was not known.
+            natural = F.expr(f"if({name} != {UNKNOWN}, source_product_id, {name})")
+            rows = rows.withColumn(key, natural).drop(name).withColumnRenamed(key, name)
+        elif name in present:
             versions = _keys_of(state.added(dimension.table), state, dimension)
             rows = lookup(rows.withColumnRenamed(name, key), versions, key, "left").drop(key)
     if "country_id" in present:
