@@ -16,8 +16,16 @@ from starmill.model.entities import (
     SUPPLIERS,
 )
 from starmill.model.star import GOLD_FOREIGN_KEYS, GOLD_TABLES
-from starmill.operators.constraints import key_counts, null_counts, orphan_counts, width_counts
+from starmill.model.table import Table
+from starmill.operators.constraints import (
+    key_counts,
+    null_counts,
+    orphan_counts,
+    surrogate_counts,
+    width_counts,
+)
 from starmill.operators.frames import labelled, union_all
+from starmill.operators.skew import are_many
 from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
 
@@ -74,10 +82,13 @@ def source_primary_keys(sources: Sources) -> DataFrame:
 
 def gold_primary_keys(state: State) -> DataFrame:
     """Missing and repeated surrogate keys, over all stored versions."""
-    return union_all(
-        labelled(key_counts(state.read(table), table.key), table_name=table.name)
-        for table in GOLD_TABLES
-    )
+
+    def counts(table: Table) -> DataFrame:
+        if table.key == (table.surrogate,) and are_many(state.added_rows(table)):
+            return surrogate_counts(state.read(table), table.surrogate)
+        return key_counts(state.read(table), table.key)
+
+    return union_all(labelled(counts(table), table_name=table.name) for table in GOLD_TABLES)
 
 
 def source_foreign_keys(sources: Sources) -> DataFrame:

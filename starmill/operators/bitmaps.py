@@ -6,7 +6,9 @@ ids is small enough to be broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
@@ -33,6 +35,16 @@ def bitmap_of(rows: DataFrame, number: str) -> DataFrame:
     return by_run.agg(F.expr(f"array({words}) AS _words"))
 
 
+def id_counts(rows: DataFrame, column: str, *others: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Partial counts, to be summed per `by`, of the different `ids` in an integer column.
+
+    Ids travel as bits, 64 neighbours to a row, beside any `others` aggregates. Null is not counted.
+    """
+    ids = F.expr(f"zeroifnull(bit_count(bit_or(shiftleft(1L, int({column} & 63))))) AS ids")
+    words = rows.groupBy(*by, F.shiftright(column, 6).alias("_word"))
+    return words.agg(ids, *others).drop("_word")
+
+
 def runs_up_to(last_id: int) -> int:
     """The most rows that a bitmap of ids from 0 to `last_id` can have."""
     return (last_id >> _RUN_BITS) + 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.model.table import Table
+from starmill.operators.bitmaps import id_counts
 
 NOT_NULL = "not null"
 
@@ -92,6 +93,15 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def surrogate_counts(rows: DataFrame, key: str) -> DataFrame:
+    """`key_counts` for an integer key, whose values are shuffled singly only if some are faulty."""
+    words = id_counts(rows, key, F.expr("count(*) AS held"))
+    held, different = words.selectExpr("zeroifnull(sum(held))", "zeroifnull(sum(ids))").first()
+    if held != different:
+        return key_counts(rows, [key])
+    return key_counts(rows.limit(0), [key]).withColumn("row_count", F.lit(held).cast("bigint"))
+
+
 def orphan_counts(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
