@@ -26,8 +26,13 @@ def average_order_value(sales: Sales) -> DataFrame:
     return sales.orders("revenue").agg(*_order_value())
 
 
-def _order_value() -> list[Column]:
-    revenue, orders = total("revenue"), F.count("*")
+def _orders(weight: str, among: Column | None = None) -> Column:
+    """The number of orders, if each row stands for as many as the SQL `weight` says."""
+    return F.zeroifnull(F.sum(F.expr(weight) if among is None else F.when(among, F.expr(weight))))
+
+
+def _order_value(weight: str = "1") -> list[Column]:
+    revenue, orders = total("revenue"), _orders(weight)
     return [
         revenue.alias("revenue"),
         orders.alias("order_count"),
@@ -46,9 +51,10 @@ def on_time_delivery_rate(sales: Sales) -> DataFrame:
     return sales.orders("delivery_status").agg(*_punctuality())
 
 
-def _punctuality() -> list[Column]:
+def _punctuality(weight: str = "1") -> list[Column]:
     status = F.col("delivery_status")
-    on_time, delivered = F.count_if(status == ON_TIME), F.count_if(status != NOT_DELIVERED)
+    on_time = _orders(weight, status == ON_TIME)
+    delivered = _orders(weight, status != NOT_DELIVERED)
     rate = rounded_ratio(on_time, delivered) * 100
     return [
         on_time.alias("on_time_orders"),
@@ -66,20 +72,21 @@ def average_delivery_delay(sales: Sales) -> DataFrame:
     return sales.orders(*_DELAY_COLUMNS).where(F.col("delivery_status") == DELAYED).agg(*_delay())
 
 
-def _delay() -> list[Column]:
+def _delay(weight: str = "1") -> list[Column]:
     is_delayed = F.col("delivery_status") == DELAYED
     delay = F.when(is_delayed, F.datediff("shipped_date", "required_date"))
-    delayed_orders, line_days = F.count_if(is_delayed), F.sum(delay * F.col("fact_rows"))
+    delayed_orders, line_days = _orders(weight, is_delayed), F.sum(delay * F.col("fact_rows"))
     return [
         delayed_orders.alias("delayed_orders"),
         rounded_ratio(line_days, delayed_orders).alias("average_delivery_delay"),
-        rounded_ratio(F.sum(delay), delayed_orders).alias("per_order_delay"),
+        rounded_ratio(F.sum(delay * F.expr(weight)), delayed_orders).alias("per_order_delay"),
     ]
 
 
 def order_figures(sales: Sales) -> DataFrame:
     """The order value, the on-time rate and the delay in one row, from one pass over the orders."""
-    return sales.orders(*_DELAY_COLUMNS, "revenue").agg(*_order_value(), *_punctuality(), *_delay())
+    figures = *_order_value("orders"), *_punctuality("orders"), *_delay("orders")
+    return sales.deliveries().agg(*figures)
 
 
 def revenue_by_country(sales: Sales) -> DataFrame:

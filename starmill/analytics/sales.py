@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import key_date
 from starmill.functions.money import subtotal, total
+from starmill.functions.status import DELAYED
 from starmill.functions.text import country_identity
 from starmill.model.entities import (
     CATEGORIES,
@@ -34,6 +35,7 @@ from starmill.model.entities import (
 )
 from starmill.model.run import OutOfOrder
 from starmill.model.star import CUSTOMER_TOTALS, CUSTOMERS_DIM, ORDERS_FACT, PRODUCTS_DIM, UNKNOWN
+from starmill.operators.bitmaps import id_counts
 from starmill.operators.joins import lookup
 from starmill.operators.skew import KeySpread
 from starmill.operators.survivors import split_by_repeats
@@ -43,6 +45,7 @@ from starmill.sources.raw import Sources
 from starmill.sources.warehouse import State
 
 _COUNTRY = ("country_name", "destination")
+_DELIVERY = ("delivery_status", "shipped_date", "required_date")
 _ORDER_TOTALS = ("fact_rows", "revenue")
 
 
@@ -85,6 +88,13 @@ class Sales(ABC):
         orders = self.orders("customer_id", "order_date")
         return orders.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
 
+    def deliveries(self) -> DataFrame:
+        """Groups of `orders` with their `delivery_status`, `fact_rows` and `revenue`.
+
+        Delayed ones also have their `required_date` and `shipped_date`.
+        """
+        return self.orders(*_DELIVERY, *_ORDER_TOTALS).withColumn("orders", F.lit(1))
+
     def revenue(self, *columns: str) -> DataFrame:
         """Some order columns and `revenue`, in whatever rows are cheapest to sum further."""
         return self.orders(*columns, "revenue")
@@ -238,6 +248,16 @@ class StoredSales(Sales):
     def last_orders(self) -> DataFrame:
         return self.current_customer_totals().select("customer_id", "order_date")
 
+    def deliveries(self) -> DataFrame:
+        """The current rows of an order share its dates, so most orders can be counted as bits."""
+        if self._include_history:
+            return super().deliveries()
+        is_delayed = F.col("delivery_status") == DELAYED
+        rows = self._fact.withColumns({n: F.when(is_delayed, F.col(n)) for n in _DELIVERY[1:]})
+        sums = F.expr("count(*) AS fact_rows"), total("revenue").alias("revenue")
+        groups = id_counts(rows, "order_id", *sums, by=_DELIVERY).withColumnRenamed("ids", "orders")
+        return self._natural(groups, groups.columns)
+
     def revenue(self, *columns: str) -> DataFrame:
         """Summed by the stored keys, so only those sums are shuffled and looked up."""
         sums = _revenue_per(self._fact, _stored_columns(columns))
