@@ -23,14 +23,33 @@ def split_by_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """Stored rows in two parts: those that are surely alone with their key, and all others.
 
-    Only the keys are shuffled. Those that repeat are noted by their hash in a bitmap of bounded
-    size, so the second part has every row of such a key, and a few single ones that share a hash.
+    Only keys are shuffled. Those that repeat are noted by their hash in a bitmap of bounded size,
+    so the second part has every row of such a key, and a few single ones that share a hash.
     """
-    bits = min(_BITS_PER_ROW * row_count + 1, BROADCAST_RANGE)
+    bits, candidates = min(_BITS_PER_ROW * row_count + 1, BROADCAST_RANGE), rows
+    if len(keys) > 1:
+        _, candidates = _split_by_hash(rows, keys[:1], groups_that_may_repeat(rows, keys), bits)
+    repeated = candidates.groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    return _split_by_hash(rows, keys, repeated, bits)
+
+
+def groups_that_may_repeat(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of the first key column under which a key repeats, and a few more.
+
+    Each row sets a bit by the hash of its key. A group with as many bits as rows repeats nothing.
+    The rows of a group, such as an order's lines, mostly lie together and so travel as one.
+    """
+    bit = f"shiftleft(1L, int(xxhash64({', '.join(keys)}) & 63))"
+    groups = rows.groupBy(keys[0]).agg(F.expr(f"count(*) > bit_count(bit_or({bit})) AS _doubtful"))
+    return groups.where("_doubtful").drop("_doubtful")
+
+
+def _split_by_hash(
+    rows: DataFrame, keys: Sequence[str], listed: DataFrame, bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` are surely not `listed`, and all others."""
     place = f"pmod(xxhash64({', '.join(keys)}), {bits})"
-    repeated = rows.groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
-    bitmap = stage(bitmap_of(repeated, place))
-    marked = mark_listed(rows, place, bitmap, runs_up_to(bits), "_suspect")
+    marked = mark_listed(rows, place, stage(bitmap_of(listed, place)), runs_up_to(bits), "_suspect")
     return marked.where("NOT _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
 
 
