@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A row of one or two ids takes about 32 bytes, so this many hold 64 MB.
 MAX_BROADCAST_IDS = 2_000_000
+_ID_ROW_BYTES = 32
 
 
 def lookup(
@@ -49,6 +50,15 @@ def counted_ids(ids: DataFrame, at_most: int) -> DataFrame:
     return ids.hint("broadcast") if at_most <= MAX_BROADCAST_IDS else ids
 
 
+def measured_labels(members: DataFrame, label: str) -> DataFrame:
+    """A frame of one id and its `label`, to be broadcast if their measured size allows.
+
+    The limit is that of `counted_ids`, with the bytes of the labels counted as further rows.
+    """
+    size = f"count(*) + zeroifnull(sum(octet_length(string({label})))) div {_ID_ROW_BYTES}"
+    return counted_ids(members, members.selectExpr(size).first()[0])
+
+
 def with_any(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     """The rows in which any of the named columns has one of its listed values, in one scan.
 

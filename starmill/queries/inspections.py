@@ -30,7 +30,7 @@ from starmill.model.layers import BREACHES
 from starmill.model.run import Run
 from starmill.model.table import Table
 from starmill.operators.frames import shaped_like, union_all
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, measured_labels
 from starmill.operators.merge import CLOSED, upsert
 from starmill.plans import bronze, fact, silver
 from starmill.plans.jobs import Scope, load_bronze, reset_layer, run_initial_load, screen_extract
@@ -232,7 +232,7 @@ def revenue_through_all_dimensions(spark: SparkSession, data_dir: str) -> DataFr
     )
     rows = fact.with_country_name(state.current(star.ORDERS_FACT), state)
     for pointer, table, attribute in spokes:
-        members = state.read(table).select(*table.key, attribute)
+        members = measured_labels(state.read(table).select(*table.key, attribute), attribute)
         rows = lookup(rows, members, {pointer: table.key[0]})
     attributes = [attribute for _, _, attribute in spokes]
     return rows.groupBy("country_name", *attributes).agg(total("revenue").alias("revenue"))
