@@ -56,10 +56,12 @@ def rare_windows(
         values = shingles[places]
         is_key = np.diff(values, prepend=0) != 0
         rest = np.cumsum((is_key | (values == 0))[:, ::-1], 1)[:, ::-1]
-        size = rest[:, :1]
+        rows, columns = np.nonzero(is_key & (rest / rest[:, :1] >= rule.similarity))
+        size, rest = rest[rows, 0], rest[rows, columns]
+        slots = places[rows, columns] * 4 + (size == rule.span) * 2
         for meets_full, union in enumerate((size, size + rule.span - rest)):
-            row, column = np.nonzero(is_key & (rest / union >= rule.similarity))
-            slot = places[row, column] * 4 + (size[row, 0] == rule.span) * 2 + meets_full
+            suffices = rest / union >= rule.similarity
+            row, slot = rows[suffices], slots[suffices] + meets_full
             np.minimum.at(first.ravel(), slot, some[row])
             np.maximum.at(last.ravel(), slot, some[row])
             seeking.ravel()[slot[seeks[some[row]]]] = 1

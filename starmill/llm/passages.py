@@ -7,12 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from starmill.llm.words import BASE, cover_counts, rolling_hashes, word_hashes
+from starmill.llm.words import (
+    BASE,
+    cover_counts,
+    joined_word_hashes,
+    rolling_hashes,
+    window_counts,
+    word_hashes,
+)
 
 _POSITION = np.uint64(2**32 - 1)
 _ABOVE_SEAMS = np.uint64(2**63)
@@ -45,6 +54,13 @@ class PassageRule:
     def shingles(self, text: str) -> np.ndarray:
         return rolling_hashes(word_hashes(text), self.shingle_words)
 
+    def shingles_of_each(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The `shingles` of several texts, which are hashed together."""
+        words, ends = joined_word_hashes(texts)
+        shingles = rolling_hashes(words, self.shingle_words)
+        for start, end in pairwise([0, *ends.tolist()]):
+            yield shingles[start : max(start, end - self.shingle_words + 1)]
+
 
 class Windows(NamedTuple):
     """In text number `owner`, the passages `first` to `last` have the shingle at `centre` as their
@@ -57,7 +73,7 @@ class Windows(NamedTuple):
     last: np.ndarray
 
 
-def compact_windows(texts: Sequence[str], rule: PassageRule) -> Iterator[Windows]:
+def compact_windows(texts: Sequence[str] | pa.Array, rule: PassageRule) -> Iterator[Windows]:
     """For each hash function, windows that hold every passage of the texts once.
 
     In the Cartesian tree of the hashed shingles, a node is the minimum of every subsequence that
@@ -67,10 +83,9 @@ def compact_windows(texts: Sequence[str], rule: PassageRule) -> Iterator[Windows
     A window whose words equal those of two earlier windows of its text is left out, so a text that
     goes round in circles costs no more than its first two rounds.
     """
-    words = [word_hashes(text) for text in texts]
-    sizes = np.array([len(hashes) + 1 for hashes in words])
-    seam, ends = np.zeros(1, np.uint64), np.cumsum(sizes)
-    joined = np.concatenate([part for hashes in words for part in (hashes, seam)])
+    words, seams = joined_word_hashes(pa.array(texts, pa.large_string()))
+    joined, sizes = np.insert(words, seams, 0), np.diff(seams, prepend=0) + 1
+    ends = np.cumsum(sizes)
     shingles = rolling_hashes(joined, rule.shingle_words)
     passages = rolling_hashes(joined, rule.passage_words)
     positions = np.arange(len(shingles))
@@ -80,7 +95,7 @@ def compact_windows(texts: Sequence[str], rule: PassageRule) -> Iterator[Windows
         hashed = shingles * np.uint64(xxh3_64_intdigest(b"", function) | 1)
         ranks = (hashed >> 1 & ~_POSITION | _ABOVE_SEAMS) * in_text | positions.view(np.uint64)
         centre = _wide_nodes(ranks, rule.span)
-        left, right = _subtree_bounds(centre, ranks[centre], len(ranks))
+        left, right = _subtree_bounds(centre, ranks[centre], len(ranks), rule.span)
         left, centre, right = (values[in_text[centre]] for values in (left, centre, right))
         first = np.maximum(left, centre - rule.span + 1)
         last = np.minimum(centre, right - rule.span + 1)
@@ -105,21 +120,29 @@ def _wide_nodes(ranks: np.ndarray, span: int) -> np.ndarray:
     return (lowest[np.append(True, lowest[1:] != lowest[:-1])] & _POSITION).view(np.int64)
 
 
-def _subtree_bounds(nodes: np.ndarray, ranks: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Build the top of the Cartesian tree from left to right; give each subtree's outer positions.
+def _subtree_bounds(
+    nodes: np.ndarray, ranks: np.ndarray, length: int, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each subtree's outer positions in the Cartesian tree, exact up to `reach` from its node.
 
     All ancestors of a wide node are wide, so these nodes alone fix the bounds.
     """
-    left, right, values = [0] * len(nodes), [len(nodes) + 1] * len(nodes), ranks.tolist()
-    spine: list[int] = []
-    for node, value in enumerate(values):
-        while spine and values[spine[-1]] > value:
-            right[spine.pop()] = node + 1
-        if spine:
-            left[node] = spine[-1] + 1
-        spine.append(node)
-    fenced = np.concatenate([[-1], nodes, [length]])
-    return fenced[left] + 1, fenced[right] - 1
+    mirrored = _left_ancestors(length - 1 - nodes[::-1], ranks[::-1], reach)
+    return _left_ancestors(nodes, ranks, reach) + 1, length - 2 - mirrored[::-1]
+
+
+def _left_ancestors(nodes: np.ndarray, ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The position of each node's nearest ancestor on the left, or -1, or one beyond `reach`.
+
+    All nodes climb together: one that meets a higher rank goes on from where that node has got to.
+    """
+    ancestor, climbing = np.arange(len(nodes)) - 1, np.arange(1, len(nodes))
+    while len(climbing):
+        met = ancestor[climbing]
+        is_near = (met >= 0) & (nodes[climbing] - nodes[met] < reach)
+        climbing = climbing[is_near & (ranks[met] > ranks[climbing])]
+        ancestor[climbing] = ancestor[ancestor[climbing]]
+    return np.append(nodes, -1)[ancestor]
 
 
 def overlaps(first: np.ndarray, last: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,37 +160,69 @@ def compare(
     Returns which passages are near duplicates; where those start and end, in words and without
     unshared words at either end; and which passages are equal word for word.
     """
-    differing = np.concatenate([[0], np.cumsum(own != theirs)])
-    equal = np.flatnonzero(differing[rule.span :] == differing[: -rule.span])
-    if not differing[-1]:
+    facing = window_counts(own == theirs, rule.span)
+    (equal,) = (facing == rule.span).nonzero()
+    if len(equal) == len(facing):
         return equal, (equal, equal + rule.passage_words), equal
+    both = np.empty(2 * len(own), own.dtype)
+    both[::2], both[1::2] = own, theirs
+    earlier, later = _repeats(both)
+    similar = _similar(both, earlier, later, facing, rule)
+    if not len(similar):
+        return similar, (similar, similar), equal
     ordered = np.sort(theirs)
-    shared = np.flatnonzero(ordered.take(np.searchsorted(ordered, own), mode="clip") == own)
-    union = _distinct_counts(np.column_stack([own, theirs]).ravel(), 2 * rule.span)[::2]
-    common = _distinct_counts(own, rule.span) + _distinct_counts(theirs, rule.span) - union
-    similar = np.flatnonzero(common / union >= rule.similarity)
-    starts = shared[np.searchsorted(shared, similar)]
-    ends = shared[np.searchsorted(shared, similar + rule.span) - 1] + rule.shingle_words
+    (unfaced,) = (own != theirs).nonzero()
+    is_shared, others = np.ones(len(own), bool), own[unfaced]
+    is_shared[unfaced] = ordered.take(ordered.searchsorted(others), mode="clip") == others
+    (shared,) = is_shared.nonzero()
+    starts = shared[shared.searchsorted(similar)]
+    ends = shared[shared.searchsorted(similar + rule.span) - 1] + rule.shingle_words
     return similar, (starts, ends), equal
 
 
-def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
-    """The number of different values in every run of `width`."""
-    positions = np.arange(len(values))
-    counted_from = np.maximum(previous_equal(values), positions - width) + 1
-    return cover_counts(counted_from, positions + 1, len(values) - width + 1)
+def _similar(
+    both: np.ndarray, earlier: np.ndarray, later: np.ndarray, facing: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The near duplicates, given `both` runs interleaved, their `_repeats`, and for each passage
+    the number of shingles that equal those `facing` them.
+
+    If no other shingle comes twice within a pair of passages, those are all that they share.
+    """
+    is_near = later - earlier < 2 * rule.span
+    earlier, later = earlier[is_near], later[is_near]
+    if (earlier >> 1 == later >> 1).all():
+        common, union = facing, 2 * rule.span - facing
+    else:
+        surplus = _pairs_within(earlier >> 1, later >> 1, len(facing), rule.span)
+        in_one_run = np.concatenate([_repeats(both[::2]), _repeats(both[1::2])], axis=1)
+        common = surplus - _pairs_within(*in_one_run, len(facing), rule.span)
+        union = 2 * rule.span - surplus
+    return (common / union >= rule.similarity).nonzero()[0]
+
+
+def _pairs_within(earlier: np.ndarray, later: np.ndarray, passages: int, span: int) -> np.ndarray:
+    """For each passage, how many of these pairs of positions it holds whole."""
+    is_near = later - earlier < span
+    return cover_counts(np.maximum(later[is_near] - (span - 1), 0), earlier[is_near] + 1, passages)
 
 
 def previous_equal(hashes: np.ndarray) -> np.ndarray:
-    """The position of the nearest equal hash before each one, or -1.
+    """The position of the nearest equal hash before each one, or -1."""
+    earlier, later = _repeats(hashes)
+    previous = np.full(len(hashes), -1)
+    previous[later] = earlier
+    return previous
+
+
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earlier and the later position of every two equal hashes without a third between them.
 
     Positions ride in the low bits, because sorting values is far quicker than sorting indices.
     """
     low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
     tagged = hashes * BASE & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
-    order = (np.sort(tagged) & low_bits).view(np.int64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
     ordered = hashes[order]
-    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
-    previous = np.full(len(hashes), -1)
-    previous[order[repeats + 1]] = order[repeats]
-    return previous
+    (repeats,) = (ordered[1:] == ordered[:-1]).nonzero()
+    return order[repeats], order[repeats + 1]

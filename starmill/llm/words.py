@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache
+
 import numpy as np
-from xxhash import xxh3_64_intdigest
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_digest
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -13,8 +18,26 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: str) -> np.ndarray:
-    words = text.encode().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return _hashes(text.encode().split())
+
+
+def joined_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `word_hashes` of all texts in one array, and where each text ends in it.
+
+    Each different word is hashed only once.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    vocabulary = words.dictionary.cast(pa.large_binary())
+    codes = words.indices.to_numpy()
+    is_word = (pc.binary_length(vocabulary).to_numpy() > 0).take(codes)
+    ends = pc.list_value_length(split).to_numpy().cumsum()
+    hashes = _hashes(vocabulary.to_numpy(zero_copy_only=False)).take(codes[is_word])
+    return hashes, ends - np.flatnonzero(~is_word).searchsorted(ends)
+
+
+def _hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -33,18 +56,31 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
         return rolling_hashes(values, width - 1)[:-1] * BASE + values[width - 1 :]
     half = width // 2
     halves = rolling_hashes(values, half)
-    return halves[:-half] * np.uint64(pow(int(BASE), half, 2**64)) + halves[half:]
+    return halves[:-half] * _base_to(half) + halves[half:]
+
+
+@cache
+def _base_to(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(BASE), exponent, 2**64))
 
 
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the exclusive end of each run of true flags."""
     padded = np.zeros(len(flags) + 2, bool)
     padded[1:-1] = flags
-    edges = np.flatnonzero(padded[1:] != padded[:-1])
+    (edges,) = (padded[1:] != padded[:-1]).nonzero()
     return edges[::2], edges[1::2]
 
 
 def cover_counts(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """How many of the ranges `start <= position < end` hold each of `length` positions."""
     opened = np.bincount(starts, minlength=length)[:length]
-    return np.cumsum(opened - np.bincount(ends, minlength=length)[:length])
+    return (opened - np.bincount(ends, minlength=length)[:length]).cumsum()
+
+
+def window_counts(flags: np.ndarray, width: int) -> np.ndarray:
+    """The number of true flags in every run of `width`."""
+    before = np.zeros(len(flags) + 1, np.int64)
+    before[1:] = flags
+    before = before.cumsum()
+    return before[width:] - before[:-width]

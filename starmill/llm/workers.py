@@ -100,14 +100,24 @@ def per_text(
 
 def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that passes each row's values to `function` as Arrow scalars, by name."""
+
+    def each(**columns: pa.Array) -> list[Any]:
+        return [function(**dict(zip(columns, row))) for row in zip(*columns.values())]
+
+    return per_rows(each, returns)
+
+
+def per_rows(function: Callable[..., list[Any]], returns: str) -> Callable[..., Column]:
+    """As `per_row`, but `function` takes a few rows as Arrow arrays and lists a result for each."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in releasing(batches):
+            names = [field.name for field in batch.type]
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch[start : start + _ROWS_AT_ONCE]
-                yield pa.array([function(**row) for row in rows], result_type)
+                columns = batch[start : start + _ROWS_AT_ONCE].flatten()
+                yield pa.array(function(**dict(zip(names, columns))), result_type)
 
     return lambda **columns: apply(F.struct(*(c.alias(name) for name, c in columns.items())))
 
